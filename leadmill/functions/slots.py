@@ -1,0 +1,90 @@
+"""The numbered payment columns of a flat lead, as arrays."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from leadmill.functions.money import EXACT, plain_amount
+from leadmill.settings import PAYMENT_SLOTS, PLANNED_SLOTS
+
+
+@dataclass(frozen=True)
+class SlotColumns:
+    """A repeating group of columns. Slot i is in the columns that end in i."""
+
+    count: int
+    day_prefix: str
+    amount_prefix: str
+
+    def any_dated(self, leads: DataFrame, first: date = date.min, last: date = date.max) -> Column:
+        """Whether any slot has a date in a range, in a form that Parquet can filter by."""
+        test = "is not null" if (first, last) == (date.min, date.max) else f"between '{first}' and '{last}'"
+        names = (f"{self.day_prefix}{slot}" for slot in range(1, self.count + 1))
+        return F.expr(" or ".join(f"{name} {test}" for name in names if name in leads.columns) or "false")
+
+
+PAYMENTS = SlotColumns(PAYMENT_SLOTS, "lead_data_oplaty_", "lead_summa_oplaty_")
+PLANS = SlotColumns(PLANNED_SLOTS, "lead_data_plan_oplaty_", "lead_summa_plan_oplaty_")
+PAY_METHOD = {"pay_method": "lead_tip_oplaty_"}
+PAY_KIND = {"pay_kind": "lead_vid_oplaty_"}
+
+
+def filled_slots(
+    leads: DataFrame, group: SlotColumns = PAYMENTS, extras: Mapping[str, str] | None = None
+) -> Column:
+    """The slots with a date or an amount, as array<struct<slot, day, text, amount, ...>>.
+
+    `text` is the amount as typed, and `amount` its value: null unless the text is plain or the
+    column holds numbers. `extras` maps further members to their column prefixes. Accounts differ in
+    how many slots they use, so a column that `leads` lacks counts as null.
+    """
+    types = dict(leads.dtypes)
+
+    def column(name: str, data_type: str) -> str:
+        return f"cast({name if name in types else 'null'} as {data_type})"
+
+    def slot(number: int) -> str:
+        amount = f"{group.amount_prefix}{number}"
+        day, text = column(f"{group.day_prefix}{number}", "date"), column(amount, "string")
+        value = f"try_cast({amount} as {EXACT})" if types.get(amount) in ("bigint", "double") else "null"
+        members = {"slot": number, "day": day, "text": text, "amount": value} | {
+            name: column(f"{prefix}{number}", "string") for name, prefix in (extras or {}).items()
+        }
+        struct = ", ".join(f"'{name}', {member}" for name, member in members.items())
+        return f"if({day} is null and {text} is null, null, named_struct({struct}))"
+
+    slots = F.expr(f"array_compact(array({', '.join(map(slot, range(1, group.count + 1)))}))")
+    return F.transform(
+        slots, lambda at: at.withField("amount", F.coalesce(at["amount"], plain_amount(at["text"])))
+    )
+
+
+def payments(
+    leads: DataFrame, group: SlotColumns = PAYMENTS, extras: Mapping[str, str] | None = None
+) -> Column:
+    """The slots that have both a date and a non-zero amount. Refunds are negative."""
+    return F.filter(
+        filled_slots(leads, group, extras), lambda at: at["day"].isNotNull() & (at["amount"] != 0)
+    )
+
+
+def amount_of(slots: Column) -> Column:
+    """The exact sum of the readable amounts in an array of slots."""
+    return F.aggregate(
+        slots["amount"],
+        F.lit(0).cast(EXACT),
+        lambda so_far, amount: F.coalesce((so_far + amount).cast(EXACT), so_far),
+    )
+
+
+def has_positive(slots: Column) -> Column:
+    """Whether an array of payments holds one that is not a refund."""
+    return F.exists(slots, lambda at: at["amount"] > 0)
+
+
+def paid_within(slots: Column, start: str, days: int) -> Column:
+    """The payments dated from 0 through `days` days after the date in column `start`."""
+    return F.filter(slots, lambda at: F.datediff(at["day"], start).between(0, days))
