@@ -3,14 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EMPTY = r'\A(null|false|""|\[\]|\{\}|-?0(\.0+)?([eE][+-]?[0-9]+)?)\z'
+_ZERO = r"\A-?0(\.0+)?([eE][+-]?[0-9]+)?\z"
 
 
 def json_kind(json: Column) -> Column:
     """Whether JSON text is a 'string', a 'number', a 'boolean' or something 'other'."""
+    # The minus sign and the digits sort between "-" and ":", and start no other JSON value.
     return (
         F.when(json.startswith('"'), "string")
-        .when(json.rlike(r"\A[-0-9]"), "number")
+        .when(json.between("-", ":"), "number")
         .when(json.isin("true", "false"), "boolean")
         .otherwise("other")
     )
@@ -18,7 +19,8 @@ def json_kind(json: Column) -> Column:
 
 def json_is_filled(json: Column) -> Column:
     """False for null, false, zero and empty strings, lists and objects. The string "0" is filled."""
-    return ~json.rlike(_EMPTY)
+    is_zero = json.between("-", "1") & json.rlike(_ZERO)
+    return ~(json.isin("null", "false", '""', "[]", "{}") | is_zero)
 
 
 def json_text(json: Column) -> Column:
@@ -31,8 +33,8 @@ def json_text(json: Column) -> Column:
     )
 
 
-def parse_whole_json(text: Column) -> Column:
-    """Text as a variant; null unless all of it is one valid JSON value.
+def whole_json_get(text: Column, path: str, data_type: str) -> Column:
+    """The member at a path such as `.a.b`; null unless all of `text` is one valid JSON value.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore
     parsed as the first element of a list, whose second element must turn out to be its checksum.
@@ -43,7 +45,7 @@ def parse_whole_json(text: Column) -> Column:
         F.array(F.try_parse_json(listed)),
         lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == checksum,
     )
-    return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
+    return F.try_variant_get(F.get(intact, 0), f"$[0]{path}", data_type)
 
 
 def is_present(value: Column) -> Column:

@@ -11,11 +11,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from leadmill.operators.skew import HotKeys, find_hot_keys
+from leadmill.operators.ranges import range_number
+from leadmill.operators.skew import find_hot_keys
 from leadmill.runtime import materialize
 
-_SAMPLES_PER_BLOCK = 20
-
 
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -84,7 +83,9 @@ class OrderedGroups:
         if not hot:
             return cls(keys, order, rows)
         hot_rows = materialize(rows.where(hot.is_hot))
-        return cls(keys, order, rows.where(~hot.is_hot), _with_blocks(hot_rows, hot, order))
+        point = F.struct(hot.key_hash.alias("key_hash"), *order)
+        block, _ = range_number(hot_rows, point, hot.rows_per_piece)
+        return cls(keys, order, rows.where(~hot.is_hot), hot_rows.withColumn("_block", block))
 
     @property
     def rows(self) -> DataFrame:
@@ -171,27 +172,3 @@ class OrderedGroups:
             F.struct(*self.keys, "_block").alias("_group"),
             *[kind.across(F.col(name)).over(before).alias(f"_carried_{name}") for name in columns],
         )
-
-
-def _with_blocks(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
-    """Add `_block`, a number that never falls along a group's order.
-
-    The borders are every twentieth point of a sample whose size follows the number of tasks, not
-    the number of rows. A row finds its block by binary search.
-    """
-    point = F.struct(hot.key_hash.alias("key_hash"), *order)
-    sample = rows.sample(min(1.0, _SAMPLES_PER_BLOCK / hot.rows_per_piece), seed=0)
-    stride = max(1, round(min(_SAMPLES_PER_BLOCK, hot.rows_per_piece)))
-    chosen = sample.select(
-        F.filter(
-            F.sort_array(F.collect_list(point)), lambda _, place: place % stride == 0
-        ).alias("borders")
-    )
-    as_json, count = chosen.select(F.to_json("borders"), F.size("borders")).first()
-    borders = F.from_json(F.lit(as_json), chosen.schema["borders"].dataType)
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(borders, passed + step - 1) <= point, passed + step).otherwise(passed)
-
-    steps = [1 << bit for bit in range(count.bit_length(), -1, -1)]
-    return rows.withColumn("_block", F.aggregate(F.lit(steps), F.lit(0), advance))

@@ -12,8 +12,9 @@ from leadmill.functions.literals import constant
 from leadmill.operators.union import union_all
 from leadmill.plans.extraction.catalog import Catalog
 from leadmill.plans.extraction.documents import is_exported
-from leadmill.plans.extraction.flatten import flatten, nest_leads
+from leadmill.plans.extraction.flatten import describe_parties, flatten, nest_leads
 from leadmill.plans.extraction.lookups import Lookups
+from leadmill.plans.extraction.parties import lead_slots
 from leadmill.runtime import in_parallel, materialize, spread
 from leadmill.settings import REPORT_DAY, SOURCES, account, export_cutoff
 from leadmill.sources.csv_export import read_cells, read_header
@@ -34,18 +35,24 @@ def export_account(data_dir: str, warehouse: Warehouse, source: str, cutoff: int
     exported = is_exported(cutoff, [account(source)])
     spark = warehouse.spark
     pages = read_table(spark, data_dir, "lead_pages").where(F.col("source") == source)
-    parsed, catalog = in_parallel(
+    lookups = Lookups.read(spark, data_dir).of_source(source)
+    catalog = Catalog.load(read_table(spark, data_dir, "field_catalog"))
+    parsed, parties = in_parallel(
         spark,
         lambda: materialize(parse_pages(spread(pages, "page_id"))),
-        lambda: Catalog.load(read_table(spark, data_dir, "field_catalog")),
+        lambda: describe_parties(lookups, catalog, normalize_date_text),
     )
     leads = page_leads(parsed).where(exported)
-    lookups = Lookups.read(spark, data_dir).of_source(source)
+
+    def enrich() -> DataFrame:
+        slots = lead_slots(leads, _DELIVERY_KEY, parties)
+        return materialize(
+            nest_leads(leads, _DELIVERY_KEY, slots, lookups, catalog, normalize_date_text)
+        )
+
+    quarantine = warehouse.quarantine(f"export_pages/{source}")
     nested, records, _ = in_parallel(
-        spark,
-        lambda: materialize(nest_leads(leads, _DELIVERY_KEY, lookups, catalog, normalize_date_text)),
-        leads.count,
-        lambda: warehouse.quarantine(f"export_pages/{source}").replace(page_problems(parsed)),
+        spark, enrich, leads.count, lambda: quarantine.replace(page_problems(parsed))
     )
     if (enriched := nested.count()) != records:
         raise ValueError(f"enrichment turned {records} leads of {source} into {enriched}")

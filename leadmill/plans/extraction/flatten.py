@@ -16,10 +16,11 @@ from leadmill.operators.dedupe import require_unique
 from leadmill.operators.profile import profile_columns
 from leadmill.operators.union import union_all
 from leadmill.plans.extraction.catalog import Catalog
+from leadmill.plans.extraction.custom_fields import cell_map, fold_cells
 from leadmill.plans.extraction.documents import current_leads
 from leadmill.plans.extraction.lookups import BASE_MEMBERS, Lookups, base_columns
-from leadmill.plans.extraction.parties import lead_slots, slot_map
-from leadmill.runtime import collect_bounded, in_parallel, materialize
+from leadmill.plans.extraction.parties import lead_slots, named_parties
+from leadmill.runtime import collect_bounded, in_parallel, materialize, spread
 from leadmill.settings import ENTITY_KEY, SOURCES
 from leadmill.sources.landed import read_table
 from leadmill.sources.warehouse import Warehouse
@@ -41,35 +42,50 @@ BASE_COLUMNS = (
     "klinika",
 )
 
-# Every slot adds columns, so a lead with more contacts than this cannot be flattened.
-MAX_CONTACT_SLOTS = 1_000
+# Every slot adds columns, so leads with more parties than this cannot be flattened.
+MAX_SLOTS = 1_000
+
+
+def describe_parties(
+    lookups: Lookups, catalog: Catalog, tidy: Callable[[Column], Column] = lambda text: text
+) -> DataFrame:
+    """The current parties as `lead_slots` takes them, each with its names and its `cells`.
+
+    Every text passes through `tidy` here, once, however many leads list the party.
+    """
+    key = ["entity", *ENTITY_KEY]
+    parties = named_parties(lookups, "companies", "custom_fields_values")
+    cells = fold_cells(parties, key, catalog).withColumn("cell", tidy(F.col("cell")))
+    names = [tidy(F.col(name)).alias(name) for name in ("name", "responsible_user")]
+    return materialize(
+        parties.join(cells.groupBy(*key).agg(cell_map()), key, "left").select(
+            *key, "companies", F.struct("id", *names, "cells").alias("party")
+        )
+    )
 
 
 def nest_leads(
     leads: DataFrame,
     keys: Sequence[str],
+    slots: DataFrame,
     lookups: Lookups,
     catalog: Catalog,
     tidy: Callable[[Column], Column] = lambda text: text,
-    sized_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Each lead document with its base columns, its `fields`, its `contacts` and its `companies`.
+    """Each lead document with its base columns, its `cells` and a map of its `slots`.
 
-    `keys` start with `source` and identify a document. Every text passes through `tidy`, a party's
-    only once however many leads list it.
+    `keys` start with `source` and identify a document. The lead's own texts pass through `tidy`.
     """
-    fields = catalog.cells(F.col("entity"), tidy).alias("fields")
-    details = [*(tidy(F.col(name)).alias(name) for name in ("name", "responsible_user")), fields]
-    contacts, companies = lead_slots(leads, keys, lookups, details, sized_like)
-
-    extra_keys = [key for key in keys if key not in ENTITY_KEY]
-    base = base_columns(leads.withColumn("entity", F.lit("lead")), lookups, [*extra_keys, fields])
-    texts = [name for name, kind in base.dtypes if kind == "string" and name in BASE_COLUMNS]
-    return (
-        base.withColumns({name: tidy(F.col(name)) for name in texts})
-        .join(slot_map(contacts, keys, "contacts"), list(keys))
-        .join(slot_map(companies, keys, "companies"), list(keys))
+    cells = fold_cells(leads.withColumn("entity", F.lit("lead")), ["entity", *keys], catalog)
+    by_slot = F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "party")))
+    children = (
+        union_all([cells.withColumn("cell", tidy(F.col("cell"))), slots])
+        .groupBy(*keys)
+        .agg(cell_map(), F.map_from_entries(by_slot).alias("slots"))
     )
+    base = base_columns(leads, lookups, [key for key in keys if key not in ENTITY_KEY])
+    texts = [name for name, kind in base.dtypes if kind == "string" and name in BASE_COLUMNS]
+    return base.withColumns({name: tidy(F.col(name)) for name in texts}).join(children, list(keys))
 
 
 def flatten(nested: DataFrame, catalog: Catalog, source: str) -> DataFrame:
@@ -82,43 +98,36 @@ def flatten(nested: DataFrame, catalog: Catalog, source: str) -> DataFrame:
 
     def fields(entity: str, holder: str, prefix: str) -> list[tuple[str, str]]:
         return [
-            (prefix + field.column_name, f"{holder}fields[{field.column_no}]")
+            (prefix + field.column_name, f"{holder}cells[{field.column_no}]")
             for field in catalog.of(entity, source)
         ]
 
-    def party(entity: str, path: str, slot: str) -> list[tuple[str, str]]:
+    def party(slot: str) -> list[tuple[str, str]]:
+        path = f"slots['{slot}']"
         return [
             (f"{slot}_id", f"coalesce({path}.id, 0)"),
             (f"{slot}_name", f"{path}.name"),
             (f"{slot}_responsible_user", f"{path}.responsible_user"),
-            *fields(entity, f"{path}.", f"{slot}_"),
+            *fields("company" if "companies" in slot else "contact", f"{path}.", f"{slot}_"),
         ]
 
-    columns = [(name, name) for name in BASE_COLUMNS]
-    employer_slots, company_slots = _slot_counts(leads)
-    for i, employers in enumerate(employer_slots):
-        columns += party("contact", f"contacts[{i}]", f"contacts_{i}")
-        for j in range(employers):
-            path = f"contacts[{i}].companies[{j}]"
-            columns += party("company", path, f"contacts_{i}_companies_{j}")
-    for i in range(company_slots):
-        columns += party("company", f"companies[{i}]", f"companies_{i}")
-    columns += fields("lead", "", "")
-
+    columns = [
+        *[(name, name) for name in BASE_COLUMNS],
+        *[column for slot in _used_slots(leads) for column in party(slot)],
+        *fields("lead", "", ""),
+    ]
     names, values = zip(*columns, strict=True)
     named = zip(values, distinct_names(names), strict=True)
-    return leads.selectExpr(*[f"{value} as {quoted(name)}" for value, name in named])
+    return spread(leads, "id").selectExpr(*[f"{value} as {quoted(name)}" for value, name in named])
 
 
-def _slot_counts(nested: DataFrame) -> tuple[list[int], int]:
-    """The number of company slots under each contact slot, and of the leads' own."""
-    widest = (
-        nested.select(F.explode("contacts").alias("place", "contact"), F.size("companies").alias("own"))
-        .groupBy("place")
-        .agg(F.max(F.size("contact.companies")).alias("employers"), F.max("own").alias("own"))
+def _used_slots(nested: DataFrame) -> list[str]:
+    """The slots that any lead has: each contact with its companies, then the leads' companies."""
+    names = nested.select(F.explode(F.map_keys("slots")).alias("slot")).distinct()
+    return sorted(
+        (row.slot for row in collect_bounded(names, MAX_SLOTS, "party slots")),
+        key=lambda slot: (slot.startswith("companies"), [int(n) for n in slot.split("_")[1::2]]),
     )
-    rows = sorted(collect_bounded(widest, MAX_CONTACT_SLOTS, "contacts on one lead"))
-    return [row.employers or 0 for row in rows], max((row.own for row in rows), default=0)
 
 
 def flatten_leads(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -128,10 +137,14 @@ def flatten_leads(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     catalog = Catalog.load(read_table(spark, data_dir, "field_catalog"))
     leads = current_leads(docs, *BASE_MEMBERS, "custom_fields_values", "contacts", "companies")
     lookups = Lookups.read(spark, data_dir)
-    nested = materialize(nest_leads(leads, ENTITY_KEY, lookups, catalog, sized_like=docs))
+    leads, parties = in_parallel(
+        spark, partial(materialize, leads), partial(describe_parties, lookups, catalog)
+    )
+    slots = lead_slots(leads, ENTITY_KEY, parties)
+    nested = materialize(nest_leads(leads, ENTITY_KEY, slots, lookups, catalog))
 
     def store(source: str) -> DataFrame:
-        expected = docs.where(F.col("source") == source).select("id").distinct().count()
+        expected = leads.where(F.col("source") == source).count()
         stored = warehouse.table(f"flat_leads/{source}").replace(
             flatten(nested, catalog, source),
             check=partial(require_unique, keys=["id"], expected_rows=expected),

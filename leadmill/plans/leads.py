@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill.functions.slots import payments
+from leadmill.plans.slots import CREATION, PAYMENTS, is_of, is_payment, slot_rows
 from leadmill.settings import ENTITY_KEY
 from leadmill.sources.landed import read_table
 
@@ -31,13 +31,35 @@ def payment_rows(
 ) -> DataFrame:
     """Each payment once: the lead's key, `columns`, `slot`, `pay_date`, `amount` and `extras`."""
     return (
-        wide.select(*ENTITY_KEY, *columns, F.inline(payments(wide, extras=extras)))
-        .drop("text")
+        slot_rows(wide, [*ENTITY_KEY, *columns], extras=extras)
+        .where(is_payment())
+        .drop("kind", "text")
         .withColumnRenamed("day", "pay_date")
         .distinct()
     )
 
 
+def lead_totals(wide: DataFrame, *columns: str | Column, only: Column | bool = True) -> DataFrame:
+    """Each lead once: its key, `columns`, its `revenue`, and whether it `has_paid` anything.
+
+    `only` narrows the payments by their `day`, and may use `columns`. Copies of a lead repeat all
+    its payments, so dividing by their number saves a shuffle to remove them first.
+    """
+    lead = wide.select(*ENTITY_KEY, *columns).columns
+    amount = F.when(is_payment() & only, F.col("amount")).otherwise(0)
+    revenue = F.sum(amount) / F.count_if(is_of(CREATION))
+    return (
+        slot_rows(wide, [*ENTITY_KEY, *columns], [CREATION, PAYMENTS])
+        .groupBy(*lead)
+        .agg(revenue.cast("decimal(18,2)").alias("revenue"), F.max(amount > 0).alias("has_paid"))
+    )
+
+
+def paid_within(start: str, days: int) -> Column:
+    """Whether a payment is dated from 0 through `days` days after the date in column `start`."""
+    return F.datediff("day", start).between(0, days)
+
+
 def with_patient(wide: DataFrame) -> DataFrame:
     """The leads that have a patient, whose id is added as `contact_id`."""
     return wide.where(F.col("contacts_0_id") != 0).withColumn("contact_id", F.col("contacts_0_id"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadmill.functions.dates import local_date
 from leadmill.functions.literals import constant_map
+from leadmill.runtime import with_costly_column
 from leadmill.settings import REPORT_DAY, SOURCES
 from leadmill.sources.exports import Exports, Header
 from leadmill.sources.landed import read_table
@@ -96,7 +97,7 @@ def compare_exports(exports: Exports, later_day: date) -> DataFrame:
     )
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
-        sides.withColumn("differing", F.explode(F.array(F.array_compact(compared))))
+        with_costly_column(sides, "differing", F.array_compact(compared))
         .where(differing.isNull() | (F.size(differing) > 0))
         .select(
             "source",

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from leadmill.functions.cell_types import STORED_AS
 from leadmill.functions.literals import quoted
-from leadmill.functions.slots import PAYMENTS, PLANS
 from leadmill.plans.journal import Journal
 from leadmill.plans.loading.account_tables import load_accounts, typed_columns
 from leadmill.plans.loading.combined_table import column_as, refresh_combined
 from leadmill.plans.reporting.facts import LEAD_ATTRIBUTES, append_daily_facts
 from leadmill.plans.reporting.scorecard import daily_summary
+from leadmill.plans.slots import PAYMENTS, PLANS
 from leadmill.settings import CONSULTED_ON, MANAGER, REPORT_DAY, SEGMENT, SOURCES, account
 from leadmill.sources.exports import Exports
 from leadmill.sources.landed import read_table
@@ -31,11 +31,9 @@ def as_wide_leads(combined: Table) -> DataFrame:
     found = {column.header.lower(): column for column in reversed(typed_columns(combined))}
     wanted = dict.fromkeys([MANAGER, SEGMENT, *LEAD_ATTRIBUTES], "String")
     wanted |= {"id": "Int64", "price": "Float64", "created_at": "Date", CONSULTED_ON: "Date"}
-    for name, column in found.items():
-        if name.startswith((PAYMENTS.day_prefix, PLANS.day_prefix)):
-            wanted[name] = "Date"
-        elif name.startswith((PAYMENTS.amount_prefix, PLANS.amount_prefix)):
-            wanted[name] = column.column_type
+    for group in (PAYMENTS, PLANS):
+        wanted |= {name: "Date" for name in group.columns(group.day)}
+        wanted |= {n: found[n].column_type for n in group.columns(group.amount) if n in found}
 
     def selected(name: str, column_type: str) -> str:
         if name in found:

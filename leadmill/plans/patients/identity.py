@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from leadmill.functions.json_values import json_text
 from leadmill.functions.literals import or_zero
 from leadmill.functions.money import total
-from leadmill.functions.slots import amount_of, payments
 from leadmill.operators.components import group_members
 from leadmill.operators.skew import find_hot_keys, skew_join
 from leadmill.plans.extraction.documents import current_leads, current_parties
-from leadmill.plans.leads import distinct_leads, read_wide_leads
+from leadmill.plans.leads import lead_totals, read_wide_leads
 from leadmill.plans.patients.contacts import contact_values, phone_of
 from leadmill.settings import ENTITY_KEY
 from leadmill.sources.landed import read_table, read_tables
@@ -59,12 +58,12 @@ def cluster_contacts(contacts: DataFrame) -> DataFrame:
 def merge_patients(clusters: DataFrame, contacts: DataFrame, wide: DataFrame) -> DataFrame:
     """One record per cluster, with its fullest name, its leads and its lifetime revenue."""
     by_contact = (
-        distinct_leads(wide, "contacts_0_id", "created_at", amount_of(payments(wide)).alias("paid"))
+        lead_totals(wide, "contacts_0_id", "created_at")
         .groupBy("source", F.col("contacts_0_id").alias("id"))
         .agg(
             F.count("*").alias("leads"),
             F.min("created_at").alias("first_lead_on"),
-            F.sum("paid").alias("paid"),
+            F.sum("revenue").alias("paid"),
         )
     )
     name = F.trim("name")

@@ -5,6 +5,7 @@ summed from these facts is therefore multiplied by the number of new leads, and
 any. `corrected_facts` has neither fault.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from itertools import accumulate
 
@@ -14,11 +15,19 @@ from pyspark.sql.types import StructType
 
 from leadmill.functions.literals import or_zero
 from leadmill.functions.money import conversion_percent
-from leadmill.functions.slots import PAYMENTS, PLANS, amount_of, filled_slots
 from leadmill.operators.ordered import OrderedGroups
 from leadmill.operators.pairing import pair_within_groups
 from leadmill.plans.leads import read_wide_leads
 from leadmill.plans.reporting.roster import on_roster
+from leadmill.plans.slots import (
+    CREATION,
+    PAYMENTS,
+    PLANS,
+    SlotColumns,
+    is_of,
+    is_payment,
+    slot_rows,
+)
 from leadmill.runtime import collect_bounded, in_parallel, materialize, metadata_frame
 from leadmill.settings import (
     CLINIC,
@@ -56,59 +65,50 @@ def reported_leads(wide: DataFrame, roster: DataFrame) -> DataFrame:
     return on_roster(wide.where(F.col(SEGMENT).isin(*SEGMENTS)), roster)
 
 
-def lead_days(
+def dated_events(
     leads: DataFrame, *columns: str, first: date = date.min, last: date = date.max
 ) -> DataFrame:
-    """One row for each lead row and `fact_date` on which it was created or has a payment slot.
+    """The creations, payment slots and planned slots of lead rows that are dated in a range."""
+    events = slot_rows(leads, columns, [CREATION, PAYMENTS, PLANS])
+    return events.where(F.col("day").between(str(first), str(last)))
+
+
+def lead_days(events: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """One row for each lead and `fact_date` on which it was created or has a payment slot.
 
-    Besides `columns` it says whether the lead `is_new` and `is_paying` that day, and gives the
-    day's `paid` amount and non-zero `paid_slots`. `planned` amounts count only on a paying day.
-    `unreadable` lists the slots whose amounts had to be taken as 0.
+    It says whether the lead `is_new` and `is_paying` that day, and gives the day's `paid` amount and
+    non-zero `paid_slots`. `planned` amounts count only on a paying day. Unreadable amounts are 0.
     """
-    day = F.col("fact_date")
-    if (first, last) == (date.min, date.max):
-        in_range = day.isNotNull()
-    else:
-        in_range = day.between(str(first), str(last))
-        was_created = F.col("created_at").between(str(first), str(last))
-        leads = leads.where(was_created | PAYMENTS.any_dated(leads, first, last))
-
-    def of_day(slots: str) -> Column:
-        return F.filter(slots, lambda slot: slot["day"] == day)
-
-    def unreadable(slots: str) -> Column:
-        faulty = F.filter(slots, lambda slot: slot["text"].isNotNull() & slot["amount"].isNull())
-        return F.transform(faulty, lambda slot: slot.withField("slots", F.lit(slots)))
-
-    payments = F.col("payments")
-    is_paying = F.size(payments) > 0
+
+    def amount_of(group: SlotColumns) -> Column:
+        return F.sum(F.when(is_of(group), or_zero("amount")).otherwise(0))
+
+    is_paying = F.max(is_of(PAYMENTS))
     return (
-        leads.withColumns({"payments": filled_slots(leads), "plans": filled_slots(leads, PLANS)})
-        .withColumn(
-            "fact_date",
-            F.explode(F.array_distinct(F.array_append(payments["day"], F.col("created_at")))),
-        )
-        .where(in_range)
-        .withColumn("payments", of_day("payments"))
-        .withColumn("plans", F.when(is_paying, of_day("plans")).otherwise(F.array()))
-        .select(
-            *columns,
-            day,
-            day.eqNullSafe(F.col("created_at")).alias("is_new"),
+        events.groupBy(*keys, F.col("day").alias("fact_date"))
+        .agg(
+            F.max(is_of(CREATION)).alias("is_new"),
             is_paying.alias("is_paying"),
-            amount_of(payments).alias("paid"),
-            F.size(F.filter(payments, lambda slot: slot["amount"] != 0)).alias("paid_slots"),
-            amount_of(F.col("plans")).alias("planned"),
-            F.concat(unreadable("payments"), unreadable("plans")).alias("unreadable"),
+            amount_of(PAYMENTS).alias("paid"),
+            F.count_if(is_payment()).cast("int").alias("paid_slots"),
+            F.when(is_paying, amount_of(PLANS)).otherwise(0).alias("planned"),
+            *more,
         )
+        .where("is_new or is_paying")
     )
 
 
 def active_leads(wide: DataFrame, roster: DataFrame, day: date) -> DataFrame:
-    """The reported rows that are new or paying on a day, stored once with a `row_id` each."""
-    columns = ["source", MANAGER, SEGMENT, "price", *LEAD_ATTRIBUTES]
-    active = lead_days(reported_leads(wide, roster), *columns, first=day, last=day)
-    return materialize(active.withColumn("row_id", F.monotonically_increasing_id()))
+    """The reported rows that are new or paying on a day, stored with a `row_id` each.
+
+    Copies of a lead stay apart. `unreadable` lists the slots whose amounts had to be taken as 0.
+    """
+    rows = reported_leads(wide.withColumn("row_id", F.monotonically_increasing_id()), roster)
+    columns = ["row_id", "source", MANAGER, SEGMENT, "price", *LEAD_ATTRIBUTES]
+    is_unreadable = F.col("text").isNotNull() & F.col("amount").isNull()
+    unreadable = F.collect_list(F.when(is_unreadable, F.struct("kind", "slot", "text")))
+    events = dated_events(rows, *columns, first=day, last=day)
+    return materialize(lead_days(events, columns, unreadable.alias("unreadable")))
 
 
 def paired_facts(active: DataFrame, after_index: int = 0) -> DataFrame:
@@ -194,7 +194,7 @@ def append_daily_facts(
     active, after_index = in_parallel(
         warehouse.spark, lambda: active_leads(wide, roster, day), last_index_elsewhere
     )
-    unreadable = active.select("fact_date", *ENTITY_KEY, F.inline("unreadable")).drop("day", "amount")
+    unreadable = active.select("fact_date", *ENTITY_KEY, F.inline("unreadable"))
     quarantine = warehouse.dated("quarantine/amounts", "fact_date")
     stored, _ = in_parallel(
         warehouse.spark,
@@ -229,8 +229,9 @@ def daily_facts_append(
 def paying_leads_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every lead and every day it paid: the paid and planned amounts and the paid slots."""
     leads = read_wide_leads(spark, data_dir).where(F.col(SEGMENT).isin(*SEGMENTS))
+    lead = [*ENTITY_KEY, MANAGER, "price"]
     return (
-        lead_days(leads, *ENTITY_KEY, MANAGER, "price")
+        lead_days(dated_events(leads, *lead).distinct(), lead)
         .where("is_paying")
         .select(
             *ENTITY_KEY,
@@ -241,7 +242,6 @@ def paying_leads_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
             "paid_slots",
             F.col("planned").cast("double"),
         )
-        .distinct()
     )
 
 

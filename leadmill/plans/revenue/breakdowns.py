@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from leadmill.functions.dates import month_number, month_start
 from leadmill.functions.money import total
-from leadmill.functions.slots import PAY_METHOD
 from leadmill.plans.leads import distinct_leads, payment_rows, read_wide_leads
+from leadmill.plans.slots import PAY_METHOD
 from leadmill.settings import CLINIC, ENTITY_KEY
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadmill.functions.dates import month_start
 from leadmill.functions.literals import or_zero
 from leadmill.functions.money import plain_amount
-from leadmill.functions.slots import PAY_KIND, PAY_METHOD, PLANS, amount_of, filled_slots, payments
-from leadmill.plans.leads import distinct_leads, read_wide_leads
+from leadmill.plans.leads import lead_totals, payment_rows, read_wide_leads
+from leadmill.plans.slots import PAY_KIND, PAY_METHOD, PAYMENTS, PLANS, is_of, is_payment, slot_rows
 from leadmill.runtime import in_parallel
 from leadmill.settings import ENTITY_KEY, MANAGER, REPORT_DAY
 from leadmill.sources.warehouse import Warehouse
@@ -20,22 +20,19 @@ AGE_BANDS = {"not_due": 0, "1-30": 30, "31-90": 90}
 
 def build_ledger(wide: DataFrame) -> DataFrame:
     """One row per payment, with its number and running total among the lead's at most 25."""
-    listed = payments(wide, extras=PAY_METHOD | PAY_KIND).alias("payments")
-    in_order = Window.partitionBy(*ENTITY_KEY).orderBy("day", "slot")
+    in_order = Window.partitionBy(*ENTITY_KEY).orderBy("pay_date", "slot")
     return (
-        wide.select(*ENTITY_KEY, listed)
-        .dropDuplicates(ENTITY_KEY)
-        .select(*ENTITY_KEY, F.inline("payments"))
+        payment_rows(wide, extras=PAY_METHOD | PAY_KIND)
         .select(
             *ENTITY_KEY,
             "slot",
-            F.col("day").alias("pay_date"),
+            "pay_date",
             F.col("amount").cast("double"),
             "pay_method",
             "pay_kind",
             F.row_number().over(in_order).alias("payment_no"),
             F.sum("amount").over(in_order).cast("double").alias("paid_so_far"),
-            F.datediff("day", F.lag("day").over(in_order)).alias("days_since_previous"),
+            F.datediff("pay_date", F.lag("pay_date").over(in_order)).alias("days_since_previous"),
         )
     )
 
@@ -43,23 +40,20 @@ def build_ledger(wide: DataFrame) -> DataFrame:
 def audit_slots(wide: DataFrame) -> DataFrame:
     """One row for each payment slot and thing that is wrong with it."""
     day, text, amount = F.col("day"), F.col("text"), F.col("amount")
-
-    def is_earlier_twin(other: Column) -> Column:
-        return (other["slot"] < F.col("slot")) & (other["day"] == day) & (other["amount"] == amount)
-
+    first_twin = F.min("slot").over(Window.partitionBy(*ENTITY_KEY, day, amount))
     problems = {
         "no_date": day.isNull(),
         "no_amount": text.isNull(),
         "bad_amount": text.isNotNull() & amount.isNull(),
         "before_created": day < F.col("created_at"),
         "after_updated": day > F.col("updated_at"),
-        "double_entry": (amount != 0) & F.exists("slots", is_earlier_twin),
+        "double_entry": is_payment() & (F.col("slot") > F.col("first_twin")),
     }
     found = F.array_compact(F.array(*[F.when(test, name) for name, test in problems.items()]))
     return (
-        wide.withColumn("slots", filled_slots(wide))
-        .select(*ENTITY_KEY, "created_at", "updated_at", "slots", F.inline_outer("slots"))
-        .where(F.col("slot").isNotNull())
+        slot_rows(wide, [*ENTITY_KEY, "created_at", "updated_at"])
+        .distinct()
+        .withColumn("first_twin", first_twin)
         .select(
             *ENTITY_KEY,
             "slot",
@@ -67,31 +61,30 @@ def audit_slots(wide: DataFrame) -> DataFrame:
             day.alias("slot_date"),
             text.alias("amount_text"),
         )
-        .distinct()
     )
 
 
 def age_receivables(wide: DataFrame, day: date) -> DataFrame:
     """Each planned instalment, with how much of it the payments up to `day` cover, oldest first."""
-    credit = amount_of(F.filter(payments(wide), lambda payment: payment["day"] <= day))
-    instalments = F.filter(payments(wide, PLANS), lambda plan: plan["amount"] > 0)
     due_date, due = F.col("day"), F.col("amount")
-
-    def is_due_earlier(other: Column) -> Column:
-        same_day = (other["day"] == due_date) & (other["slot"] < F.col("slot"))
-        return (other["day"] < due_date) | same_day
-
-    left_over = F.col("credit") - amount_of(F.filter("instalments", is_due_earlier))
+    is_credit = is_payment() & (F.col("day") <= day)
+    is_instalment = is_of(PLANS) & due_date.isNotNull() & (due > 0)
+    # Payments sort before instalments, so a running balance tells what is left for each of those.
+    before = (
+        Window.partitionBy(*ENTITY_KEY)
+        .orderBy(is_of(PLANS), due_date, "slot")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    left_over = F.sum(F.when(is_instalment, -due).otherwise(F.col("amount"))).over(before)
     owed = due - F.col("covered")
     overdue = F.when(owed > 0, F.greatest(F.datediff(F.lit(day), due_date), F.lit(0))).otherwise(0)
     bands = [F.when(overdue <= last_day, band) for band, last_day in AGE_BANDS.items()]
     return (
-        distinct_leads(
-            wide.where(PLANS.any_dated(wide)), credit.alias("credit"), instalments.alias("instalments")
-        )
-        .select("*", F.inline_outer("instalments"))
-        .where(F.col("slot").isNotNull())
+        slot_rows(wide, ENTITY_KEY, [PAYMENTS, PLANS])
+        .where(is_credit | is_instalment)
+        .distinct()
         .withColumn("covered", F.least(F.greatest(left_over, F.lit(0)), due))
+        .where(is_instalment)
         .select(
             *ENTITY_KEY,
             "slot",
@@ -109,20 +102,17 @@ def reconcile_balances(wide: DataFrame) -> DataFrame:
     """The leads whose hand-typed balance is not their price minus their payments."""
     stated = plain_amount(F.coalesce("lead_ostatok_k_oplate", "lead_ostatok_k_oplate__2"))
     price = or_zero("price").cast("decimal(30,2)")
-    paid = amount_of(payments(wide))
-    figures = {"price": price, "paid": paid, "stated": stated}
-    difference = F.col("stated") - (F.col("price") - F.col("paid"))
-    return (
-        wide.where(stated.isNotNull())
-        .select(*ENTITY_KEY, MANAGER, *[value.alias(name) for name, value in figures.items()])
-        .dropDuplicates(ENTITY_KEY)
-        .where(difference != 0)
-        .select(
-            *ENTITY_KEY,
-            MANAGER,
-            *[F.col(name).cast("double") for name in figures],
-            difference.cast("double").alias("difference"),
-        )
+    leads = lead_totals(
+        wide.where(stated.isNotNull()), MANAGER, price.alias("price"), stated.alias("stated")
+    )
+    difference = F.col("stated") - (F.col("price") - F.col("revenue"))
+    return leads.where(difference != 0).select(
+        *ENTITY_KEY,
+        MANAGER,
+        F.col("price").cast("double"),
+        F.col("revenue").cast("double").alias("paid"),
+        F.col("stated").cast("double"),
+        difference.cast("double").alias("difference"),
     )
 
 
@@ -131,11 +121,11 @@ def payment_ledger(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     warehouse = Warehouse(spark, warehouse_dir)
     wide = read_wide_leads(spark, data_dir)
     table = warehouse.dated("payment_ledger", "month_start", ENTITY_KEY)
-    unusable = F.col("problem").isin("no_date", "no_amount", "bad_amount")
+    unusable = slot_rows(wide, ENTITY_KEY).where("day is null or amount is null").drop("kind")
     in_parallel(
         spark,
         lambda: table.replace_dates(build_ledger(wide).select("*", month_start("pay_date"))),
-        lambda: warehouse.quarantine("payment_slots").replace(audit_slots(wide).where(unusable)),
+        lambda: warehouse.quarantine("payment_slots").replace(unusable.distinct()),
     )
     return table.read().drop("month_start")
 

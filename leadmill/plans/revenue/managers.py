@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadmill.functions.dates import month_start
-from leadmill.functions.slots import payments
 from leadmill.operators.calendar import fill_days
 from leadmill.plans.leads import payment_rows, read_wide_leads
 from leadmill.plans.reporting.roster import on_roster, with_plans
@@ -69,7 +68,7 @@ def rolling_revenue(wide: DataFrame, last_day: date) -> DataFrame:
     previous payment stops doing so, and takes one away when its own time is up. The distinct count
     is then a running sum, and no payment is copied into 28 windows.
     """
-    day = F.col("day")
+    day = F.col("pay_date")
     previous = F.lag(day).over(Window.partitionBy(*ENTITY_KEY).orderBy(day))
 
     def change(on: Column, amount: Column | int, leads: int) -> Column:
@@ -81,10 +80,7 @@ def rolling_revenue(wide: DataFrame, last_day: date) -> DataFrame:
         change(F.date_add(day, FOUR_WEEKS), 0, -1),
     )
     daily = (
-        wide.where(F.col(MANAGER).isNotNull())
-        .select(*ENTITY_KEY, MANAGER, payments(wide).alias("payments"))
-        .dropDuplicates(ENTITY_KEY)
-        .select(*ENTITY_KEY, MANAGER, F.inline("payments"))
+        payment_rows(wide.where(F.col(MANAGER).isNotNull()), MANAGER)
         .withColumn("previous", previous)
         .select(MANAGER, F.inline(changes))
         .groupBy(MANAGER, "pay_date")

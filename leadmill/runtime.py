@@ -3,16 +3,20 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from leadmill.folders import scratch_folder
 
+_SETTINGS_LOCK = RLock()
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
@@ -34,6 +38,29 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row.
+
+    The optimizer copies a plain column's expression into every later filter on it. It cannot do
+    that with the output of a generator.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Use a value for a session setting inside a block, unless the user has set their own."""
+    with _SETTINGS_LOCK:
+        is_unset = spark.conf.get(key, None) is None
+        if is_unset:
+            spark.conf.set(key, str(value))
+        try:
+            yield
+        finally:
+            if is_unset:
+                spark.conf.unset(key)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a wide step should have: the configured shuffle width or the core count."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""

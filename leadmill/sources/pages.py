@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from leadmill.functions.json_values import (
     is_present,
-    parse_whole_json,
     variant_integer,
     variant_json,
     variant_number,
     variant_string,
+    whole_json_get,
 )
+from leadmill.runtime import with_costly_column
 
 OK = 200
 END_OF_LIST = 204
@@ -25,15 +26,16 @@ WHOLE_PAGE = -1
 LEAD_SCHEMA = """struct<
     id: variant, name: variant, price: variant, responsible_user_id: variant,
     created_at: variant, created_by: variant, updated_at: variant, updated_by: variant,
-    closed_at: variant, pipeline_id: variant, status_id: variant, custom_fields_values: variant,
+    closed_at: variant, pipeline_id: variant, status_id: variant,
     _embedded: struct<
         tags: array<struct<name: variant>>,
         contacts: array<struct<id: variant>>,
         companies: array<struct<id: variant>>>>"""
 FIELD_LIST_SCHEMA = """array<struct<
-    field_id: variant, field_name: string, field_code: string,
+    field_id: bigint, field_name: string, field_code: string,
     values: array<struct<value: variant, enum_id: bigint>>>>"""
 
+_FIELD_LIST = "$.custom_fields_values"
 _TIMES = ("created_at", "updated_at", "closed_at")
 _INTEGERS = (
     "responsible_user_id",
@@ -47,13 +49,9 @@ _INTEGERS = (
 )
 
 
-def listed_leads(element_schema: str = LEAD_SCHEMA) -> Column:
-    """The lead list of a page, with null for an element that is no object.
-
-    The list itself is null if the page is unreadable.
-    """
-    document = parse_whole_json(F.col("body"))
-    listed = F.try_variant_get(document, "$._embedded.leads", f"array<{element_schema}>")
+def listed_leads(element_type: str = "variant") -> Column:
+    """The lead list of a page; null if the page is unreadable."""
+    listed = whole_json_get(F.col("body"), "._embedded.leads", f"array<{element_type}>")
     return F.when(F.col("http_status") == OK, listed)
 
 
@@ -63,41 +61,34 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     `is_lead` marks the rows that carry a lead, shaped like a lead document. `problems` lists what
     could not be read, and `raw` then holds the text concerned.
     """
-    # Generators keep the optimizer from copying the costly parse into later filters.
-    opened = pages.select("*", F.explode(F.array(listed_leads())).alias("listed"))
+    opened = with_costly_column(pages, "listed", listed_leads())
+    is_unreadable = F.col("listed").isNull() & (F.col("http_status") != END_OF_LIST)
     page_problem = (
-        F.when(~F.col("http_status").isin(OK, END_OF_LIST), "http_error")
-        .when((F.col("http_status") == END_OF_LIST) | F.col("listed").isNotNull(), None)
-        .when(parse_whole_json(F.col("body")).isNull(), "bad_json")
+        F.when(F.col("http_status") != OK, "http_error")
+        .when(whole_json_get(F.col("body"), "", "variant").isNull(), "bad_json")
         .otherwise("no_envelope")
     )
-    elements = opened.select(
-        "page_id",
-        "source",
-        "listed",
-        page_problem.alias("page_problem"),
-        F.when(F.col("listed").isNull() | F.exists("listed", F.isnull), F.col("body")).alias("body"),
-    ).select("*", F.posexplode_outer("listed").alias("place", "lead"))
-
-    lead, place = F.col("lead"), F.col("place")
+    element, lead, place = F.col("element"), F.col("lead"), F.col("place")
     problems = F.array_compact(
-        F.when(place.isNull(), F.array("page_problem"))
+        F.when(place.isNull(), F.array("page.problem"))
         .when(lead.isNull(), F.array(F.lit("not_object")))
-        .otherwise(_lead_problems(lead))
+        .otherwise(_lead_problems(lead, element))
     )
-    element_path = F.format_string("$._embedded.leads[%d]", place)
-    raw = (
-        F.when(place.isNull(), F.col("body"))
-        .when(lead.isNull(), F.call_function("get_json_object", F.col("body"), element_path))
-        .when(F.size(problems) > 0, F.to_json(lead))
+    failure = F.struct(page_problem.alias("problem"), "body")
+    elements = (
+        opened.select("page_id", "source", "listed", F.when(is_unreadable, failure).alias("page"))
+        .select("*", F.posexplode_outer("listed").alias("place", "element"))
+        .transform(with_costly_column, "lead", F.try_variant_get(element, "$", LEAD_SCHEMA))
+        .withColumn("problems", problems)
     )
+    raw = F.when(F.size("problems") > 0, F.coalesce("page.body", F.to_json(element)))
     return elements.select(
         "page_id",
         F.coalesce(place, F.lit(WHOLE_PAGE)).alias("pos"),
         "source",
-        *_lead_columns(lead),
+        *_lead_columns(lead, element),
         lead.isNotNull().alias("is_lead"),
-        problems.alias("problems"),
+        "problems",
         raw.alias("raw"),
     )
 
@@ -119,7 +110,7 @@ def page_problems(parsed: DataFrame) -> DataFrame:
     ).where(F.col("problem").isNotNull())
 
 
-def _lead_columns(lead: Column) -> list[Column]:
+def _lead_columns(lead: Column, element: Column) -> list[Column]:
     def embedded(name: str, member: str, read: Callable[[Column], Column]) -> Column:
         items = lead["_embedded"][name]
         return F.transform(items, lambda item: F.struct(read(item[member]).alias(member))).alias(name)
@@ -129,22 +120,22 @@ def _lead_columns(lead: Column) -> list[Column]:
         variant_string(lead["name"]).alias("name"),
         variant_number(lead["price"]).alias("price"),
         *[variant_integer(lead[name]).alias(name) for name in _INTEGERS],
-        _custom_fields(lead["custom_fields_values"]).alias("custom_fields_values"),
+        _custom_fields(element).alias("custom_fields_values"),
         embedded("tags", "name", variant_string),
         embedded("contacts", "id", variant_integer),
         embedded("companies", "id", variant_integer),
     ]
 
 
-def _custom_fields(fields: Column) -> Column:
+def _custom_fields(element: Column) -> Column:
     def value(item: Column) -> Column:
         json = variant_json(item["value"])
         return F.struct(json.alias("value_json"), item["enum_id"].alias("enum_id"))
 
     return F.transform(
-        F.try_variant_get(fields, "$", FIELD_LIST_SCHEMA),
+        F.try_variant_get(element, _FIELD_LIST, FIELD_LIST_SCHEMA),
         lambda entry: F.struct(
-            variant_integer(entry["field_id"]).alias("field_id"),
+            entry["field_id"].alias("field_id"),
             entry["field_name"].alias("field_name"),
             entry["field_code"].alias("field_code"),
             F.transform(entry["values"], value).alias("vals"),
@@ -152,16 +143,15 @@ def _custom_fields(fields: Column) -> Column:
     )
 
 
-def _lead_problems(lead: Column) -> Column:
+def _lead_problems(lead: Column, element: Column) -> Column:
     def mistyped(name: str, read: Callable[[Column], Column]) -> Column:
         return is_present(lead[name]) & read(lead[name]).isNull()
 
-    def as_list(value: Column) -> Column:
-        return F.try_variant_get(value, "$", "array<boolean>")
-
+    has_no_list = F.try_variant_get(element, _FIELD_LIST, "array<boolean>").isNull()
+    has_fields = is_present(F.try_variant_get(element, _FIELD_LIST, "variant"))
     return F.array(
         F.when(variant_integer(lead["id"]).isNull(), "no_id"),
         F.when(mistyped("price", variant_number), "bad_price"),
         F.when(F.greatest(*[mistyped(name, variant_integer) for name in _TIMES]), "bad_time"),
-        F.when(mistyped("custom_fields_values", as_list), "bad_fields"),
+        F.when(has_no_list & has_fields, "bad_fields"),
     )

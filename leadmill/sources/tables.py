@@ -17,10 +17,12 @@ from pyspark.sql.types import StructType
 
 from leadmill.folders import Folder
 from leadmill.operators.dedupe import newest
-from leadmill.runtime import task_count
+from leadmill.runtime import default_setting, task_count
 
 MAX_ROWS_PER_FILE = 5_000_000
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -35,8 +37,9 @@ class Commit:
 class Table:
     """A table that is replaced whole, schema included."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, max_rows_per_file: int = MAX_ROWS_PER_FILE):
         self.folder = folder
+        self.max_rows_per_file = max_rows_per_file
         self.spark = folder.spark
         self._commits = folder / "_commits"
 
@@ -93,7 +96,7 @@ class Table:
         return [(self.folder / name).path for name in unused if name.startswith("data-")]
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
+        rows.write.option("maxRecordsPerFile", self.max_rows_per_file).parquet(path)
 
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
@@ -166,7 +169,7 @@ class DatedTable(Table):
             .withColumn("dated", F.col(self.date_column))
             .repartitionByRange(task_count(self.spark), "dated", *self.order)
             .sortWithinPartitions("dated", *self.order)
-            .write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+            .write.option("maxRecordsPerFile", self.max_rows_per_file)
             .partitionBy("dated")
             .parquet((self.folder / name).path)
         )
@@ -197,7 +200,9 @@ class DatedTable(Table):
     def _read_dates(self, wanted: Callable[[str], bool]) -> DataFrame:
         commit = self._required()
         parts = {day: part for day, part in commit.parts.items() if wanted(day)}
-        return self._scan(self._paths(parts), StructType.fromJson(commit.schema))
+        # Spark would start a task of its own to list each date's folder.
+        with default_setting(self.spark, _LISTING_TASKS, task_count(self.spark)):
+            return self._scan(self._paths(parts), StructType.fromJson(commit.schema))
 
 
 class LogTable(Table):

@@ -16,6 +16,7 @@ SESSION_GAP_SECONDS = 1_800
 IDLE_SECONDS = 7 * 86_400
 
 _USER_KEY = ["source", "user_id"]
+_DETAILS = ("responsible_user_id", "status_id")
 
 
 class EditSessions:
@@ -94,10 +95,9 @@ class IdleAlerts:
         self._deliveries = warehouse.log("idle_alert_deliveries")
 
     def add(self, docs: DataFrame, batch: int) -> None:
-        details = ["responsible_user_id", "status_id"]
         updated_at = F.col("updated_at")
         is_open = (or_zero("closed_at") == 0).alias("is_open")
-        self._deliveries.append(docs.select(*VERSION_KEY, "doc_id", *details, is_open), batch)
+        self._deliveries.append(docs.select(*VERSION_KEY, "doc_id", *_DETAILS, is_open), batch)
 
         known, is_new = self._deliveries.read(), F.col("batch") == batch
         now, earlier = known.agg(F.max(updated_at), F.max(F.when(~is_new, updated_at))).first()
@@ -106,12 +106,12 @@ class IdleAlerts:
         undecided = known.where(is_new | ran_out).select(*ENTITY_KEY).distinct()
 
         timelines = lead_timelines(
-            known.join(undecided, ENTITY_KEY, "left_semi"), *details, "is_open", sized_like=known
+            known.join(undecided, ENTITY_KEY, "left_semi"), *_DETAILS, "is_open", sized_like=known
         )
         alerts = (
             timelines.lead(resumed_at=updated_at)
             .rows.where(F.col("is_open") & (F.coalesce("resumed_at", F.lit(now)) > deadline))
-            .select(*ENTITY_KEY, updated_at.alias("idle_since"), *details, "resumed_at")
+            .select(*ENTITY_KEY, updated_at.alias("idle_since"), *_DETAILS, "resumed_at")
         )
         self.alerts.upsert(alerts, removed=self.alerts.before(batch, undecided), batch=batch)
 
@@ -122,7 +122,7 @@ def stream_edit_sessions(
     """Group each user's edits of leads into work sessions as the documents arrive."""
     job = StreamJob(spark, "edit_sessions", data_dir, warehouse_dir)
     tracker = EditSessions(job.warehouse)
-    job.catch_up(job.read("lead_docs"), tracker.add)
+    job.catch_up(job.read("lead_docs", *VERSION_KEY, "updated_by"), tracker.add)
     return tracker.sessions.read()
 
 
@@ -132,5 +132,5 @@ def stream_idle_lead_alerts(
     """Flag open leads that nobody touches for a week, and settle the alert when someone does."""
     job = StreamJob(spark, "idle_lead_alerts", data_dir, warehouse_dir)
     tracker = IdleAlerts(job.warehouse)
-    job.catch_up(job.read("lead_docs"), tracker.add)
+    job.catch_up(job.read("lead_docs", *VERSION_KEY, "doc_id", "closed_at", *_DETAILS), tracker.add)
     return tracker.alerts.read()

@@ -6,18 +6,19 @@ from pyspark.sql import functions as F
 from leadmill.functions.dates import local_date
 from leadmill.functions.literals import or_zero
 from leadmill.operators.dedupe import newest
-from leadmill.operators.skew import find_hot_keys, skew_join
+from leadmill.operators.skew import skew_join
 from leadmill.operators.union import union_all
 from leadmill.plans.extraction.documents import VERSION_KEY, current_leads
 from leadmill.plans.extraction.lookups import with_stage_name, with_user_name
-from leadmill.runtime import cached, in_parallel
+from leadmill.runtime import cached, in_parallel, materialize
 from leadmill.settings import ENTITY_KEY
 from leadmill.sources.landed import read_table, read_tables
 from leadmill.sources.pages import page_leads, page_problems, parse_pages
-from leadmill.sources.tables import KeyedTable
+from leadmill.sources.warehouse import Warehouse
 from leadmill.streaming.runner import StreamJob
 
 _CONTACT_KEY = ["source", "contact_id"]
+_ARRIVAL_KEY = ["is_lead", *ENTITY_KEY]
 
 
 def first_deliveries(parsed: DataFrame) -> DataFrame:
@@ -40,32 +41,39 @@ def first_deliveries(parsed: DataFrame) -> DataFrame:
     )
 
 
-def attach_first_contacts(
-    changed_leads: DataFrame,
-    changed_contacts: DataFrame,
-    leads: KeyedTable,
-    contacts: KeyedTable,
-    batch: int,
-) -> None:
-    """Store a batch's changed contacts, and join every lead that it affects to its first contact."""
-    contacts.upsert(changed_contacts, batch=batch)
-    affected = changed_leads
-    stored = leads.before(batch, matching=changed_contacts.select(*_CONTACT_KEY))
-    if stored is not None:
-        waiting = stored.join(changed_leads, ENTITY_KEY, "left_anti")
-        affected = affected.unionByName(waiting.select(*changed_leads.columns))
-
-    with cached(affected):
+class FirstContacts:
+    """Stored leads with their first contact, joined again whenever either side changes."""
+
+    def __init__(self, warehouse: Warehouse, users: DataFrame):
+        self.users = users
+        self.leads = warehouse.keyed("leads_with_contact", ENTITY_KEY)
+        self._newest = warehouse.keyed("newest_leads_and_contacts", _ARRIVAL_KEY)
+
+    @staticmethod
+    def changes(docs: DataFrame, contacts: DataFrame) -> DataFrame:
+        """Both streams as one that, in update mode, gives the newest state of whatever arrives."""
+        first_contact = F.get("contacts", 0)["id"].alias("contact_id")
+        leads = docs.select(F.lit(True).alias("is_lead"), *VERSION_KEY, "doc_id", first_contact)
+        arrivals = union_all([leads, contacts.withColumn("is_lead", F.lit(False))])
+        return newest(arrivals, _ARRIVAL_KEY, ["updated_at", "doc_id"])
+
+    def add(self, changes: DataFrame, batch: int) -> None:
+        changed = self._newest.upsert(changes, batch=batch)
+        affected = changed.where("is_lead").select(*ENTITY_KEY, "contact_id")
+        changed_contacts = changed.where("not is_lead").select(*ENTITY_KEY).toDF(*_CONTACT_KEY)
+        stored = self.leads.before(batch, changed_contacts)
+        if stored is not None:
+            waiting = stored.join(affected, ENTITY_KEY, "left_anti").select(*affected.columns)
+            affected = materialize(affected.union(waiting))
+
         linked = affected.where(F.col("contact_id").isNotNull())
-        joined = skew_join(
-            linked,
-            contacts.read(linked.select(*_CONTACT_KEY).distinct()),
-            _CONTACT_KEY,
-            "left",
-            spread_by=["id"],
-            hot=find_hot_keys(linked, _CONTACT_KEY),
-        )
-        leads.upsert(union_all([joined, affected.where(F.col("contact_id").isNull())]), batch=batch)
+        wanted = linked.select(F.lit(False), *_CONTACT_KEY).distinct().toDF(*_ARRIVAL_KEY)
+        contacts = with_user_name(
+            self._newest.read(wanted), self.users, "responsible_user_id", "owner"
+        ).selectExpr("source", "id as contact_id", "struct(id, name, owner) as contact")
+        joined = skew_join(linked, contacts, _CONTACT_KEY, "left", spread_by=["id"])
+        unlinked = affected.where(F.col("contact_id").isNull())
+        self.leads.upsert(union_all([joined, unlinked]), batch=batch)
 
 
 def stream_page_ingest(
@@ -92,8 +100,9 @@ def stream_lead_state(
     """Keep a table of current leads up to date. An older version arriving later never wins."""
     job = StreamJob(spark, "lead_state", data_dir, warehouse_dir)
     table = job.warehouse.keyed("current_leads", ENTITY_KEY)
-    members = ["responsible_user_id", "pipeline_id", "status_id", or_zero("price")]
-    leads = current_leads(job.read("lead_docs"), *members, count_as="deliveries")
+    members = ["responsible_user_id", "pipeline_id", "status_id", "price"]
+    docs = job.read("lead_docs", *VERSION_KEY, "doc_id", *members)
+    leads = current_leads(docs, *members, count_as="deliveries")
     job.catch_up(leads, lambda rows, batch: table.upsert(rows, batch=batch), mode="update")
 
     # Names are looked up on reading, so a renamed user or stage shows on leads that nobody edits.
@@ -104,7 +113,7 @@ def stream_lead_state(
         "doc_id",
         "updated_at",
         "status_id",
-        "price",
+        or_zero("price"),
         "responsible_user",
         "etap_sdelki",
         "deliveries",
@@ -116,35 +125,14 @@ def stream_contact_enrichment(
 ) -> DataFrame:
     """Keep leads joined to their first contact while both leads and contacts keep arriving."""
     job = StreamJob(spark, "contact_enrichment", data_dir, warehouse_dir)
-    leads = job.warehouse.keyed("leads_with_contact", ENTITY_KEY)
-    contacts = job.warehouse.keyed("current_contacts", _CONTACT_KEY)
-    users = read_table(spark, data_dir, "crm_users")
-
-    docs, fetches = in_parallel(spark, lambda: job.read("lead_docs"), lambda: job.read("crm_contacts"))
-    first_contact = F.get("contacts", 0)["id"].alias("contact_id")
-    arrivals = union_all(
-        [
-            docs.select(F.lit(True).alias("is_lead"), *VERSION_KEY, "doc_id", first_contact),
-            fetches.select(
-                F.lit(False).alias("is_lead"), *ENTITY_KEY, "doc_id", "name", "responsible_user_id"
-            ),
-        ]
+    tracker = FirstContacts(job.warehouse, read_table(spark, data_dir, "crm_users"))
+    docs, contacts = in_parallel(
+        spark,
+        lambda: job.read("lead_docs", *VERSION_KEY, "doc_id", "contacts"),
+        lambda: job.read("crm_contacts", *ENTITY_KEY, "doc_id", "name", "responsible_user_id"),
     )
-
-    def store(rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            people = with_user_name(rows.where("not is_lead"), users, "responsible_user_id", "owner")
-            contact = F.struct("id", "name", "owner").alias("contact")
-            attach_first_contacts(
-                rows.where("is_lead").select(*ENTITY_KEY, "contact_id"),
-                people.select("source", F.col("id").alias("contact_id"), contact),
-                leads,
-                contacts,
-                batch,
-            )
-
-    job.catch_up(newest(arrivals, ["is_lead", *ENTITY_KEY], ["updated_at", "doc_id"]), store, "update")
-    return leads.read().select(
+    job.catch_up(tracker.changes(docs, contacts), tracker.add, mode="update")
+    return tracker.leads.read().select(
         *ENTITY_KEY,
         F.coalesce("contact.id", F.lit(0)).alias("contacts_0_id"),
         F.col("contact.name").alias("contacts_0_name"),

@@ -4,16 +4,20 @@ No stream here has a watermark, because a document may land months late and must
 """
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.sources.landed import read_table, table_path
+from leadmill.sources.tables import MAX_ROWS_PER_FILE, Table
 from leadmill.sources.warehouse import Warehouse
 
-# A backlog is worked off in at least this many batches, of at most this many files.
+# A backlog is worked off in about this many batches, but never more files at once than this.
 CATCH_UP_BATCHES = 3
 MAX_FILES_PER_BATCH = 2_000
 
+_REPLAY_FILES = 12
+
 
 class StreamJob:
     """A named stream whose progress is kept in a warehouse.
@@ -27,22 +31,22 @@ class StreamJob:
         self.spark = spark
         self.data_dir = data_dir
         self.warehouse = Warehouse(spark, warehouse_dir)
-        self._home = f"streams/{name}"
+        self._home = self.warehouse.folder / "streams" / name
 
-    def read(self, table: str) -> DataFrame:
-        """A landed table as a stream of the files in its folder.
+    def read(self, table: str, *columns: str) -> DataFrame:
+        """Some or all columns of a landed table, as a stream of the files in its folder.
 
-        A table that is one single file has no folder to watch. It is replayed once from a copy in
-        several files, split by its first column, which is the landing order.
+        A table that is one single file has no folder to watch. It is replayed once, in its own row
+        order, from a copy in several files.
         """
-        rows, path = read_table(self.spark, self.data_dir, table), table_path(self.data_dir, table)
-        files = rows.inputFiles()
+        rows = read_table(self.spark, self.data_dir, table).select(*columns or "*")
+        path, files = table_path(self.data_dir, table), rows.inputFiles()
         if len(files) == 1 and files[0].endswith(f"/{table}.parquet"):
-            replay = self.warehouse.table(f"{self._home}/replay/{table}")
-            if not replay.exists():
-                replay.replace(rows.repartitionByRange(CATCH_UP_BATCHES, rows.columns[0]))
+            size = min(ceil(rows.count() / _REPLAY_FILES), MAX_ROWS_PER_FILE)
+            replay = Table(self._home / "replay" / table, max_rows_per_file=size)
+            files = (replay.read() if replay.exists() else replay.replace(rows)).inputFiles()
             (path,) = replay.paths()
-        per_batch = min(max(len(files) // CATCH_UP_BATCHES, 1), MAX_FILES_PER_BATCH)
+        per_batch = min(max(ceil(len(files) / CATCH_UP_BATCHES), 1), MAX_FILES_PER_BATCH)
         reader = self.spark.readStream.schema(rows.schema)
         return reader.option("maxFilesPerTrigger", per_batch).parquet(path)
 
@@ -53,7 +57,7 @@ class StreamJob:
         query = (
             stream.writeStream.outputMode(mode)
             .foreachBatch(apply)
-            .option("checkpointLocation", (self.warehouse.folder / self._home / "progress").path)
+            .option("checkpointLocation", (self._home / "progress").path)
             .trigger(availableNow=True)
             .start()
         )

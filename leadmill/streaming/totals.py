@@ -9,14 +9,14 @@ from leadmill.functions.dates import local_date, month_start
 from leadmill.functions.field_values import raw_values
 from leadmill.functions.json_values import json_text
 from leadmill.functions.literals import or_zero
-from leadmill.functions.money import plan_attainment
-from leadmill.functions.slots import amount_of
+from leadmill.functions.money import EXACT, plan_attainment
 from leadmill.plans.extraction.catalog import Catalog
-from leadmill.plans.extraction.documents import current_leads
+from leadmill.plans.extraction.documents import VERSION_KEY, current_leads
 from leadmill.plans.extraction.lookups import with_user_name
 from leadmill.plans.reporting.roster import on_roster, with_plans
-from leadmill.plans.reporting.scorecard import month_total
+from leadmill.plans.reporting.scorecard import PAID, PLANNED, month_total
 from leadmill.plans.revenue.entries import document_payments
+from leadmill.runtime import cached
 from leadmill.settings import ENTITY_KEY, MANAGER, SEGMENTS
 from leadmill.sources.landed import read_table
 from leadmill.sources.roster import read_roster
@@ -26,6 +26,8 @@ from leadmill.streaming.runner import StreamJob
 # The catalog name of the field that tells first visits from repeat visits.
 SEGMENT_FIELD = "Первичка/Вторичка"
 
+_MEMBERS = (*VERSION_KEY, "doc_id", "responsible_user_id", "custom_fields_values")
+
 
 class LeadTotals:
     """Stored sums over the newest version of every lead.
@@ -44,7 +46,8 @@ class LeadTotals:
         self._leads = warehouse.keyed(f"{name}_by_lead", ENTITY_KEY)
 
     def add(self, docs: DataFrame, batch: int) -> None:
-        changed = self._leads.upsert(self._newer_versions(docs, batch), batch=batch)
+        with cached(docs):
+            changed = self._leads.upsert(self._newer_versions(docs, batch), batch=batch)
         added = changed.select(F.inline("shares"))
         taken_back = changed.select(F.inline("old_shares")).withColumns(
             {name: -F.col(name) for name in self.measures}
@@ -87,7 +90,7 @@ def new_lead_shares(
     return (
         with_user_name(docs, managers, "responsible_user_id", MANAGER)
         .withColumn("segment", json_text(F.get(raw_values(entries), 0)))
-        .withColumn("shares", F.when(counts, F.array(share)))
+        .select(*VERSION_KEY, "doc_id", F.when(counts, F.array(share)).alias("shares"))
     )
 
 
@@ -96,18 +99,20 @@ def payment_shares(docs: DataFrame, catalog: Catalog) -> DataFrame:
 
     def share(day: Column) -> Column:
         of_day = F.filter("paid", lambda payment: payment["pay_date"] == day)
+        revenue = F.aggregate(
+            of_day["amount"], F.lit(0).cast(EXACT), lambda so_far, more: (so_far + more).cast(EXACT)
+        )
         return F.struct(
             "source",
             day.alias("pay_date"),
             or_zero("responsible_user_id").alias("user_id"),
             F.size(of_day).cast("bigint").alias("payments"),
             F.lit(1).cast("bigint").alias("paying_leads"),
-            amount_of(of_day).alias("revenue"),
+            revenue.alias("revenue"),
         )
 
-    return docs.withColumn("paid", document_payments(catalog)).withColumn(
-        "shares", F.transform(F.array_distinct("paid.pay_date"), share)
-    )
+    shares = F.transform(F.array_distinct("paid.pay_date"), share).alias("shares")
+    return docs.withColumn("paid", document_payments(catalog)).select(*VERSION_KEY, "doc_id", shares)
 
 
 def stream_new_lead_counts(
@@ -119,7 +124,8 @@ def stream_new_lead_counts(
     counts = LeadTotals(job.warehouse, "new_lead_counts", groups, ["leads_count"])
     catalog = Catalog.load(read_table(spark, data_dir, "field_catalog"))
     users, roster = read_table(spark, data_dir, "crm_users"), read_roster(spark, data_dir)
-    job.catch_up(new_lead_shares(job.read("lead_docs"), catalog, users, roster), counts.add)
+    docs = job.read("lead_docs", *_MEMBERS, "created_at")
+    job.catch_up(new_lead_shares(docs, catalog, users, roster), counts.add)
     return counts.totals.read()
 
 
@@ -131,7 +137,7 @@ def stream_payment_totals(
     groups, measures = ["source", "pay_date", "user_id"], ["payments", "paying_leads", "revenue"]
     revenue = LeadTotals(job.warehouse, "payment_totals", groups, measures)
     catalog = Catalog.load(read_table(spark, data_dir, "field_catalog"))
-    job.catch_up(payment_shares(job.read("lead_docs"), catalog), revenue.add)
+    job.catch_up(payment_shares(job.read("lead_docs", *_MEMBERS), catalog), revenue.add)
     return revenue.totals.read().withColumn("revenue", F.col("revenue").cast("double"))
 
 
@@ -142,7 +148,7 @@ def stream_plan_attainment(
     job = StreamJob(spark, "plan_attainment", data_dir, warehouse_dir)
     table = job.warehouse.keyed("month_totals", [MANAGER, "month_start"])
     months = (
-        job.read("fact_history")
+        job.read("fact_history", "fact_date", MANAGER, PAID, PLANNED)
         .groupBy(MANAGER, month_start("fact_date"))
         .agg(F.count("*").alias("fact_rows"), month_total().alias("month_revenue"))
     )
