@@ -14,7 +14,7 @@ END_OF_YEAR_9999 = 253_402_300_799
 # Exports show this date in place of any date before 1970.
 BEFORE_EPOCH = date(2011, 11, 11)
 
-_ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _YEAR_FIRST_DATE = (
     r"\A(?!0000)[0-9]{4}([-/][0-9]{2}[-/]|\.[0-9]{2}\.)[0-9]{2}"
     r"([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?)?\z"

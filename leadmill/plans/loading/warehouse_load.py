@@ -16,21 +16,24 @@ from leadmill.plans.reporting.scorecard import daily_summary
 from leadmill.plans.slots import PAYMENTS, PLANS
 from leadmill.settings import CONSULTED_ON, MANAGER, REPORT_DAY, SEGMENT, SOURCES, account
 from leadmill.sources.exports import Exports
-from leadmill.sources.landed import read_table
+from leadmill.sources.landed import read_fact_history, read_table
 from leadmill.sources.roster import read_roster
 from leadmill.sources.tables import Table
 from leadmill.sources.warehouse import Warehouse
 
 
 def as_wide_leads(combined: Table) -> DataFrame:
-    """The columns of the combined table that facts are made from, matched ignoring case.
+    """The combined table as the flat lead table that facts and analyses read.
 
-    Inferred types change from load to load, so each column is converted to the type that the facts
-    expect. Amounts stay numbers where they were loaded as numbers.
+    Its stored names are put in lower case. Inferred types change from load to load, so the columns
+    that facts are made from are converted to the types expected of them, or added as null. Amounts
+    stay numbers where they were loaded as numbers.
     """
-    found = {column.header.lower(): column for column in reversed(typed_columns(combined))}
-    wanted = dict.fromkeys([MANAGER, SEGMENT, *LEAD_ATTRIBUTES], "String")
-    wanted |= {"id": "Int64", "price": "Float64", "created_at": "Date", CONSULTED_ON: "Date"}
+    found = {column.stored.lower(): column for column in typed_columns(combined)}
+    wanted = {name: column.column_type for name, column in found.items()}
+    wanted |= dict.fromkeys([MANAGER, SEGMENT, *LEAD_ATTRIBUTES], "String")
+    wanted |= dict.fromkeys(["id", "status_id", "contacts_0_id"], "Int64") | {"price": "Float64"}
+    wanted |= dict.fromkeys(["created_at", "updated_at", "closed_at", CONSULTED_ON], "Date")
     for group in (PAYMENTS, PLANS):
         wanted |= {name: "Date" for name in group.columns(group.day)}
         wanted |= {n: found[n].column_type for n in group.columns(group.amount) if n in found}
@@ -72,7 +75,7 @@ def load_warehouse(
 
     def facts() -> None:
         roster = read_roster(warehouse.spark, data_dir)
-        history = read_table(warehouse.spark, data_dir, "fact_history")
+        history = read_fact_history(warehouse.spark, data_dir)
         append_daily_facts(as_wide_leads(warehouse.combined_leads), roster, history, warehouse, day)
 
     journal.stage("account_tables", accounts)
@@ -80,6 +83,20 @@ def load_warehouse(
     journal.stage("facts", facts)
 
 
+def sum_up_facts(facts: DataFrame) -> DataFrame:
+    """The fact table by day, manager and segment, for checking a load at a glance."""
+    return daily_summary(facts).select(
+        "fact_date",
+        MANAGER,
+        SEGMENT,
+        "fact_rows",
+        F.col("oplata_summa").alias("paid"),
+        F.col("oplata_credit_summa").alias("planned"),
+        "leads_count",
+        "conversion",
+    )
+
+
 def warehouse_load_job(
     spark: SparkSession,
     data_dir: str,
@@ -94,13 +111,4 @@ def warehouse_load_job(
     lines = read_table(spark, data_dir, "export_lines").where(F.col("source").isin(sources))
     load_warehouse(lambda: Exports.from_lines(lines, day), data_dir, warehouse, journal, day, sources)
     journal.finish()
-    return daily_summary(warehouse.facts.read()).select(
-        "fact_date",
-        MANAGER,
-        SEGMENT,
-        "fact_rows",
-        F.col("oplata_summa").alias("paid"),
-        F.col("oplata_credit_summa").alias("planned"),
-        "leads_count",
-        "conversion",
-    )
+    return sum_up_facts(warehouse.facts.read())

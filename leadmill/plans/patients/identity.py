@@ -21,8 +21,8 @@ MAX_KEY_HOLDERS = 20
 CLUSTER_KEY = ["cluster_source", "cluster_id"]
 
 
-def cluster_contacts(contacts: DataFrame) -> DataFrame:
-    """Each contact's cluster: all contacts chained to it by shared phones or mail addresses."""
+def shared_key_links(contacts: DataFrame) -> DataFrame:
+    """An edge from the first holder of each phone or mail address to each of its other holders."""
 
     def mail_of(json: Column) -> Column:
         text = json_text(json)
@@ -31,13 +31,12 @@ def cluster_contacts(contacts: DataFrame) -> DataFrame:
     keys = F.array_union(
         F.transform(contact_values("PHONE"), phone_of), F.transform(contact_values("EMAIL"), mail_of)
     )
-    node = F.concat_ws(":", *ENTITY_KEY).alias("node")
     holders = Window.partitionBy("key")
     # One holder more than the limit proves a dummy. Spark applies this rank filter inside each task
     # before the shuffle, so a dummy phone on most contacts never piles up in one place.
-    edges = (
+    return (
         current_parties(contacts, F.array_compact(keys).alias("keys"))
-        .select(node, F.explode("keys").alias("key"))
+        .select(_contact_node(), F.explode("keys").alias("key"))
         .withColumn("holder_no", F.row_number().over(holders.orderBy("node")))
         .where(F.col("holder_no") <= MAX_KEY_HOLDERS + 1)
         .select(
@@ -47,9 +46,13 @@ def cluster_contacts(contacts: DataFrame) -> DataFrame:
         )
         .where((F.col("holders") <= MAX_KEY_HOLDERS) & (F.col("a") != F.col("b")))
     )
-    members = contacts.select(*ENTITY_KEY).distinct().select("*", node)
+
+
+def cluster_contacts(contacts: DataFrame) -> DataFrame:
+    """Each contact's cluster: all contacts chained to it by shared phones or mail addresses."""
+    members = contacts.select(*ENTITY_KEY).distinct().select("*", _contact_node())
     return (
-        group_members(members, edges, ENTITY_KEY)
+        group_members(members, shared_key_links(contacts), ENTITY_KEY)
         .select(*ENTITY_KEY, "lowest.*", "size")
         .toDF(*ENTITY_KEY, *CLUSTER_KEY, "cluster_size")
     )
@@ -131,6 +134,10 @@ def group_parties(docs: DataFrame, contacts: DataFrame, companies: DataFrame) ->
     )
 
 
+def _contact_node() -> Column:
+    return F.concat_ws(":", *ENTITY_KEY).alias("node")
+
+
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the contacts of all accounts that share phones or mail addresses into patients."""
     return cluster_contacts(read_table(spark, data_dir, "crm_contacts"))

@@ -39,7 +39,7 @@ from leadmill.settings import (
     SEGMENT,
     SEGMENTS,
 )
-from leadmill.sources.landed import SCHEMAS, read_table
+from leadmill.sources.landed import SCHEMAS, read_fact_history, read_table
 from leadmill.sources.roster import read_roster
 from leadmill.sources.warehouse import Warehouse
 
@@ -220,7 +220,7 @@ def daily_facts_append(
     return append_daily_facts(
         read_wide_leads(spark, data_dir),
         read_roster(spark, data_dir),
-        read_table(spark, data_dir, "fact_history"),
+        read_fact_history(spark, data_dir),
         Warehouse(spark, warehouse_dir),
         day,
     )

@@ -57,6 +57,8 @@ def read_cells(spark: SparkSession, path: str, width: int) -> DataFrame:
     return (
         spark.read.schema(schema)
         .options(**_DIALECT, multiLine=True, columnNameOfCorruptRecord="malformed")
+        # The default is the NUL character, which would then vanish from cells that hold quotes.
+        .option("charToEscapeQuoteEscaping", '"')
         .csv(path)
     )
 

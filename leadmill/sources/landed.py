@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadmill.folders import Folder
+from leadmill.runtime import metadata_frame
+
 CUSTOM_FIELDS = (
     "array<struct<field_id: bigint, field_name: string, field_code: string,"
     " vals: array<struct<value_json: string, enum_id: bigint>>>>"
@@ -54,3 +57,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def read_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts that a new fact table starts from; none for a team without earlier loads."""
+    if Folder(spark, data_dir).has("fact_history.parquet"):
+        return read_table(spark, data_dir, "fact_history")
+    return metadata_frame(spark, [], SCHEMAS["fact_history"])

@@ -23,7 +23,8 @@ OK = 200
 END_OF_LIST = 204
 WHOLE_PAGE = -1
 
-LEAD_SCHEMA = """struct<
+# The members of a lead. Contacts and companies have some of the same.
+DOCUMENT_SCHEMA = """struct<
     id: variant, name: variant, price: variant, responsible_user_id: variant,
     created_at: variant, created_by: variant, updated_at: variant, updated_by: variant,
     closed_at: variant, pipeline_id: variant, status_id: variant,
@@ -78,7 +79,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     elements = (
         opened.select("page_id", "source", "listed", F.when(is_unreadable, failure).alias("page"))
         .select("*", F.posexplode_outer("listed").alias("place", "element"))
-        .transform(with_costly_column, "lead", F.try_variant_get(element, "$", LEAD_SCHEMA))
+        .transform(with_costly_column, "lead", F.try_variant_get(element, "$", DOCUMENT_SCHEMA))
         .withColumn("problems", problems)
     )
     raw = F.when(F.size("problems") > 0, F.coalesce("page.body", F.to_json(element)))
@@ -86,7 +87,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         "page_id",
         F.coalesce(place, F.lit(WHOLE_PAGE)).alias("pos"),
         "source",
-        *_lead_columns(lead, element),
+        *document_columns(lead, element),
         lead.isNotNull().alias("is_lead"),
         "problems",
         raw.alias("raw"),
@@ -110,17 +111,21 @@ def page_problems(parsed: DataFrame) -> DataFrame:
     ).where(F.col("problem").isNotNull())
 
 
-def _lead_columns(lead: Column, element: Column) -> list[Column]:
+def document_columns(members: Column, document: Column) -> list[Column]:
+    """A CRM document's typed columns, from its variant and its `members` as declared above."""
+
     def embedded(name: str, member: str, read: Callable[[Column], Column]) -> Column:
-        items = lead["_embedded"][name]
-        return F.transform(items, lambda item: F.struct(read(item[member]).alias(member))).alias(name)
+        def typed(item: Column) -> Column:
+            return F.struct(read(item[member]).alias(member))
+
+        return F.transform(members["_embedded"][name], typed).alias(name)
 
     return [
-        variant_integer(lead["id"]).alias("id"),
-        variant_string(lead["name"]).alias("name"),
-        variant_number(lead["price"]).alias("price"),
-        *[variant_integer(lead[name]).alias(name) for name in _INTEGERS],
-        _custom_fields(element).alias("custom_fields_values"),
+        variant_integer(members["id"]).alias("id"),
+        variant_string(members["name"]).alias("name"),
+        variant_number(members["price"]).alias("price"),
+        *[variant_integer(members[name]).alias(name) for name in _INTEGERS],
+        _custom_fields(document).alias("custom_fields_values"),
         embedded("tags", "name", variant_string),
         embedded("contacts", "id", variant_integer),
         embedded("companies", "id", variant_integer),

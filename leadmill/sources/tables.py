@@ -229,6 +229,9 @@ class LogTable(Table):
             rows = rows_for(number)
             parts = parts | {str(number): self._write_folder(rows)}
             commit = self._commit(commit, parts, rows.schema, {"batch": batch})
+        else:
+            # A stateful stream saves its state only if the repeated batch is read to its end.
+            rows_for(commit.number).write.format("noop").mode("append").save()
         return self._scan(self._paths(commit.parts)[-1:], StructType.fromJson(commit.schema))
 
     def _live_rows(self, commit: Commit) -> DataFrame:
