@@ -5,8 +5,7 @@ import pytest
 from leadmill.operators.skew import HOT_ROWS_SETTING
 from leadmill.session import build_session
 from leadmill.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import OddTables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +36,16 @@ def large_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_rows() -> dict[str, list[dict]]:
+    return OddTables(1).tables()
+
+
+@pytest.fixture(scope="session")
+def odd_tables(spark, odd_rows, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

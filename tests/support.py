@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable
 from pathlib import Path
+from typing import Any
 
 import duckdb
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +49,15 @@ def apply_to(spark: SparkSession, function, values: Iterable, data_type: str = "
     return [row[0] for row in frame.select(result).collect()]
 
 
+def components_of(edges: Iterable[tuple]) -> dict[Any, frozenset]:
+    """Each node's connected component, by brute force."""
+    components = {}
+    for edge in edges:
+        merged = frozenset().union(*(components.get(node, {node}) for node in edge))
+        components |= dict.fromkeys(merged, merged)
+    return components
+
+
 def _same(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float | int):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-6)
