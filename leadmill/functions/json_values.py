@@ -18,7 +18,7 @@ def json_kind(json: Column) -> Column:
 
 
 def json_is_filled(json: Column) -> Column:
-    """False for null, false, zero and empty strings, lists and objects. The string "0" is filled."""
+    """False for null, false, zero and empty strings, lists and objects. "0" is filled."""
     is_zero = json.between("-", "1") & json.rlike(_ZERO)
     return ~(json.isin("null", "false", '""', "[]", "{}") | is_zero)
 

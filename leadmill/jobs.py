@@ -1,4 +1,4 @@
-"""All jobs by name. Each takes a session and the folder of landed tables, and returns a DataFrame."""
+"""All jobs by name. Each takes a session and a folder of landed tables and gives a DataFrame."""
 
 from leadmill.models.forecast import clinic_revenue_forecast
 from leadmill.models.intake import deal_price_estimate, lead_payment_scoring
@@ -105,8 +105,6 @@ from leadmill.streaming.totals import (
 )
 
 _ALL = (
-    nightly_run,
-    lead_export_job,
     lead_pages_ingest,
     page_error_report,
     crawl_completeness,
@@ -123,11 +121,7 @@ _ALL = (
     cell_text_cleanup,
     custom_field_usage,
     frequent_field_values,
-    city_table_load,
-    combined_table_refresh,
-    warehouse_load_job,
-    export_freshness_gate,
-    database_publish,
+    lead_export_job,
     column_type_inference,
     schema_alignment,
     schema_drift_report,
@@ -136,9 +130,11 @@ _ALL = (
     export_day_changes,
     lead_upsert,
     lead_history_intervals,
-    daily_facts_append,
-    manager_scorecard,
-    scorecard_outbox,
+    city_table_load,
+    combined_table_refresh,
+    warehouse_load_job,
+    export_freshness_gate,
+    database_publish,
     roster_load,
     fact_history_repair,
     paying_leads_by_day,
@@ -147,6 +143,10 @@ _ALL = (
     scorecard_corrected,
     fact_summary_history,
     revenue_misstatement,
+    daily_facts_append,
+    manager_scorecard,
+    scorecard_outbox,
+    nightly_run,
     plan_progress,
     manager_leaderboard,
     rolling_manager_revenue,

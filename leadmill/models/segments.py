@@ -51,6 +51,8 @@ def patient_segments(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, day: date = REPORT_DAY
 ) -> DataFrame:
     """Group paying patients into five segments, and store each segment's centre and size."""
-    segmented = segment_patients(materialize(patient_figures(read_wide_leads(spark, data_dir), day)))
+    segmented = segment_patients(
+        materialize(patient_figures(read_wide_leads(spark, data_dir), day))
+    )
     Warehouse(spark, warehouse_dir).table("patient_segments").replace(describe_segments(segmented))
     return segmented.drop("features")

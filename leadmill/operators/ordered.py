@@ -61,8 +61,8 @@ _NEIGHBOUR = _Scan(
 class OrderedGroups:
     """Rows grouped by `keys` and sorted by `order`, which must be unique within a group.
 
-    Each method takes `new_column=expression` pairs and returns new groups. A chain of calls shuffles
-    the rows once.
+    Each method takes `new_column=expression` pairs and returns new groups. A chain of calls
+    shuffles the rows once.
     """
 
     keys: Sequence[str]
@@ -84,7 +84,7 @@ class OrderedGroups:
             return cls(keys, order, rows)
         hot_rows = materialize(rows.where(hot.is_hot))
         point = F.struct(hot.key_hash.alias("key_hash"), *order)
-        block, _ = range_number(hot_rows, point, hot.rows_per_piece)
+        block, _ = range_number(hot_rows, point, hot.rows, hot.rows_per_piece)
         return cls(keys, order, rows.where(~hot.is_hot), hot_rows.withColumn("_block", block))
 
     @property

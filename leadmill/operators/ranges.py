@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 
 from leadmill.functions.literals import constant
 
-SAMPLES_PER_RANGE = 20
+_SAMPLES_PER_RANGE = 100
+_MAX_SAMPLES = 2_000_000
 
 
-def range_number(rows: DataFrame, point: Column, rows_per_range: float) -> tuple[Column, int]:
+def range_number(
+    rows: DataFrame, point: Column, row_count: float, rows_per_range: float
+) -> tuple[Column, int]:
     """An expression that numbers the ranges of `point` from 0, and how many ranges there are.
 
-    The borders are every twentieth point of a sample, so their number follows the ranges and not
-    the rows. A row finds its range by binary search. Unlike `repartitionByRange`, this samples only
-    the columns of `point`, and gives the same answer every time it is evaluated.
+    The borders are evenly spaced points of a bounded sample, and a row finds its range by binary
+    search. Unlike `repartitionByRange`, this samples only the columns of `point`, and gives the
+    same answer every time it is evaluated. `row_count` may be an estimate.
     """
-    fraction = min(1.0, SAMPLES_PER_RANGE / rows_per_range)
+    fraction = min(1.0, _SAMPLES_PER_RANGE / rows_per_range, _MAX_SAMPLES / max(row_count, 1))
     stride = max(1, round(rows_per_range * fraction))
     sorted_sample = F.sort_array(F.collect_list(point))
     chosen = rows.sample(fraction, seed=0).select(

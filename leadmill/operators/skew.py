@@ -35,6 +35,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces_by_hash)
 
+    @property
+    def rows(self) -> float:
+        """About how many rows the hot keys hold together."""
+        return sum(self.pieces_by_hash.values()) * self.rows_per_piece
+
     @property
     def key_hash(self) -> Column:
         return F.xxhash64(*self.keys)

@@ -1,4 +1,4 @@
-"""Which of the landed documents count: the versions of a lead and the current state of each entity."""
+"""Which landed documents count: a lead's versions, and the current state of each entity."""
 
 from collections.abc import Sequence
 
@@ -13,7 +13,9 @@ from leadmill.sources.landed import read_table
 VERSION_KEY = [*ENTITY_KEY, "updated_at"]
 
 
-def current_leads(docs: DataFrame, *columns: str | Column, count_as: str | None = None) -> DataFrame:
+def current_leads(
+    docs: DataFrame, *columns: str | Column, count_as: str | None = None
+) -> DataFrame:
     """Each lead's key, `updated_at`, `doc_id` and `columns`, from its newest document."""
     narrow = docs.select(*VERSION_KEY, "doc_id", *columns)
     return newest(narrow, ENTITY_KEY, ["updated_at", "doc_id"], count_as)

@@ -130,7 +130,9 @@ def _used_slots(nested: DataFrame) -> list[str]:
     )
 
 
-def flatten_leads(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def flatten_leads(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store one wide table of current leads per account, and profile its columns."""
     warehouse = Warehouse(spark, warehouse_dir)
     docs = read_table(spark, data_dir, "lead_docs")

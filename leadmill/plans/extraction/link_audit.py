@@ -17,7 +17,7 @@ _USER_ROLES = {"owner": "responsible_user_id", "creator": "created_by", "updater
 
 
 def audit_links(docs: DataFrame, catalog: DataFrame, lookups: Lookups) -> DataFrame:
-    """For each source and kind of link, how many links the current leads have and how many break."""
+    """For each source and kind of link, how many the current leads have and how many break."""
     to_settings = F.array(
         *[_link(role, F.col(user_id)) for role, user_id in _USER_ROLES.items()],
         _link("funnel", F.col("pipeline_id")),
@@ -81,7 +81,9 @@ def audit_links(docs: DataFrame, catalog: DataFrame, lookups: Lookups) -> DataFr
 
 def _link(kind: str, target: Column, scope: Column | int = _NO_SCOPE) -> Column:
     return F.struct(
-        F.lit(kind).alias("kind"), F.lit(scope).cast("bigint").alias("scope"), target.alias("target")
+        F.lit(kind).alias("kind"), F.lit(scope).cast(
+            "bigint"
+        ).alias("scope"), target.alias("target")
     )
 
 

@@ -29,7 +29,9 @@ def win_probabilities(docs: DataFrame, max_dense_stages: int = MAX_DENSE_STAGES)
         to_funnel=F.col("pipeline_id"), to_status=F.col("status_id")
     )
     is_current = F.col("to_status").isNull()
-    is_move = (F.col("to_funnel") != F.col("pipeline_id")) | (F.col("to_status") != F.col("status_id"))
+    is_move = (F.col("to_funnel") != F.col("pipeline_id")) | (
+        F.col("to_status") != F.col("status_id")
+    )
     steps = materialize(
         versions.rows.groupBy(*_STAGE_KEY, "to_funnel", "to_status").agg(
             F.count_if(is_move).alias("moves"),
@@ -65,7 +67,7 @@ def win_probabilities(docs: DataFrame, max_dense_stages: int = MAX_DENSE_STAGES)
 
 
 def _chain_solver(max_dense_stages: int):
-    """The solver for one account. It is a closure so that executors need not import this package."""
+    """The solver for one account: a closure, so that executors need not import this package."""
 
     def solve(moves: pa.Table) -> pa.Table:
         left = np.column_stack([moves["pipeline_id"], moves["status_id"]])

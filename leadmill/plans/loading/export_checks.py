@@ -19,10 +19,12 @@ log = logging.getLogger(__name__)
 
 
 def export_freshness(lines: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
-    """For each expected source and each day in the span of `lines`, whether an export was written."""
+    """For each expected source and each day in the span of `lines`, whether it has an export."""
     day, fresh = F.col("check_day"), F.col("fresh")
     written = (
-        lines.groupBy("source", local_date(F.unix_seconds("modified_at")).alias("check_day"), "file_id")
+        lines.groupBy(
+            "source", local_date(F.unix_seconds("modified_at")).alias("check_day"), "file_id"
+        )
         .agg(F.count_if(F.col("line_no") > 0).alias("records"))
         .select("source", "check_day", F.lit(1).alias("files"), "records")
     )

@@ -109,6 +109,8 @@ def warehouse_load_job(
     warehouse = Warehouse(spark, warehouse_dir)
     journal = Journal(warehouse, "warehouse_load_job", day)
     lines = read_table(spark, data_dir, "export_lines").where(F.col("source").isin(sources))
-    load_warehouse(lambda: Exports.from_lines(lines, day), data_dir, warehouse, journal, day, sources)
+    load_warehouse(
+        lambda: Exports.from_lines(lines, day), data_dir, warehouse, journal, day, sources
+    )
     journal.finish()
     return sum_up_facts(warehouse.facts.read())

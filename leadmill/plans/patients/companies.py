@@ -22,7 +22,9 @@ def build_portfolio(docs: DataFrame, contacts: DataFrame, companies: DataFrame)
     employers = current_parties(contacts, "companies").select(
         "source", F.col("id").alias("party_id"), listed_ids("companies", "company_id")
     )
-    direct = leads.select(*lead, listed_ids("companies", "company_id"), F.lit(True).alias("is_direct"))
+    direct = leads.select(
+        *lead, listed_ids("companies", "company_id"), F.lit(True).alias("is_direct")
+    )
     through_people = skew_join(
         leads.select(*lead, listed_ids("contacts")),
         employers,

@@ -29,7 +29,9 @@ def shared_key_links(contacts: DataFrame) -> DataFrame:
         return F.when(json.startswith('"') & text.contains("@"), F.lower(F.trim(text)))
 
     keys = F.array_union(
-        F.transform(contact_values("PHONE"), phone_of), F.transform(contact_values("EMAIL"), mail_of)
+        F.transform(contact_values("PHONE"), phone_of), F.transform(
+            contact_values("EMAIL"), mail_of
+        )
     )
     holders = Window.partitionBy("key")
     # One holder more than the limit proves a dummy. Spark applies this rank filter inside each task
@@ -156,4 +158,6 @@ def golden_patient_records(
 
 def related_party_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the contacts and companies that belong together, such as families and employers."""
-    return group_parties(*read_tables(spark, data_dir, "lead_docs", "crm_contacts", "crm_companies"))
+    return group_parties(
+        *read_tables(spark, data_dir, "lead_docs", "crm_contacts", "crm_companies")
+    )

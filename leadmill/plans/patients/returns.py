@@ -14,7 +14,7 @@ RETURN_HORIZONS = (30, 90, 180)
 
 
 def find_bursts(wide: DataFrame, gap_days: int = BURST_GAP_DAYS) -> DataFrame:
-    """The leads that follow another lead of their patient closely, with the first of their burst."""
+    """The leads that closely follow another of their patient's, with the first of the burst."""
     dated = with_patient(wide).where(F.col("created_at").isNotNull())
     leads = distinct_leads(dated, "contact_id", "created_at", MANAGER)
     created, first = F.col("created_at"), F.col("first")
@@ -24,7 +24,9 @@ def find_bursts(wide: DataFrame, gap_days: int = BURST_GAP_DAYS) -> DataFrame:
         OrderedGroups.of(leads, PATIENT_KEY, ["created_at", "id"], sized_like=dated)
         .numbered("place")
         .lag(previous_day=created)
-        .fill_forward(first=F.when(continues, None).otherwise(F.struct("id", created, MANAGER, "place")))
+        .fill_forward(
+            first=F.when(continues, None).otherwise(F.struct("id", created, MANAGER, "place"))
+        )
         .lead(next_day=created)
         .fill_backward(last_place=F.when(is_continued, None).otherwise(F.col("place")))
     )
@@ -56,7 +58,10 @@ def measure_returns(wide: DataFrame) -> DataFrame:
     return (
         distinct_leads(visits, "contact_id", created, segment)
         .groupBy(*PATIENT_KEY, created)
-        .agg(F.count_if(segment == PRIMARY).alias("leads"), F.max(segment == REPEAT).alias("has_repeat"))
+        .agg(
+            F.count_if(segment == PRIMARY).alias("leads"),
+            F.max(segment == REPEAT).alias("has_repeat"),
+        )
         .withColumn("wait", F.datediff(next_repeat, created))
         .where(leads > 0)
         .groupBy("source", month_start(created))

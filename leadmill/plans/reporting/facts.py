@@ -76,8 +76,9 @@ def dated_events(
 def lead_days(events: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     """One row for each lead and `fact_date` on which it was created or has a payment slot.
 
-    It says whether the lead `is_new` and `is_paying` that day, and gives the day's `paid` amount and
-    non-zero `paid_slots`. `planned` amounts count only on a paying day. Unreadable amounts are 0.
+    It says whether the lead `is_new` and `is_paying` that day, and gives the day's `paid` amount
+    and non-zero `paid_slots`. `planned` amounts count only on a paying day. Unreadable amounts are
+    0.
     """
 
     def amount_of(group: SlotColumns) -> Column:
@@ -135,7 +136,9 @@ def paired_facts(active: DataFrame, after_index: int = 0) -> DataFrame:
             paying_or_zero("price").alias("price"),
             paying_or_zero("paid_slots").alias("leads_with_summa"),
             F.col("left_rows").alias("leads_count"),
-            conversion_percent(paying_or_zero("paid_slots"), F.col("left_rows")).alias("conversion"),
+            conversion_percent(
+                paying_or_zero("paid_slots"), F.col("left_rows")
+            ).alias("conversion"),
         )
     )
 

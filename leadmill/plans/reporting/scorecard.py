@@ -87,7 +87,9 @@ def summarize_history(facts: DataFrame, roster: DataFrame) -> DataFrame:
     months = summary.groupBy(MANAGER, "month_start").agg(
         month_total("largest_planned").alias("month_total")
     )
-    return summary.join(months, [MANAGER, "month_start"]).select(*FACT_GROUP, *figures, "month_total")
+    return summary.join(months, [MANAGER, "month_start"]).select(
+        *FACT_GROUP, *figures, "month_total"
+    )
 
 
 def _of_day(day: date, segment: str, name: str) -> Column:
@@ -121,7 +123,9 @@ def manager_scorecard(
 ) -> DataFrame:
     """Build and store a day's scorecard for each clinic and manager from the fact history."""
     facts, roster = read_table(spark, data_dir, "fact_history"), read_roster(spark, data_dir)
-    return store_scorecard(build_scorecard(facts, roster, day), Warehouse(spark, warehouse_dir), day)
+    return store_scorecard(
+        build_scorecard(facts, roster, day), Warehouse(spark, warehouse_dir), day
+    )
 
 
 def scorecard_corrected(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
@@ -132,4 +136,6 @@ def scorecard_corrected(spark: SparkSession, data_dir: str, day: date = REPORT_D
 
 def fact_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's daily segment figures and month total for every day of the fact history."""
-    return summarize_history(read_table(spark, data_dir, "fact_history"), read_roster(spark, data_dir))
+    return summarize_history(
+        read_table(spark, data_dir, "fact_history"), read_roster(spark, data_dir)
+    )

@@ -15,7 +15,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def roll_up_revenue(wide: DataFrame) -> DataFrame:
-    """Revenue with subtotals. `depth` tells a subtotal from a group whose clinic or method is null."""
+    """Revenue with subtotals. `depth` tells a subtotal from a null clinic or method."""
     levels = ["month_start", "source", "clinic", "pay_method"]
     amount = F.col("amount")
     return (
@@ -38,7 +38,9 @@ def revenue_by_cohort(wide: DataFrame) -> DataFrame:
     created = wide.where(F.col("created_at").isNotNull())
     cohort_month = F.trunc("created_at", "month").alias("cohort_month")
     cohort = ["source", "cohort_month"]
-    sizes = distinct_leads(created, cohort_month).groupBy(*cohort).agg(F.count("*").alias("cohort_leads"))
+    sizes = distinct_leads(created, cohort_month).groupBy(*cohort).agg(
+        F.count("*").alias("cohort_leads")
+    )
     so_far = F.sum("revenue").over(Window.partitionBy(*cohort).orderBy("age_months"))
     return (
         payment_rows(created, cohort_month)

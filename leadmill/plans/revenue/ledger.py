@@ -116,7 +116,9 @@ def reconcile_balances(wide: DataFrame) -> DataFrame:
     )
 
 
-def payment_ledger(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def payment_ledger(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the payments as a ledger by month, and quarantine the slots that cannot enter it."""
     warehouse = Warehouse(spark, warehouse_dir)
     wide = read_wide_leads(spark, data_dir)

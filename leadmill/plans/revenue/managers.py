@@ -72,7 +72,9 @@ def rolling_revenue(wide: DataFrame, last_day: date) -> DataFrame:
     previous = F.lag(day).over(Window.partitionBy(*ENTITY_KEY).orderBy(day))
 
     def change(on: Column, amount: Column | int, leads: int) -> Column:
-        return F.struct(on.alias("pay_date"), F.lit(amount).alias("paid"), F.lit(leads).alias("leads"))
+        return F.struct(
+            on.alias("pay_date"), F.lit(amount).alias("paid"), F.lit(leads).alias("leads")
+        )
 
     changes = F.array(
         change(day, F.col("amount"), 0),
@@ -117,6 +119,8 @@ def manager_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_managers(read_wide_leads(spark, data_dir))
 
 
-def rolling_manager_revenue(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
+def rolling_manager_revenue(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DAY
+) -> DataFrame:
     """Daily revenue per manager up to a day, with trailing week and four-week totals."""
     return rolling_revenue(read_wide_leads(spark, data_dir), day)

@@ -69,7 +69,7 @@ def scan_parties(answers: DataFrame, kind: str) -> DataFrame:
 
 
 def scan_names(answers: DataFrame, kind: str) -> DataFrame:
-    """Answers about `users`, `funnels` or `stages`, one row per key so that joins cannot fan out."""
+    """Answers about `users`, `funnels` or `stages`, one row per key so joins cannot fan out."""
     key = _NAME_TABLES[kind]
     named = F.from_json("body", "id bigint, pipeline_id bigint, name string").alias("named")
     rows = _of_kind(answers, kind).select("doc_id", "source", named).select("*", "named.*")

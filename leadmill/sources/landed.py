@@ -1,4 +1,4 @@
-"""The landed tables that jobs start from: one Parquet file or folder each, named after the table."""
+"""The landed tables that jobs start from: a Parquet file or folder named after each."""
 
 from pyspark.sql import DataFrame, SparkSession
 

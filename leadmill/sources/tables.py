@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from leadmill.folders import Folder
 from leadmill.operators.dedupe import newest
+from leadmill.operators.skew import skew_join
+from leadmill.operators.union import union_all
 from leadmill.runtime import default_setting, task_count
 
 MAX_ROWS_PER_FILE = 5_000_000
@@ -239,7 +241,7 @@ class LogTable(Table):
 
 
 class KeyedTable(LogTable):
-    """A table with one row per key. An upsert logs only the changed rows; reading merges the log."""
+    """A table with one row per key. Upserts log only changed rows; reading merges the log."""
 
     def __init__(self, folder: Folder, keys: Sequence[str], max_parts: int = 24):
         super().__init__(folder, max_parts)
@@ -283,16 +285,17 @@ class KeyedTable(LogTable):
 
     def _live_rows(self, commit: Commit, matching: DataFrame | None = None) -> DataFrame:
         log = rows = self._rows_of(commit)
-        by_keys = matching is None or set(matching.columns) <= set(self.keys)
-        if matching is not None:
-            rows = log.join(matching, matching.columns, "left_semi")
+        on = [] if matching is None else matching.columns
+        if set(on) == set(self.keys):
+            rows = log.join(matching, on, "left_semi")
+        elif on:
+            rows = skew_join(log, matching, on, "left_semi", spread_by=self.keys)
         if len(commit.parts) > 1:
-            if not by_keys:
-                # A later row of a matching key may no longer match, and must still win the merge.
-                rows = log.join(rows.select(*self.keys), self.keys, "left_semi")
+            if not set(on) <= set(self.keys):
+                # A later row of a matching key may no longer match, and must still end the old one.
+                later = log.join(rows, self.keys, "left_semi").select(*self.keys, "_commit")
+                rows = union_all([rows, later])
             rows = newest(rows, self.keys, ["_commit", "_present"])
-            if not by_keys:
-                rows = rows.join(matching, matching.columns, "left_semi")
         return rows.where("_present").select(*log.columns)
 
 

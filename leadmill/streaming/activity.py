@@ -35,7 +35,9 @@ class EditSessions:
     def add(self, docs: DataFrame, batch: int) -> None:
         slot_key = [*_USER_KEY, "slot"]
         edits = docs.where(F.col("updated_by") != 0).select(
-            *VERSION_KEY, F.col("updated_by").alias("user_id"), self._slot("updated_at").alias("slot")
+            *VERSION_KEY, F.col(
+                "updated_by"
+            ).alias("user_id"), self._slot("updated_at").alias("slot")
         )
         new = self._edits.append(edits.distinct(), batch)
         spans = new.groupBy(*slot_key).agg(
@@ -49,7 +51,9 @@ class EditSessions:
             slots = touched.select(
                 *_USER_KEY,
                 "session",
-                F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at"))).alias("slot"),
+                F.explode(
+                    F.sequence(self._slot("started_at"), self._slot("ended_at"))
+                ).alias("slot"),
             ).distinct()
             every_edit = self._edits.read()
             hot = find_hot_keys(every_edit, slot_key)
@@ -105,9 +109,8 @@ class IdleAlerts:
         ran_out = (deadline >= F.lit(earlier)) & (deadline < F.lit(now))
         undecided = known.where(is_new | ran_out).select(*ENTITY_KEY).distinct()
 
-        timelines = lead_timelines(
-            known.join(undecided, ENTITY_KEY, "left_semi"), *_DETAILS, "is_open", sized_like=known
-        )
+        theirs = skew_join(known, undecided, ENTITY_KEY, "left_semi", spread_by=["doc_id"])
+        timelines = lead_timelines(theirs, *_DETAILS, "is_open", sized_like=known)
         alerts = (
             timelines.lead(resumed_at=updated_at)
             .rows.where(F.col("is_open") & (F.coalesce("resumed_at", F.lit(now)) > deadline))

@@ -77,7 +77,9 @@ def new_lead_shares(
     docs: DataFrame, catalog: Catalog, users: DataFrame, roster: DataFrame
 ) -> DataFrame:
     """Documents with a share of one lead for their day of creation, roster manager and segment."""
-    is_segment = catalog.lookup("lead", lambda field: field.name == SEGMENT_FIELD or None, "boolean")
+    is_segment = catalog.lookup(
+        "lead", lambda field: field.name == SEGMENT_FIELD or None, "boolean"
+    )
     entries = F.filter("custom_fields_values", lambda entry: is_segment[entry["field_id"]])
     managers = on_roster(users.withColumn(MANAGER, F.col("name")), roster)
     share = F.struct(
@@ -86,7 +88,9 @@ def new_lead_shares(
         "segment",
         F.lit(1).cast("bigint").alias("leads_count"),
     )
-    counts = (F.col("created_at") > 0) & F.col(MANAGER).isNotNull() & F.col("segment").isin(*SEGMENTS)
+    counts = (
+        F.col("created_at") > 0
+    ) & F.col(MANAGER).isNotNull() & F.col("segment").isin(*SEGMENTS)
     return (
         with_user_name(docs, managers, "responsible_user_id", MANAGER)
         .withColumn("segment", json_text(F.get(raw_values(entries), 0)))
@@ -112,7 +116,9 @@ def payment_shares(docs: DataFrame, catalog: Catalog) -> DataFrame:
         )
 
     shares = F.transform(F.array_distinct("paid.pay_date"), share).alias("shares")
-    return docs.withColumn("paid", document_payments(catalog)).select(*VERSION_KEY, "doc_id", shares)
+    return docs.withColumn("paid", document_payments(catalog)).select(
+        *VERSION_KEY, "doc_id", shares
+    )
 
 
 def stream_new_lead_counts(

@@ -39,7 +39,9 @@ from leadmill.sources.landed import SCHEMAS
 MANAGERS = ["Анна", "Анна ", "Борис <стажёр> & Ко", "Вера", "Глеб"]
 REPORT_NOON = 1_705_309_200
 
-_NAMES = ["Ёлкина Анна", "елкина  анна", "Елкина Ана", "Щукин-Ъ Юрий", "ЩУКИН ЮРИЙ", "!!!", "", "Ян"]
+_NAMES = [
+    "Ёлкина Анна", "елкина  анна", "Елкина Ана", "Щукин-Ъ Юрий", "ЩУКИН ЮРИЙ", "!!!", "", "Ян"
+]
 _TEXTS = ["a;b", 'say "hi"', "line\nbreak", " padded ", "back\\slash", "🙂", "2024/02/03 10:00"]
 _AMOUNTS = ["100", "100.0", "250.55", "-40", "0", "1500,50", "900 руб", " 7", "0.1", "0.2", "12\n"]
 _VALUES = [
@@ -139,7 +141,9 @@ class OddTables(random.Random):
             "crm_companies": _numbered("doc_id", [self.party("company", 40) for _ in range(50)]),
             "crm_users": for_both([{"id": n, "name": m} for n, m in enumerate([*MANAGERS, None])]),
             "crm_funnels": for_both([{"id": 101, "name": "Продажи"}, {"id": 201, "name": None}]),
-            "crm_stages": for_both([{"pipeline_id": f, "id": s, "name": f"{s}"} for f, s in stages]),
+            "crm_stages": for_both(
+                [{"pipeline_id": f, "id": s, "name": f"{s}"} for f, s in stages]
+            ),
             "field_catalog": _numbered("entry_no", self.sample(for_both(fields), 2 * len(fields))),
             "export_lines": self.export_lines(),
             "wide_leads": wide + wide[:20] + wide[:1] * 30,
@@ -244,7 +248,9 @@ class OddTables(random.Random):
     def page_lead(self) -> dict:
         def as_sent(entry: dict) -> dict:
             values = [
-                item and {"value": json.loads(item["value_json"] or "0"), "enum_id": item["enum_id"]}
+                item and {
+                    "value": json.loads(item["value_json"] or "0"), "enum_id": item["enum_id"]
+                }
                 for item in entry.pop("vals") or []
             ]
             return entry | {"values": values}
@@ -252,7 +258,9 @@ class OddTables(random.Random):
         lead = self.lead()
         del lead["fetched_at"], lead["source"]
         lead["_embedded"] = self.maybe({n: lead.pop(n) for n in ("tags", "contacts", "companies")})
-        lead["custom_fields_values"] = [e and as_sent(e) for e in lead["custom_fields_values"] or []]
+        lead["custom_fields_values"] = [
+            e and as_sent(e) for e in lead["custom_fields_values"] or []
+        ]
         if self.random() < 0.5:
             lead[self.choice(list(lead))] = self.choice(["7", 7.0, False, {"a": 1}])
         return {name: value for name, value in lead.items() if self.random() < 0.97}

@@ -15,12 +15,16 @@ def test_every_job_has_a_command():
         assert parser.parse_args([name, "somewhere"]).command == name
 
 
-def test_a_job_runs_for_the_given_day_and_a_rerun_replaces_it(spark, small_tables, warehouse, tmp_path):
+def test_a_job_runs_for_the_given_day_and_a_rerun_replaces_it(
+    spark, small_tables, warehouse, tmp_path
+):
     command = ["scorecard_outbox", small_tables, "--warehouse-dir", warehouse.folder.path]
     main([*command, "--day", "2024-01-11"])
     main(command)
     main([*command, "--output", str(tmp_path / "result")])
 
-    assert set(rows_of(warehouse.outbox.read(), "report_date")) == {(date(2024, 1, 11),), (REPORT_DAY,)}
+    assert set(rows_of(warehouse.outbox.read(), "report_date")) == {
+        (date(2024, 1, 11),), (REPORT_DAY,)
+    }
     result = spark.read.parquet(str(tmp_path / "result"))
     assert rows_of(warehouse.outbox.read(REPORT_DAY, REPORT_DAY)) == rows_of(result)

@@ -70,7 +70,9 @@ def test_saved_answers_become_an_export(spark, tmp_path):
     answers = {
         "leads/page-1": {"_embedded": {"leads": [lead, lead | {"id": 2, "pipeline_id": 999}]}},
         "leads/page-2": {"title": "no envelope"},
-        "contacts/21": {"id": 21, "responsible_user_id": 7, "_embedded": {"companies": [{"id": 5}]}},
+        "contacts/21": {
+            "id": 21, "responsible_user_id": 7, "_embedded": {"companies": [{"id": 5}]}
+        },
         "companies/5": {"id": 5, "name": 'ООО "Пример"'},
         "users/7": {"id": 7, "name": "Анна"},
         "stages/2": {"id": 2, "pipeline_id": 101, "name": "Запись"},
@@ -116,7 +118,8 @@ def test_an_unknown_source_is_refused(spark, small_tables):
 
 def test_frequent_values_are_within_their_bounds(spark, large_tables):
     counted = duck(large_tables).sql("""
-        SELECT source, field_id, value_json, count(*), sum(count(*)) OVER (PARTITION BY source, field_id)
+        SELECT source, field_id, value_json, count(*),
+            sum(count(*)) OVER (PARTITION BY source, field_id)
         FROM (SELECT source, entry.field_id, unnest(entry.vals).value_json AS value_json
               FROM (SELECT source, unnest(custom_fields_values) AS entry FROM lead_docs))
         WHERE field_id IS NOT NULL AND value_json IS NOT NULL GROUP BY source, field_id, value_json

@@ -42,7 +42,9 @@ def test_only_whole_real_dates_are_rewritten(spark):
 
 def test_plain_numbers_agree_with_decimal_arithmetic(spark):
     mantissas = ["0", "007", "120", "0.0", "5.", ".50", "12.340", "0.001", "1" * 45 + ".5"]
-    texts = ["".join(parts) for parts in product(["", "-", "+"], mantissas, ["", "e2", "E-3", "e+0"])]
+    texts = [
+        "".join(parts) for parts in product(["", "-", "+"], mantissas, ["", "e2", "E-3", "e+0"])
+    ]
 
     def printed(text: str, whole: bool) -> str:
         integer, _, fraction = f"{Decimal(text):f}".partition(".")
@@ -50,7 +52,9 @@ def test_plain_numbers_agree_with_decimal_arithmetic(spark):
         return "0" if digits == "-0" else digits
 
     for whole in (False, True):
-        cases = {text: printed(text, whole) for text in texts} | dict.fromkeys(["", "1,5", "1d", "."])
+        cases = {text: printed(text, whole) for text in texts} | dict.fromkeys(
+            ["", "1,5", "1d", "."]
+        )
         check(spark, partial(plain_number, whole=whole), cases)
 
 

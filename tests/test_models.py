@@ -56,7 +56,9 @@ def test_price_estimates_beat_the_median(spark, tables, warehouse):
 
 @pytest.mark.parametrize("folder", ["tables", "large_tables"])
 def test_loss_reasons_are_mostly_read_right(spark, request, warehouse, folder):
-    predicted = loss_reason_from_comment(spark, request.getfixturevalue(folder), warehouse.folder.path)
+    predicted = loss_reason_from_comment(
+        spark, request.getfixturevalue(folder), warehouse.folder.path
+    )
     stated = predicted.dropna(subset="stated_reason").toPandas()
     accuracy = (stated.stated_reason == stated.predicted_reason).mean()
     assert accuracy >= 0.72
@@ -65,7 +67,9 @@ def test_loss_reasons_are_mostly_read_right(spark, request, warehouse, folder):
 
 @pytest.mark.parametrize("folder", ["tables", "large_tables"])
 def test_segments_are_compact(spark, request, warehouse, folder):
-    patients = patient_segments(spark, request.getfixturevalue(folder), warehouse.folder.path).toPandas()
+    patients = patient_segments(
+        spark, request.getfixturevalue(folder), warehouse.folder.path
+    ).toPandas()
     logs = np.log([patients.recency_days + 1, patients.pay_days, patients.revenue.clip(0) + 1]).T
     points, segment = (logs - logs.mean(0)) / logs.std(0), patients.segment_no.to_numpy()
     centres = np.array([points[segment == number].mean(0) for number in range(5)])
@@ -101,20 +105,26 @@ def test_forecast_repeats_a_steady_rhythm_and_never_sees_the_future(spark):
     def day(ahead: int) -> tuple:
         return "A", FORECAST_STARTS + timedelta(ahead), ahead % 7 * 100.0 if ahead < 0 else 1e9
 
-    daily = metadata_frame(spark, list(map(day, range(-70, 7))), "clinic string, pay_date date, revenue double")
+    daily = metadata_frame(
+        spark, list(map(day, range(-70, 7))), "clinic string, pay_date date, revenue double"
+    )
     forecasts = rows_of(forecast_revenue(daily, FORECAST_STARTS, 7), "pay_date", "forecast")
     assert [value for _, value in forecasts] == pytest.approx([100.0 * n for n in range(7)])
 
 
 def test_models_cope_with_odd_rows(spark, odd_tables):
-    assert all(0 <= p <= 1 for (p,) in rows_of(lead_payment_scoring(spark, odd_tables), "probability"))
+    assert all(
+        0 <= p <= 1 for (p,) in rows_of(lead_payment_scoring(spark, odd_tables), "probability")
+    )
     assert all(p > 0 for (p,) in rows_of(deal_price_estimate(spark, odd_tables), "estimated_price"))
     assert loss_reason_from_comment(spark, odd_tables).where("predicted_reason is null").isEmpty()
     assert all(f >= 0 for (f,) in rows_of(clinic_revenue_forecast(spark, odd_tables), "forecast"))
 
 
 def test_models_cope_with_nothing_to_learn_from(spark, tmp_path):
-    lead = {"source": "msc", "id": 1, "created_at": REPORT_DAY, "contacts_0_id": 1, COMMENT: "дорого"}
+    lead = {
+        "source": "msc", "id": 1, "created_at": REPORT_DAY, "contacts_0_id": 1, COMMENT: "дорого"
+    }
     paid = {"lead_data_oplaty_1": REPORT_DAY, "lead_summa_oplaty_1": "5"}
     data = write_tables(tmp_path, wide_leads=[lead | paid])
     assert rows_of(lead_payment_scoring(spark, data)) == [("msc", 1, True, 0.5)]

@@ -57,7 +57,9 @@ def test_the_night_agrees_with_the_definitions_of_its_stages(unbroken, tables, t
     assert_matches_sql(warehouse.outbox.read(), "scorecard_outbox", reported)
 
 
-def test_a_stopped_night_resumes_with_the_same_result(spark, tables, unbroken, warehouse, monkeypatch):
+def test_a_stopped_night_resumes_with_the_same_result(
+    spark, tables, unbroken, warehouse, monkeypatch
+):
     attempts = Counter()
 
     def flaky_export(data_dir, warehouse, source, cutoff):

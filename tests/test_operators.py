@@ -55,7 +55,9 @@ def test_groups_are_not_split_without_need(skewed):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_skew_join_gives_what_a_plain_join_gives(spark, skewed, small_keys_are_hot, how):
-    right = metadata_frame(spark, [("hot", 1), ("hot", 2), ("k2", 3), (None, 4)], "key string, n int")
+    right = metadata_frame(
+        spark, [("hot", 1), ("hot", 2), ("k2", 3), (None, 4)], "key string, n int"
+    )
     assert find_hot_keys(skewed, ["key"])
     joined = skew_join(skewed, right, ["key"], how, spread_by=["place"])
     assert rows_of(joined) == rows_of(skewed.join(right, "key", how))
@@ -68,7 +70,9 @@ def test_exact_median(skewed, small_keys_are_hot):
 
 
 def test_newest_takes_a_whole_row_with_its_nulls(spark):
-    rows = metadata_frame(spark, [(1, 1, "old"), (1, 2, None), (2, 1, "only")], "k int, v int, t string")
+    rows = metadata_frame(
+        spark, [(1, 1, "old"), (1, 2, None), (2, 1, "only")], "k int, v int, t string"
+    )
     assert rows_of(newest(rows, ["k"], ["v"], count_as="n")) == [(1, 2, None, 2), (2, 1, "only", 1)]
     with pytest.raises(ValueError, match="3 rows hold only 2"):
         require_unique(rows, ["k"])
@@ -77,8 +81,11 @@ def test_newest_takes_a_whole_row_with_its_nulls(spark):
 def test_tiled_pairs_are_complete_and_numbered_without_gaps(spark):
     flags = [("big", n % 2 == 0, n % 3 == 0) for n in range(40)]
     flags += [("left only", True, False)] * 2 + [("right only", False, True)]
-    rows = [("day", group, n, {"n": n}, left, right) for n, (group, left, right) in enumerate(flags)]
-    layout = "day string, g string, row_id int, item struct<n: int>, is_left boolean, is_right boolean"
+    rows = [
+        ("day", group, n, {"n": n}, left, right) for n, (group, left, right) in enumerate(flags)
+    ]
+    layout = """day string, g string, row_id int, item struct<n: int>,
+        is_left boolean, is_right boolean"""
     pairs = pair_within_groups(metadata_frame(spark, rows, layout), ["day", "g"], tile_side=3)
 
     expected = [*product(range(0, 40, 2), range(0, 40, 3)), (40, None), (41, None)]

@@ -18,7 +18,9 @@ from tests.support import assert_same_rows, components_of, duck, rows_of
 
 
 @pytest.mark.parametrize("folder", ["tables", "odd_tables"])
-def test_party_groups_equal_those_from_linking_every_pair(spark, request, small_keys_are_hot, folder):
+def test_party_groups_equal_those_from_linking_every_pair(
+    spark, request, small_keys_are_hot, folder
+):
     data = request.getfixturevalue(folder)
 
     def listed(name: str, columns: str) -> list[tuple]:
@@ -27,14 +29,24 @@ def test_party_groups_equal_those_from_linking_every_pair(spark, request, small_
     def nodes(entity: str, source: str, links: list | None) -> list[tuple]:
         return [(entity, source, link["id"]) for link in links or [] if link]
 
-    parties = {row[:3]: row[3] for row in listed("current_parties", "entity, source, id, companies")}
+    parties = {
+        row[:3]: row[3] for row in listed("current_parties", "entity, source, id, companies")
+    }
     edges = [(party, party) for party in parties]
-    edges += [(party, firm) for party, firms in parties.items() for firm in nodes("company", party[1], firms)]
+    edges += [
+        (party, firm)
+        for party, firms in parties.items()
+        for firm in nodes("company", party[1], firms)
+    ]
     for source, contacts, companies in listed("newest_leads", "source, contacts, companies"):
-        edges += combinations(nodes("contact", source, contacts) + nodes("company", source, companies), 2)
+        edges += combinations(
+            nodes("contact", source, contacts) + nodes("company", source, companies), 2
+        )
     groups = components_of(edge for edge in edges if set(edge) <= parties.keys())
 
-    expected = [(*party, min(group)[0], min(group)[2], len(group)) for party, group in groups.items()]
+    expected = [
+        (*party, min(group)[0], min(group)[2], len(group)) for party, group in groups.items()
+    ]
     assert rows_of(related_party_groups(spark, data)) == sorted(expected)
 
 
@@ -69,12 +81,16 @@ def test_win_chances_are_the_limit_of_averaging(spark, request, folder, max_dens
     chance = {stage: float(stage[2] == WON) for stage in moves}
     for _, (stage, targets) in product(range(2000), moves.items()):
         if targets and stage[2] not in (WON, LOST):
-            chance[stage] = sum(chance[to] * times for to, times in targets.items()) / targets.total()
+            chance[stage] = sum(
+                chance[to] * times for to, times in targets.items()
+            ) / targets.total()
 
     expected = []
     for stage, targets in moves.items():
         prices = [price for where, price in last.values() if where == stage]
-        expected.append((*stage, targets.total(), len(prices), chance[stage], sum(prices) * chance[stage]))
+        expected.append(
+            (*stage, targets.total(), len(prices), chance[stage], sum(prices) * chance[stage])
+        )
     found = win_probabilities(read_table(spark, data, "lead_docs"), max_dense_stages)
     assert_same_rows(rows_of(found), expected)
 
@@ -95,11 +111,14 @@ def test_patient_estimates_are_within_five_percent(spark, request, folder):
     data = request.getfixturevalue(folder)
     exact = duck(data).sql("""
         SELECT source, period, count(DISTINCT id), count(DISTINCT contacts_0_id)
-        FROM (SELECT *, unnest([strftime(created_at, '%Y-%m'), strftime(created_at, '%Y'), 'all']) AS period
+        FROM (SELECT *, unnest([strftime(created_at, '%Y-%m'), strftime(created_at, '%Y'), 'all'])
+                  AS period
               FROM wide_leads WHERE contacts_0_id <> 0 AND created_at IS NOT NULL)
         GROUP BY ALL ORDER BY ALL
     """)
-    for found, wanted in zip(rows_of(approx_distinct_patients(spark, data)), exact.fetchall(), strict=True):
+    for found, wanted in zip(
+        rows_of(approx_distinct_patients(spark, data)), exact.fetchall(), strict=True
+    ):
         assert found[:3] == wanted[:3]
         assert found[3] == pytest.approx(wanted[3], rel=0.05, abs=1)
 

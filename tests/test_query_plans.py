@@ -29,7 +29,13 @@ def plan_of(capsys) -> Callable[[DataFrame], str]:
 
 @pytest.mark.parametrize(
     "job",
-    [custom_values_long, lead_party_slots, multi_touch_attribution, stage_month_end, similar_contact_pairs],
+    [
+        custom_values_long,
+        lead_party_slots,
+        multi_touch_attribution,
+        stage_month_end,
+        similar_contact_pairs,
+    ],
 )
 def test_no_cross_joins_and_no_python(spark, small_tables, plan_of, job):
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan_of(job(spark, small_tables)))

@@ -83,7 +83,9 @@ def test_keyed_table_upserts_removes_and_compacts(spark, warehouse):
 def test_any_text_survives_a_csv_export(spark, warehouse):
     pieces = ['"', ";", "\n", "\r", "\\", " ", "#", "я🙂", "\t", "\0"]
     texts = ["".join(parts) for size in (1, 2, 3) for parts in product(pieces, repeat=size)]
-    rows = [(text, n, text, 1.2e7, n % 2 == 0) for n, text in enumerate([*texts, "x" * 50_000, None])]
+    rows = [
+        (text, n, text, 1.2e7, n % 2 == 0) for n, text in enumerate([*texts, "x" * 50_000, None])
+    ]
     frame = metadata_frame(spark, rows, "a string, n int, b string, price double, flag boolean")
     table = warehouse.csv("export")
     assert rows_of(table.replace(frame)) == rows_of(frame)
