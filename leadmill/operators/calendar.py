@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadmill.runtime import task_count
+
 
 def fill_days(daily: DataFrame, keys: Sequence[str], day: str, through: date) -> DataFrame:
     """Give each key a row for every day from its first one `through` a last day.
@@ -16,8 +18,10 @@ def fill_days(daily: DataFrame, keys: Sequence[str], day: str, through: date) ->
     figures = [name for name in daily.columns if name not in (*keys, day)]
     next_day = F.lead(day).over(Window.partitionBy(*keys).orderBy(day))
     quiet_days = F.coalesce(F.datediff(next_day, day) - 1, F.datediff(F.lit(through), day))
+    # A fixed task count, because Spark would size the tasks by their small input, not their output.
     return (
         daily.where(F.col(day) <= through)
+        .repartition(task_count(daily.sparkSession), *keys)
         .withColumn("_quiet_days", quiet_days)
         .withColumn("_offset", F.explode(F.sequence(F.lit(0), "_quiet_days")))
         .select(

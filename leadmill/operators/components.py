@@ -70,15 +70,20 @@ def _contract(edges: DataFrame, tasks: int, edges_per_task: int, seed: int) -> D
     """For each node, the `roots` of the pieces it ended up in: at most one for each task.
 
     Edges are ranged by their higher end. That keeps a node with its lower neighbours, and still
-    splits a node that has too many.
+    splits a node that has too many. They are sorted so that a repeated task gives the same pieces.
     """
+    ends = [F.greatest("rank_a", "rank_b"), F.least("rank_a", "rank_b")]
     ranked = edges.select(
         "a",
         "b",
         F.xxhash64(F.lit(seed), "a").alias("rank_a"),
         F.xxhash64(F.lit(seed), "b").alias("rank_b"),
-    ).repartitionByRange(tasks, F.greatest("rank_a", "rank_b"), F.least("rank_a", "rank_b"))
-    merged = ranked.mapInArrow(_local_merger(edges_per_task), "node string, root string")
+    )
+    merged = (
+        ranked.repartitionByRange(tasks, *ends)
+        .sortWithinPartitions(*ends)
+        .mapInArrow(_local_merger(edges_per_task), "node string, root string")
+    )
     return materialize(merged.groupBy("node").agg(F.collect_set("root").alias("roots")))
 
 

@@ -67,7 +67,7 @@ def export_cells(warehouse: Warehouse, source: str) -> DataFrame:
     header = read_header(warehouse.spark, path)
     cells = ", ".join(f"c{place}" for place in range(len(header)))
     return (
-        read_cells(warehouse.spark, path, len(header))
+        read_cells(warehouse.spark, path, header)
         .selectExpr(
             f"cast(c{header.index('id')} as bigint) as lead_id",
             f"posexplode(array({cells})) as (place, cell)",

@@ -104,7 +104,9 @@ def active_leads(wide: DataFrame, roster: DataFrame, day: date) -> DataFrame:
 
     Copies of a lead stay apart. `unreadable` lists the slots whose amounts had to be taken as 0.
     """
-    rows = reported_leads(wide.withColumn("row_id", F.monotonically_increasing_id()), roster)
+    # Rows get their ids straight from the scan, where a repeated task gives them the same again.
+    scanned = wide.where(F.col(SEGMENT).isin(*SEGMENTS))
+    rows = on_roster(scanned.withColumn("row_id", F.monotonically_increasing_id()), roster)
     columns = ["row_id", "source", MANAGER, SEGMENT, "price", *LEAD_ATTRIBUTES]
     is_unreadable = F.col("text").isNotNull() & F.col("amount").isNull()
     unreadable = F.collect_list(F.when(is_unreadable, F.struct("kind", "slot", "text")))

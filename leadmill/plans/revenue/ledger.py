@@ -123,7 +123,8 @@ def payment_ledger(
     warehouse = Warehouse(spark, warehouse_dir)
     wide = read_wide_leads(spark, data_dir)
     table = warehouse.dated("payment_ledger", "month_start", ENTITY_KEY)
-    unusable = slot_rows(wide, ENTITY_KEY).where("day is null or amount is null").drop("kind")
+    problem = F.when(F.isnull("day"), "no_date").when(F.isnull("amount"), "no_readable_amount")
+    unusable = slot_rows(wide, ENTITY_KEY).withColumn("problem", problem).dropna(subset="problem")
     in_parallel(
         spark,
         lambda: table.replace_dates(build_ledger(wide).select("*", month_start("pay_date"))),

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from leadmill.functions.cell_types import cell_text
 from leadmill.functions.literals import quoted
+from leadmill.functions.text import distinct_names
 from leadmill.sources.tables import Table
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -46,20 +47,23 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return next(csv.reader([first_line.value.removeprefix(BYTE_ORDER_MARK)], delimiter=";"))
 
 
-def read_cells(spark: SparkSession, path: str, width: int) -> DataFrame:
+def read_cells(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
     """An export's records as text columns `c0`, `c1`, ..., in which an empty cell is null.
 
-    Columns are taken by position because Spark cannot hold names that differ only by case. A
-    record with another number of cells has its text in `malformed`.
+    A record with another number of cells has its text in `malformed`. A file with another header
+    fails the read. Spark cannot hold names that differ only by case, so for a header with such
+    twins it can only log a warning instead.
     """
-    names = [*(f"c{place}" for place in range(width)), "malformed"]
-    schema = StructType([StructField(name, StringType()) for name in names])
+    *names, malformed = distinct_names([*header, "malformed"])
+    schema = StructType([StructField(name, StringType()) for name in [*names, malformed]])
     return (
         spark.read.schema(schema)
-        .options(**_DIALECT, multiLine=True, columnNameOfCorruptRecord="malformed")
+        .options(**_DIALECT, multiLine=True, enforceSchema=names != list(header))
+        .option("columnNameOfCorruptRecord", malformed)
         # The default is the NUL character, which would then vanish from cells that hold quotes.
         .option("charToEscapeQuoteEscaping", '"')
         .csv(path)
+        .toDF(*(f"c{place}" for place in range(len(header))), "malformed")
     )
 
 
@@ -67,7 +71,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Load an export by header name into the given types. A column it lacks is null."""
     header = read_header(spark, path)
     cells = {name: f"c{place}" for place, name in enumerate(header)}
-    return read_cells(spark, path, len(header)).selectExpr(
+    return read_cells(spark, path, header).selectExpr(
         *[
             f"cast({cells.get(field.name, 'null')} as {field.dataType.simpleString()})"
             f" as {quoted(field.name)}"

@@ -23,6 +23,8 @@ from leadmill.runtime import default_setting, task_count
 
 MAX_ROWS_PER_FILE = 5_000_000
 
+# Of the logged rows of a key, the one that is highest in these columns stands.
+_LOG_COLUMNS = ("_commit", "_present")
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -241,7 +243,7 @@ class LogTable(Table):
 
 
 class KeyedTable(LogTable):
-    """A table with one row per key. Upserts log only changed rows; reading merges the log."""
+    """A table with one row per non-null key. Upserts log the changes; reading merges the log."""
 
     def __init__(self, folder: Folder, keys: Sequence[str], max_parts: int = 24):
         super().__init__(folder, max_parts)
@@ -278,25 +280,34 @@ class KeyedTable(LogTable):
             gone = removed.select(*self.keys, F.lit(False).alias("_present"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         written = self._add_part(lambda number: changes.withColumn("_commit", F.lit(number)), batch)
-        return written.where("_present").drop("_present", "_commit")
+        return written.where("_present").drop(*_LOG_COLUMNS)
 
-    def _matching(self, commit: Commit, matching: DataFrame | None) -> DataFrame:
-        return self._live_rows(commit, matching).drop("_present", "_commit")
+    def _live_rows(self, commit: Commit) -> DataFrame:
+        """The first folder holds the bulk of the rows, so only the later ones are merged."""
+        first, *later = self._paths(commit.parts)
+        schema = StructType.fromJson(commit.schema)
+        rows = self._scan([first], schema)
+        if later:
+            changes = self._scan(later, schema)
+            unchanged = rows.join(changes, self.keys, "left_anti")
+            rows = unchanged.unionByName(newest(changes, self.keys, _LOG_COLUMNS))
+        return rows.where("_present").select(*schema.names)
 
-    def _live_rows(self, commit: Commit, matching: DataFrame | None = None) -> DataFrame:
-        log = rows = self._rows_of(commit)
-        on = [] if matching is None else matching.columns
+    def _matching(self, commit: Commit, matching: DataFrame | None) -> DataFrame:
+        if matching is None:
+            return self._live_rows(commit).drop(*_LOG_COLUMNS)
+        log, on = self._rows_of(commit), matching.columns
         if set(on) == set(self.keys):
             rows = log.join(matching, on, "left_semi")
-        elif on:
+        else:
             rows = skew_join(log, matching, on, "left_semi", spread_by=self.keys)
+        if not set(on) <= set(self.keys):
+            # A later row of a matching key may no longer match, and must still end the old one.
+            later = log.join(rows, self.keys, "left_semi").select(*self.keys, "_commit")
+            rows = union_all([rows, later])
         if len(commit.parts) > 1:
-            if not set(on) <= set(self.keys):
-                # A later row of a matching key may no longer match, and must still end the old one.
-                later = log.join(rows, self.keys, "left_semi").select(*self.keys, "_commit")
-                rows = union_all([rows, later])
-            rows = newest(rows, self.keys, ["_commit", "_present"])
-        return rows.where("_present").select(*log.columns)
+            rows = newest(rows, self.keys, _LOG_COLUMNS)
+        return rows.where("_present").select(*log.columns).drop(*_LOG_COLUMNS)
 
 
 def _commit_name(number: int) -> str:

@@ -86,13 +86,13 @@ def stream_page_ingest(
 ) -> DataFrame:
     """Take in lead pages as they land, and store each version of a lead exactly once."""
     job = StreamJob(spark, "page_ingest", data_dir, warehouse_dir)
-    versions = job.warehouse.keyed("page_versions", VERSION_KEY)
-    quarantine = job.warehouse.keyed("quarantine/streamed_pages", ["page_id", "pos", "problem"])
+    versions = job.warehouse.log("page_versions")
+    quarantine = job.warehouse.log("quarantine/streamed_pages")
 
     def store(rows: DataFrame, batch: int) -> None:
         with cached(rows):
-            versions.upsert(page_leads(rows), batch=batch)
-            quarantine.upsert(page_problems(rows.where(~F.col("is_lead"))), batch=batch)
+            versions.append(page_leads(rows), batch)
+            quarantine.append(page_problems(rows.where(~F.col("is_lead"))), batch)
 
     job.catch_up(first_deliveries(parse_pages(job.read("lead_pages"))), store)
     updated_on = local_date(F.col("updated_at")).alias("updated_on")

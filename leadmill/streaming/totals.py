@@ -155,6 +155,7 @@ def stream_plan_attainment(
     table = job.warehouse.keyed("month_totals", [MANAGER, "month_start"])
     months = (
         job.read("fact_history", "fact_date", MANAGER, PAID, PLANNED)
+        .where(F.col(MANAGER).isNotNull())
         .groupBy(MANAGER, month_start("fact_date"))
         .agg(F.count("*").alias("fact_rows"), month_total().alias("month_revenue"))
     )
