@@ -45,9 +45,8 @@ def forecast_revenue(daily: DataFrame, first_day: date, days: int = HORIZON_DAYS
             by_weekday(F.when(weeks_old == 0, revenue)).alias("last_week"),
         )
     )
-    share = F.try_divide(
-        F.get("rhythm", weekday), F.aggregate("rhythm", F.lit(0.0), lambda a, b: a + b)
-    )
+    whole_week = F.aggregate("rhythm", F.lit(0.0), lambda so_far, day: so_far + day)
+    share = F.try_divide(F.get("rhythm", weekday), whole_week)
     return (
         clinics.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("pay_date", F.date_add(F.lit(first_day), "ahead"))

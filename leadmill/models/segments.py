@@ -27,7 +27,7 @@ def segment_patients(patients: DataFrame, segments: int = SEGMENT_COUNT) -> Data
         *[F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in logarithms]
     ).first()
     features = [
-        F.coalesce(F.when(F.lit(bool(varies)), (x - mean) / deviation), F.lit(0.0))
+        F.coalesce((x - mean) / deviation, F.lit(0.0)) if varies else F.lit(0.0)
         for x, (mean, deviation, varies) in zip(logarithms, scales, strict=True)
     ]
     scaled = patients.withColumn("features", F.array(*features))
@@ -51,8 +51,7 @@ def patient_segments(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, day: date = REPORT_DAY
 ) -> DataFrame:
     """Group paying patients into five segments, and store each segment's centre and size."""
-    segmented = segment_patients(
-        materialize(patient_figures(read_wide_leads(spark, data_dir), day))
-    )
+    patients = materialize(patient_figures(read_wide_leads(spark, data_dir), day))
+    segmented = segment_patients(patients)
     Warehouse(spark, warehouse_dir).table("patient_segments").replace(describe_segments(segmented))
     return segmented.drop("features")

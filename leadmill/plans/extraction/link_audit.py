@@ -81,9 +81,9 @@ def audit_links(docs: DataFrame, catalog: DataFrame, lookups: Lookups) -> DataFr
 
 def _link(kind: str, target: Column, scope: Column | int = _NO_SCOPE) -> Column:
     return F.struct(
-        F.lit(kind).alias("kind"), F.lit(scope).cast(
-            "bigint"
-        ).alias("scope"), target.alias("target")
+        F.lit(kind).alias("kind"),
+        F.lit(scope).cast("bigint").alias("scope"),
+        target.alias("target"),
     )
 
 

@@ -29,9 +29,7 @@ def win_probabilities(docs: DataFrame, max_dense_stages: int = MAX_DENSE_STAGES)
         to_funnel=F.col("pipeline_id"), to_status=F.col("status_id")
     )
     is_current = F.col("to_status").isNull()
-    is_move = (F.col("to_funnel") != F.col("pipeline_id")) | (
-        F.col("to_status") != F.col("status_id")
-    )
+    is_move = F.expr("to_funnel != pipeline_id or to_status != status_id")
     steps = materialize(
         versions.rows.groupBy(*_STAGE_KEY, "to_funnel", "to_status").agg(
             F.count_if(is_move).alias("moves"),

@@ -28,11 +28,8 @@ def shared_key_links(contacts: DataFrame) -> DataFrame:
         text = json_text(json)
         return F.when(json.startswith('"') & text.contains("@"), F.lower(F.trim(text)))
 
-    keys = F.array_union(
-        F.transform(contact_values("PHONE"), phone_of), F.transform(
-            contact_values("EMAIL"), mail_of
-        )
-    )
+    phones = F.transform(contact_values("PHONE"), phone_of)
+    keys = F.array_union(phones, F.transform(contact_values("EMAIL"), mail_of))
     holders = Window.partitionBy("key")
     # One holder more than the limit proves a dummy. Spark applies this rank filter inside each task
     # before the shuffle, so a dummy phone on most contacts never piles up in one place.
@@ -158,6 +155,5 @@ def golden_patient_records(
 
 def related_party_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the contacts and companies that belong together, such as families and employers."""
-    return group_parties(
-        *read_tables(spark, data_dir, "lead_docs", "crm_contacts", "crm_companies")
-    )
+    tables = read_tables(spark, data_dir, "lead_docs", "crm_contacts", "crm_companies")
+    return group_parties(*tables)

@@ -77,8 +77,7 @@ def lead_days(events: DataFrame, keys: Sequence[str], *more: Column) -> DataFram
     """One row for each lead and `fact_date` on which it was created or has a payment slot.
 
     It says whether the lead `is_new` and `is_paying` that day, and gives the day's `paid` amount
-    and non-zero `paid_slots`. `planned` amounts count only on a paying day. Unreadable amounts are
-    0.
+    and non-zero `paid_slots`. `planned` amounts count only on a paying day.
     """
 
     def amount_of(group: SlotColumns) -> Column:
@@ -128,6 +127,7 @@ def paired_facts(active: DataFrame, after_index: int = 0) -> DataFrame:
     def paying_or_zero(name: str) -> Column:
         return F.coalesce(paying[name], F.lit(0))
 
+    sales = paying_or_zero("paid_slots")
     return as_facts(
         pair_within_groups(sides, FACT_GROUP).select(
             (F.col("pair_no") + after_index).alias("fact_index"),
@@ -136,11 +136,9 @@ def paired_facts(active: DataFrame, after_index: int = 0) -> DataFrame:
             paying_or_zero("paid").alias("oplata_summa"),
             paying_or_zero("planned").alias("oplata_credit_summa"),
             paying_or_zero("price").alias("price"),
-            paying_or_zero("paid_slots").alias("leads_with_summa"),
+            sales.alias("leads_with_summa"),
             F.col("left_rows").alias("leads_count"),
-            conversion_percent(
-                paying_or_zero("paid_slots"), F.col("left_rows")
-            ).alias("conversion"),
+            conversion_percent(sales, F.col("left_rows")).alias("conversion"),
         )
     )
 

@@ -123,9 +123,8 @@ def manager_scorecard(
 ) -> DataFrame:
     """Build and store a day's scorecard for each clinic and manager from the fact history."""
     facts, roster = read_table(spark, data_dir, "fact_history"), read_roster(spark, data_dir)
-    return store_scorecard(
-        build_scorecard(facts, roster, day), Warehouse(spark, warehouse_dir), day
-    )
+    scorecard = build_scorecard(facts, roster, day)
+    return store_scorecard(scorecard, Warehouse(spark, warehouse_dir), day)
 
 
 def scorecard_corrected(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:

@@ -38,9 +38,8 @@ def revenue_by_cohort(wide: DataFrame) -> DataFrame:
     created = wide.where(F.col("created_at").isNotNull())
     cohort_month = F.trunc("created_at", "month").alias("cohort_month")
     cohort = ["source", "cohort_month"]
-    sizes = distinct_leads(created, cohort_month).groupBy(*cohort).agg(
-        F.count("*").alias("cohort_leads")
-    )
+    members = distinct_leads(created, cohort_month)
+    sizes = members.groupBy(*cohort).agg(F.count("*").alias("cohort_leads"))
     so_far = F.sum("revenue").over(Window.partitionBy(*cohort).orderBy("age_months"))
     return (
         payment_rows(created, cohort_month)

@@ -63,10 +63,8 @@ def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[No
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a wide step should have: the configured shuffle width or the core count."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
-    return max(
-        int(configured) if configured.isdigit() else 1, spark.sparkContext.defaultParallelism
-    )
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(int(configured or 1), spark.sparkContext.defaultParallelism)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

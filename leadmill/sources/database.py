@@ -101,7 +101,6 @@ def _rename(url: str, old: str, new: str) -> str:
 def _has_table(connection: Any, table: str) -> bool:
     metadata = connection.getMetaData()
     name = table.upper() if metadata.storesUpperCaseIdentifiers() else table
-    with closing(
-        metadata.getTables(connection.getCatalog(), connection.getSchema(), name, None)
-    ) as found:
+    catalog, schema = connection.getCatalog(), connection.getSchema()
+    with closing(metadata.getTables(catalog, schema, name, None)) as found:
         return found.next()

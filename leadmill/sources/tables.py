@@ -93,9 +93,13 @@ class Table:
         return stored
 
     def superseded(self) -> list[str]:
-        """Folders that the table no longer uses, for a retention job to remove between writes."""
-        commit = self.current()
-        used = {part.partition("/")[0] for part in commit.parts.values()} if commit else set()
+        """Folders that a retention job may remove between writes.
+
+        Those of the previous commit are spared, for running readers and for a repeated batch.
+        """
+        latest = self.current()
+        kept = filter(None, [latest, latest and self._commit_numbered(latest.number - 1)])
+        used = {part.partition("/")[0] for commit in kept for part in commit.parts.values()}
         unused = (name for name in self.folder.names() if name not in used)
         return [(self.folder / name).path for name in unused if name.startswith("data-")]
 

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from leadmill.folders import Folder, scratch_folder
 from leadmill.settings import SOURCES
 from leadmill.sources.csv_export import CsvTable
-from leadmill.sources.tables import DatedTable, KeyedTable, LogTable, Table
+from leadmill.sources.tables import MAX_ROWS_PER_FILE, DatedTable, KeyedTable, LogTable, Table
 
 
 class Warehouse:
@@ -21,8 +21,8 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, path) if path else scratch_folder(spark, "warehouse")
 
-    def table(self, name: str) -> Table:
-        return Table(self.folder / name)
+    def table(self, name: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> Table:
+        return Table(self.folder / name, max_rows_per_file)
 
     def dated(self, name: str, date_column: str, order: Sequence[str] = ()) -> DatedTable:
         return DatedTable(self.folder / name, date_column, order)

@@ -35,9 +35,9 @@ class EditSessions:
     def add(self, docs: DataFrame, batch: int) -> None:
         slot_key = [*_USER_KEY, "slot"]
         edits = docs.where(F.col("updated_by") != 0).select(
-            *VERSION_KEY, F.col(
-                "updated_by"
-            ).alias("user_id"), self._slot("updated_at").alias("slot")
+            *VERSION_KEY,
+            F.col("updated_by").alias("user_id"),
+            self._slot("updated_at").alias("slot"),
         )
         new = self._edits.append(edits.distinct(), batch)
         spans = new.groupBy(*slot_key).agg(
@@ -48,13 +48,8 @@ class EditSessions:
             spans = union_all([spans, stored.drop("edits", "leads")])
 
         with cached(self._touched_spans(spans)) as touched:
-            slots = touched.select(
-                *_USER_KEY,
-                "session",
-                F.explode(
-                    F.sequence(self._slot("started_at"), self._slot("ended_at"))
-                ).alias("slot"),
-            ).distinct()
+            covered = F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at")))
+            slots = touched.select(*_USER_KEY, "session", covered.alias("slot")).distinct()
             every_edit = self._edits.read()
             hot = find_hot_keys(every_edit, slot_key)
             sessions = (

@@ -24,17 +24,14 @@ _ARRIVAL_KEY = ["is_lead", *ENTITY_KEY]
 def first_deliveries(parsed: DataFrame) -> DataFrame:
     """A stream of parsed pages without the repeated deliveries of a lead's version.
 
-    Rows with problems all stay, for the quarantine. In the result, `is_lead` marks the new
-    versions.
+    Rows with problems all stay, for the quarantine. Afterwards `is_lead` marks the new versions.
     """
     is_version = F.col("is_lead") & (F.col("id") != 0) & F.col("updated_at").isNotNull()
     is_unusable = F.col("is_lead") & ~F.coalesce(is_version, F.lit(False))
-    problems = F.when(is_unusable, F.array_append("problems", "no_version")).otherwise(
-        F.col("problems")
-    )
-    roles = F.array_compact(
-        F.array(F.when(is_version, True), F.when(F.size("problems") > 0, False))
-    )
+    problems = F.array_compact(F.array_append("problems", F.when(is_unusable, "no_version")))
+    # A partly filled lead goes on twice: once as a version and once as a problem.
+    has_problems = F.size("problems") > 0
+    roles = F.array_compact(F.array(F.when(is_version, True), F.when(has_problems, False)))
     is_lead = F.col("is_lead")
     identity = F.when(is_lead, F.array("id", "updated_at")).otherwise(F.array("page_id", "pos"))
     return (

@@ -88,9 +88,8 @@ def new_lead_shares(
         "segment",
         F.lit(1).cast("bigint").alias("leads_count"),
     )
-    counts = (
-        F.col("created_at") > 0
-    ) & F.col(MANAGER).isNotNull() & F.col("segment").isin(*SEGMENTS)
+    is_reported = F.col(MANAGER).isNotNull() & F.col("segment").isin(*SEGMENTS)
+    counts = is_reported & (F.col("created_at") > 0)
     return (
         with_user_name(docs, managers, "responsible_user_id", MANAGER)
         .withColumn("segment", json_text(F.get(raw_values(entries), 0)))

@@ -246,13 +246,11 @@ class OddTables(random.Random):
         }
 
     def page_lead(self) -> dict:
+        def bare(item: dict) -> dict:
+            return {"value": json.loads(item["value_json"] or "0"), "enum_id": item["enum_id"]}
+
         def as_sent(entry: dict) -> dict:
-            values = [
-                item and {
-                    "value": json.loads(item["value_json"] or "0"), "enum_id": item["enum_id"]
-                }
-                for item in entry.pop("vals") or []
-            ]
+            values = [item and bare(item) for item in entry.pop("vals") or []]
             return entry | {"values": values}
 
         lead = self.lead()

@@ -74,16 +74,15 @@ def test_win_chances_are_the_limit_of_averaging(spark, request, folder, max_dens
     for source, lead_id, funnel, status, price in versions.fetchall():
         stage = (source, funnel, status)
         before, _ = last.get((source, lead_id), (stage, 0))
-        moves[stage].update()
+        moves.setdefault(stage, Counter())
         moves[before].update([stage] if before != stage else [])
         last[source, lead_id] = stage, price
 
     chance = {stage: float(stage[2] == WON) for stage in moves}
     for _, (stage, targets) in product(range(2000), moves.items()):
         if targets and stage[2] not in (WON, LOST):
-            chance[stage] = sum(
-                chance[to] * times for to, times in targets.items()
-            ) / targets.total()
+            weighted = sum(chance[to] * times for to, times in targets.items())
+            chance[stage] = weighted / targets.total()
 
     expected = []
     for stage, targets in moves.items():
