@@ -15,7 +15,7 @@ from leadmill.plans.extraction.documents import is_exported
 from leadmill.plans.extraction.flatten import describe_parties, flatten, nest_leads
 from leadmill.plans.extraction.lookups import Lookups
 from leadmill.plans.extraction.parties import lead_slots
-from leadmill.runtime import in_parallel, materialize, spread
+from leadmill.runtime import for_each, in_parallel, materialize, spread
 from leadmill.settings import REPORT_DAY, SOURCES, account, export_cutoff
 from leadmill.sources.csv_export import read_cells, read_header
 from leadmill.sources.landed import read_table
@@ -26,21 +26,25 @@ from leadmill.sources.warehouse import Warehouse
 _DELIVERY_KEY = ["source", "page_id", "pos"]
 
 
-def export_account(data_dir: str, warehouse: Warehouse, source: str, cutoff: int) -> int:
-    """Write one account's export as of `cutoff` (epoch seconds) and return its record count.
+def export_accounts(
+    data_dir: str, warehouse: Warehouse, sources: Sequence[str], cutoff: int
+) -> None:
+    """Write the export of each source as of `cutoff` (epoch seconds), reading the input once.
 
     Unreadable pages and the errors of partly filled leads go to the account's quarantine table.
     The previous export stays current until the new one is complete.
     """
-    exported = is_exported(cutoff, [account(source)])
-    spark = warehouse.spark
-    pages = read_table(spark, data_dir, "lead_pages").where(F.col("source") == source)
-    lookups = Lookups.read(spark, data_dir).of_source(source)
-    catalog = Catalog.load(read_table(spark, data_dir, "field_catalog"))
-    parsed, parties = in_parallel(
-        spark,
-        lambda: materialize(parse_pages(spread(pages, "page_id"))),
-        lambda: describe_parties(lookups, catalog, normalize_date_text),
+    exported = is_exported(cutoff, [account(source) for source in sources])
+    spark, is_wanted = warehouse.spark, F.col("source").isin(*sources)
+    pages = read_table(spark, data_dir, "lead_pages").where(is_wanted)
+    lookups = Lookups.read(spark, data_dir).where(is_wanted)
+
+    def read_lookups() -> tuple[Catalog, DataFrame]:
+        catalog = Catalog.load(read_table(spark, data_dir, "field_catalog"))
+        return catalog, describe_parties(lookups, catalog, normalize_date_text)
+
+    parsed, (catalog, parties) = in_parallel(
+        spark, lambda: materialize(parse_pages(spread(pages, "page_id"))), read_lookups
     )
     leads = page_leads(parsed).where(exported)
 
@@ -50,15 +54,20 @@ def export_account(data_dir: str, warehouse: Warehouse, source: str, cutoff: int
             nest_leads(leads, _DELIVERY_KEY, slots, lookups, catalog, normalize_date_text)
         )
 
-    quarantine = warehouse.quarantine(f"export_pages/{source}")
-    nested, records, _ = in_parallel(
-        spark, enrich, leads.count, lambda: quarantine.replace(page_problems(parsed))
+    def quarantine(source: str) -> None:
+        problems = page_problems(parsed.where(F.col("source") == source))
+        warehouse.quarantine(f"export_pages/{source}").replace(problems)
+
+    nested, records, *_ = in_parallel(
+        spark, enrich, leads.count, *[partial(quarantine, source) for source in sources]
     )
     if (enriched := nested.count()) != records:
-        raise ValueError(f"enrichment turned {records} leads of {source} into {enriched}")
-    note = {"cutoff": cutoff, "records": records}
-    warehouse.export(source).replace(flatten(nested, catalog, source), note=note)
-    return records
+        raise ValueError(f"enrichment turned {records} leads into {enriched}")
+
+    def write(source: str) -> None:
+        warehouse.export(source).replace(flatten(nested, catalog, source), note={"cutoff": cutoff})
+
+    for_each(spark, write, sources)
 
 
 def export_cells(warehouse: Warehouse, source: str) -> DataFrame:
@@ -94,12 +103,6 @@ def lead_export_job(
 
     The cutoff defaults to the start of the day's export. An unknown source is refused.
     """
-    accounts = [account(source) for source in sources]
     warehouse = Warehouse(spark, warehouse_dir)
-    cutoff = export_cutoff(day) if cutoff is None else cutoff
-
-    def export(source: str) -> DataFrame:
-        export_account(data_dir, warehouse, source, cutoff)
-        return export_cells(warehouse, source)
-
-    return union_all(in_parallel(spark, *[partial(export, each.source) for each in accounts]))
+    export_accounts(data_dir, warehouse, sources, export_cutoff(day) if cutoff is None else cutoff)
+    return union_all(for_each(spark, partial(export_cells, warehouse), sources))

@@ -20,7 +20,7 @@ from leadmill.plans.extraction.custom_fields import cell_map, fold_cells
 from leadmill.plans.extraction.documents import current_leads
 from leadmill.plans.extraction.lookups import BASE_MEMBERS, Lookups, base_columns
 from leadmill.plans.extraction.parties import lead_slots, named_parties
-from leadmill.runtime import collect_bounded, in_parallel, materialize, spread
+from leadmill.runtime import collect_bounded, for_each, in_parallel, materialize, spread
 from leadmill.settings import ENTITY_KEY, SOURCES
 from leadmill.sources.landed import read_table
 from leadmill.sources.warehouse import Warehouse
@@ -159,4 +159,4 @@ def flatten_leads(
             "distinct_values",
         )
 
-    return union_all(in_parallel(spark, *[partial(store, source) for source in SOURCES]))
+    return union_all(for_each(spark, store, SOURCES))

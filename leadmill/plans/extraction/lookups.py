@@ -46,8 +46,8 @@ class Lookups:
     def read(cls, spark: SparkSession, data_dir: str) -> "Lookups":
         return cls(*read_tables(spark, data_dir, *(f"crm_{table.name}" for table in fields(cls))))
 
-    def of_source(self, source: str) -> "Lookups":
-        return Lookups(*(table.where(F.col("source") == source) for table in vars(self).values()))
+    def where(self, condition: Column) -> "Lookups":
+        return Lookups(*(table.where(condition) for table in vars(self).values()))
 
 
 def with_user_name(rows: DataFrame, users: DataFrame, user_id: str, name: str) -> DataFrame:

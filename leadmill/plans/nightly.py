@@ -5,12 +5,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.plans.extraction.export import export_account
+from leadmill.plans.extraction.export import export_accounts
 from leadmill.plans.journal import Journal
 from leadmill.plans.loading.warehouse_load import load_warehouse
 from leadmill.plans.reporting.outbox import store_outbox
 from leadmill.plans.reporting.scorecard import build_scorecard, month_of, store_scorecard
-from leadmill.runtime import in_parallel
+from leadmill.runtime import for_each
 from leadmill.settings import REPORT_DAY, SOURCES, export_cutoff
 from leadmill.sources.exports import Exports
 from leadmill.sources.roster import read_roster
@@ -40,8 +40,11 @@ def nightly_run(
     journal = Journal(warehouse, "nightly_run", day)
 
     def extract(source: str) -> None:
-        export_account(data_dir, warehouse, source, export_cutoff(day))
-        require_fresh_exports(warehouse, day, source)
+        def attempt() -> None:
+            export_accounts(data_dir, warehouse, [source], export_cutoff(day))
+            require_fresh_exports(warehouse, day, source)
+
+        journal.stage(f"export_{source}", attempt, EXPORT_ATTEMPTS)
 
     def open_exports() -> Exports:
         require_fresh_exports(warehouse, day, *SOURCES)
@@ -52,13 +55,7 @@ def nightly_run(
         facts = warehouse.facts.read(*month_of(day))
         store_scorecard(build_scorecard(facts, read_roster(spark, data_dir), day), warehouse, day)
 
-    in_parallel(
-        spark,
-        *[
-            partial(journal.stage, f"export_{source}", partial(extract, source), EXPORT_ATTEMPTS)
-            for source in SOURCES
-        ],
-    )
+    for_each(spark, extract, SOURCES)
     load_warehouse(open_exports, data_dir, warehouse, journal, day)
     journal.stage("scorecard", report)
     scorecard = warehouse.scorecards.read(day, day).drop("report_date")

@@ -1,8 +1,9 @@
 """Helpers for running jobs: cutting lineage, sizing work and overlapping independent writes."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from threading import RLock
 from typing import Any
 
@@ -99,3 +100,8 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]
+
+
+def for_each(spark: SparkSession, action: Callable[[Any], Any], items: Iterable[Any]) -> list[Any]:
+    """Run one action for each of a few items, such as the accounts, as `in_parallel` does."""
+    return in_parallel(spark, *[partial(action, item) for item in items])

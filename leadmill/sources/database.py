@@ -13,6 +13,7 @@ from leadmill.folders import Folder, runs_locally
 SETTINGS_PREFIX = "spark.leadmill.jdbc."
 
 _WRITE_DEFAULTS = {"numPartitions": "16", "batchsize": "5000"}
+_STAGING_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -49,25 +50,53 @@ class Database:
         """The number of rows in a table, as counted by the database."""
         return self.read(f"(select count(*) as n from {table}) counted").first()[0]
 
+    def has_table(self, table: str) -> bool:
+        with self._transaction() as connection:
+            metadata = connection.getMetaData()
+            name = table.upper() if metadata.storesUpperCaseIdentifiers() else table
+            catalog, schema = connection.getCatalog(), connection.getSchema()
+            with closing(metadata.getTables(catalog, schema, name, None)) as found:
+                return found.next()
+
     def stage(self, rows: DataFrame, table: str) -> int:
         """Load rows next to a table without touching it, and return their number.
 
         A task that is run again after a lost executor may insert its rows twice. The count shows
-        that, and the load then fails instead of being published.
+        that, and the rows are then loaded anew.
         """
         options = {**_WRITE_DEFAULTS, **self.options, "dbtable": _staged(table)}
-        rows.write.format("jdbc").options(**options).mode("overwrite").save()
-        if (found := self.count(_staged(table))) != (expected := rows.count()):
-            raise ValueError(f"{table} was staged with {found} rows instead of {expected}")
-        return found
-
-    def swap_in(self, *tables: str) -> None:
-        """Put staged tables in place, in one transaction where the database allows it."""
-        with self._transaction() as connection, closing(connection.createStatement()) as statement:
-            for table in tables:
-                if _has_table(connection, table):
-                    statement.executeUpdate(f"drop table {table}")
-                statement.executeUpdate(_rename(self.options["url"], _staged(table), table))
+        expected = rows.count()
+        for _ in range(_STAGING_ATTEMPTS):
+            rows.write.format("jdbc").options(**options).mode("overwrite").save()
+            if (found := self.count(_staged(table))) == expected:
+                return expected
+        raise ValueError(f"{table} was staged with {found} rows instead of {expected}")
+
+    def swap_in(self, replaced: Mapping[str, str | None]) -> None:
+        """Put staged rows in place, in one transaction where the database allows it.
+
+        Each table maps to an SQL condition for the rows to replace, or to None to replace it whole,
+        schema included.
+        """
+        statements = []
+        for table, condition in replaced.items():
+            if condition:
+                statements += [
+                    f"delete from {table} where {condition}",
+                    f"insert into {table} select * from {_staged(table)}",
+                    f"drop table {_staged(table)}",
+                ]
+            else:
+                statements += [f"drop table {table}"] if self.has_table(table) else []
+                statements.append(_rename(self.options["url"], _staged(table), table))
+        with self._transaction() as connection, closing(connection.createStatement()) as runner:
+            for statement in statements:
+                runner.executeUpdate(statement)
+
+    def identifier(self, name: str) -> str:
+        """A column name, quoted the way Spark quoted it when it created the table."""
+        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        return dialects.get(self.options["url"]).quoteIdentifier(name)
 
     @contextmanager
     def _transaction(self) -> Iterator[Any]:
@@ -96,11 +125,3 @@ def _rename(url: str, old: str, new: str) -> str:
     if url.startswith(("jdbc:postgresql:", "jdbc:oracle:", "jdbc:h2:", "jdbc:sqlite:")):
         return f"alter table {old} rename to {new}"
     return f"rename table {old} to {new}"
-
-
-def _has_table(connection: Any, table: str) -> bool:
-    metadata = connection.getMetaData()
-    name = table.upper() if metadata.storesUpperCaseIdentifiers() else table
-    catalog, schema = connection.getCatalog(), connection.getSchema()
-    with closing(metadata.getTables(catalog, schema, name, None)) as found:
-        return found.next()

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from leadmill.plans import nightly
-from leadmill.plans.extraction.export import export_account
+from leadmill.plans.extraction.export import export_accounts
 from leadmill.plans.journal import Journal, StageFailed
 from leadmill.plans.loading.warehouse_load import sum_up_facts
 from leadmill.plans.nightly import nightly_run
@@ -62,16 +62,17 @@ def test_a_stopped_night_resumes_with_the_same_result(
 ):
     attempts = Counter()
 
-    def flaky_export(data_dir, warehouse, source, cutoff):
+    def flaky_export(data_dir, warehouse, sources, cutoff):
+        (source,) = sources
         attempts[source] += 1
         if source == "spb" or attempts[source] > 1:
-            export_account(data_dir, warehouse, source, cutoff)
+            export_accounts(data_dir, warehouse, sources, cutoff)
 
     def stop_after_writing(*arguments):
         store_outbox(*arguments)
         raise OSError("power cut")
 
-    monkeypatch.setattr(nightly, "export_account", flaky_export)
+    monkeypatch.setattr(nightly, "export_accounts", flaky_export)
     with monkeypatch.context() as patch, pytest.raises(StageFailed, match="outbox"):
         patch.setattr(nightly, "store_outbox", stop_after_writing)
         nightly_run(spark, tables, warehouse.folder.path)
@@ -85,7 +86,7 @@ def test_a_stopped_night_resumes_with_the_same_result(
 
 
 def test_nothing_is_loaded_without_fresh_exports(spark, small_tables, warehouse, monkeypatch):
-    monkeypatch.setattr(nightly, "export_account", lambda *arguments: None)
+    monkeypatch.setattr(nightly, "export_accounts", lambda *arguments: None)
     with pytest.raises(StageFailed, match="no export of 2024-01-15"):
         nightly_run(spark, small_tables, warehouse.folder.path)
     assert warehouse.loaded_sources() == []
