@@ -23,7 +23,7 @@ TYPE_BIT = {name: 1 << place for place, name in enumerate(STORED_AS)}
 # A column whose name holds this word is a date column, whatever its cells say.
 DATE_COLUMN = "(?i)_DATA_"
 
-_FLOAT = r"(?i)\A *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity) *\z"
+_FLOAT = r"(?i)\A *[+-]?(([0-9]++\.?[0-9]*+|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity) *\z"
 _BOOLEAN = r"(?i)\A(true|false)\z"
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER = r"\A-?[0-9]+\z"
-DECIMAL = r"\A *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})? *\z"
+DECIMAL = r"\A *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]+)([eE][+-]?[0-9]{1,3})? *\z"
 
 _ALREADY_PLAIN = r"\A-?[1-9][0-9]*\z"
 

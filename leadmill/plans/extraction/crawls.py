@@ -50,6 +50,12 @@ def check_crawls(pages: DataFrame) -> DataFrame:
     )
 
 
+def require_complete_crawls(pages: DataFrame) -> None:
+    """Raise if any crawl lost pages or ended early."""
+    if incomplete := check_crawls(pages).where(~F.col("complete")).count():
+        raise ValueError(f"{incomplete} crawls are incomplete; see crawl_completeness")
+
+
 def lead_pages_ingest(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

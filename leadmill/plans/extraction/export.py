@@ -11,6 +11,7 @@ from leadmill.functions.dates import normalize_date_text
 from leadmill.functions.literals import constant
 from leadmill.operators.union import union_all
 from leadmill.plans.extraction.catalog import Catalog
+from leadmill.plans.extraction.crawls import require_complete_crawls
 from leadmill.plans.extraction.documents import is_exported
 from leadmill.plans.extraction.flatten import describe_parties, flatten, nest_leads
 from leadmill.plans.extraction.lookups import Lookups
@@ -98,11 +99,16 @@ def lead_export_job(
     sources: Sequence[str] = SOURCES,
     day: date = REPORT_DAY,
     cutoff: int | None = None,
+    only_if_complete: bool = False,
 ) -> DataFrame:
     """Export the accounts' leads as flat CSV files, and return the cells that were written.
 
-    The cutoff defaults to the start of the day's export. An unknown source is refused.
+    The cutoff defaults to the start of the day's export. An unknown source is refused. With
+    `only_if_complete`, the old exports stay if a crawl lost pages.
     """
+    if only_if_complete:
+        pages = read_table(spark, data_dir, "lead_pages")
+        require_complete_crawls(pages.where(F.col("source").isin(*sources)))
     warehouse = Warehouse(spark, warehouse_dir)
     export_accounts(data_dir, warehouse, sources, export_cutoff(day) if cutoff is None else cutoff)
     return union_all(for_each(spark, partial(export_cells, warehouse), sources))

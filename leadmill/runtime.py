@@ -1,6 +1,6 @@
 """Helpers for running jobs: cutting lineage, sizing work and overlapping independent writes."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
@@ -49,16 +49,16 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Use a value for a session setting inside a block, unless the user has set their own."""
+def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Use values for session settings inside a block, except where the user has set their own."""
     with _SETTINGS_LOCK:
-        is_unset = spark.conf.get(key, None) is None
-        if is_unset:
-            spark.conf.set(key, str(value))
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         try:
+            for key in unset:
+                spark.conf.set(key, str(settings[key]))
             yield
         finally:
-            if is_unset:
+            for key in unset:
                 spark.conf.unset(key)
 
 

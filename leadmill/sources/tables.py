@@ -19,7 +19,7 @@ from leadmill.folders import Folder
 from leadmill.operators.dedupe import newest
 from leadmill.operators.skew import skew_join
 from leadmill.operators.union import union_all
-from leadmill.runtime import default_setting, task_count
+from leadmill.runtime import default_settings, task_count
 
 MAX_ROWS_PER_FILE = 5_000_000
 
@@ -209,7 +209,7 @@ class DatedTable(Table):
         commit = self._required()
         parts = {day: part for day, part in commit.parts.items() if wanted(day)}
         # Spark would start a task of its own to list each date's folder.
-        with default_setting(self.spark, _LISTING_TASKS, task_count(self.spark)):
+        with default_settings(self.spark, {_LISTING_TASKS: task_count(self.spark)}):
             return self._scan(self._paths(parts), StructType.fromJson(commit.schema))
 
 

@@ -101,7 +101,7 @@ class IdleAlerts:
         known, is_new = self._deliveries.read(), F.col("batch") == batch
         now, earlier = known.agg(F.max(updated_at), F.max(F.when(~is_new, updated_at))).first()
         deadline = updated_at + self.limit
-        ran_out = (deadline >= F.lit(earlier)) & (deadline < F.lit(now))
+        ran_out = updated_at.between(F.lit(earlier) - self.limit, F.lit(now) - self.limit)
         undecided = known.where(is_new | ran_out).select(*ENTITY_KEY).distinct()
 
         theirs = skew_join(known, undecided, ENTITY_KEY, "left_semi", spread_by=["doc_id"])

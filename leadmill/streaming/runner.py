@@ -8,6 +8,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadmill.runtime import default_settings
 from leadmill.sources.landed import read_table, table_path
 from leadmill.sources.tables import MAX_ROWS_PER_FILE, Table
 from leadmill.sources.warehouse import Warehouse
@@ -18,6 +19,14 @@ MAX_FILES_PER_BATCH = 2_000
 
 _REPLAY_FILES = 12
 
+# Without a watermark, state grows with the leads, so it is kept on disk instead of on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob:
     """A named stream whose progress is kept in a warehouse.
@@ -54,13 +63,14 @@ class StreamJob:
         self, stream: DataFrame, apply: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> None:
         """Pass everything that has landed to `apply(rows, batch_number)`, batch by batch."""
-        query = (
+        writer = (
             stream.writeStream.outputMode(mode)
             .foreachBatch(apply)
             .option("checkpointLocation", (self._home / "progress").path)
             .trigger(availableNow=True)
-            .start()
         )
+        with default_settings(self.spark, _STATE_SETTINGS):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:

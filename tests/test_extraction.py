@@ -116,6 +116,12 @@ def test_an_unknown_source_is_refused(spark, small_tables):
         lead_export_job(spark, small_tables, sources=["kzn"])
 
 
+def test_an_export_can_wait_for_complete_crawls(spark, odd_tables, warehouse):
+    with pytest.raises(ValueError, match="crawls are incomplete"):
+        lead_export_job(spark, odd_tables, warehouse.folder.path, only_if_complete=True)
+    assert not warehouse.export("msc").exists()
+
+
 def test_frequent_values_are_within_their_bounds(spark, large_tables):
     counted = duck(large_tables).sql("""
         SELECT source, field_id, value_json, count(*),
