@@ -31,6 +31,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def size_of(self, name: str) -> int:
+        """A file's size in bytes."""
+        system, path = self._locate(name)
+        return system.getFileStatus(path).getLen()
+
     def read_json(self, name: str) -> Any:
         system, path = self._locate(name)
         stream = system.open(path)

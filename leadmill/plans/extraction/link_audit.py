@@ -7,6 +7,7 @@ from leadmill.operators.skew import find_hot_keys, skew_join
 from leadmill.operators.union import union_all
 from leadmill.plans.extraction.documents import current_leads
 from leadmill.plans.extraction.lookups import Lookups
+from leadmill.runtime import broadcast_if_small
 from leadmill.settings import ENTITY_KEY
 from leadmill.sources.landed import read_tables
 
@@ -44,21 +45,18 @@ def audit_links(docs: DataFrame, catalog: DataFrame, lookups: Lookups) -> DataFr
         ]
     )
     parties = _targets("contact", lookups.contacts).union(_targets("company", lookups.companies))
-    checked = union_all(
-        [
-            leads.select(
-                *ENTITY_KEY, F.inline(F.concat(to_settings, _links("field", "field_ids")))
-            ).join(settings, _TARGET_KEY, "left"),
-            skew_join(
-                leads.select(*ENTITY_KEY, F.inline(to_parties)),
-                parties.distinct(),
-                _TARGET_KEY,
-                "left",
-                spread_by=["id"],
-                hot=find_hot_keys(docs.select("source", F.inline(to_parties)), _TARGET_KEY),
-            ),
-        ]
-    ).where((F.col("scope") != 0) & (F.col("target") != 0))
+    setting_links = leads.select(
+        *ENTITY_KEY, F.inline(F.concat(to_settings, _links("field", "field_ids")))
+    ).join(broadcast_if_small(settings), _TARGET_KEY, "left")
+    party_links = skew_join(
+        leads.select(*ENTITY_KEY, F.inline(to_parties)),
+        parties.distinct(),
+        _TARGET_KEY,
+        "left",
+        spread_by=["id"],
+        hot=find_hot_keys(docs.select("source", F.inline(to_parties)), _TARGET_KEY),
+    )
+    checked = setting_links.unionByName(party_links).where("scope != 0 and target != 0")
 
     # Sound links collapse into one row per kind, so only broken ones reach the distinct counts.
     is_broken = F.col("found").isNull()

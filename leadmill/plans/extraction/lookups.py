@@ -1,8 +1,4 @@
-"""Names in place of ids: a lead's users, funnel and stage.
-
-The name tables get no broadcast hint. Spark broadcasts them while their files are below its
-threshold, and falls back to a shuffle join with its own skew handling beyond that.
-"""
+"""Names in place of ids: a lead's users, funnel and stage."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
@@ -14,6 +10,7 @@ from leadmill.functions.dates import lead_date
 from leadmill.functions.literals import constant, or_zero
 from leadmill.functions.text import blank_as_null, join_tags
 from leadmill.plans.extraction.documents import current_leads
+from leadmill.runtime import broadcast_if_small
 from leadmill.settings import ACCOUNTS
 from leadmill.sources.landed import read_table, read_tables
 
@@ -70,7 +67,7 @@ def base_columns(
     leads: DataFrame, lookups: Lookups, extra: Sequence[str | Column] = ()
 ) -> DataFrame:
     """The source and the fourteen base columns of each lead document, followed by `extra`."""
-    funnels = lookups.funnels.select(
+    funnels = broadcast_if_small(lookups.funnels).select(
         "source", F.col("id").alias("pipeline_id"), F.struct("name").alias("funnel")
     )
     named = with_stage_name(leads, lookups.stages).join(funnels, ["source", "pipeline_id"], "left")
@@ -105,7 +102,7 @@ def _with_name(rows: DataFrame, names: DataFrame, ids: dict[str, str], name: str
     for lookup_id in ids:
         names = names.where(F.col(lookup_id) != 0)
     renamed = names.select("source", *ids, "name").toDF("source", *ids.values(), name)
-    return rows.join(renamed, ["source", *ids.values()], "left")
+    return rows.join(broadcast_if_small(renamed), ["source", *ids.values()], "left")
 
 
 def lead_base_enriched(spark: SparkSession, data_dir: str) -> DataFrame:

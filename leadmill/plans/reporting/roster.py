@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadmill.functions.literals import or_zero
+from leadmill.runtime import broadcast_if_small
 from leadmill.settings import MANAGER
 from leadmill.sources.landed import read_table
 from leadmill.sources.roster import read_roster
@@ -36,12 +37,14 @@ def settle_roster(roster: DataFrame) -> DataFrame:
 
 def on_roster(rows: DataFrame, roster: DataFrame) -> DataFrame:
     """The rows whose manager is on the roster, each once however often the name is listed."""
-    return rows.join(roster, rows[MANAGER] == roster["manager"], "left_semi")
+    listed = broadcast_if_small(roster.select("manager"))
+    return rows.join(listed, rows[MANAGER] == listed["manager"], "left_semi")
 
 
 def with_plans(rows: DataFrame, roster: DataFrame) -> DataFrame:
     """Per-manager rows, once for each of the manager's clinics, with its chat and the plan."""
-    return rows.withColumnRenamed(MANAGER, "manager").join(settle_roster(roster), "manager")
+    settled = broadcast_if_small(settle_roster(roster))
+    return rows.withColumnRenamed(MANAGER, "manager").join(settled, "manager")
 
 
 def roster_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from functools import partial
 from threading import RLock
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,7 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from leadmill.folders import scratch_folder
+from leadmill.folders import Folder, scratch_folder
+
+MAX_BROADCAST_FILE_BYTES = 8 << 20
+MAX_BROADCAST_FILE_COUNT = 64
 
 _SETTINGS_LOCK = RLock()
 
@@ -77,6 +81,19 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a lookup for broadcast if the files that it is filtered or summed from are small.
+
+    Otherwise the join is left to Spark, which shuffles it and splits skewed partitions itself.
+    """
+    files = rows.inputFiles()
+    if not 0 < len(files) <= MAX_BROADCAST_FILE_COUNT:
+        return rows
+    places = (unquote(file).rpartition("/") for file in files)
+    size = sum(Folder(rows.sparkSession, folder).size_of(name) for folder, _, name in places)
+    return F.broadcast(rows) if size <= MAX_BROADCAST_FILE_BYTES else rows
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect metadata that shapes a plan, failing rather than truncating if there is too much."""
     collected = rows.limit(limit + 1).collect()

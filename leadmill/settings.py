@@ -19,7 +19,6 @@ ACCOUNTS = (
     Account("spb", exported_funnels=(201, 202, 203), label="МСК", label_in_combined_table=False),
 )
 SOURCES = tuple(account.source for account in ACCOUNTS)
-ENTITIES = ("lead", "contact", "company")
 
 # Jobs never read the clock. They work on this day unless they are given another.
 REPORT_DAY = date(2024, 1, 15)

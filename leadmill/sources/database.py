@@ -4,6 +4,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,9 +39,7 @@ class Database:
         if "url" not in options:
             if not runs_locally(spark):
                 raise RuntimeError(f"set {SETTINGS_PREFIX}url to the database to publish to")
-            home = trial_folder.path.removeprefix("file:")
-            spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{home}.log")
-            options["url"] = f"jdbc:derby:{home};create=true"
+            options["url"] = _trial_url(trial_folder)
         return cls(spark, options)
 
     def read(self, table: str) -> DataFrame:
@@ -117,11 +116,20 @@ class Database:
                 raise
 
 
+def _trial_url(folder: Folder) -> str:
+    # Derby would write its log to the working directory.
+    system = folder.spark._jvm.java.lang.System
+    system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    place = urlparse(folder.path)
+    storage = "directory" if place.scheme in ("", "file") else "memory"
+    return f"jdbc:derby:{storage}:{place.path};create=true"
+
+
 def _staged(table: str) -> str:
     return f"{table}_staged"
 
 
 def _rename(url: str, old: str, new: str) -> str:
-    if url.startswith(("jdbc:postgresql:", "jdbc:oracle:", "jdbc:h2:", "jdbc:sqlite:")):
+    if url.startswith(("jdbc:postgresql:", "jdbc:h2:", "jdbc:sqlite:")):
         return f"alter table {old} rename to {new}"
     return f"rename table {old} to {new}"

@@ -1,4 +1,4 @@
-"""The general operators against plain windows, plain joins and brute force."""
+"""The general operators against plain windows, plain joins and brute force, on made-up rows."""
 
 import random
 from collections import defaultdict
