@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from leadmill.functions.literals import or_zero
 from leadmill.functions.money import exact_sum
+from leadmill.operators.skew import find_hot_keys, skew_join
 from leadmill.plans.extraction.documents import lead_timelines
 from leadmill.plans.funnel.stages import STAGE
 from leadmill.runtime import materialize
 from leadmill.settings import LOST, WON
 from leadmill.sources.landed import read_table
 
-# An account has some dozens of stages. Up to this many, its chain is solved as a dense system.
+# Funnels have some dozens of stages. Up to this many in all, each chain is solved directly.
 MAX_DENSE_STAGES = 2_000
 
+# Beyond that, chances are averaged over the moves until none grows by more than this share.
+_TOLERANCE = 1e-10
+
 _STAGE_KEY = ["source", *STAGE]
 
 
@@ -37,14 +41,12 @@ def win_probabilities(docs: DataFrame, max_dense_stages: int = MAX_DENSE_STAGES)
             exact_sum(F.when(is_current, F.col("price"))).alias("price"),
         )
     )
-    chances = (
-        steps.where((F.col("moves") > 0) & ~F.col("status_id").isin(WON, LOST))
-        .groupBy("source")
-        .applyInArrow(
-            _chain_solver(max_dense_stages),
-            "source string, pipeline_id bigint, status_id bigint, chance double",
-        )
-    )
+    moves = steps.where((F.col("moves") > 0) & ~F.col("status_id").isin(WON, LOST))
+    if steps.select(*_STAGE_KEY).distinct().count() <= max_dense_stages:
+        layout = "source string, pipeline_id bigint, status_id bigint, chance double"
+        chances = moves.groupBy("source").applyInArrow(_chain_solver(), layout)
+    else:
+        chances = _averaged_chances(moves)
     chance = F.when(F.col("status_id") == WON, 1.0).otherwise(or_zero("chance"))
     return (
         steps.groupBy(*_STAGE_KEY)
@@ -64,7 +66,26 @@ def win_probabilities(docs: DataFrame, max_dense_stages: int = MAX_DENSE_STAGES)
     )
 
 
-def _chain_solver(max_dense_stages: int):
+def _averaged_chances(moves: DataFrame) -> DataFrame:
+    """Start from no chance and average over the moves, one join at a time, until it settles."""
+    target_key = ["source", "to_funnel", "to_status"]
+    target_chance = F.when(F.col("to_status") == WON, 1.0).otherwise(or_zero("chance"))
+    hot = find_hot_keys(moves, target_key)
+    chances = moves.select(*_STAGE_KEY, F.lit(0.0).alias("chance")).distinct()
+    while True:
+        targets = chances.toDF(*target_key, "chance")
+        improved = materialize(
+            skew_join(moves, targets, target_key, "left", spread_by=STAGE, hot=hot)
+            .groupBy(*_STAGE_KEY)
+            .agg((F.sum(target_chance * F.col("moves")) / F.sum("moves")).alias("chance"))
+            .join(chances.toDF(*_STAGE_KEY, "before"), _STAGE_KEY)
+        )
+        chances = improved.drop("before")
+        if improved.where(F.col("chance") > F.col("before") * (1 + _TOLERANCE)).isEmpty():
+            return chances
+
+
+def _chain_solver():
     """The solver for one account: a closure, so that executors need not import this package."""
 
     def solve(moves: pa.Table) -> pa.Table:
@@ -79,18 +100,13 @@ def _chain_solver(max_dense_stages: int):
         def step(chance: np.ndarray) -> np.ndarray:
             return won + np.bincount(origin, share * chance[target], len(stages))
 
-        if len(stages) <= max_dense_stages:
-            # Leaving out the stages that cannot reach a win makes the solution unique.
-            can_win = won > 0
-            while not np.array_equal(can_win, reached := step(can_win) > 0):
-                can_win = reached
-            system = np.eye(len(stages))
-            system[origin, target] -= share * can_win[origin]
-            chance = np.linalg.solve(system, won).clip(0, 1) * can_win
-        else:
-            chance = won
-            while not np.array_equal(chance, improved := step(chance).clip(0, 1)):
-                chance = improved
+        # Leaving out the stages that cannot reach a win makes the solution unique.
+        can_win = won > 0
+        while not np.array_equal(can_win, reached := step(can_win) > 0):
+            can_win = reached
+        system = np.eye(len(stages))
+        system[origin, target] -= share * can_win[origin]
+        chance = np.linalg.solve(system, won).clip(0, 1) * can_win
         source = pa.repeat(moves["source"][0], len(stages))
         return pa.table([source, *stages.T.copy(), chance], names=[*_STAGE_KEY, "chance"])
 

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from math import ceil, inf
 from threading import RLock
 from typing import Any
 from urllib.parse import unquote
@@ -17,8 +18,13 @@ from pyspark.sql.types import StructType
 
 from leadmill.folders import Folder, scratch_folder
 
-MAX_BROADCAST_FILE_BYTES = 8 << 20
-MAX_BROADCAST_FILE_COUNT = 64
+MAX_BROADCAST_BYTES = 8 << 20
+
+# Spark gives a task at least this many bytes of a file. Costly work pays off on far fewer.
+_SPLIT_BYTES = 4 << 20
+_COSTLY_TASK_BYTES = 160 << 10
+# An input of more files than this counts as large without being measured.
+_MAX_MEASURED_FILES = 64
 
 _SETTINGS_LOCK = RLock()
 
@@ -72,13 +78,24 @@ def task_count(spark: SparkSession) -> int:
     return max(int(configured or 1), spark.sparkContext.defaultParallelism)
 
 
+def input_bytes(rows: DataFrame) -> float:
+    """The size of the files that `rows` come from; infinite if there are many, or none to go by."""
+    files = rows.inputFiles()
+    if not 0 < len(files) <= _MAX_MEASURED_FILES:
+        return inf
+    places = (unquote(file).rpartition("/") for file in files)
+    return sum(Folder(rows.sparkSession, folder).size_of(name) for folder, _, name in places)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a small scan ahead of costly per-row work.
+    """Share a small scan among the cores ahead of costly per-row work.
 
-    A scan that already has a split for each core is left alone, so large inputs never shuffle.
+    An input that is large enough for Spark to give each core a split is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, input_bytes(scan)
+    if not _COSTLY_TASK_BYTES < size < cores * _SPLIT_BYTES:
+        return scan
+    return scan.repartition(min(cores, ceil(size / _COSTLY_TASK_BYTES)), key)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -86,12 +103,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Otherwise the join is left to Spark, which shuffles it and splits skewed partitions itself.
     """
-    files = rows.inputFiles()
-    if not 0 < len(files) <= MAX_BROADCAST_FILE_COUNT:
-        return rows
-    places = (unquote(file).rpartition("/") for file in files)
-    size = sum(Folder(rows.sparkSession, folder).size_of(name) for folder, _, name in places)
-    return F.broadcast(rows) if size <= MAX_BROADCAST_FILE_BYTES else rows
+    return F.broadcast(rows) if input_bytes(rows) <= MAX_BROADCAST_BYTES else rows
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
