@@ -57,6 +57,7 @@ from leadmill.plans.patients.identity import (
 )
 from leadmill.plans.patients.returns import duplicate_leads, primary_to_repeat
 from leadmill.plans.patients.value import approx_distinct_patients, patient_value
+from leadmill.plans.reporting.audits import fact_load_audit, unreported_revenue
 from leadmill.plans.reporting.corrected_facts import (
     daily_facts_corrected,
     facts_backfill,
@@ -79,7 +80,11 @@ from leadmill.plans.revenue.breakdowns import (
     cohort_revenue,
     revenue_rollup,
 )
-from leadmill.plans.revenue.entries import late_payment_entries, payment_credit_as_of
+from leadmill.plans.revenue.entries import (
+    late_payment_entries,
+    payment_corrections,
+    payment_credit_as_of,
+)
 from leadmill.plans.revenue.ledger import (
     balance_reconciliation,
     payment_ledger,
@@ -143,6 +148,8 @@ _ALL = (
     scorecard_corrected,
     fact_summary_history,
     revenue_misstatement,
+    unreported_revenue,
+    fact_load_audit,
     daily_facts_append,
     manager_scorecard,
     scorecard_outbox,
@@ -161,6 +168,7 @@ _ALL = (
     channel_performance,
     multi_touch_attribution,
     approx_payment_quantiles,
+    payment_corrections,
     visit_funnel,
     doctor_conversion,
     loss_reasons,

@@ -9,6 +9,17 @@ from pyspark.sql import functions as F
 from leadmill.runtime import task_count
 
 
+def every_day(rows: DataFrame, day: str, through: date | None = None) -> DataFrame:
+    """All dates from the earliest in column `day` through a given one, or else its latest."""
+    last = F.lit(through) if through else F.max(day)
+    return (
+        rows.agg(F.min(day).alias("first"), F.datediff(last, F.min(day)).alias("span"))
+        .where(F.col("span") >= 0)
+        .select("first", F.explode(F.sequence(F.lit(0), "span")).alias("offset"))
+        .select(F.date_add("first", "offset").alias(day))
+    )
+
+
 def fill_days(daily: DataFrame, keys: Sequence[str], day: str, through: date) -> DataFrame:
     """Give each key a row for every day from its first one `through` a last day.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadmill.functions.dates import local_date
 from leadmill.functions.literals import constant_map
+from leadmill.operators.calendar import every_day
 from leadmill.runtime import with_costly_column
 from leadmill.settings import REPORT_DAY, SOURCES
 from leadmill.sources.exports import Exports, Header
@@ -28,15 +29,11 @@ def export_freshness(lines: DataFrame, sources: Sequence[str] = SOURCES) -> Data
         .agg(F.count_if(F.col("line_no") > 0).alias("records"))
         .select("source", "check_day", F.lit(1).alias("files"), "records")
     )
-    expected = (
-        written.agg(F.min(day).alias("first"), F.max(day).alias("last"))
-        .select("first", F.explode(F.sequence(F.lit(0), F.datediff("last", "first"))).alias("days"))
-        .select(
-            F.explode(F.lit(list(sources))).alias("source"),
-            F.date_add("first", "days").alias("check_day"),
-            F.lit(0).alias("files"),
-            F.lit(0).alias("records"),
-        )
+    expected = every_day(written, "check_day").select(
+        day,
+        F.explode(F.lit(list(sources))).alias("source"),
+        F.lit(0).alias("files"),
+        F.lit(0).alias("records"),
     )
     so_far = Window.partitionBy("source").orderBy(day)
     return (
