@@ -8,7 +8,8 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.runtime import default_settings
+from leadmill.folders import runs_locally
+from leadmill.runtime import default_settings, task_count
 from leadmill.sources.landed import read_table, table_path
 from leadmill.sources.tables import MAX_ROWS_PER_FILE, Table
 from leadmill.sources.warehouse import Warehouse
@@ -69,7 +70,11 @@ class StreamJob:
             .option("checkpointLocation", (self._home / "progress").path)
             .trigger(availableNow=True)
         )
-        with default_settings(self.spark, _STATE_SETTINGS):
+        settings = dict(_STATE_SETTINGS)
+        if runs_locally(self.spark):
+            # Streams never merge small partitions, and each of Spark's 200 would open a store.
+            settings["spark.sql.shuffle.partitions"] = task_count(self.spark)
+        with default_settings(self.spark, settings):
             query = writer.start()
         try:
             query.awaitTermination()
