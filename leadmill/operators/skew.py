@@ -106,6 +106,9 @@ def skew_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched right rows")
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if any(left_types[key] != right_types[key] for key in on):
+        raise TypeError("both sides need the same key types, or hot keys would hash differently")
     if hot is None:
         hot = find_hot_keys(left, on)
     if not hot:

@@ -22,14 +22,14 @@ class StageFailed(RuntimeError):
 class Journal:
     """One run of a job for one day, with a small JSON file for each attempt at a stage.
 
-    An unfinished run is continued, skipping the stages it has done. After a finished run, the next
-    one starts from the beginning.
+    An unfinished run is continued, skipping the stages it has done. After a finished run, or with
+    `start_over`, a new one starts from the beginning.
     """
 
-    def __init__(self, warehouse: Warehouse, job: str, day: date):
+    def __init__(self, warehouse: Warehouse, job: str, day: date, start_over: bool = False):
         self._runs = warehouse.folder / "runs" / job / day.isoformat()
         self.run_no = max(map(int, self._runs.names()), default=1)
-        if self.is_done(_FINISHED):
+        if start_over or self.is_done(_FINISHED):
             self.run_no += 1
 
     def is_done(self, stage: str) -> bool:
@@ -37,7 +37,9 @@ class Journal:
 
     def stage(self, stage: str, action: Callable[[], Any], attempts: int = 1) -> None:
         """Run a stage unless it is done, trying again after a failure up to `attempts` times."""
-        for attempts_left in reversed(range(0 if self.is_done(stage) else attempts)):
+        if self.is_done(stage):
+            return
+        for attempts_left in reversed(range(attempts)):
             try:
                 action()
             except Exception as error:

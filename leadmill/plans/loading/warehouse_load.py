@@ -103,11 +103,12 @@ def warehouse_load_job(
     warehouse_dir: str | None = None,
     day: date = REPORT_DAY,
     sources: Sequence[str] = SOURCES,
+    start_over: bool = False,
 ) -> DataFrame:
     """Load a day's exports through to the fact table, and sum that table up by day and manager."""
     sources = [account(source).source for source in sources]
     warehouse = Warehouse(spark, warehouse_dir)
-    journal = Journal(warehouse, "warehouse_load_job", day)
+    journal = Journal(warehouse, "warehouse_load_job", day, start_over)
     lines = read_table(spark, data_dir, "export_lines").where(F.col("source").isin(sources))
     load_warehouse(
         lambda: Exports.from_lines(lines, day), data_dir, warehouse, journal, day, sources

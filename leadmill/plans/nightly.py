@@ -28,16 +28,20 @@ def require_fresh_exports(warehouse: Warehouse, day: date, *sources: str) -> Non
 
 
 def nightly_run(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, day: date = REPORT_DAY
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    day: date = REPORT_DAY,
+    start_over: bool = False,
 ) -> DataFrame:
     """Run a day's extraction, load and report, and return the stored scorecard.
 
     Accounts are extracted side by side, and one that leaves no fresh export is tried again. Every
     stage replaces what it wrote before, so a run can be repeated or resumed without doubling facts
-    or messages.
+    or messages. A stopped run is resumed unless `start_over` is set, as after mending the input.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    journal = Journal(warehouse, "nightly_run", day)
+    journal = Journal(warehouse, "nightly_run", day, start_over)
 
     def extract(source: str) -> None:
         def attempt() -> None:

@@ -7,7 +7,7 @@ from leadmill.functions.literals import or_zero
 from leadmill.operators.skew import find_hot_keys, skew_join
 from leadmill.operators.union import union_all
 from leadmill.plans.extraction.documents import VERSION_KEY, lead_timelines
-from leadmill.runtime import cached
+from leadmill.runtime import materialize
 from leadmill.settings import ENTITY_KEY
 from leadmill.sources.warehouse import Warehouse
 from leadmill.streaming.runner import StreamJob
@@ -47,23 +47,23 @@ class EditSessions:
         if stored is not None:
             spans = union_all([spans, stored.drop("edits", "leads")])
 
-        with cached(self._touched_spans(spans)) as touched:
-            covered = F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at")))
-            slots = touched.select(*_USER_KEY, "session", covered.alias("slot")).distinct()
-            every_edit = self._edits.read()
-            hot = find_hot_keys(every_edit, slot_key)
-            sessions = (
-                skew_join(every_edit, slots, slot_key, spread_by=VERSION_KEY, hot=hot)
-                .groupBy(*_USER_KEY, "session")
-                .agg(
-                    F.min("updated_at").alias("started_at"),
-                    F.max("updated_at").alias("ended_at"),
-                    F.count_distinct("id", "updated_at").alias("edits"),
-                    F.count_distinct("id").alias("leads"),
-                )
+        touched = materialize(self._touched_spans(spans))
+        covered = F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at")))
+        slots = touched.select(*_USER_KEY, "session", covered.alias("slot")).distinct()
+        every_edit = self._edits.read()
+        hot = find_hot_keys(every_edit, slot_key)
+        sessions = (
+            skew_join(every_edit, slots, slot_key, spread_by=VERSION_KEY, hot=hot)
+            .groupBy(*_USER_KEY, "session")
+            .agg(
+                F.min("updated_at").alias("started_at"),
+                F.max("updated_at").alias("ended_at"),
+                F.count_distinct("id", "updated_at").alias("edits"),
+                F.count_distinct("id").alias("leads"),
             )
-            replaced = touched.where(F.col("slot").isNull())
-            self.sessions.upsert(sessions.drop("session"), removed=replaced, batch=batch)
+        )
+        replaced = touched.where(F.col("slot").isNull())
+        self.sessions.upsert(sessions.drop("session"), removed=replaced, batch=batch)
 
     def _slot(self, time: str) -> Column:
         return F.floor(F.col(time) / self.gap)

@@ -85,6 +85,13 @@ def test_a_stopped_night_resumes_with_the_same_result(
     assert rows_of(entries.where("outcome = 'failed'"), "stage") == [("export_msc",), ("outbox",)]
 
 
+def test_a_second_night_leaves_the_same_facts_and_messages(spark, tables, unbroken):
+    scorecard, warehouse = unbroken
+    before = stored(warehouse)
+    assert rows_of(nightly_run(spark, tables, warehouse.folder.path)) == rows_of(scorecard)
+    assert stored(warehouse) == before
+
+
 def test_nothing_is_loaded_without_fresh_exports(spark, small_tables, warehouse, monkeypatch):
     monkeypatch.setattr(nightly, "export_accounts", lambda *arguments: None)
     with pytest.raises(StageFailed, match="no export of 2024-01-15"):
@@ -100,3 +107,4 @@ def test_a_finished_run_starts_over_and_an_unfinished_one_goes_on(warehouse):
         if finishes:
             journal.finish()
     assert calls == [1, 2]
+    assert not Journal(warehouse, "job", REPORT_DAY, start_over=True).is_done("only")

@@ -63,6 +63,12 @@ def test_skew_join_gives_what_a_plain_join_gives(spark, skewed, small_keys_are_h
     assert rows_of(joined) == rows_of(skewed.join(right, "key", how))
 
 
+def test_skew_join_refuses_keys_of_different_types(skewed):
+    widened = skewed.select(F.col("place").cast("bigint"))
+    with pytest.raises(TypeError):
+        skew_join(skewed, widened, ["place"], spread_by=["key"])
+
+
 def test_exact_median(skewed, small_keys_are_hot):
     for value in ("value", "place"):
         expected = skewed.groupBy("key").agg(F.median(value).alias("m")).dropna(subset="m")
