@@ -103,15 +103,24 @@ def warehouse_load_job(
     warehouse_dir: str | None = None,
     day: date = REPORT_DAY,
     sources: Sequence[str] = SOURCES,
+    export_dir: str | None = None,
     start_over: bool = False,
 ) -> DataFrame:
-    """Load a day's exports through to the fact table, and sum that table up by day and manager."""
+    """Load a day's exports through to the fact table, and sum that table up by day and manager.
+
+    The exports are the landed lines of that day, or the files `<source>.csv` in `export_dir`.
+    """
     sources = [account(source).source for source in sources]
     warehouse = Warehouse(spark, warehouse_dir)
     journal = Journal(warehouse, "warehouse_load_job", day, start_over)
-    lines = read_table(spark, data_dir, "export_lines").where(F.col("source").isin(sources))
-    load_warehouse(
-        lambda: Exports.from_lines(lines, day), data_dir, warehouse, journal, day, sources
-    )
+
+    def open_exports() -> Exports:
+        if export_dir:
+            paths = {source: f"{export_dir}/{source}.csv" for source in sources}
+            return Exports.from_files(spark, paths, day)
+        lines = read_table(spark, data_dir, "export_lines")
+        return Exports.from_lines(lines.where(F.col("source").isin(sources)), day)
+
+    load_warehouse(open_exports, data_dir, warehouse, journal, day, sources)
     journal.finish()
     return sum_up_facts(warehouse.facts.read())

@@ -9,11 +9,10 @@ from leadmill.plans.extraction.export import export_accounts
 from leadmill.plans.journal import Journal
 from leadmill.plans.loading.warehouse_load import load_warehouse
 from leadmill.plans.reporting.outbox import store_outbox
-from leadmill.plans.reporting.scorecard import build_scorecard, month_of, store_scorecard
+from leadmill.plans.reporting.scorecard import score_day, store_scorecard
 from leadmill.runtime import for_each
 from leadmill.settings import REPORT_DAY, SOURCES, export_cutoff
 from leadmill.sources.exports import Exports
-from leadmill.sources.roster import read_roster
 from leadmill.sources.warehouse import Warehouse
 
 EXPORT_ATTEMPTS = 3
@@ -56,8 +55,7 @@ def nightly_run(
         return Exports.from_files(spark, paths, day)
 
     def report() -> None:
-        facts = warehouse.facts.read(*month_of(day))
-        store_scorecard(build_scorecard(facts, read_roster(spark, data_dir), day), warehouse, day)
+        store_scorecard(score_day(data_dir, warehouse, day), warehouse, day)
 
     for_each(spark, extract, SOURCES)
     load_warehouse(open_exports, data_dir, warehouse, journal, day)

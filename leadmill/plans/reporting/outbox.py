@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from leadmill.functions.money import plan_attainment
 from leadmill.functions.text import escape_html
-from leadmill.plans.reporting.scorecard import build_scorecard
+from leadmill.plans.reporting.scorecard import score_day
 from leadmill.settings import REPORT_DAY
-from leadmill.sources.landed import read_table
-from leadmill.sources.roster import read_roster
 from leadmill.sources.warehouse import Warehouse
 
 # The lines of a message after its heading: label, scorecard column, decimals and unit.
@@ -65,5 +63,5 @@ def scorecard_outbox(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, day: date = REPORT_DAY
 ) -> DataFrame:
     """Render each manager's scorecard of a day as an HTML message, and store it in the outbox."""
-    facts, roster = read_table(spark, data_dir, "fact_history"), read_roster(spark, data_dir)
-    return store_outbox(build_scorecard(facts, roster, day), Warehouse(spark, warehouse_dir), day)
+    warehouse = Warehouse(spark, warehouse_dir)
+    return store_outbox(score_day(data_dir, warehouse, day), warehouse, day)

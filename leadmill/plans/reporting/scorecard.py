@@ -74,6 +74,15 @@ def build_corrected_scorecard(wide: DataFrame, roster: DataFrame, day: date) ->
     return _scorecard(summary, roster, day, other_payments, month_revenue)
 
 
+def score_day(data_dir: str, warehouse: Warehouse, day: date) -> DataFrame:
+    """A day's scorecard from the warehouse's fact table or else from the landed history."""
+    if warehouse.facts.exists():
+        facts = warehouse.facts.read(*month_of(day))
+    else:
+        facts = read_table(warehouse.spark, data_dir, "fact_history")
+    return build_scorecard(facts, read_roster(warehouse.spark, data_dir), day)
+
+
 def store_scorecard(scorecard: DataFrame, warehouse: Warehouse, day: date) -> DataFrame:
     """Make a scorecard the stored one of its day, and return it as stored."""
     dated = scorecard.withColumn("report_date", F.lit(day))
@@ -122,9 +131,8 @@ def manager_scorecard(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, day: date = REPORT_DAY
 ) -> DataFrame:
     """Build and store a day's scorecard for each clinic and manager from the fact history."""
-    facts, roster = read_table(spark, data_dir, "fact_history"), read_roster(spark, data_dir)
-    scorecard = build_scorecard(facts, roster, day)
-    return store_scorecard(scorecard, Warehouse(spark, warehouse_dir), day)
+    warehouse = Warehouse(spark, warehouse_dir)
+    return store_scorecard(score_day(data_dir, warehouse, day), warehouse, day)
 
 
 def scorecard_corrected(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:

@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs.
 
-The settings affect speed only. Results are the same in any session, whatever its time zone.
+The jobs also run in any other session, whatever its time zone.
 """
 
 from collections.abc import Mapping
@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Without this, a page with a repeated JSON key goes to quarantine instead of being read.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

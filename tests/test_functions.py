@@ -109,7 +109,7 @@ def test_phones_get_one_spelling(spark):
 def test_json_counts_only_if_all_of_it_is_valid(spark):
     # Deliberately broken JSON, made up for the test.
     broken = ['{"a":1} x', '{"a":1}]', '{"a":1},2', '{"a":1', "{'a':1}", '{"a":1,}', "", None]
-    cases = {' {"a": 1}\n': 1} | dict.fromkeys(broken)
+    cases = {' {"a": 1}\n': 1, '{"a":1,"a":2}': 2} | dict.fromkeys(broken)
     check(spark, lambda text: whole_json_get(text, ".a", "int"), cases)
 
 
