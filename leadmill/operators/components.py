@@ -42,7 +42,8 @@ def group_members(
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label every `node` of the edges (`a`, `b`) with one node of its `component`.
 
-    No task holds more than about `edges_per_task` edges at a time, however large a component is.
+    Nodes are strings or integers. No task holds more than about `edges_per_task` edges at a time,
+    however large a component is.
     """
     edges = materialize(edges.select("a", "b"))
     tasks = max(task_count(edges.sparkSession), ceil(edges.count() / edges_per_task))
@@ -79,10 +80,11 @@ def _contract(edges: DataFrame, tasks: int, edges_per_task: int, seed: int) -> D
         F.xxhash64(F.lit(seed), "a").alias("rank_a"),
         F.xxhash64(F.lit(seed), "b").alias("rank_b"),
     )
+    node_type = dict(edges.dtypes)["a"]
     merged = (
         ranked.repartitionByRange(tasks, *ends)
         .sortWithinPartitions(*ends)
-        .mapInArrow(_local_merger(edges_per_task), "node string, root string")
+        .mapInArrow(_local_merger(edges_per_task), f"node {node_type}, root {node_type}")
     )
     return materialize(merged.groupBy("node").agg(F.collect_set("root").alias("roots")))
 
