@@ -31,16 +31,17 @@ from leadmill.llm.corpus import KEY, store, texts_of
 from leadmill.llm.fitting import fit_by_mixing, minimize
 
 MAX_TRAINING_DOCS = 12_000
-MIN_PROBABILITY = 0.5
+# Keeping a bad document is taken to cost four times as much as losing a good one.
+MIN_PROBABILITY = 0.8
 
 _WORD_BUCKETS = 1 << 20
 _STEM_CHARS = 4
 _SHAPES = 1 << 12
 _LENGTH_CLASSES = 32
 _FEATURES = _WORD_BUCKETS + _SHAPES + _LENGTH_CLASSES
-_SHARD_DOCS = 2_000
-_ITERATIONS = 150
-_RIDGE = 1e-4
+_SHARD_DOCS = 4_000
+_ITERATIONS = 100
+_RIDGE = 1e-3
 # The G statistic from which a feature is likely to tell about the grade, and not to fit by chance.
 _TELLING = 20.0
 
