@@ -42,13 +42,15 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, Colu
     """Join documents to at most one row of findings per `KEY`.
 
     Returns the joined rows and the struct column of findings, which is null where there are none.
+    Findings grow with the corpus and unpack to many times their stored size, so they are never
+    broadcast.
     """
     name = "found"
     while name in map(str.lower, docs.columns):
         name += "_"
     found = F.col(name)
     same = F.col("doc_id").eqNullSafe(found["doc_id"]) & (F.xxhash64("text") == found["digest"])
-    return docs.join(findings.select(F.struct("*").alias(name)), same, "left"), found
+    return docs.join(findings.select(F.struct("*").alias(name)).hint("merge"), same, "left"), found
 
 
 def rewrite(docs: DataFrame, findings: DataFrame, text: Callable[[Column], Column]) -> DataFrame:
