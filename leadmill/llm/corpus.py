@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill.runtime import default_settings, materialize, spread
+from leadmill.runtime import broadcast_if_small, default_settings, materialize, spread
 from leadmill.sources.landed import table_path
 
 KEY = ["doc_id", "digest"]
@@ -45,12 +45,7 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, Colu
     Findings grow with the corpus and unpack to many times their stored size, so they are never
     broadcast.
     """
-    name = "found"
-    while name in map(str.lower, docs.columns):
-        name += "_"
-    found = F.col(name)
-    same = F.col("doc_id").eqNullSafe(found["doc_id"]) & (F.xxhash64("text") == found["digest"])
-    return docs.join(findings.select(F.struct("*").alias(name)).hint("merge"), same, "left"), found
+    return _joined(docs, findings, lambda packed: packed.hint("merge"))
 
 
 def rewrite(docs: DataFrame, findings: DataFrame, text: Callable[[Column], Column]) -> DataFrame:
@@ -61,6 +56,17 @@ def rewrite(docs: DataFrame, findings: DataFrame, text: Callable[[Column], Colum
 
 
 def without(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """The documents for which there are no findings."""
-    joined, found = with_findings(docs, findings.select(*KEY))
+    """The documents without findings. They are not shuffled if the list of keys is small."""
+    joined, found = _joined(docs, store(findings.select(*KEY)), broadcast_if_small)
     return joined.where(found.isNull()).drop(found)
+
+
+def _joined(
+    docs: DataFrame, findings: DataFrame, hinted: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, Column]:
+    name = "found"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    found = F.col(name)
+    same = F.col("doc_id").eqNullSafe(found["doc_id"]) & (F.xxhash64("text") == found["digest"])
+    return docs.join(hinted(findings.select(F.struct("*").alias(name))), same, "left"), found
