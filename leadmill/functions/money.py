@@ -20,18 +20,15 @@ def total(amount: str | Column) -> Column:
 
 
 def exact_sum(value: Column) -> Column:
-    """Aggregate: doubles added up as the decimals they print as; null without values.
-
-    A group with a value too large for a decimal is added up in doubles instead.
-    """
-    exact = value.try_cast(EXACT)
-    all_fit = F.max(F.abs(value)) < 1e20
-    return F.when(all_fit, F.sum(exact).cast("double")).otherwise(F.sum(value))
+    """Aggregate: doubles added up as the decimals they print as; null without values."""
+    decimal, rest = _split(value)
+    return F.sum(decimal).cast("double") + F.sum(rest)
 
 
 def exact_add(left: Column, right: Column) -> Column:
     """The sum of two doubles, taken as the decimals they print as."""
-    return F.coalesce((left.try_cast(EXACT) + right.try_cast(EXACT)).cast("double"), left + right)
+    (left_decimal, left_rest), (right_decimal, right_rest) = _split(left), _split(right)
+    return (left_decimal + right_decimal).cast("double") + (left_rest + right_rest)
 
 
 def conversion_percent(sales: Column, leads: Column) -> Column:
@@ -42,3 +39,9 @@ def conversion_percent(sales: Column, leads: Column) -> Column:
 def plan_attainment(revenue: Column, plan: Column) -> Column:
     """Revenue as a percentage of the plan: 0 without revenue, else null without a plan."""
     return F.when(revenue == 0, F.lit(0)).otherwise(F.try_divide(revenue, plan) * 100)
+
+
+def _split(value: Column) -> tuple[Column, Column]:
+    """A number as a decimal, and as a double whatever is too fine or too large for that."""
+    decimal = F.coalesce(value.try_cast(EXACT), F.lit(0).cast(EXACT))
+    return decimal, value.cast("double") - decimal.cast("double")

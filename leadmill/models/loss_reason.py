@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +17,9 @@ from leadmill.sources.warehouse import Warehouse
 
 COMMENT = "lead_komment_k_prichine_op"
 
-_VOCABULARY_SIZE = 100_000
+# Words are hashed, so none is dropped. Most buckets stay empty, hence the light smoothing.
+_WORD_BUCKETS = 1 << 16
+_SMOOTHING = 0.001
 
 
 def comment_words(comment: Column) -> Column:
@@ -47,13 +49,13 @@ def predict_reasons(
         pipeline = Pipeline(
             stages=[
                 StringIndexer(inputCol="stated_reason", outputCol="label"),
-                CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE),
-                NaiveBayes(),
+                HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS),
+                NaiveBayes(smoothing=_SMOOTHING),
             ]
         )
-        reasons, vocabulary, classifier = store.save(pipeline.fit(examples)).stages
+        reasons, hashing, classifier = store.save(pipeline.fit(examples)).stages
         naming = IndexToString(inputCol="prediction", outputCol="predicted_reason")
-        classified = classifier.transform(vocabulary.transform(others))
+        classified = classifier.transform(hashing.transform(others))
         predicted = naming.setLabels(list(reasons.labelsArray[0])).transform(classified)
 
     is_right = (stated == F.col("predicted_reason")).cast("int")

@@ -1,29 +1,25 @@
 """The chance of winning a lead from each stage, taking the observed moves as a Markov chain."""
 
-import numpy as np
+from collections import Counter, defaultdict
+from math import fsum
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.functions.literals import or_zero
 from leadmill.functions.money import exact_sum
-from leadmill.operators.skew import find_hot_keys, skew_join
 from leadmill.plans.extraction.documents import lead_timelines
 from leadmill.plans.funnel.stages import STAGE
 from leadmill.runtime import materialize
 from leadmill.settings import LOST, WON
 from leadmill.sources.landed import read_table
 
-# Funnels have some dozens of stages. Up to this many in all, each chain is solved directly.
-MAX_DENSE_STAGES = 2_000
-
-# Beyond that, chances are averaged over the moves until none grows by more than this share.
-_TOLERANCE = 1e-10
-
 _STAGE_KEY = ["source", *STAGE]
+_MOVE_KEY = [*_STAGE_KEY, "to_funnel", "to_status"]
 
 
-def win_probabilities(docs: DataFrame, max_dense_stages: int = MAX_DENSE_STAGES) -> DataFrame:
+def win_probabilities(docs: DataFrame) -> DataFrame:
     """Each stage's moves, current leads, chance of ending in a win, and the price this implies.
 
     Spark reduces all versions to one count for each pair of stages. Only those counts, whose number
@@ -35,18 +31,15 @@ def win_probabilities(docs: DataFrame, max_dense_stages: int = MAX_DENSE_STAGES)
     is_current = F.col("to_status").isNull()
     is_move = F.expr("to_funnel != pipeline_id or to_status != status_id")
     steps = materialize(
-        versions.rows.groupBy(*_STAGE_KEY, "to_funnel", "to_status").agg(
+        versions.rows.groupBy(*_MOVE_KEY).agg(
             F.count_if(is_move).alias("moves"),
             F.count_if(is_current).alias("current_leads"),
             exact_sum(F.when(is_current, F.col("price"))).alias("price"),
         )
     )
     moves = steps.where((F.col("moves") > 0) & ~F.col("status_id").isin(WON, LOST))
-    if steps.select(*_STAGE_KEY).distinct().count() <= max_dense_stages:
-        layout = "source string, pipeline_id bigint, status_id bigint, chance double"
-        chances = moves.groupBy("source").applyInArrow(_chain_solver(), layout)
-    else:
-        chances = _averaged_chances(moves)
+    layout = "source string, pipeline_id bigint, status_id bigint, chance double"
+    chances = moves.groupBy("source").applyInArrow(_chain_solver(), layout)
     chance = F.when(F.col("status_id") == WON, 1.0).otherwise(or_zero("chance"))
     return (
         steps.groupBy(*_STAGE_KEY)
@@ -66,49 +59,40 @@ def win_probabilities(docs: DataFrame, max_dense_stages: int = MAX_DENSE_STAGES)
     )
 
 
-def _averaged_chances(moves: DataFrame) -> DataFrame:
-    """Start from no chance and average over the moves, one join at a time, until it settles."""
-    target_key = ["source", "to_funnel", "to_status"]
-    target_chance = F.when(F.col("to_status") == WON, 1.0).otherwise(or_zero("chance"))
-    hot = find_hot_keys(moves, target_key)
-    chances = moves.select(*_STAGE_KEY, F.lit(0.0).alias("chance")).distinct()
-    while True:
-        targets = chances.toDF(*target_key, "chance")
-        improved = materialize(
-            skew_join(moves, targets, target_key, "left", spread_by=STAGE, hot=hot)
-            .groupBy(*_STAGE_KEY)
-            .agg((F.sum(target_chance * F.col("moves")) / F.sum("moves")).alias("chance"))
-            .join(chances.toDF(*_STAGE_KEY, "before"), _STAGE_KEY)
-        )
-        chances = improved.drop("before")
-        if improved.where(F.col("chance") > F.col("before") * (1 + _TOLERANCE)).isEmpty():
-            return chances
-
-
 def _chain_solver():
-    """The solver for one account: a closure, so that executors need not import this package."""
+    """The solver for one account: a closure, so that executors need not import this package.
+
+    It takes out one stage after another, the least connected first, and reroutes the moves into it
+    to where they lead next. That is exact for any number of stages and however slow a cycle is,
+    because nothing is iterated or subtracted (Grassmann, Taksar and Heyman, 1985).
+    """
 
     def solve(moves: pa.Table) -> pa.Table:
-        left = np.column_stack([moves["pipeline_id"], moves["status_id"]])
-        entered = np.column_stack([moves["to_funnel"], moves["to_status"]])
-        stages, codes = np.unique(np.vstack([left, entered]), axis=0, return_inverse=True)
-        origin, target = np.split(codes.ravel(), 2)
-        counts = moves["moves"].to_numpy()
-        share = counts / np.bincount(origin, counts)[origin]
-        won = (stages[:, 1] == WON).astype(float)
-
-        def step(chance: np.ndarray) -> np.ndarray:
-            return won + np.bincount(origin, share * chance[target], len(stages))
-
-        # Leaving out the stages that cannot reach a win makes the solution unique.
-        can_win = won > 0
-        while not np.array_equal(can_win, reached := step(can_win) > 0):
-            can_win = reached
-        system = np.eye(len(stages))
-        system[origin, target] -= share * can_win[origin]
-        chance = np.linalg.solve(system, won).clip(0, 1) * can_win
-        source = pa.repeat(moves["source"][0], len(stages))
-        return pa.table([source, *stages.T.copy(), chance], names=[*_STAGE_KEY, "chance"])
+        exits, entries = defaultdict(Counter), defaultdict(set)
+        for move in moves.sort_by([(name, "ascending") for name in _MOVE_KEY]).to_pylist():
+            stage = move["pipeline_id"], move["status_id"]
+            target = move["to_funnel"], move["to_status"]
+            exits[stage][target] = move["moves"]
+            entries[target].add(stage)
+
+        removed = []
+        for stage in sorted(exits, key=lambda stage: len(exits[stage]) * len(entries[stage])):
+            onward = exits.pop(stage)
+            onward.pop(stage, None)
+            total = onward.total()
+            shares = {target: weight / total for target, weight in onward.items() if weight}
+            for origin in entries[stage] & exits.keys():
+                rerouted = exits[origin].pop(stage)
+                for target, share in shares.items():
+                    exits[origin][target] += rerouted * share
+                    entries[target].add(origin)
+            removed.append((stage, shares))
+
+        chances = defaultdict(float, {stage: 1.0 for stage in entries if stage[1] == WON})
+        for stage, shares in reversed(removed):
+            chances[stage] = min(fsum(share * chances[to] for to, share in shares.items()), 1.0)
+        rows = [(moves["source"][0].as_py(), *stage, chances[stage]) for stage, _ in removed]
+        return pa.table(list(zip(*rows, strict=True)), names=[*_STAGE_KEY, "chance"])
 
     return solve
 

@@ -52,11 +52,14 @@ def _figure(name: str, decimals: int) -> Column:
     """A figure rounded half up, or a dash for null."""
     values = [F.col(name)]
     if name == "attainment":
-        # Divided as decimals, because a double can fall just short of an exact half.
-        exact = (F.col(n).try_cast("decimal(18,4)") for n in ("month_revenue", "monthly_plan"))
-        values.insert(0, plan_attainment(*exact))
+        # Divided as decimals where those lose nothing: a double can fall just short of a half.
+        revenue, plan = F.col("month_revenue"), F.col("monthly_plan")
+        exact = [value.try_cast("decimal(18,4)") for value in (revenue, plan)]
+        is_lossless = (exact[0] == revenue) & (exact[1] == plan)
+        values.insert(0, F.when(is_lossless, plan_attainment(*exact)))
     printed = [value.try_cast(f"decimal(38,{decimals})").cast("string") for value in values]
-    return F.coalesce(*printed, F.lit("-"))
+    oversized = F.format_string(f"%.{decimals}f", F.col(name).cast("double"))
+    return F.when(F.col(name).isNull(), "-").otherwise(F.coalesce(*printed, oversized))
 
 
 def scorecard_outbox(

@@ -101,18 +101,20 @@ def age_receivables(wide: DataFrame, day: date) -> DataFrame:
 def reconcile_balances(wide: DataFrame) -> DataFrame:
     """The leads whose hand-typed balance is not their price minus their payments."""
     stated = plain_amount(F.coalesce("lead_ostatok_k_oplate", "lead_ostatok_k_oplate__2"))
-    price = or_zero("price").cast("decimal(30,2)")
     leads = lead_totals(
-        wide.where(stated.isNotNull()), MANAGER, price.alias("price"), stated.alias("stated")
+        wide.where(stated.isNotNull()), MANAGER, or_zero("price"), stated.alias("stated")
     )
-    difference = F.col("stated") - (F.col("price") - F.col("revenue"))
+    # A price too large for a decimal has no fraction to round, and no payment can offset it.
+    price, exact_price = F.col("price"), F.col("price").try_cast("decimal(30,2)")
+    accounted = F.col("stated") + F.col("revenue")
+    difference = F.coalesce((accounted - exact_price).cast("double"), accounted - price)
     return leads.where(difference != 0).select(
         *ENTITY_KEY,
         MANAGER,
-        F.col("price").cast("double"),
+        F.coalesce(exact_price.cast("double"), price).alias("price"),
         F.col("revenue").cast("double").alias("paid"),
         F.col("stated").cast("double"),
-        difference.cast("double").alias("difference"),
+        difference.alias("difference"),
     )
 
 

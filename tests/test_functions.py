@@ -5,6 +5,8 @@ from decimal import Decimal
 from functools import partial
 from itertools import product
 
+import pytest
+
 from leadmill.functions.cell_types import TYPE_BIT, cell_class, common_type
 from leadmill.functions.dates import exported_date, normalize_date_text
 from leadmill.functions.json_values import whole_json_get
@@ -81,6 +83,7 @@ def test_attainment_needs_a_plan_only_if_there_is_revenue(spark):
 def test_exact_sum_cancels_exactly_and_survives_huge_values(spark):
     assert apply_to(spark, exact_sum, [0.1, 0.2, -0.3, None], "double") == [0.0]
     assert apply_to(spark, exact_sum, [1e300, 1.0], "double") == [1e300]
+    assert apply_to(spark, exact_sum, [4e-9] * 1000, "double") == [pytest.approx(4e-6)]
     assert apply_to(spark, exact_sum, [None], "double") == [None]
 
 

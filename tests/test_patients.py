@@ -62,9 +62,8 @@ def test_a_phone_links_twenty_contacts_but_not_twenty_one(spark, tmp_path):
     assert Counter(rows_of(clusters, "cluster_size")) == {(20,): 20, (1,): 21}
 
 
-@pytest.mark.parametrize("max_dense_stages", [1000, 0])
 @pytest.mark.parametrize("folder", ["tables", "odd_tables"])
-def test_win_chances_are_the_limit_of_averaging(spark, request, folder, max_dense_stages):
+def test_win_chances_are_the_limit_of_averaging(spark, request, folder):
     data = request.getfixturevalue(folder)
     versions = duck(data).sql(f"""
         SELECT source, id, coalesce(pipeline_id, 0), coalesce(status_id, 0), coalesce(price, 0)
@@ -90,10 +89,30 @@ def test_win_chances_are_the_limit_of_averaging(spark, request, folder, max_dens
         expected.append(
             (*stage, targets.total(), len(prices), chance[stage], sum(prices) * chance[stage])
         )
-    found = win_probabilities(read_table(spark, data, "lead_docs"), max_dense_stages)
+    found = win_probabilities(read_table(spark, data, "lead_docs"))
     assert_same_rows(rows_of(found), expected)
 
 
+def test_slow_cycles_and_long_funnels_are_solved_exactly(spark):
+    def walk(lead_id: int, steps: int, status: str, ending: int):
+        return spark.range(steps + 1).selectExpr(
+            "'msc' as source",
+            "id as doc_id",
+            "id as updated_at",
+            f"if(id = {steps}, {ending}, {status}) as status_id",
+            f"{lead_id} as id",
+            "1L as pipeline_id",
+            "0.0D as price",
+        )
+
+    cycle, funnel = "id % 2", "1000 + id"
+    docs = walk(1, 100_000, cycle, WON).union(walk(2, 100_000, cycle, LOST))
+    docs = docs.union(walk(3, 5_000, funnel, WON)).union(walk(4, 2_500, funnel, LOST))
+    chances = dict(rows_of(win_probabilities(docs), "status_id", "win_probability"))
+    found = [chances[status] for status in (0, 1, 1000, 3499, 3500, 5999)]
+    assert found == pytest.approx([0.5, 0.5, 0.5, 0.5, 1, 1], abs=1e-12)
+
+
 def test_a_cycle_without_a_way_out_is_never_won(spark, tmp_path):
     paths = {1: [1, 2, 1, 2], 2: [3, 1], 3: [3, WON]}
     docs = [
