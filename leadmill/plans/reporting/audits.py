@@ -11,7 +11,7 @@ from leadmill.functions.money import exact_sum, total
 from leadmill.operators.calendar import every_day
 from leadmill.plans.leads import payment_rows, read_wide_leads
 from leadmill.plans.reporting.facts import FACT_GROUP
-from leadmill.plans.reporting.scorecard import PAID
+from leadmill.plans.reporting.scorecard import PAID, PLANNED
 from leadmill.runtime import broadcast_if_small
 from leadmill.settings import MANAGER, REPORT_DAY, SEGMENT, SEGMENTS
 from leadmill.sources.landed import read_table
@@ -45,34 +45,38 @@ def find_unreported_revenue(wide: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def audit_loads(facts: DataFrame, last_day: date) -> DataFrame:
-    """For every day from the first fact through `last_day`, the signs of a faulty load.
+    """The signs of a faulty load on every day with facts, and every day without up to `last_day`.
 
-    Pairing gives a fact at most `leads_count` copies. More come from a repeated load or a repeated
-    lead: `surplus_rows` counts them, and `surplus_paid` is the revenue on them. `disputed_groups`
-    counts the managers and segments whose facts disagree on the number of new leads.
+    One load gives a manager and segment `leads_count` rows for each paying lead, or `leads_count`
+    rows in all if none pays. That tells how often each was loaded. The day's `loads` is the median
+    of those, so one lead that was exported twice does not pass for a second load. `surplus_rows`
+    and `surplus_paid` are what all loads but one added. `disputed_groups` counts the managers and
+    segments whose facts disagree on the number of new leads.
     """
-    content = [name for name in facts.columns if name != "fact_index"]
-    copies = F.col("count")
-    surplus = F.greatest(copies - F.nullif(F.col("leads_count"), F.lit(0)), F.lit(0))
+    pays = F.greatest(
+        *[or_zero(name) != 0 for name in (PAID, PLANNED, "price", "leads_with_summa")]
+    )
+    payers = F.when(F.max(pays), F.count_distinct(F.struct("id"))).otherwise(1)
+    seen = F.round(F.try_divide(F.count("*") / payers, F.max("leads_count")))
+    groups = facts.groupBy(*FACT_GROUP).agg(
+        F.count("*").alias("fact_rows"),
+        exact_sum(or_zero(PAID)).alias("paid"),
+        F.greatest(seen, F.lit(1)).cast("long").alias("seen"),
+        (F.min("leads_count") < F.max("leads_count")).alias("is_disputed"),
+    )
+    median = "percentile_disc(0.5) within group (order by seen) over (partition by fact_date)"
+    loads = F.least("seen", "loads")
     daily = (
-        facts.groupBy(*content)
-        .count()
-        .groupBy(*FACT_GROUP)
-        .agg(
-            F.sum(copies).alias("fact_rows"),
-            F.sum(surplus).alias("surplus_rows"),
-            exact_sum(surplus * or_zero(PAID)).alias("surplus_paid"),
-            (F.min("leads_count") < F.max("leads_count")).alias("is_disputed"),
-        )
-        .groupBy("fact_date")
+        groups.withColumn("loads", F.expr(median).cast("long"))
+        .groupBy("fact_date", "loads")
         .agg(
             F.sum("fact_rows").alias("fact_rows"),
-            F.sum("surplus_rows").alias("surplus_rows"),
-            exact_sum(F.col("surplus_paid")).alias("surplus_paid"),
+            F.sum(F.floor(F.col("fact_rows") * (loads - 1) / loads)).alias("surplus_rows"),
+            exact_sum(F.col("paid") * (loads - 1) / loads).alias("surplus_paid"),
             F.count_if("is_disputed").alias("disputed_groups"),
         )
     )
-    return every_day(facts, "fact_date", last_day).join(daily, "fact_date", "left").fillna(0)
+    return every_day(facts, "fact_date", last_day).join(daily, "fact_date", "full").fillna(0)
 
 
 def unreported_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
