@@ -81,10 +81,10 @@ def _contract(edges: DataFrame, tasks: int, edges_per_task: int, seed: int) -> D
         F.xxhash64(F.lit(seed), "b").alias("rank_b"),
     )
     node_type = dict(edges.dtypes)["a"]
-    merged = (
-        ranked.repartitionByRange(tasks, *ends)
-        .sortWithinPartitions(*ends)
-        .mapInArrow(_local_merger(edges_per_task), f"node {node_type}, root {node_type}")
+    # What is left for the last pass fits one task, and needs no ranges.
+    dealt = ranked.repartitionByRange(tasks, *ends) if tasks > 1 else ranked.repartition(1)
+    merged = dealt.sortWithinPartitions(*ends).mapInArrow(
+        _local_merger(edges_per_task), f"node {node_type}, root {node_type}"
     )
     return materialize(merged.groupBy("node").agg(F.collect_set("root").alias("roots")))
 
