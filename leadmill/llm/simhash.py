@@ -98,14 +98,12 @@ def close_pairs(
     embedded = fingerprints.select(
         segment_counts(F.col("fingerprint"), segments).alias("point"), "fingerprint"
     )
-    points = embedded.select("point").distinct()
-    near = _range_join(points, max_distance, segments).union(points.select("point", "point"))
+    near = _range_join(embedded.select("point").distinct(), max_distance, segments)
 
     crowded = find_hot_keys(embedded, ["point"], paired=True)
-    probes = skew_join(embedded, near, ["point"], spread_by=["fingerprint"], hot=crowded).select(
-        F.col("fingerprint").alias("a"),
-        F.col("other").alias("point"),
-        (F.col("point") != F.col("other")).alias("apart"),
+    nearby = skew_join(embedded, near, ["point"], spread_by=["fingerprint"], hot=crowded)
+    probes = nearby.selectExpr("fingerprint as a", "other as point", "true as apart").union(
+        embedded.selectExpr("fingerprint", "point", "false")
     )
     targets = embedded.withColumnRenamed("fingerprint", "b")
     pairs = skew_join(probes, targets, ["point"], spread_by=["a"], hot=crowded, fans_out=True)
