@@ -2,6 +2,8 @@
 
 import json
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -32,9 +34,9 @@ class Folder:
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
     def size_of(self, name: str) -> int:
-        """A file's size in bytes."""
+        """The size of a file, or of all files in a subfolder, in bytes."""
         system, path = self._locate(name)
-        return system.getFileStatus(path).getLen()
+        return system.getContentSummary(path).getLength()
 
     def read_json(self, name: str) -> Any:
         system, path = self._locate(name)
@@ -45,7 +47,11 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: Any) -> None:
-        """Create a file that appears whole or not at all. An existing file is never replaced."""
+        """Create a file that appears whole or not at all, unless it is there already.
+
+        Two writers at the same instant are told apart only where a rename refuses to overwrite, as
+        on HDFS. On object stores and disks, run one writer at a time.
+        """
         system, path = self._locate(name)
         _, draft = self._locate(f".{uuid4().hex}.draft")
         stream = system.create(draft, False)
@@ -64,6 +70,17 @@ class Folder:
         system.deleteOnExit(path)
         return self / name
 
+    @contextmanager
+    def workspace(self, purpose: str) -> Iterator["Folder"]:
+        """Make a uniquely named subfolder that is removed when the block ends."""
+        child = self.temporary_child(purpose)
+        try:
+            yield child
+        finally:
+            system, path = child._locate("")
+            system.delete(path, True)
+            system.cancelDeleteOnExit(path)
+
     def _locate(self, name: str):
         context = self.spark.sparkContext
         path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")

@@ -7,9 +7,8 @@ any. `corrected_facts` has neither fault.
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,7 +27,7 @@ from leadmill.plans.slots import (
     is_payment,
     slot_rows,
 )
-from leadmill.runtime import collect_bounded, in_parallel, materialize, metadata_frame
+from leadmill.runtime import default_settings, in_parallel, materialize
 from leadmill.settings import (
     CLINIC,
     CONSULTED_ON,
@@ -45,9 +44,6 @@ from leadmill.sources.warehouse import Warehouse
 
 FACT_GROUP = ["fact_date", MANAGER, SEGMENT]
 
-# Every day becomes a folder; this allows for more than two centuries of them.
-MAX_DAYS = 100_000
-
 # A fact takes these from its paying lead, and where that has none from its new lead.
 LEAD_ATTRIBUTES = (
     "id",
@@ -65,6 +61,30 @@ def reported_leads(wide: DataFrame, roster: DataFrame) -> DataFrame:
     return on_roster(wide.where(F.col(SEGMENT).isin(*SEGMENTS)), roster)
 
 
+def active_between(wide: DataFrame, first: date, last: date) -> DataFrame:
+    """The lead rows that were created or have a payment slot in a range of days.
+
+    This reaches the scan, so that only those rows are unfolded into slots. Run whatever is built
+    on it through `materialize_filtered`.
+    """
+    names = [name for group in (CREATION, PAYMENTS) for name in group.columns(group.day)]
+    tests = (
+        f"cast({name} as date) between date '{first}' and date '{last}'"
+        for name in names
+        if name in wide.columns
+    )
+    return wide.where(" or ".join(tests) or "false")
+
+
+def materialize_filtered(rows: DataFrame) -> DataFrame:
+    """Store a plan with a filter on dozens of columns.
+
+    Spark would derive one constraint for every subset of those columns that is renamed above it.
+    """
+    with default_settings(rows.sparkSession, {"spark.sql.constraintPropagation.enabled": "false"}):
+        return materialize(rows)
+
+
 def dated_events(
     leads: DataFrame, *columns: str, first: date = date.min, last: date = date.max
 ) -> DataFrame:
@@ -104,13 +124,13 @@ def active_leads(wide: DataFrame, roster: DataFrame, day: date) -> DataFrame:
     Copies of a lead stay apart. `unreadable` lists the slots whose amounts had to be taken as 0.
     """
     # Rows get their ids straight from the scan, where a repeated task gives them the same again.
-    scanned = wide.where(F.col(SEGMENT).isin(*SEGMENTS))
+    scanned = active_between(wide, day, day).where(F.col(SEGMENT).isin(*SEGMENTS))
     rows = on_roster(scanned.withColumn("row_id", F.monotonically_increasing_id()), roster)
     columns = ["row_id", "source", MANAGER, SEGMENT, "price", *LEAD_ATTRIBUTES]
     is_unreadable = F.col("text").isNotNull() & F.col("amount").isNull()
     unreadable = F.collect_list(F.when(is_unreadable, F.struct("kind", "slot", "text")))
     events = dated_events(rows, *columns, first=day, last=day)
-    return materialize(lead_days(events, columns, unreadable.alias("unreadable")))
+    return materialize_filtered(lead_days(events, columns, unreadable.alias("unreadable")))
 
 
 def paired_facts(active: DataFrame, after_index: int = 0) -> DataFrame:
@@ -154,22 +174,15 @@ def as_facts(rows: DataFrame) -> DataFrame:
     )
 
 
-def highest_index(facts: DataFrame) -> int:
-    return facts.agg(F.max("fact_index")).first()[0] or 0
-
-
 def number_facts(rows: DataFrame, order: list[str], after_index: int = 0) -> DataFrame:
     """Add a gap-free `fact_index` by date, then `order`. `rows` is read several times.
 
     Rows are ranked within their day, and each day starts where the earlier days' counts end.
     """
-    counts = sorted(collect_bounded(rows.groupBy("fact_date").count(), MAX_DAYS, "days of facts"))
-    starts = accumulate((count for _, count in counts), initial=after_index)
-    offsets = metadata_frame(
-        rows.sparkSession,
-        [(day, start) for (day, _), start in zip(counts, starts, strict=False)],
-        "fact_date date, offset bigint",
-    )
+    # The calendar bounds the counts: they fit one window, and a broadcast.
+    counts = rows.groupBy("fact_date").count()
+    so_far = F.sum("count").over(Window.orderBy("fact_date"))
+    offsets = counts.select("fact_date", (so_far - F.col("count") + after_index).alias("offset"))
     ranked = OrderedGroups.of(rows, ["fact_date"], order).numbered("place").rows
     return (
         ranked.join(F.broadcast(offsets), "fact_date")
@@ -189,10 +202,9 @@ def append_daily_facts(
     table = warehouse.facts
 
     def last_index_elsewhere() -> int:
-        if table.exists():
-            return highest_index(table.read_outside(day, day))
-        table.replace_dates(history)
-        return highest_index(history.where(F.col("fact_date") != day))
+        if not table.exists():
+            table.replace_dates(history)
+        return table.highest_index_outside(day, day)
 
     active, after_index = in_parallel(
         warehouse.spark, lambda: active_leads(wide, roster, day), last_index_elsewhere

@@ -66,21 +66,25 @@ def build_scorecard(facts: DataFrame, roster: DataFrame, day: date) -> DataFrame
     return _scorecard(summary, roster, day, other_payments, month_total("largest_planned"))
 
 
-def build_corrected_scorecard(wide: DataFrame, roster: DataFrame, day: date) -> DataFrame:
-    """Scorecards in which every paid and planned amount up to the day counts once."""
-    summary = corrected_facts(wide, roster, day.replace(day=1), day)
+def build_corrected_scorecard(facts: DataFrame, roster: DataFrame, day: date) -> DataFrame:
+    """Scorecards from corrected facts: every paid and planned amount up to the day counts once."""
+    summary = facts.where(F.col("fact_date").between(day.replace(day=1), day))
     other_payments = exact_add(_of_day(day, PRIMARY, PLANNED), _of_day(day, REPEAT, PLANNED))
     month_revenue = exact_add(exact_sum(F.col(PAID)), exact_sum(F.col(PLANNED)))
     return _scorecard(summary, roster, day, other_payments, month_revenue)
 
 
-def score_day(data_dir: str, warehouse: Warehouse, day: date) -> DataFrame:
-    """A day's scorecard from the warehouse's fact table or else from the landed history."""
+def score_day(data_dir: str, warehouse: Warehouse, day: date, corrected: bool = False) -> DataFrame:
+    """A day's scorecard from the warehouse's facts; without paired ones, from the landed ones."""
+    roster = read_roster(warehouse.spark, data_dir)
+    if corrected:
+        facts = warehouse.corrected_facts.read(*month_of(day))
+        return build_corrected_scorecard(facts, roster, day)
     if warehouse.facts.exists():
         facts = warehouse.facts.read(*month_of(day))
     else:
         facts = read_table(warehouse.spark, data_dir, "fact_history")
-    return build_scorecard(facts, read_roster(warehouse.spark, data_dir), day)
+    return build_scorecard(facts, roster, day)
 
 
 def store_scorecard(scorecard: DataFrame, warehouse: Warehouse, day: date) -> DataFrame:
@@ -138,7 +142,8 @@ def manager_scorecard(
 def scorecard_corrected(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Manager scorecards with true revenue, straight from the leads."""
     wide, roster = read_wide_leads(spark, data_dir), read_roster(spark, data_dir)
-    return build_corrected_scorecard(wide, roster, day)
+    facts = corrected_facts(wide, roster, day.replace(day=1), day)
+    return build_corrected_scorecard(facts, roster, day)
 
 
 def fact_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from leadmill.folders import Folder, scratch_folder
+from leadmill.folders import Folder, shared_folder
 
 MAX_BROADCAST_BYTES = 8 << 20
 
@@ -29,13 +29,14 @@ _MAX_MEASURED_FILES = 64
 _SETTINGS_LOCK = RLock()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder and read them back.
+def materialize(rows: DataFrame, workspace: Folder | None = None) -> DataFrame:
+    """Write `rows` to the shared folder, or to a `workspace` in it, and read them back.
 
     This cuts the lineage in a way that survives lost executors. Later steps read only the columns
     they need, and Spark knows the true size when it decides whether to broadcast.
     """
-    path = (scratch_folder(rows.sparkSession, "step") / "rows").path
+    folder = workspace or shared_folder(rows.sparkSession)
+    path = (folder.temporary_child("step") / "rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

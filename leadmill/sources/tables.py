@@ -6,7 +6,7 @@ a write, and nothing is overwritten or deleted. A table has one writer at a time
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from typing import Any
 from uuid import uuid4
@@ -19,12 +19,15 @@ from leadmill.folders import Folder
 from leadmill.operators.dedupe import newest
 from leadmill.operators.skew import skew_join
 from leadmill.operators.union import union_all
-from leadmill.runtime import default_settings, task_count
+from leadmill.runtime import default_settings, in_parallel, task_count
 
 MAX_ROWS_PER_FILE = 5_000_000
+# A lookup of up to this many values hands them to the Parquet reader, which skips all other pages.
+MAX_PUSHED_VALUES = 5_000
 
 # Of the logged rows of a key, the one that is highest in these columns stands.
 _LOG_COLUMNS = ("_commit", "_present")
+_ROWS_PER_PAGE = 256
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -72,6 +75,9 @@ class Table:
         """The folders that hold the current rows."""
         return self._paths(self._required().parts)
 
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._required().schema)
+
     def read(self) -> DataFrame:
         return self._rows_of(self._required())
 
@@ -145,10 +151,13 @@ class Table:
 class DatedTable(Table):
     """A table with one folder for each value of a date column, replaced by ranges of dates."""
 
-    def __init__(self, folder: Folder, date_column: str, order: Sequence[str] = ()):
+    def __init__(
+        self, folder: Folder, date_column: str, order: Sequence[str] = (), index: str | None = None
+    ):
         super().__init__(folder)
         self.date_column = date_column
         self.order = order
+        self.index = index
 
     def read(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """The rows dated from `first` through `last`. Other dates are not even listed."""
@@ -157,11 +166,17 @@ class DatedTable(Table):
     def read_outside(self, first: date, last: date) -> DataFrame:
         return self._read_dates(lambda day: not _within(day, first, last))
 
+    def highest_index_outside(self, first: date, last: date) -> int:
+        """The highest `index` on all other dates, or 0. Commits note it, so no row is read."""
+        peaks = self._noted_peaks().items()
+        return max((peak for day, peak in peaks if not _within(day, first, last)), default=0)
+
     def replace_day(self, rows: DataFrame, day: date) -> DataFrame:
         """Make `rows`, which may be empty, the rows of one date. They are not shuffled."""
         name = self._write_folder(self._guarded(rows, day, day))
-        self._replace_parts({day.isoformat(): name}, day, day, rows.schema)
-        return self._scan([(self.folder / name).path], rows.schema)
+        stored = self._scan([(self.folder / name).path], rows.schema)
+        self._replace_parts({day.isoformat(): name}, self._peaks(stored), day, day, rows.schema)
+        return stored
 
     def replace_dates(
         self, rows: DataFrame, first: date = date.min, last: date = date.max
@@ -172,21 +187,23 @@ class DatedTable(Table):
         one makes a single file.
         """
         name = f"data-{uuid4().hex}"
-        (
+        writer = (
             self._guarded(rows, first, last)
             .withColumn("dated", F.col(self.date_column))
             .repartitionByRange(task_count(self.spark), "dated", *self.order)
             .sortWithinPartitions("dated", *self.order)
             .write.option("maxRecordsPerFile", self.max_rows_per_file)
             .partitionBy("dated")
-            .parquet((self.folder / name).path)
+        )
+        _, peaks = in_parallel(
+            self.spark, lambda: writer.parquet((self.folder / name).path), lambda: self._peaks(rows)
         )
         written = {
             child.removeprefix("dated="): f"{name}/{child}"
             for child in (self.folder / name).names()
             if child.startswith("dated=")
         }
-        self._replace_parts(written, first, last, rows.schema)
+        self._replace_parts(written, peaks, first, last, rows.schema)
 
     def _guarded(self, rows: DataFrame, first: date, last: date) -> DataFrame:
         if (first, last) == (date.min, date.max):
@@ -197,13 +214,27 @@ class DatedTable(Table):
             self.date_column, F.when(day.between(str(first), str(last)), day).otherwise(stray)
         )
 
+    def _peaks(self, rows: DataFrame) -> dict[str, int]:
+        if not self.index:
+            return {}
+        days = rows.groupBy(F.col(self.date_column).cast("string"))
+        return dict(days.agg(F.coalesce(F.max(self.index), F.lit(0))).collect())
+
+    def _noted_peaks(self) -> dict[str, int]:
+        """Each date's highest index. Only a table that was written without them is scanned."""
+        noted = self.note().get("peaks")
+        return self._peaks(self.read()) if noted is None and self.exists() else noted or {}
+
     def _replace_parts(
-        self, written: dict[str, str], first: date, last: date, schema: StructType
+        self, written: dict[str, str], peaks: dict, first: date, last: date, schema: StructType
     ) -> None:
+        def merged(stored: dict, new: dict) -> dict:
+            kept = {day: value for day, value in stored.items() if not _within(day, first, last)}
+            return dict(sorted((kept | new).items()))
+
         previous = self.current()
-        stored = previous.parts if previous else {}
-        kept = {day: part for day, part in stored.items() if not _within(day, first, last)}
-        self._commit(previous, dict(sorted((kept | written).items())), schema)
+        note = {"peaks": merged(self._noted_peaks(), peaks)} if self.index else None
+        self._commit(previous, merged(previous.parts if previous else {}, written), schema, note)
 
     def _read_dates(self, wanted: Callable[[str], bool]) -> DataFrame:
         commit = self._required()
@@ -216,56 +247,98 @@ class DatedTable(Table):
 class LogTable(Table):
     """A table that grows by one folder per batch of a stream, and takes each batch only once.
 
-    When `max_parts` folders have piled up, the next write merges them into one.
+    Files are sorted by the column `sorted_by` and written in small pages, so that a filter on it
+    reads about as much however long the log is. When `max_parts` folders have piled up, the newest
+    are merged, along with each older one that they outweigh: a row is rewritten only a few times.
     """
 
-    def __init__(self, folder: Folder, max_parts: int = 24):
+    def __init__(self, folder: Folder, max_parts: int = 24, sorted_by: str | None = None):
         super().__init__(folder)
         self.max_parts = max_parts
+        self.sorted_by = sorted_by
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Add a batch's rows with its number in column `batch`, and return them as stored."""
-        return self._add_part(lambda _: rows.withColumn("batch", F.lit(batch)), batch)
+        return self._add_part(lambda _: rows.withColumn("batch", F.lit(batch)), {"batch": batch})
+
+    def near(self, wanted: DataFrame) -> Column:
+        """A filter that spares reading most rows whose `sorted_by` is not among those `wanted`.
 
-    def _add_part(self, rows_for: Callable[[int], DataFrame], batch: int | None) -> DataFrame:
+        With very many values few pages could be skipped, and it lets all rows through.
+        """
+        if self.sorted_by not in wanted.columns:
+            return F.lit(True)
+        values = wanted.select(self.sorted_by).distinct().take(MAX_PUSHED_VALUES + 1)
+        if len(values) > MAX_PUSHED_VALUES:
+            return F.lit(True)
+        kind = dict(wanted.dtypes)[self.sorted_by]
+        listed = ", ".join(f"cast('{value}' as {kind})" for value, in values if value is not None)
+        return F.expr(f"{self.sorted_by} in ({listed})" if listed else "false")
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if not self.sorted_by:
+            return super()._write(rows, path)
+        writer = rows.sortWithinPartitions(self.sorted_by).write
+        writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        writer.option("maxRecordsPerFile", self.max_rows_per_file).parquet(path)
+
+    def _add_part(self, rows_for: Callable[[int], DataFrame], note: dict[str, Any]) -> DataFrame:
         commit = self.current()
-        if batch is None or commit is None or commit.note["batch"] != batch:
+        if note["batch"] is None or commit is None or commit.note["batch"] != note["batch"]:
             number = commit.number + 1 if commit else 1
-            parts = commit.parts if commit else {}
-            if len(parts) >= self.max_parts:
-                parts = {"merged": self._write_folder(self._live_rows(commit).hint("rebalance"))}
             rows = rows_for(number)
+            parts = self._compacted(commit) if commit else {}
             parts = parts | {str(number): self._write_folder(rows)}
-            commit = self._commit(commit, parts, rows.schema, {"batch": batch})
+            commit = self._commit(commit, parts, rows.schema, note)
         else:
             # A stateful stream saves its state only if the repeated batch is read to its end.
             rows_for(commit.number).write.format("noop").mode("append").save()
         return self._scan(self._paths(commit.parts)[-1:], StructType.fromJson(commit.schema))
 
-    def _live_rows(self, commit: Commit) -> DataFrame:
+    def _compacted(self, commit: Commit) -> dict[str, str]:
+        if len(commit.parts) < self.max_parts:
+            return commit.parts
+        parts = list(commit.parts.items())
+        sizes = [self.folder.size_of(part) for _, part in parts]
+        start = len(parts) - 2
+        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        rows = self._merged(replace(commit, parts=dict(parts[start:])), is_whole=start <= 0)
+        rows = rows.repartitionByRange(self.sorted_by) if self.sorted_by else rows.hint("rebalance")
+        return dict(parts[: max(start, 0)]) | {str(commit.number): self._write_folder(rows)}
+
+    def _merged(self, commit: Commit, is_whole: bool) -> DataFrame:
         return self._rows_of(commit)
 
 
 class KeyedTable(LogTable):
     """A table with one row per non-null key. Upserts log the changes; reading merges the log."""
 
-    def __init__(self, folder: Folder, keys: Sequence[str], max_parts: int = 24):
-        super().__init__(folder, max_parts)
+    def __init__(
+        self, folder: Folder, keys: Sequence[str], max_parts: int = 24, sorted_by: str | None = None
+    ):
+        super().__init__(folder, max_parts, sorted_by)
         self.keys = list(keys)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of `matching` in its columns."""
-        return self._matching(self._required(), matching)
+        return self._matching(self._required(), matching, F.lit(True))
 
-    def before(self, batch: int, matching: DataFrame | None = None) -> DataFrame | None:
+    def before(
+        self, batch: int, matching: DataFrame | None = None, within: Column | bool = True
+    ) -> DataFrame | None:
         """Like `read`, but as the table was before a batch; None if it did not exist then.
 
-        A batch that is run again after a stop therefore starts from the same state.
+        A batch that is run again after a stop therefore starts from the same state. `within`
+        narrows a lookup further. Once true for a key, it must stay true for its later rows.
         """
+        commit = self.commit_before(batch)
+        return self._matching(commit, matching, F.lit(within)) if commit else None
+
+    def commit_before(self, batch: int) -> Commit | None:
         commit = self.current()
-        if commit and commit.note["batch"] == batch:
-            commit = self._commit_numbered(commit.number - 1)
-        return self._matching(commit, matching) if commit else None
+        is_repeated = commit and commit.note["batch"] == batch
+        return self._commit_numbered(commit.number - 1) if is_repeated else commit
 
     def upsert(
         self,
@@ -273,6 +346,7 @@ class KeyedTable(LogTable):
         keep: Column | bool = True,
         removed: DataFrame | None = None,
         batch: int | None = None,
+        **note: Any,
     ) -> DataFrame:
         """Store `rows`, one per key, and return them as stored.
 
@@ -281,11 +355,20 @@ class KeyedTable(LogTable):
         """
         changes = rows.withColumn("_present", F.lit(keep))
         if removed is not None:
-            gone = removed.select(*self.keys, F.lit(False).alias("_present"))
+            known = [name for name in removed.columns if name in rows.columns]
+            gone = removed.select(*known, F.lit(False).alias("_present"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        written = self._add_part(lambda number: changes.withColumn("_commit", F.lit(number)), batch)
+        written = self._add_part(
+            lambda number: changes.withColumn("_commit", F.lit(number)), note | {"batch": batch}
+        )
         return written.where("_present").drop(*_LOG_COLUMNS)
 
+    def _merged(self, commit: Commit, is_whole: bool) -> DataFrame:
+        """Removals must be remembered as long as there are older folders."""
+        rows = self._rows_of(commit)
+        latest = newest(rows, self.keys, _LOG_COLUMNS).select(*rows.columns)
+        return latest.where("_present") if is_whole else latest
+
     def _live_rows(self, commit: Commit) -> DataFrame:
         """The first folder holds the bulk of the rows, so only the later ones are merged."""
         first, *later = self._paths(commit.parts)
@@ -297,10 +380,10 @@ class KeyedTable(LogTable):
             rows = unchanged.unionByName(newest(changes, self.keys, _LOG_COLUMNS))
         return rows.where("_present").select(*schema.names)
 
-    def _matching(self, commit: Commit, matching: DataFrame | None) -> DataFrame:
+    def _matching(self, commit: Commit, matching: DataFrame | None, within: Column) -> DataFrame:
         if matching is None:
             return self._live_rows(commit).drop(*_LOG_COLUMNS)
-        log, on = self._rows_of(commit), matching.columns
+        log, on = self._rows_of(commit).where(within & self.near(matching)), matching.columns
         if set(on) == set(self.keys):
             rows = log.join(matching, on, "left_semi")
         else:

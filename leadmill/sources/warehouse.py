@@ -27,11 +27,12 @@ class Warehouse:
     def dated(self, name: str, date_column: str, order: Sequence[str] = ()) -> DatedTable:
         return DatedTable(self.folder / name, date_column, order)
 
-    def keyed(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.folder / name, keys)
+    def keyed(self, name: str, keys: Sequence[str], sorted_by: str | None = None) -> KeyedTable:
+        """`sorted_by` names the number or date among the keys by which rows are looked up."""
+        return KeyedTable(self.folder / name, keys, sorted_by=sorted_by)
 
-    def log(self, name: str) -> LogTable:
-        return LogTable(self.folder / name)
+    def log(self, name: str, sorted_by: str | None = None) -> LogTable:
+        return LogTable(self.folder / name, sorted_by=sorted_by)
 
     def csv(self, name: str) -> CsvTable:
         return CsvTable(self.folder / name)
@@ -56,11 +57,11 @@ class Warehouse:
 
     @property
     def facts(self) -> DatedTable:
-        return self.dated("facts", "fact_date", ["fact_index"])
+        return self._fact_table("facts")
 
     @property
     def corrected_facts(self) -> DatedTable:
-        return self.dated("corrected_facts", "fact_date", ["fact_index"])
+        return self._fact_table("corrected_facts")
 
     @property
     def scorecards(self) -> DatedTable:
@@ -69,3 +70,6 @@ class Warehouse:
     @property
     def outbox(self) -> DatedTable:
         return self.dated("outbox", "report_date")
+
+    def _fact_table(self, name: str) -> DatedTable:
+        return DatedTable(self.folder / name, "fact_date", ["fact_index"], index="fact_index")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadmill.functions.literals import or_zero
-from leadmill.operators.skew import find_hot_keys, skew_join
+from leadmill.operators.skew import skew_join
 from leadmill.operators.union import union_all
 from leadmill.plans.extraction.documents import VERSION_KEY, lead_timelines
 from leadmill.runtime import materialize
@@ -15,6 +15,8 @@ from leadmill.streaming.runner import StreamJob
 SESSION_GAP_SECONDS = 1_800
 IDLE_SECONDS = 7 * 86_400
 
+_DAY_SECONDS = 86_400
+_MAX_STRETCHES = 64
 _USER_KEY = ["source", "user_id"]
 _DETAILS = ("responsible_user_id", "status_id")
 
@@ -24,13 +26,14 @@ class EditSessions:
 
     Time is cut into slots as long as the session gap, so all of a user's edits in one slot share a
     session. Sessions are merged from slots, whose number is bounded by the calendar however busy a
-    shared login is, and only the sessions that a batch touches are counted again.
+    shared login is. A batch reads only the sessions around its days, and only the edits of those
+    sessions that it touches.
     """
 
     def __init__(self, warehouse: Warehouse, gap: int = SESSION_GAP_SECONDS):
         self.gap = gap
-        self.sessions = warehouse.keyed("edit_sessions", [*_USER_KEY, "started_at"])
-        self._edits = warehouse.log("edits")
+        self.sessions = warehouse.keyed("edit_sessions", [*_USER_KEY, "started_at"], "started_at")
+        self._edits = warehouse.log("edits", sorted_by="slot")
 
     def add(self, docs: DataFrame, batch: int) -> None:
         slot_key = [*_USER_KEY, "slot"]
@@ -43,17 +46,16 @@ class EditSessions:
         spans = new.groupBy(*slot_key).agg(
             F.min("updated_at").alias("started_at"), F.max("updated_at").alias("ended_at")
         )
-        stored = self.sessions.before(batch, new.select(*_USER_KEY).distinct())
+        stored = self.sessions.before(batch, new.select(*_USER_KEY).distinct(), self._around(new))
         if stored is not None:
             spans = union_all([spans, stored.drop("edits", "leads")])
 
         touched = materialize(self._touched_spans(spans))
         covered = F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at")))
         slots = touched.select(*_USER_KEY, "session", covered.alias("slot")).distinct()
-        every_edit = self._edits.read()
-        hot = find_hot_keys(every_edit, slot_key)
+        nearby = self._edits.read().where(self._edits.near(slots))
         sessions = (
-            skew_join(every_edit, slots, slot_key, spread_by=VERSION_KEY, hot=hot)
+            skew_join(nearby, slots, slot_key, spread_by=VERSION_KEY)
             .groupBy(*_USER_KEY, "session")
             .agg(
                 F.min("updated_at").alias("started_at"),
@@ -68,6 +70,19 @@ class EditSessions:
     def _slot(self, time: str) -> Column:
         return F.floor(F.col(time) / self.gap)
 
+    def _around(self, edits: DataFrame) -> Column:
+        """Whether a session is close to a day with edits. Many days are taken as one stretch."""
+        time = F.col("updated_at")
+        days = edits.groupBy(F.floor(time / _DAY_SECONDS)).agg(F.min(time), F.max(time))
+        stretches = [day[1:] for day in days.take(_MAX_STRETCHES + 1)]
+        if len(stretches) > _MAX_STRETCHES:
+            stretches = [edits.agg(F.min(time), F.max(time)).first()]
+        is_close = F.lit(False)
+        for first, last in stretches:
+            reaches = F.col("ended_at") >= F.lit(first) - self.gap
+            is_close |= reaches & (F.col("started_at") <= F.lit(last) + self.gap)
+        return is_close
+
     def _touched_spans(self, spans: DataFrame) -> DataFrame:
         """Number overlapping or close spans by `session`, and keep the sessions with a new slot."""
         in_order = Window.partitionBy(*_USER_KEY).orderBy("started_at", "slot")
@@ -84,26 +99,34 @@ class EditSessions:
 class IdleAlerts:
     """Stored alerts for open leads that went untouched for too long.
 
-    The clock is the highest `updated_at` seen so far. A batch decides anew about the leads it
-    contains and about those whose time ran out as the clock advanced.
+    The clock is the highest `updated_at` seen so far, and is noted with each commit. A batch
+    decides anew about the leads it contains and about those whose time ran out as the clock
+    advanced, and reads only their deliveries.
     """
 
     def __init__(self, warehouse: Warehouse, limit: int = IDLE_SECONDS):
         self.limit = limit
-        self.alerts = warehouse.keyed("idle_alerts", [*ENTITY_KEY, "idle_since"])
-        self._deliveries = warehouse.log("idle_alert_deliveries")
+        self.alerts = warehouse.keyed("idle_alerts", [*ENTITY_KEY, "idle_since"], sorted_by="id")
+        self._deliveries = warehouse.log("idle_alert_deliveries", sorted_by="id")
+        self._timers = warehouse.log("idle_alert_timers", sorted_by="updated_at")
 
     def add(self, docs: DataFrame, batch: int) -> None:
         updated_at = F.col("updated_at")
         is_open = (or_zero("closed_at") == 0).alias("is_open")
-        self._deliveries.append(docs.select(*VERSION_KEY, "doc_id", *_DETAILS, is_open), batch)
+        new = self._deliveries.append(
+            docs.select(*VERSION_KEY, "doc_id", *_DETAILS, is_open), batch
+        )
 
-        known, is_new = self._deliveries.read(), F.col("batch") == batch
-        now, earlier = known.agg(F.max(updated_at), F.max(F.when(~is_new, updated_at))).first()
+        commit = self.alerts.commit_before(batch)
+        earlier = F.lit(commit and commit.note["clock"]).cast("long")
+        (now,) = new.agg(F.greatest(F.max(updated_at), earlier)).first()
         deadline = updated_at + self.limit
-        ran_out = updated_at.between(F.lit(earlier) - self.limit, F.lit(now) - self.limit)
-        undecided = known.where(is_new | ran_out).select(*ENTITY_KEY).distinct()
+        self._timers.append(new.where(F.col("is_open") & (deadline >= now))[VERSION_KEY], batch)
+        ran_out = updated_at.between(earlier - self.limit, F.lit(now) - self.limit)
+        undecided = union_all([new, self._timers.read().where(ran_out)])
+        undecided = materialize(undecided.select(*ENTITY_KEY).distinct())
 
+        known = self._deliveries.read().where(self._deliveries.near(undecided))
         theirs = skew_join(known, undecided, ENTITY_KEY, "left_semi", spread_by=["doc_id"])
         timelines = lead_timelines(theirs, *_DETAILS, "is_open", sized_like=known)
         alerts = (
@@ -111,7 +134,8 @@ class IdleAlerts:
             .rows.where(F.col("is_open") & (F.coalesce("resumed_at", F.lit(now)) > deadline))
             .select(*ENTITY_KEY, updated_at.alias("idle_since"), *_DETAILS, "resumed_at")
         )
-        self.alerts.upsert(alerts, removed=self.alerts.before(batch, undecided), batch=batch)
+        outdated = self.alerts.before(batch, undecided)
+        self.alerts.upsert(alerts, removed=outdated, batch=batch, clock=now)
 
 
 def stream_edit_sessions(

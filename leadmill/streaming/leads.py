@@ -49,7 +49,8 @@ class FirstContacts:
     def __init__(self, warehouse: Warehouse, users: DataFrame):
         self.users = users
         self.leads = warehouse.keyed("leads_with_contact", ENTITY_KEY)
-        self._newest = warehouse.keyed("newest_leads_and_contacts", _ARRIVAL_KEY)
+        self._newest = warehouse.keyed("newest_leads_and_contacts", _ARRIVAL_KEY, sorted_by="id")
+        self._links = warehouse.log("first_contact_links", sorted_by="contact_id")
 
     @staticmethod
     def changes(docs: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -63,9 +64,14 @@ class FirstContacts:
         changed = self._newest.upsert(changes, batch=batch)
         affected = changed.where("is_lead").select(*ENTITY_KEY, "contact_id")
         changed_contacts = changed.where("not is_lead").select(*ENTITY_KEY).toDF(*_CONTACT_KEY)
-        stored = self.leads.before(batch, changed_contacts)
-        if stored is not None:
-            waiting = stored.join(affected, ENTITY_KEY, "left_anti").select(*affected.columns)
+        self._links.append(affected.dropna(), batch)
+        if self.leads.commit_before(batch):
+            # A lead that has moved on to another contact since is joined again too, to no harm.
+            links = self._links.read().where(self._links.near(changed_contacts))
+            linked = skew_join(links, changed_contacts, _CONTACT_KEY, "left_semi", spread_by=["id"])
+            others = linked.join(affected, ENTITY_KEY, "left_anti")
+            others = others.select(F.lit(True).alias("is_lead"), *ENTITY_KEY).distinct()
+            waiting = self._newest.read(materialize(others)).select(*affected.columns)
             affected = materialize(affected.union(waiting))
 
         linked = affected.where(F.col("contact_id").isNotNull())
@@ -105,12 +111,17 @@ def stream_lead_state(
     members = ["responsible_user_id", "pipeline_id", "status_id", "price"]
     docs = job.read("lead_docs", *VERSION_KEY, "doc_id", *members)
     leads = current_leads(docs, *members, count_as="deliveries")
-    job.catch_up(leads, lambda rows, batch: table.upsert(rows, batch=batch), mode="update")
-
-    # Names are looked up on reading, so a renamed user or stage shows on leads that nobody edits.
     users, stages = read_tables(spark, data_dir, "crm_users", "crm_stages")
-    named = with_user_name(table.read(), users, "responsible_user_id", "responsible_user")
-    return with_stage_name(named, stages).select(
+
+    def named(rows: DataFrame) -> DataFrame:
+        owned = with_user_name(
+            rows[leads.columns], users, "responsible_user_id", "responsible_user"
+        )
+        return with_stage_name(owned, stages)
+
+    job.catch_up(leads, lambda rows, batch: table.upsert(named(rows), batch=batch), mode="update")
+    # Names are looked up again on reading, so that a renaming shows on leads that nobody edits.
+    return named(table.read()).select(
         *ENTITY_KEY,
         "doc_id",
         "updated_at",

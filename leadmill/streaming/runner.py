@@ -8,10 +8,10 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.folders import runs_locally
+from leadmill.folders import Folder, runs_locally
 from leadmill.runtime import default_settings, task_count
 from leadmill.sources.landed import read_table, table_path
-from leadmill.sources.tables import MAX_ROWS_PER_FILE, Table
+from leadmill.sources.tables import MAX_ROWS_PER_FILE
 from leadmill.sources.warehouse import Warehouse
 
 # A backlog is worked off in about this many batches, but never more files at once than this.
@@ -46,16 +46,14 @@ class StreamJob:
     def read(self, table: str, *columns: str) -> DataFrame:
         """Some or all columns of a landed table, as a stream of the files in its folder.
 
-        A table that is one single file has no folder to watch. It is replayed once, in its own row
-        order, from a copy in several files.
+        A table that is one single file has no folder to watch. Its rows are copied to one, and each
+        later run adds the rows that the file has gained.
         """
         rows = read_table(self.spark, self.data_dir, table).select(*columns or "*")
         path, files = table_path(self.data_dir, table), rows.inputFiles()
-        if len(files) == 1 and files[0].endswith(f"/{table}.parquet"):
-            size = min(ceil(rows.count() / _REPLAY_FILES), MAX_ROWS_PER_FILE)
-            replay = Table(self._home / "replay" / table, max_rows_per_file=size)
-            files = (replay.read() if replay.exists() else replay.replace(rows)).inputFiles()
-            (path,) = replay.paths()
+        replay = self._home / "replay"
+        if replay.has(table) or (len(files) == 1 and files[0].endswith(f"/{table}.parquet")):
+            path, files = (replay / table).path, _top_up(replay / table, rows).inputFiles()
         per_batch = min(max(ceil(len(files) / CATCH_UP_BATCHES), 1), MAX_FILES_PER_BATCH)
         reader = self.spark.readStream.schema(rows.schema)
         return reader.option("maxFilesPerTrigger", per_batch).parquet(path)
@@ -80,3 +78,14 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+def _top_up(copy: Folder, rows: DataFrame) -> DataFrame:
+    """Append the rows that a copy lacks, in several files. Repeating this changes nothing."""
+    reader = copy.spark.read.schema(rows.schema)
+    if copy.names():
+        rows = rows.exceptAll(reader.parquet(copy.path))
+    if (count := rows.count()) or not copy.names():
+        size = min(ceil(count / _REPLAY_FILES), MAX_ROWS_PER_FILE)
+        rows.write.mode("append").option("maxRecordsPerFile", size).parquet(copy.path)
+    return reader.parquet(copy.path)

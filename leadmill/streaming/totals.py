@@ -10,7 +10,7 @@ from leadmill.functions.field_values import raw_values
 from leadmill.functions.json_values import json_text
 from leadmill.functions.literals import or_zero
 from leadmill.functions.money import EXACT, plan_attainment
-from leadmill.plans.extraction.catalog import Catalog
+from leadmill.plans.extraction.catalog import Catalog, field_lookup
 from leadmill.plans.extraction.documents import VERSION_KEY, current_leads
 from leadmill.plans.extraction.lookups import with_user_name
 from leadmill.plans.reporting.roster import on_roster, with_plans
@@ -34,16 +34,16 @@ class LeadTotals:
 
     Each lead document brings its `shares`: an array of structs with the `groups` columns and the
     amounts it adds to them. A batch changes the totals by the new shares of its leads minus their
-    old ones, so its work follows the batch and not the history. A group whose first measure falls
-    to 0 is removed.
+    old ones, and looks up only its own leads and days. The first of the groups is a day, and a
+    group whose first measure falls to 0 is removed.
     """
 
     def __init__(
         self, warehouse: Warehouse, name: str, groups: Sequence[str], measures: Sequence[str]
     ):
         self.groups, self.measures = groups, measures
-        self.totals = warehouse.keyed(name, groups)
-        self._leads = warehouse.keyed(f"{name}_by_lead", ENTITY_KEY)
+        self.totals = warehouse.keyed(name, groups, sorted_by=groups[0])
+        self._leads = warehouse.keyed(f"{name}_by_lead", ENTITY_KEY, sorted_by="id")
 
     def add(self, docs: DataFrame, batch: int) -> None:
         with cached(docs):
@@ -77,9 +77,7 @@ def new_lead_shares(
     docs: DataFrame, catalog: Catalog, users: DataFrame, roster: DataFrame
 ) -> DataFrame:
     """Documents with a share of one lead for their day of creation, roster manager and segment."""
-    is_segment = catalog.lookup(
-        "lead", lambda field: field.name == SEGMENT_FIELD or None, "boolean"
-    )
+    is_segment = field_lookup(catalog.named("lead", [SEGMENT_FIELD]), lambda _: True, "boolean")
     entries = F.filter("custom_fields_values", lambda entry: is_segment[entry["field_id"]])
     managers = on_roster(users.withColumn(MANAGER, F.col("name")), roster)
     share = F.struct(
@@ -139,11 +137,12 @@ def stream_payment_totals(
 ) -> DataFrame:
     """Live revenue per day and owner that follows payments entered late, corrected or removed."""
     job = StreamJob(spark, "payment_totals", data_dir, warehouse_dir)
-    groups, measures = ["source", "pay_date", "user_id"], ["payments", "paying_leads", "revenue"]
+    groups, measures = ["pay_date", "source", "user_id"], ["payments", "paying_leads", "revenue"]
     revenue = LeadTotals(job.warehouse, "payment_totals", groups, measures)
     catalog = Catalog.load(read_table(spark, data_dir, "field_catalog"))
     job.catch_up(payment_shares(job.read("lead_docs", *_MEMBERS), catalog), revenue.add)
-    return revenue.totals.read().withColumn("revenue", F.col("revenue").cast("double"))
+    totals = revenue.totals.read().select("source", "pay_date", "user_id", *measures)
+    return totals.withColumn("revenue", F.col("revenue").cast("double"))
 
 
 def stream_plan_attainment(
@@ -158,13 +157,22 @@ def stream_plan_attainment(
         .groupBy(MANAGER, month_start("fact_date"))
         .agg(F.count("*").alias("fact_rows"), month_total().alias("month_revenue"))
     )
-    job.catch_up(months, lambda rows, batch: table.upsert(rows, batch=batch), mode="update")
-    return with_plans(table.read(), read_roster(spark, data_dir)).select(
-        "clinic",
-        "manager",
-        "month_start",
-        "fact_rows",
-        "month_revenue",
-        "monthly_plan",
-        plan_attainment(F.col("month_revenue"), F.col("monthly_plan")).alias("attainment"),
-    )
+    roster, attainment = read_roster(spark, data_dir), job.warehouse.table("plan_attainment")
+
+    def against_plans() -> DataFrame:
+        return with_plans(table.read(), roster).select(
+            "clinic",
+            "manager",
+            "month_start",
+            "fact_rows",
+            "month_revenue",
+            "monthly_plan",
+            plan_attainment(F.col("month_revenue"), F.col("monthly_plan")).alias("attainment"),
+        )
+
+    def store(changed: DataFrame, batch: int) -> None:
+        table.upsert(changed, batch=batch)
+        attainment.replace(against_plans())
+
+    job.catch_up(months, store, mode="update")
+    return against_plans()

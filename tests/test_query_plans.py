@@ -12,6 +12,7 @@ from leadmill.plans.extraction.parties import lead_party_slots
 from leadmill.plans.funnel.stages import stage_month_end
 from leadmill.plans.patients.contacts import similar_contact_pairs
 from leadmill.plans.patients.identity import shared_key_links
+from leadmill.plans.reporting import corrected_facts, facts
 from leadmill.plans.reporting.scorecard import build_scorecard
 from leadmill.plans.revenue.marketing import channel_performance, multi_touch_attribution
 from leadmill.settings import REPORT_DAY
@@ -42,11 +43,21 @@ def test_no_cross_joins_and_no_python(spark, small_tables, plan_of, job):
 
 
 def test_the_scorecard_reads_only_its_month(spark, small_tables, plan_of):
-    facts, roster = read_tables(spark, small_tables, "fact_history", "roster")
-    plan = plan_of(build_scorecard(facts, roster, REPORT_DAY))
+    history, roster = read_tables(spark, small_tables, "fact_history", "roster")
+    plan = plan_of(build_scorecard(history, roster, REPORT_DAY))
     assert "GreaterThanOrEqual(fact_date,2024-01-01), LessThanOrEqual(fact_date,2024-01-31)" in plan
 
 
+def test_daily_facts_filter_the_leads_in_the_scan(spark, small_tables, plan_of, monkeypatch):
+    monkeypatch.setattr(facts, "materialize", lambda rows: rows)
+    wide, roster = read_tables(spark, small_tables, "wide_leads", "roster")
+    paired = facts.active_leads(wide, roster, REPORT_DAY)
+    for rows in (paired, corrected_facts.corrected_facts(wide, roster, REPORT_DAY, REPORT_DAY)):
+        pushed = " ".join(re.findall("PushedFilters: .*", plan_of(rows)))
+        for name in ("created_at", "lead_data_oplaty_1", "lead_data_oplaty_25"):
+            assert f"GreaterThanOrEqual({name},2024-01-15)" in pushed
+
+
 def test_base_columns_need_one_shuffle_and_skip_the_custom_fields(spark, small_tables, plan_of):
     plan = plan_of(lead_base_enriched(spark, small_tables))
     assert plan.count("hashpartitioning") == 1

@@ -80,6 +80,26 @@ def test_keyed_table_upserts_removes_and_compacts(spark, warehouse):
     assert len(table.paths()) == 2
 
 
+def test_compaction_spares_the_bulk_and_remembers_removals(spark, warehouse):
+    table = KeyedTable(warehouse.folder / "keyed", ["id"], max_parts=3, sorted_by="id")
+    table.upsert(spark.range(50_000), batch=0)
+    (bulk,) = table.paths()
+    for batch in range(1, 5):
+        table.upsert(
+            spark.range(-batch, 0, 1, 1), removed=spark.range(batch, batch + 1), batch=batch
+        )
+    assert table.paths()[0] == bulk and len(table.paths()) == 3
+    expected = [(n,) for n in (-4, -3, -2, -1, 0, 5)]
+    assert rows_of(table.read().where("id < 6")) == expected
+    assert rows_of(table.read(spark.range(-9, 6))) == expected
+
+
+def test_a_workspace_is_removed_after_use(spark):
+    with shared_folder(spark).workspace("test") as workspace:
+        assert materialize(spark.range(3), workspace).count() == 3
+    assert workspace.names() == []
+
+
 def test_any_text_survives_a_csv_export(spark, warehouse):
     pieces = ['"', ";", "\n", "\r", "\\", " ", "#", "я🙂", "\t", "\0"]
     texts = ["".join(parts) for size in (1, 2, 3) for parts in product(pieces, repeat=size)]
