@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 import leadmill
@@ -14,6 +14,7 @@ from leadmill.sources.answers import land_answers
 _OPTION_TYPES = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     int: {"type": int},
+    float: {"type": float},
     int | None: {"type": int},
     bool: {"action": "store_true"},
     str | None: {},
@@ -21,7 +22,7 @@ _OPTION_TYPES = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master; by default that of spark-submit")
     common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
@@ -32,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
     land.add_argument("raw_dir", help="folder of saved CRM answers")
     land.add_argument("data_dir", help="new folder for the landed tables")
 
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(
             name, parents=[common], help=_summary(job), description=inspect.getdoc(job)
         )
@@ -48,8 +49,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("leadmill").setLevel(logging.INFO)
     spark = build_session(arguments.master, dict(item.split("=", 1) for item in arguments.conf))
@@ -57,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         land_answers(spark, arguments.raw_dir, arguments.data_dir)
         return
 
-    job = JOBS[arguments.command]
+    job = jobs[arguments.command]
     options = {option.name: getattr(arguments, option.name) for option in _options_of(job)}
     result = job(spark, arguments.data_dir, **options)
     if arguments.output:

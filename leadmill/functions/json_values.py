@@ -1,8 +1,12 @@
 """Single JSON values, held either as compact JSON text or as variants."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_NOTED_DEPTH = 32
+
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _ZERO = r"\A-?0(\.0+)?([eE][+-]?[0-9]+)?\z"
 
 
@@ -33,11 +37,21 @@ def json_text(json: Column) -> Column:
     )
 
 
+def allow_repeated_keys(rows: DataFrame) -> DataFrame:
+    """Let the rows' session read JSON that repeats a key, which is valid: the last value counts.
+
+    Spark offers this only as a setting, so it is made here, whoever built the session.
+    """
+    rows.sparkSession.conf.set(_REPEATED_KEYS, "true")
+    return rows
+
+
 def whole_json_get(text: Column, path: str, data_type: str) -> Column:
     """The member at a path such as `.a.b`; null unless all of `text` is one valid JSON value.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore
     parsed as the first element of a list, whose second element must turn out to be its checksum.
+    Use it on rows that have passed `allow_repeated_keys`.
     """
     checksum = F.xxhash64(text)
     listed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
@@ -67,7 +81,22 @@ def variant_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def variant_json(value: Column) -> Column:
-    """A variant as compact JSON text, in which 5.0 stays distinct from 5."""
-    whole_float = F.schema_of_variant(value).rlike(r"\ADECIMAL\((1[0-8]|[1-9]),0\)")
-    return F.concat(F.to_json(value), F.when(whole_float, ".0").otherwise(""))
+def note_spellings(text: Column, member: str, note: str) -> Column:
+    """Beside each `member` that a variant would respell, add its compact text as member `note`.
+
+    A variant prints 5.0 as 5 and 1e3 as 1000.0, and sorts the keys of an object. Lists and objects
+    that are nested more than `MAX_NOTED_DEPTH` deep get no note.
+    """
+    nested = _STRING
+    for _ in range(MAX_NOTED_DEPTH):
+        nested = rf'{_STRING}|[\[{{](?:[^"\[\]{{}}]++|{nested})*+[\]}}]'
+    key = rf'"{member}"(?<!\\"{member}")\s*+:\s*+'
+    pattern = rf'{key}(?:-?[0-9]++[.eE][-+.0-9eE]++|-0|[-0-9]{{39,}}+|(?!")(?:{nested}))'
+
+    def noted(before: Column, found: Column) -> Column:
+        compact = F.regexp_replace(found, rf"\A{key}|({_STRING})|\s++", "$1")
+        added = F.btrim(F.to_json(F.struct(compact.alias(note))), F.lit("{}"))
+        return F.concat_ws("", before, F.concat(found, F.lit(","), added))
+
+    matches = F.regexp_extract_all(text, F.lit(pattern), 0)
+    return F.array_join(F.zip_with(F.split(text, pattern), matches, noted), "")

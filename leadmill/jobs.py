@@ -21,6 +21,7 @@ from leadmill.plans.extraction.export import lead_export_job
 from leadmill.plans.extraction.field_profile import custom_field_usage, frequent_field_values
 from leadmill.plans.extraction.flatten import flatten_leads
 from leadmill.plans.extraction.link_audit import broken_links_audit
+from leadmill.plans.extraction.lookup_errors import lookup_error_report
 from leadmill.plans.extraction.lookups import lead_base_enriched
 from leadmill.plans.extraction.parties import lead_party_slots, party_directory
 from leadmill.plans.funnel.stages import owner_handovers, stage_month_end, stage_transitions
@@ -31,6 +32,7 @@ from leadmill.plans.funnel.visits import (
     visit_funnel,
 )
 from leadmill.plans.funnel.win_chances import stage_win_probability
+from leadmill.plans.guarded_night import guarded_night_job
 from leadmill.plans.loading.account_tables import city_table_load
 from leadmill.plans.loading.combined_table import combined_table_refresh
 from leadmill.plans.loading.export_checks import export_day_changes, export_freshness_gate
@@ -119,6 +121,7 @@ _ALL = (
     lead_party_slots,
     flatten_leads,
     broken_links_audit,
+    lookup_error_report,
     catalog_column_names,
     custom_values_long,
     custom_values_typed,
@@ -154,6 +157,7 @@ _ALL = (
     manager_scorecard,
     scorecard_outbox,
     nightly_run,
+    guarded_night_job,
     plan_progress,
     manager_leaderboard,
     rolling_manager_revenue,

@@ -3,31 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadmill.functions.json_values import allow_repeated_keys
 from leadmill.functions.literals import or_zero
 from leadmill.functions.text import join_ids, join_tags
 from leadmill.operators.ordered import OrderedGroups
-from leadmill.runtime import in_parallel, materialize, spread
+from leadmill.runtime import broadcast_if_small, in_parallel, materialize, spread
 from leadmill.sources.landed import read_table
 from leadmill.sources.pages import END_OF_LIST, listed_leads, page_leads, page_problems, parse_pages
 from leadmill.sources.warehouse import Warehouse
 
-_CRAWL_KEY = ["source", "crawl_id"]
+CRAWL_KEY = ["source", "crawl_id"]
 
 
 def check_crawls(pages: DataFrame) -> DataFrame:
     """For each crawl, which pages it got and which are missing before the page that ended it."""
     page_no, leads = F.col("page_no"), F.col("leads")
-    answers = pages.withColumn("leads", F.array_size(listed_leads("boolean")))
-    by_page = answers.groupBy(*_CRAWL_KEY, "page_no").agg(
+    listed = listed_leads(F.col("body"), "boolean")
+    answers = allow_repeated_keys(pages).withColumn("leads", F.array_size(listed))
+    by_page = answers.groupBy(*CRAWL_KEY, "page_no").agg(
         F.count("*").alias("requests"),
         F.max_by(leads, F.when(leads.isNotNull(), F.col("page_id"))).alias("leads"),
         F.max((F.col("http_status") == END_OF_LIST).cast("int")).alias("is_end"),
     )
     wanted = leads.isNotNull() & (page_no >= 1)
-    walked = OrderedGroups.of(by_page, _CRAWL_KEY, ["page_no"], sized_like=pages).running_sum(
+    walked = OrderedGroups.of(by_page, CRAWL_KEY, ["page_no"], sized_like=pages).running_sum(
         ends_so_far=F.col("is_end"), read_so_far=wanted.cast("int")
     )
-    crawls = walked.rows.groupBy(*_CRAWL_KEY).agg(
+    crawls = walked.rows.groupBy(*CRAWL_KEY).agg(
         F.sum("requests").alias("requests"),
         F.count(leads).alias("good_pages"),
         F.sum(leads).alias("leads"),
@@ -39,7 +41,7 @@ def check_crawls(pages: DataFrame) -> DataFrame:
     expected = F.coalesce(F.col("end_page").cast("bigint") - 1, "last_page")
     missing = F.greatest(expected, F.lit(0)) - F.col("read_in_range")
     return crawls.select(
-        *_CRAWL_KEY,
+        *CRAWL_KEY,
         "requests",
         "good_pages",
         or_zero("leads"),
@@ -50,6 +52,23 @@ def check_crawls(pages: DataFrame) -> DataFrame:
     )
 
 
+def pages_to_fetch(pages: DataFrame, crawls: DataFrame) -> DataFrame:
+    """The runs of pages that the incomplete `crawls` lack. A null `last_page` means to the end."""
+    held_back = crawls.where(~F.col("complete")).select(*CRAWL_KEY, "end_page")
+    page_no, last = F.col("page_no").cast("long"), F.col("last_page")
+    is_read = listed_leads(F.col("body"), "boolean").isNotNull() & (page_no > 0)
+    read = allow_repeated_keys(pages).join(broadcast_if_small(held_back), CRAWL_KEY).where(is_read)
+    marks = held_back.withColumn("page_no", F.lit(0))
+    marks = marks.union(read.select(*marks.columns)).distinct()
+    walked = OrderedGroups.of(marks, CRAWL_KEY, ["page_no"], sized_like=pages).lead(next=page_no)
+    gaps = walked.rows.select(
+        *CRAWL_KEY,
+        (page_no + 1).alias("first_page"),
+        (F.least("next", "end_page") - 1).alias("last_page"),
+    )
+    return gaps.where(last.isNull() | (last >= F.col("first_page")))
+
+
 def require_complete_crawls(pages: DataFrame) -> None:
     """Raise if any crawl lost pages or ended early."""
     if incomplete := check_crawls(pages).where(~F.col("complete")).count():

@@ -1,12 +1,13 @@
 """The extraction job: raw lead pages to one flat CSV export per account."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadmill.folders import Folder, shared_folder
 from leadmill.functions.dates import normalize_date_text
 from leadmill.functions.literals import constant
 from leadmill.operators.union import union_all
@@ -20,55 +21,82 @@ from leadmill.runtime import for_each, in_parallel, materialize, spread
 from leadmill.settings import REPORT_DAY, SOURCES, account, export_cutoff
 from leadmill.sources.csv_export import read_cells, read_header
 from leadmill.sources.landed import read_table
-from leadmill.sources.pages import page_leads, page_problems, parse_pages
+from leadmill.sources.pages import is_answered, page_leads, page_problems, parse_pages
 from leadmill.sources.warehouse import Warehouse
 
 # A lead may be delivered several times, and every delivery becomes a record.
 _DELIVERY_KEY = ["source", "page_id", "pos"]
 
 
+class ExportWriter:
+    """Enriches lead documents and writes them as exports. Its working copies go to `workspace`."""
+
+    def __init__(
+        self, data_dir: str, warehouse: Warehouse, sources: Sequence[str], workspace: Folder
+    ):
+        spark = warehouse.spark
+        self.warehouse, self.workspace = warehouse, workspace
+        self.lookups = Lookups.read(spark, data_dir).where(F.col("source").isin(*sources))
+        self.catalog = Catalog.load(read_table(spark, data_dir, "field_catalog"))
+        parties = describe_parties(self.lookups, self.catalog, normalize_date_text)
+        self.parties = materialize(parties, workspace)
+
+    def write(self, leads: DataFrame, keys: Sequence[str], notes: Mapping[str, dict]) -> None:
+        """Replace the export of each source in `notes` by one record for each of its `leads`."""
+        spark = self.warehouse.spark
+
+        def enrich() -> DataFrame:
+            slots = lead_slots(leads, keys, self.parties)
+            nested = nest_leads(leads, keys, slots, self.lookups, self.catalog, normalize_date_text)
+            return materialize(nested, self.workspace)
+
+        nested, records = in_parallel(spark, enrich, leads.count)
+        if (enriched := nested.count()) != records:
+            raise ValueError(f"enrichment turned {records} leads into {enriched}")
+
+        def replace(source: str) -> None:
+            flat = flatten(nested, self.catalog, source)
+            self.warehouse.export(source).replace(flat, note=notes[source])
+
+        for_each(spark, replace, notes)
+
+
 def export_accounts(
     data_dir: str, warehouse: Warehouse, sources: Sequence[str], cutoff: int
 ) -> None:
     """Write the export of each source as of `cutoff` (epoch seconds), reading the input once.
 
     Unreadable pages and the errors of partly filled leads go to the account's quarantine table.
-    The previous export stays current until the new one is complete.
+    The previous export stays current until the new one is complete. If every request for a source
+    failed, this raises instead of putting an empty export in the place of a real one.
     """
     exported = is_exported(cutoff, [account(source) for source in sources])
-    spark, is_wanted = warehouse.spark, F.col("source").isin(*sources)
-    pages = read_table(spark, data_dir, "lead_pages").where(is_wanted)
-    lookups = Lookups.read(spark, data_dir).where(is_wanted)
-
-    def read_lookups() -> tuple[Catalog, DataFrame]:
-        catalog = Catalog.load(read_table(spark, data_dir, "field_catalog"))
-        return catalog, describe_parties(lookups, catalog, normalize_date_text)
-
-    parsed, (catalog, parties) = in_parallel(
-        spark, lambda: materialize(parse_pages(spread(pages, "page_id"))), read_lookups
-    )
-    leads = page_leads(parsed).where(exported)
-
-    def enrich() -> DataFrame:
-        slots = lead_slots(leads, _DELIVERY_KEY, parties)
-        return materialize(
-            nest_leads(leads, _DELIVERY_KEY, slots, lookups, catalog, normalize_date_text)
-        )
+    spark = warehouse.spark
+    pages = read_table(spark, data_dir, "lead_pages").where(F.col("source").isin(*sources))
+    parsed = parse_pages(spread(pages, "page_id"))
+    # The first row of each page stays too, as the sign that the page was answered.
+    needed = parsed.where(exported | (F.size("problems") > 0) | (F.col("pos") <= 0))
 
     def quarantine(source: str) -> None:
-        problems = page_problems(parsed.where(F.col("source") == source))
+        problems = page_problems(stored.where(F.col("source") == source))
         warehouse.quarantine(f"export_pages/{source}").replace(problems)
 
-    nested, records, *_ = in_parallel(
-        spark, enrich, leads.count, *[partial(quarantine, source) for source in sources]
-    )
-    if (enriched := nested.count()) != records:
-        raise ValueError(f"enrichment turned {records} leads into {enriched}")
-
-    def write(source: str) -> None:
-        warehouse.export(source).replace(flatten(nested, catalog, source), note={"cutoff": cutoff})
-
-    for_each(spark, write, sources)
+    def write() -> None:
+        answering = stored.where(is_answered()).select("source").distinct()
+        answered = {row.source for row in answering.collect()}
+        for source in set(sources) - answered:
+            if warehouse.export(source).note().get("answered"):
+                raise ValueError(f"no page of {source} could be read; its old export stays")
+        notes = {source: {"cutoff": cutoff, "answered": source in answered} for source in sources}
+        writer.write(page_leads(stored).where(exported), _DELIVERY_KEY, notes)
+
+    with shared_folder(spark).workspace("export") as workspace:
+        stored, writer = in_parallel(
+            spark,
+            partial(materialize, needed, workspace),
+            partial(ExportWriter, data_dir, warehouse, sources, workspace),
+        )
+        in_parallel(spark, write, *[partial(quarantine, source) for source in sources])
 
 
 def export_cells(warehouse: Warehouse, source: str) -> DataFrame:

@@ -20,7 +20,7 @@ from leadmill.plans.extraction.custom_fields import cell_map, fold_cells
 from leadmill.plans.extraction.documents import current_leads
 from leadmill.plans.extraction.lookups import BASE_MEMBERS, Lookups, base_columns
 from leadmill.plans.extraction.parties import lead_slots, named_parties
-from leadmill.runtime import collect_bounded, for_each, in_parallel, materialize, spread
+from leadmill.runtime import for_each, materialize, spread
 from leadmill.settings import ENTITY_KEY, SOURCES
 from leadmill.sources.landed import read_table
 from leadmill.sources.warehouse import Warehouse
@@ -42,9 +42,6 @@ BASE_COLUMNS = (
     "klinika",
 )
 
-# Every slot adds columns, so leads with more parties than this cannot be flattened.
-MAX_SLOTS = 1_000
-
 
 def describe_parties(
     lookups: Lookups, catalog: Catalog, tidy: Callable[[Column], Column] = lambda text: text
@@ -57,10 +54,8 @@ def describe_parties(
     parties = named_parties(lookups, "companies", "custom_fields_values")
     cells = fold_cells(parties, key, catalog).withColumn("cell", tidy(F.col("cell")))
     names = [tidy(F.col(name)).alias(name) for name in ("name", "responsible_user")]
-    return materialize(
-        parties.join(cells.groupBy(*key).agg(cell_map()), key, "left").select(
-            *key, "companies", F.struct("id", *names, "cells").alias("party")
-        )
+    return parties.join(cells.groupBy(*key).agg(cell_map()), key, "left").select(
+        *key, "companies", F.struct("id", *names, "cells").alias("party")
     )
 
 
@@ -122,10 +117,13 @@ def flatten(nested: DataFrame, catalog: Catalog, source: str) -> DataFrame:
 
 
 def _used_slots(nested: DataFrame) -> list[str]:
-    """The slots that any lead has: each contact with its companies, then the leads' companies."""
+    """The slots that any lead has: each contact with its companies, then the leads' companies.
+
+    They are fewer than the columns of the result, whose schema is in memory anyway.
+    """
     names = nested.select(F.explode(F.map_keys("slots")).alias("slot")).distinct()
     return sorted(
-        (row.slot for row in collect_bounded(names, MAX_SLOTS, "party slots")),
+        (row.slot for row in names.collect()),
         key=lambda slot: (slot.startswith("companies"), [int(n) for n in slot.split("_")[1::2]]),
     )
 
@@ -139,9 +137,7 @@ def flatten_leads(
     catalog = Catalog.load(read_table(spark, data_dir, "field_catalog"))
     leads = current_leads(docs, *BASE_MEMBERS, "custom_fields_values", "contacts", "companies")
     lookups = Lookups.read(spark, data_dir)
-    leads, parties = in_parallel(
-        spark, partial(materialize, leads), partial(describe_parties, lookups, catalog)
-    )
+    leads, parties = for_each(spark, materialize, [leads, describe_parties(lookups, catalog)])
     slots = lead_slots(leads, ENTITY_KEY, parties)
     nested = materialize(nest_leads(leads, ENTITY_KEY, slots, lookups, catalog))
 

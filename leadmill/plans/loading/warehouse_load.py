@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 from leadmill.functions.cell_types import STORED_AS
 from leadmill.functions.literals import quoted
 from leadmill.plans.journal import Journal
-from leadmill.plans.loading.account_tables import load_accounts, typed_columns
+from leadmill.plans.loading.account_tables import (
+    DEFAULT_RULES,
+    LoadRules,
+    load_accounts,
+    typed_columns,
+)
 from leadmill.plans.loading.combined_table import column_as, refresh_combined
+from leadmill.plans.loading.publish import publish_warehouse
+from leadmill.plans.reporting.corrected_facts import store_corrected_facts
 from leadmill.plans.reporting.facts import LEAD_ATTRIBUTES, append_daily_facts
 from leadmill.plans.reporting.scorecard import daily_summary
 from leadmill.plans.slots import PAYMENTS, PLANS
@@ -59,14 +66,22 @@ def load_warehouse(
     journal: Journal,
     day: date,
     sources: Sequence[str] = SOURCES,
+    *,
+    corrected: bool = False,
+    max_rejected_share: float = DEFAULT_RULES.max_rejected_share,
+    publish: bool = False,
 ) -> None:
-    """Run the three load stages for a day. A failed stage is recorded and stops the later ones.
+    """Run the load stages for a day. A failed stage is recorded and stops the later ones.
 
-    Accounts outside `sources` join the combined table as they were last loaded.
+    Accounts outside `sources` join the combined table as they were last loaded. A `corrected` load
+    types its columns without loss and, in place of the day's paired facts, restates the corrected
+    facts of all days, so that every payment counts once, however late it was entered. `publish`
+    adds a last stage that hands the tables to the analytics database.
     """
+    rules = LoadRules(corrected, max_rejected_share)
 
     def accounts() -> None:
-        if failures := load_accounts(open_exports(), warehouse, sources):
+        if failures := load_accounts(open_exports(), warehouse, sources, rules):
             reasons = "; ".join(f"{source}: {error}" for source, error in failures.items())
             raise ExceptionGroup(reasons, list(failures.values()))
 
@@ -75,12 +90,18 @@ def load_warehouse(
 
     def facts() -> None:
         roster = read_roster(warehouse.spark, data_dir)
-        history = read_fact_history(warehouse.spark, data_dir)
-        append_daily_facts(as_wide_leads(warehouse.combined_leads), roster, history, warehouse, day)
+        wide = as_wide_leads(warehouse.combined_leads)
+        if corrected:
+            store_corrected_facts(wide, roster, warehouse, date.min, day)
+        else:
+            history = read_fact_history(warehouse.spark, data_dir)
+            append_daily_facts(wide, roster, history, warehouse, day)
 
     journal.stage("account_tables", accounts)
     journal.stage("combined_table", combined)
-    journal.stage("facts", facts)
+    journal.stage("corrected_facts" if corrected else "facts", facts)
+    if publish:
+        journal.stage("publish", lambda: publish_warehouse(warehouse, corrected=corrected))
 
 
 def sum_up_facts(facts: DataFrame) -> DataFrame:
@@ -105,10 +126,14 @@ def warehouse_load_job(
     sources: Sequence[str] = SOURCES,
     export_dir: str | None = None,
     start_over: bool = False,
+    corrected: bool = False,
+    max_rejected_share: float = DEFAULT_RULES.max_rejected_share,
+    publish: bool = False,
 ) -> DataFrame:
     """Load a day's exports through to the fact table, and sum that table up by day and manager.
 
-    The exports are the landed lines of that day, or the files `<source>.csv` in `export_dir`.
+    The exports are the landed lines of that day, or the files `<source>.csv` in `export_dir`. The
+    last three options are those of `load_warehouse`.
     """
     sources = [account(source).source for source in sources]
     warehouse = Warehouse(spark, warehouse_dir)
@@ -121,6 +146,7 @@ def warehouse_load_job(
         lines = read_table(spark, data_dir, "export_lines")
         return Exports.from_lines(lines.where(F.col("source").isin(sources)), day)
 
-    load_warehouse(open_exports, data_dir, warehouse, journal, day, sources)
+    options = {"corrected": corrected, "max_rejected_share": max_rejected_share, "publish": publish}
+    load_warehouse(open_exports, data_dir, warehouse, journal, day, sources, **options)
     journal.finish()
-    return sum_up_facts(warehouse.facts.read())
+    return sum_up_facts((warehouse.corrected_facts if corrected else warehouse.facts).read())

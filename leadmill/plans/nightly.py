@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadmill.plans.extraction.crawls import require_complete_crawls
 from leadmill.plans.extraction.export import export_accounts
 from leadmill.plans.journal import Journal
 from leadmill.plans.loading.warehouse_load import load_warehouse
@@ -13,31 +14,53 @@ from leadmill.plans.reporting.scorecard import score_day, store_scorecard
 from leadmill.runtime import for_each
 from leadmill.settings import REPORT_DAY, SOURCES, export_cutoff
 from leadmill.sources.exports import Exports
+from leadmill.sources.landed import read_table
 from leadmill.sources.warehouse import Warehouse
 
 EXPORT_ATTEMPTS = 3
 
 
 def require_fresh_exports(warehouse: Warehouse, day: date, *sources: str) -> None:
-    """Raise unless each source's current export is a complete export of the day."""
-    cutoffs = {source: warehouse.export(source).note().get("cutoff") for source in sources}
-    stale = [source for source, cutoff in cutoffs.items() if cutoff != export_cutoff(day)]
+    """Raise unless each source's export is one of the day, from a crawl that got answers."""
+    fresh = {"cutoff": export_cutoff(day), "answered": True}
+    stale = [source for source in sources if warehouse.export(source).note() != fresh]
     if stale:
         raise FileNotFoundError(f"no export of {day} for {', '.join(stale)}")
 
 
+def report_day(
+    data_dir: str, warehouse: Warehouse, journal: Journal, day: date, corrected: bool
+) -> DataFrame:
+    """Run the scorecard and outbox stages, and return the stored scorecard."""
+
+    def score() -> None:
+        store_scorecard(score_day(data_dir, warehouse, day, corrected), warehouse, day)
+
+    kind = "corrected_" if corrected else ""
+    journal.stage(f"{kind}scorecard", score)
+    scorecard = warehouse.scorecards.read(day, day).drop("report_date")
+    journal.stage(f"{kind}outbox", partial(store_outbox, scorecard, warehouse, day))
+    return scorecard
+
+
 def nightly_run(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
     day: date = REPORT_DAY,
     start_over: bool = False,
+    only_if_complete: bool = False,
+    corrected: bool = False,
+    publish: bool = False,
 ) -> DataFrame:
     """Run a day's extraction, load and report, and return the stored scorecard.
 
-    Accounts are extracted side by side, and one that leaves no fresh export is tried again. Every
-    stage replaces what it wrote before, so a run can be repeated or resumed without doubling facts
-    or messages. A stopped run is resumed unless `start_over` is set, as after mending the input.
+    Accounts are extracted side by side, and one that leaves no fresh export is tried again. Nothing
+    is loaded if all of an account's requests failed or, with `only_if_complete`, if one of its
+    crawls lost pages. `corrected` and `publish` are the options of `load_warehouse`.
+
+    Every stage replaces what it wrote before, so a run can be repeated or resumed without doubling
+    facts or messages. A stopped run is resumed unless `start_over` is set, as after mending input.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     journal = Journal(warehouse, "nightly_run", day, start_over)
@@ -51,16 +74,15 @@ def nightly_run(
 
     def open_exports() -> Exports:
         require_fresh_exports(warehouse, day, *SOURCES)
-        paths = {source: warehouse.export(source).paths()[0] for source in SOURCES}
-        return Exports.from_files(spark, paths, day)
-
-    def report() -> None:
-        store_scorecard(score_day(data_dir, warehouse, day), warehouse, day)
+        return Exports.from_tables({source: warehouse.export(source) for source in SOURCES}, day)
 
+    if only_if_complete:
+        pages = read_table(spark, data_dir, "lead_pages")
+        journal.stage("crawl_check", partial(require_complete_crawls, pages))
     for_each(spark, extract, SOURCES)
-    load_warehouse(open_exports, data_dir, warehouse, journal, day)
-    journal.stage("scorecard", report)
-    scorecard = warehouse.scorecards.read(day, day).drop("report_date")
-    journal.stage("outbox", partial(store_outbox, scorecard, warehouse, day))
+    load_warehouse(
+        open_exports, data_dir, warehouse, journal, day, corrected=corrected, publish=publish
+    )
+    scorecard = report_day(data_dir, warehouse, journal, day, corrected)
     journal.finish()
     return scorecard

@@ -16,8 +16,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Without this, a page with a repeated JSON key goes to quarantine instead of being read.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -5,18 +5,26 @@ Files lie in `<folder>/<source>/<kind>/`. The kinds are `leads`, `contacts`, `co
 about one thing, the last written counts.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadmill.functions.dates import local_date
-from leadmill.functions.json_values import whole_json_get
+from leadmill.functions.json_values import allow_repeated_keys, variant_integer, whole_json_get
 from leadmill.operators.dedupe import newest
 from leadmill.operators.ordered import OrderedGroups
 from leadmill.runtime import materialize, with_costly_column
 from leadmill.settings import SOURCES
 from leadmill.sources.landed import SCHEMAS, table_path
-from leadmill.sources.pages import DOCUMENT_SCHEMA, END_OF_LIST, OK, document_columns
+from leadmill.sources.pages import (
+    DOCUMENT_SCHEMA,
+    END_OF_LIST,
+    OK,
+    document_columns,
+    with_values_as_written,
+)
+
+LOOKUP_ERRORS = "lookup_errors"
 
 _NAME_TABLES = {"users": ["id"], "funnels": ["id"], "stages": ["pipeline_id", "id"]}
 _CATALOG_PAGE = """_page int,
@@ -58,9 +66,8 @@ def scan_lead_pages(answers: DataFrame) -> DataFrame:
 def scan_parties(answers: DataFrame, kind: str) -> DataFrame:
     """Answers about `contacts` or `companies`, one row for each that has an id."""
     document = F.col("document")
-    parsed = with_costly_column(
-        _of_kind(answers, kind), "document", whole_json_get(F.col("body"), "", "variant")
-    )
+    whole = whole_json_get(with_values_as_written(F.col("body")), "", "variant")
+    parsed = with_costly_column(allow_repeated_keys(_of_kind(answers, kind)), "document", whole)
     members = F.try_variant_get(document, "$", DOCUMENT_SCHEMA)
     rows = parsed.withColumn("members", members).select(
         "doc_id", "source", *document_columns(F.col("members"), document)
@@ -103,12 +110,40 @@ def scan_field_catalog(answers: DataFrame) -> DataFrame:
     return _as_table(latest.withColumn("entry_no", entry_no), "field_catalog")
 
 
+def unreadable_lookups(answers: DataFrame) -> DataFrame:
+    """The answers about parties, names and fields that give no row, each with its `problem`."""
+    document, kind = F.col("document"), F.col("kind")
+
+    def lacks(member: str) -> Column:
+        return variant_integer(F.try_variant_get(document, f"$.{member}", "variant")).isNull()
+
+    has_no_list = F.try_variant_get(
+        document, "$._embedded.custom_fields", "array<variant>"
+    ).isNull()
+    problem = (
+        F.when(~F.col("body").rlike(r"\S"), "empty")
+        .when(document.isNull(), "bad_json")
+        .when(kind.endswith("_fields"), F.when(has_no_list, "no_envelope"))
+        .when(lacks("id") | ((kind == "stages") & lacks("pipeline_id")), "no_id")
+    )
+    whole = whole_json_get(F.col("body"), "", "variant")
+    return (
+        with_costly_column(allow_repeated_keys(answers).where(kind != "leads"), "document", whole)
+        .select("source", "kind", "file", problem.alias("problem"), F.col("body").alias("raw"))
+        .where(F.col("problem").isNotNull())
+    )
+
+
 def land_answers(spark: SparkSession, raw_dir: str, data_dir: str) -> None:
-    """Turn a folder of saved CRM answers into the landed tables that the extraction reads."""
+    """Turn a folder of saved CRM answers into the landed tables that the extraction reads.
+
+    Lookup answers that cannot be read go to the table `lookup_errors`, with the reason.
+    """
     answers = materialize(read_answers(spark, raw_dir))
     tables = {
         "lead_pages": scan_lead_pages(answers),
         "field_catalog": scan_field_catalog(answers),
+        LOOKUP_ERRORS: unreadable_lookups(answers),
         **{f"crm_{kind}": scan_parties(answers, kind) for kind in ("contacts", "companies")},
         **{f"crm_{kind}": scan_names(answers, kind) for kind in _NAME_TABLES},
     }

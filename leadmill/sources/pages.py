@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.functions.json_values import (
+    allow_repeated_keys,
     is_present,
+    note_spellings,
     variant_integer,
-    variant_json,
     variant_number,
     variant_string,
     whole_json_get,
@@ -34,7 +35,7 @@ DOCUMENT_SCHEMA = """struct<
         companies: array<struct<id: variant>>>>"""
 FIELD_LIST_SCHEMA = """array<struct<
     field_id: bigint, field_name: string, field_code: string,
-    values: array<struct<value: variant, enum_id: bigint>>>>"""
+    values: array<struct<value: variant, value_as_written: string, enum_id: bigint>>>>"""
 
 _FIELD_LIST = "$.custom_fields_values"
 _TIMES = ("created_at", "updated_at", "closed_at")
@@ -50,9 +51,14 @@ _INTEGERS = (
 )
 
 
-def listed_leads(element_type: str = "variant") -> Column:
+def with_values_as_written(body: Column) -> Column:
+    """An answer's text, prepared so that `document_columns` keeps the spelling of custom values."""
+    return note_spellings(body, "value", "value_as_written")
+
+
+def listed_leads(body: Column, element_type: str = "variant") -> Column:
     """The lead list of a page; null if the page is unreadable."""
-    listed = whole_json_get(F.col("body"), "._embedded.leads", f"array<{element_type}>")
+    listed = whole_json_get(body, "._embedded.leads", f"array<{element_type}>")
     return F.when(F.col("http_status") == OK, listed)
 
 
@@ -62,7 +68,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     `is_lead` marks the rows that carry a lead, shaped like a lead document. `problems` lists what
     could not be read, and `raw` then holds the text concerned.
     """
-    opened = with_costly_column(pages, "listed", listed_leads())
+    listed = listed_leads(with_values_as_written(F.col("body")))
+    opened = with_costly_column(allow_repeated_keys(pages), "listed", listed)
     is_unreadable = F.col("listed").isNull() & (F.col("http_status") != END_OF_LIST)
     page_problem = (
         F.when(F.col("http_status") != OK, "http_error")
@@ -99,6 +106,11 @@ def page_leads(parsed: DataFrame) -> DataFrame:
     return parsed.where("is_lead").drop("is_lead", "problems", "raw").fillna(0, ["id", "price"])
 
 
+def is_answered() -> Column:
+    """Whether a row of parsed pages comes from a readable page or from the end of the list."""
+    return (F.col("pos") != WHOLE_PAGE) | (F.size("problems") == 0)
+
+
 def page_problems(parsed: DataFrame) -> DataFrame:
     """One row for each problem of parsed pages, with the raw text of its page or lead."""
     return parsed.select(
@@ -134,7 +146,7 @@ def document_columns(members: Column, document: Column) -> list[Column]:
 
 def _custom_fields(element: Column) -> Column:
     def value(item: Column) -> Column:
-        json = variant_json(item["value"])
+        json = F.coalesce(item["value_as_written"], F.to_json(item["value"]))
         return F.struct(json.alias("value_json"), item["enum_id"].alias("enum_id"))
 
     return F.transform(
