@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return those documents' columns.
+but the last return those documents' columns, extra ones included. No stage reads `lang` or
+`source`, so nulls there do not matter. Repeated rows fare alike, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,28 +19,34 @@ from leadmill.llm.vocabulary import load_vocabulary
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the junk and toxic documents, by a model fitted on the folder's labelled ones."""
+    """Drop the junk and toxic documents, by a model fitted on the folder's labelled ones.
+
+    Null and blank texts are dropped. Without usable labels, all others are kept.
+    """
     return select_by_quality(docs, learn_grades(spark, sf_dir), CLEAN)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the blocks of lines that an earlier document has, and the documents left blank."""
+    """Delete the blocks of lines that an earlier document has, and the documents left blank.
+
+    `n_chars` is counted anew. Null and empty texts, and rows without an id, stay as they are.
+    """
     n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
     return dedupe_lines(docs).withColumn("n_chars", n_chars)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of near copies."""
+    """Keep the smallest id of each group of near copies. Null and empty texts are one group."""
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text. Null texts stay."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `doc_id`, SentencePiece `ids` and `n_tokens`."""
+    """Each document's `doc_id`, SentencePiece `ids` and `n_tokens`; null for a null text."""
     encoded = encode(docs, load_vocabulary())
     return encoded.select("doc_id", "ids", F.array_size("ids").alias("n_tokens"))
 
