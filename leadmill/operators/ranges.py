@@ -26,9 +26,14 @@ def range_number(
     )
     as_json, count = chosen.select(F.to_json("borders"), F.size("borders")).first()
     borders = F.from_json(F.lit(as_json), chosen.schema["borders"].dataType)
+    return borders_passed(point, borders, count), count + 1
+
+
+def borders_passed(point: Column, borders: Column, count: int) -> Column:
+    """How many of `count` sorted borders are at or below a point, by binary search."""
 
     def advance(passed: Column, step: Column) -> Column:
         return F.when(F.get(borders, passed + step - 1) <= point, passed + step).otherwise(passed)
 
     steps = [1 << bit for bit in range(count.bit_length(), -1, -1)]
-    return F.aggregate(constant(steps, "array<int>"), F.lit(0), advance), count + 1
+    return F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)
