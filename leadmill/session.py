@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # JSON may repeat a key. The jobs that read CRM answers also switch this on by themselves.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -143,7 +143,9 @@ def test_pages_and_documents_give_the_same_cells(spark, tmp_path):
 
 def test_a_repeated_key_costs_no_lead_whatever_the_session(spark, tmp_path):
     page = body(lead(1), lead(2)).replace('{"id": 1,', '{"id": 9, "id": 1,')
-    leads = lead_pages_ingest(spark.newSession(), land(tmp_path, crawl(page)))
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    leads = lead_pages_ingest(plain, land(tmp_path, crawl(page)))
     assert rows_of(leads, "id") == [(1,), (2,)]
 
 
