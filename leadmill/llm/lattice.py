@@ -1,15 +1,27 @@
-"""The max-plus forward pass over the pieces of many strings at once."""
+"""The max-plus forward pass over the pieces of many strings, once for each shared prefix."""
+
+from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from leadmill.llm.batches import Words, offsets, string_bytes, strings_from_bytes
+from leadmill.llm.batches import (
+    Words,
+    code_points,
+    offsets,
+    places,
+    slices,
+    string_bytes,
+    strings_from_bytes,
+)
 from leadmill.llm.vocabulary import Vocabulary
 
 # Texts are taken in slices of this size; within one, each distinct pre-token is segmented once.
 TEXT_BYTES = 4 << 20
 # A forward pass holds every piece that occurs in this many bytes.
-LATTICE_BYTES = 128 << 10
+LATTICE_BYTES = 256 << 10
 
 
 def split_pretokens(normalized: pa.Array, vocabulary: Vocabulary) -> Words:
@@ -23,39 +35,84 @@ def split_pretokens(normalized: pa.Array, vocabulary: Vocabulary) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, bounds))
 
 
-def forward(
-    vocabulary: Vocabulary,
-    characters: np.ndarray,
-    depths: np.ndarray,
-    node_before: np.ndarray,
-    node_ends: np.ndarray,
-    root_pieces: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The score and the last piece of the best path to each node. A node stands for a prefix.
+def per_pretoken(
+    pretokens: Words, vocabulary: Vocabulary, read: Callable[["Lattice"], pa.Array]
+) -> pa.Array:
+    """What `read` finds for each occurrence. Sorting puts shared prefixes into the same lattice."""
+    order = pc.sort_indices(pretokens.distinct).to_numpy()
+    in_order, ranks = pretokens.distinct.take(order), np.empty(len(order), np.int32)
+    ranks[order] = np.arange(len(order))
+    lattices = (Lattice(in_order[part], vocabulary) for part in slices(in_order, LATTICE_BYTES))
+    return pa.concat_arrays(list(map(read, lattices))).take(ranks[pretokens.codes])
+
+
+class Lattice:
+    """A trie of strings, with the `scores` and the `last` piece of the best path to each node.
+
+    The strings' `characters` lie end to end, each leading from its `node_before` to its
+    `node_after`. Strings that follow different `pieces_before` start from different `roots`.
+    """
+
+    def __init__(
+        self, strings: pa.Array, vocabulary: Vocabulary, pieces_before: np.ndarray | None = None
+    ):
+        if pieces_before is None:
+            pieces_before = np.full(len(strings), vocabulary.unknown_id)
+        self.vocabulary = vocabulary
+        self.characters, lengths = code_points(strings)
+        self.bounds, depths = offsets(lengths), places(lengths)
+        self.roots, root_pieces = pd.factorize(pieces_before)
+        self.node_after, self.levels = build_trie(self.characters, lengths, self.roots)
+        self.node_before = np.roll(self.node_after, 1)
+        self.node_before[depths == 0] = self.roots[lengths > 0]
+        # Any string that passes through a node can spell that node's prefix.
+        self.node_ends = np.zeros(self.levels[-1], np.int64)
+        self.node_ends[self.node_after] = np.arange(len(depths))
+
+        self.scores = np.full(self.levels[-1], -np.inf)
+        self.last = np.full(self.levels[-1], vocabulary.unknown_id, np.int32)
+        self.scores[: len(root_pieces)], self.last[: len(root_pieces)] = 0, root_pieces
+        self._forward(depths)
+
+    def node_at_start_of(self, pieces: np.ndarray, nodes: np.ndarray | slice) -> np.ndarray:
+        """Where the pieces that end at some nodes begin."""
+        return self.node_before[self.node_ends[nodes] - self.vocabulary.lengths[pieces] + 1]
+
+    def _forward(self, depths: np.ndarray) -> None:
+        ends = self.node_ends[self.levels[0] :]
+        rows, pieces = _pieces_ending_at(self.vocabulary, self.characters, depths, ends)
+        levels = depths[ends].astype(np.min_scalar_type(len(self.levels)))[rows]
+        order = np.argsort(levels, kind="stable")
+        targets, pieces = rows[order] + self.levels[0], pieces[order]
+        sources = self.node_at_start_of(pieces, targets)
+
+        bounds = offsets(np.bincount(levels)).tolist()
+        for level in map(slice, bounds, bounds[1:]):
+            source, target, piece = sources[level], targets[level], pieces[level]
+            totals = self.scores[source] + self.vocabulary.step_weights(self.last[source], piece)
+            np.maximum.at(self.scores, target, totals)
+            # Of equally good pieces the longest comes last, and so stands.
+            best = np.flatnonzero(totals == self.scores[target])
+            self.last[target[best]] = piece[best]
+
+
+def build_trie(
+    characters: np.ndarray, lengths: np.ndarray, roots: np.ndarray
+) -> tuple[np.ndarray, list[int]]:
+    """The node that each character leads to, and the first node of each level below the roots.
 
-    `characters` are strings laid end to end. Each has its place in its string as `depths`, and the
-    node of the prefix before it as `node_before`. The first nodes are empty prefixes, one after
-    each of the `root_pieces`. The others end with the characters at `node_ends`.
+    The last item of the levels is the number of nodes.
     """
-    roots = len(root_pieces)
-    targets, pieces = _pieces_ending_at(vocabulary, characters, depths, node_ends)
-    levels = depths[node_ends][targets]
-    order = np.argsort(levels.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
-    targets, pieces = targets[order], pieces[order]
-    sources = node_before[node_ends[targets] - vocabulary.lengths[pieces] + 1]
-    targets += roots
-
-    scores = np.append(np.zeros(roots), np.full(len(node_ends), -np.inf))
-    last = np.append(root_pieces, np.full(len(node_ends), vocabulary.unknown_id)).astype(np.int32)
-    bounds = offsets(np.bincount(levels)).tolist()
-    for level in map(slice, bounds, bounds[1:]):
-        source, target, piece = sources[level], targets[level], pieces[level]
-        totals = scores[source] + vocabulary.step_weights(last[source], piece)
-        np.maximum.at(scores, target, totals)
-        # Of equally good pieces the longest comes last, and so stands.
-        best = totals == scores[target]
-        last[target[best]] = piece[best]
-    return scores, last
+    bounds, filled = offsets(lengths), np.flatnonzero(lengths)
+    at, stop, nodes = bounds[filled], bounds[filled + 1], roots[filled]
+    node_after, levels = np.empty(len(characters), np.int64), [int(roots.max(initial=-1)) + 1]
+    while len(at):
+        children, distinct = pd.factorize(nodes << 32 | characters[at])
+        node_after[at] = nodes = levels[-1] + children
+        levels.append(levels[-1] + len(distinct))
+        longer = np.flatnonzero(at + 1 < stop)
+        at, stop, nodes = at[longer] + 1, stop[longer], nodes[longer]
+    return node_after, levels
 
 
 def ids_per_piece(vocabulary: Vocabulary, pieces: np.ndarray, endings: np.ndarray) -> np.ndarray:

@@ -20,17 +20,22 @@ from pyspark.sql import functions as F
 
 from leadmill.llm.batches import (
     apply_to_texts,
-    code_points,
     flat_map_rows,
     lists_of,
     offsets,
-    places,
     slices,
     string_bytes,
     strings_from_bytes,
 )
 from leadmill.llm.corpus import KEY, store, texts_of
-from leadmill.llm.lattice import LATTICE_BYTES, TEXT_BYTES, forward, ids_per_piece, split_pretokens
+from leadmill.llm.lattice import (
+    LATTICE_BYTES,
+    TEXT_BYTES,
+    Lattice,
+    ids_per_piece,
+    per_pretoken,
+    split_pretokens,
+)
 from leadmill.llm.vocabulary import Vocabulary
 
 CHUNK_CHARS = 16_384
@@ -132,7 +137,7 @@ def _encode_in_chunks(texts: DataFrame, vocabulary: Vocabulary, chunk_chars: int
         F.monotonically_increasing_id().alias("row"), *KEY, valid
     )
     layout = "row long, chunk int, doc_id long, digest long, text string, start int, end int"
-    chunks = store(flat_map_rows(numbered, cut, layout)).repartition("row", "chunk")
+    chunks = store(flat_map_rows(numbered, cut, layout).repartition("row", "chunk"))
 
     layout = "row long, chunk int, overhangs array<int>, matrix array<double>"
     in_order = F.sort_array(F.collect_list(F.struct("chunk", "overhangs", "matrix")))
@@ -178,10 +183,12 @@ def _transfer_matrices(chunks: pa.RecordBatch, vocabulary: Vocabulary) -> pa.Rec
     run, length, piece = np.array(cells).T
     values = np.full(len(cells), -np.inf)
     for part in slices(strings, LATTICE_BYTES):
-        chains = _Chains(strings[part], entry_pieces[part].to_numpy(), vocabulary)
+        paths = Lattice(strings[part], vocabulary, entry_pieces[part].to_numpy())
         asked = np.flatnonzero((run >= part.start) & (run < part.stop) & (length >= 0))
-        nodes = chains.node(run[asked] - part.start, length[asked])
-        values[asked] = np.where(chains.last[nodes] == piece[asked], chains.scores[nodes], -np.inf)
+        string, read = run[asked] - part.start, length[asked]
+        nodes, moved = paths.roots[string], read > 0
+        nodes[moved] = paths.node_after[(paths.bounds[string] + read - 1)[moved]]
+        values[asked] = np.where(paths.last[nodes] == piece[asked], paths.scores[nodes], -np.inf)
     columns = [pa.array(overhangs, pa.list_(pa.int32())), lists_of(values, offsets(sizes))]
     names = ["row", "chunk", "overhangs", "matrix"]
     return pa.record_batch([chunks["row"], chunks["chunk"], *columns], names)
@@ -199,46 +206,26 @@ def _states(text: str, cut: int, vocabulary: Vocabulary) -> list[tuple[int, int]
 
 def _encode_normalized(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     pretokens = split_pretokens(texts, vocabulary)
-    parts = (pretokens.distinct[part] for part in slices(pretokens.distinct, LATTICE_BYTES))
-    encoded = pa.concat_arrays(
-        [_Chains(some, np.full(len(some), vocabulary.unknown_id), vocabulary).ids() for some in parts]
-    ).take(pretokens.codes)
+    encoded = per_pretoken(pretokens, vocabulary, _backtrace)
     return lists_of(encoded.flatten(), encoded.offsets.to_numpy()[pretokens.bounds])
 
 
-class _Chains:
-    """The forward pass over strings that each follow a given piece, with a node per prefix."""
-
-    def __init__(self, strings: pa.Array, pieces_before: np.ndarray, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
-        self.characters, self.lengths = code_points(strings)
-        self.bounds = offsets(self.lengths)
-        depths, every = places(self.lengths), np.arange(len(self.characters))
-        node_before = len(strings) + every - 1
-        node_before[depths == 0] = np.flatnonzero(self.lengths)
-        self.scores, self.last = forward(
-            vocabulary, self.characters, depths, node_before, every, pieces_before
-        )
-
-    def node(self, string: np.ndarray, length: np.ndarray) -> np.ndarray:
-        return np.where(length > 0, len(self.lengths) + self.bounds[string] + length - 1, string)
-
-    def ids(self) -> pa.Array:
-        """Backtrace every string from its end."""
-        vocabulary, last = self.vocabulary, self.last[len(self.lengths) :]
-        on_path = np.zeros(len(last), bool)
-        at, first = self.bounds[1:] - 1, self.bounds[:-1]
-        while len(unfinished := np.flatnonzero(at >= first)):
-            at, first = at[unfinished], first[unfinished]
-            on_path[at] = True
-            at = at - vocabulary.lengths[last[at]]
-
-        ends = np.flatnonzero(on_path)
-        pieces, endings = last[ends], self.characters[ends]
-        widths = ids_per_piece(vocabulary, pieces, endings)
-        ids = np.repeat(pieces, widths)
-        if len(vocabulary.byte_ids):
-            unknown = endings[pieces == vocabulary.unknown_id].tobytes().decode("utf-32-le")
-            spelled_out = vocabulary.byte_ids[np.frombuffer(unknown.encode(), np.uint8)]
-            ids[ids == vocabulary.unknown_id] = spelled_out
-        return lists_of(ids, offsets(widths)[np.searchsorted(ends, self.bounds)])
+def _backtrace(lattice: Lattice) -> pa.Array:
+    """The ids of every string, found from its end."""
+    vocabulary, last = lattice.vocabulary, lattice.last[lattice.node_after]
+    on_path = np.zeros(len(last), bool)
+    at, first = lattice.bounds[1:] - 1, lattice.bounds[:-1]
+    while len(unfinished := np.flatnonzero(at >= first)):
+        at, first = at[unfinished], first[unfinished]
+        on_path[at] = True
+        at = at - vocabulary.lengths[last[at]]
+
+    ends = np.flatnonzero(on_path)
+    pieces, endings = last[ends], lattice.characters[ends]
+    widths = ids_per_piece(vocabulary, pieces, endings)
+    ids = np.repeat(pieces, widths)
+    if len(vocabulary.byte_ids):
+        unknown = endings[pieces == vocabulary.unknown_id].tobytes().decode("utf-32-le")
+        spelled_out = vocabulary.byte_ids[np.frombuffer(unknown.encode(), np.uint8)]
+        ids[ids == vocabulary.unknown_id] = spelled_out
+    return lists_of(ids, offsets(widths)[np.searchsorted(ends, lattice.bounds)])

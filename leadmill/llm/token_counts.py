@@ -9,31 +9,22 @@ nodes where its pre-tokens end. Nothing is shuffled, so no word or source can be
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.llm.batches import apply_to_texts, code_points, offsets, places, slices
-from leadmill.llm.lattice import LATTICE_BYTES, TEXT_BYTES, forward, ids_per_piece, split_pretokens
+from leadmill.llm.batches import apply_to_texts, offsets
+from leadmill.llm.lattice import TEXT_BYTES, Lattice, ids_per_piece, per_pretoken, split_pretokens
 from leadmill.llm.vocabulary import Vocabulary
 
-# Sorted pre-tokens share most of their characters, so one pass can take more of them.
-_TRIE_BYTES = 4 * LATTICE_BYTES
-
 
 def token_count(text: Column, vocabulary: Vocabulary) -> Column:
     """The number of ids that the text encodes to; 0 for a null or empty text."""
 
     def compute(texts: pa.Array) -> pa.Array:
         pretokens = split_pretokens(vocabulary.normalize(texts), vocabulary)
-        order = pc.sort_indices(pretokens.distinct).to_numpy()
-        in_order = pretokens.distinct.take(order)
-        counts = np.empty(len(order), np.int64)
-        for part in slices(in_order, _TRIE_BYTES):
-            counts[order[part]] = terminal_counts(in_order[part], vocabulary)
-        return pa.array(np.diff(offsets(counts[pretokens.codes])[pretokens.bounds]))
+        counts = per_pretoken(pretokens, vocabulary, terminal_counts).to_numpy()
+        return pa.array(np.diff(offsets(counts)[pretokens.bounds]))
 
     return apply_to_texts(text, compute, "long", TEXT_BYTES)
 
@@ -45,38 +36,11 @@ def token_totals(docs: DataFrame, vocabulary: Vocabulary, by: Sequence[str] = ()
     return counted.agg(F.count("*").alias("n_docs"), F.sum("tokens").alias("n_tokens"))
 
 
-def terminal_counts(pretokens: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
-    """The token count of each non-empty pre-token."""
-    characters, lengths = code_points(pretokens)
-    depths = places(lengths)
-    node_after, levels = build_trie(characters, lengths)
-    node_before = np.where(depths > 0, np.roll(node_after, 1), 0)
-    # Any pre-token that passes through a node can spell that node's prefix.
-    node_ends = np.zeros(levels[-1], np.int64)
-    node_ends[node_after] = np.arange(len(characters))
-
-    root = np.array([vocabulary.unknown_id])
-    _, last = forward(vocabulary, characters, depths, node_before, node_ends[1:], root)
-    counts = np.zeros(levels[-1], np.int64)
-    for level in map(slice, levels, levels[1:]):
-        ends, pieces = node_ends[level], last[level]
-        before = counts[node_before[ends - vocabulary.lengths[pieces] + 1]]
-        counts[level] = before + ids_per_piece(vocabulary, pieces, characters[ends])
-    return counts[node_after[offsets(lengths)[1:] - 1]]
-
-
-def build_trie(characters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, list[int]]:
-    """The node that each character leads to, and the first node of each level below root 0.
-
-    The last item of the levels is the number of nodes.
-    """
-    bounds = offsets(lengths)
-    at, stop, nodes = bounds[:-1], bounds[1:], np.zeros(len(lengths), np.int64)
-    node_after, levels = np.empty(len(characters), np.int64), [1]
-    while len(at):
-        children, distinct = pd.factorize(nodes << 32 | characters[at])
-        node_after[at] = nodes = levels[-1] + children
-        levels.append(levels[-1] + len(distinct))
-        longer = at + 1 < stop
-        at, stop, nodes = at[longer] + 1, stop[longer], nodes[longer]
-    return node_after, levels
+def terminal_counts(trie: Lattice) -> pa.Array:
+    """The token count of each non-empty pre-token, handed down the trie along the best paths."""
+    counts = np.zeros(trie.levels[-1], np.int64)
+    for level in map(slice, trie.levels, trie.levels[1:]):
+        pieces, endings = trie.last[level], trie.characters[trie.node_ends[level]]
+        before = counts[trie.node_at_start_of(pieces, level)]
+        counts[level] = before + ids_per_piece(trie.vocabulary, pieces, endings)
+    return pa.array(counts[trie.node_after[trie.bounds[1:] - 1]])

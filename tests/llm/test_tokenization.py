@@ -8,8 +8,9 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from leadmill.llm.jobs import document_token_counts, encoded_documents
+from leadmill.llm.lattice import build_trie
 from leadmill.llm.piece_encoding import best_states, decode, encode
-from leadmill.llm.token_counts import build_trie, token_count, token_totals
+from leadmill.llm.token_counts import token_count, token_totals
 from leadmill.llm.vocabulary import load_vocabulary
 from tests.llm.support import corpus, plan_of, prose
 from tests.support import apply_to, rows_of
@@ -104,7 +105,7 @@ def test_counts_equal_the_lengths_of_the_encodings(spark, request, model):
 
 
 def test_a_shared_prefix_is_one_node():
-    nodes, levels = build_trie(np.array(list(b"teatente")), np.array([3, 3, 2]))
+    nodes, levels = build_trie(np.array(list(b"teatente")), np.array([3, 3, 2]), np.zeros(3, int))
     assert nodes.tolist() == [1, 2, 3, 1, 2, 4, 1, 2] and levels == [1, 2, 3, 5]
 
 
