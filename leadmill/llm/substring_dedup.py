@@ -15,7 +15,7 @@ Words are split at ASCII white space and compared in lower case, by a 32-bit has
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +27,17 @@ from pyspark.sql import functions as F
 from leadmill.llm.batches import (
     apply_to_texts,
     flat_map_rows,
+    offsets,
+    owners,
     slices,
     split_words,
+    string_bytes,
     string_hashes,
     strings_from_bytes,
 )
 from leadmill.llm.chaining import Match, align_chain, collinear_chains, split_at_gaps
 from leadmill.llm.corpus import KEY, rewrite, store, texts_of, with_findings
-from leadmill.llm.spans import cut_words, merge_spans, total_length
+from leadmill.llm.spans import cut_words, total_length
 
 MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
@@ -74,23 +77,23 @@ def repeated_passages(
     words = apply_to_texts(F.col("text"), _packed_words, "binary").alias("words")
     suspects = texts.join(anchors, "doc_id").dropDuplicates(KEY)
     suspects = store(suspects.select(*KEY, "anchors", words))
-    long_anchors = _anchors(_unsettled_windows(suspects, seed_words, min_words))
-    chains = _chains(anchors, seed_words, min_span, min_words).union(
-        _chains(long_anchors, min_words, min_span, min_words)
-    )
-    aligned = _align(store(chains), suspects, min_words, 1 - min_similarity)
+    long_anchors = _anchors(store(_unsettled_windows(suspects, seed_words, min_words)))
+    anchors = anchors.join(long_anchors.withColumnRenamed("anchors", "long_anchors"), "doc_id", "left")
+    chains = store(_chains(anchors, seed_words, min_span, min_words))
+    aligned = _align(chains, suspects, min_words, 1 - min_similarity)
 
     def outermost(doc_id: int, digest: int, found: list[dict]) -> Iterator[tuple]:
-        passages = []
+        passages, spans = [], []
         for passage in sorted(found, key=lambda p: (p["start"], -p["end"], *p.values())):
             if not passages or passage["end"] > passages[-1]["end"]:
                 passages.append(passage)
-        yield doc_id, digest, passages
+                start = spans.pop()[0] if spans and passage["start"] <= spans[-1][1] else passage["start"]
+                spans.append((start, passage["end"]))
+        yield doc_id, digest, passages, spans
 
     found = aligned.groupBy(*KEY).agg(F.collect_set(F.struct(*_PASSAGE)).alias("found"))
-    layout = f"doc_id long, digest long, passages {dict(found.dtypes)['found']}"
-    passages = flat_map_rows(found, outermost, layout)
-    return store(passages.withColumn("spans", merge_spans(F.col("passages"))))
+    layout = f"passages {dict(found.dtypes)['found']}, spans array<struct<start: int, end: int>>"
+    return store(flat_map_rows(found, outermost, f"doc_id long, digest long, {layout}"))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -127,7 +130,9 @@ def _minimizers(texts: DataFrame, seed_words: int) -> DataFrame:
             words = split_words(pc.utf8_lower(some["text"]))
             if len(words.codes) < reach:
                 continue
-            hashes = _window_hashes(string_hashes(words.distinct)[words.codes], seed_words)
+            every_start = slice(len(words.codes) - seed_words + 1)
+            hashes = string_hashes(words.distinct)[words.codes]
+            hashes = _window_hashes(hashes, seed_words, every_start)
             least = sliding_window_view(hashes, seed_words).argmin(axis=1)
             text = words.text_numbers
             within_text = np.flatnonzero(text[: len(least)] == text[reach - 1 :])
@@ -144,63 +149,76 @@ def _anchors(seeds: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("source_start")))
     shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     shared = store(shared.where(F.col("low") < F.col("high")).select("seed"))
-    held = store(seeds.join(shared, "seed"))
+    held = store(seeds.join(shared.hint("shuffle_hash"), "seed"))
     firsts = store(held.groupBy("seed").agg(first.alias("first")))
     anchor = F.struct("start", "first.source_id", "first.source_start")
-    return held.join(firsts, "seed").groupBy("doc_id").agg(F.collect_set(anchor).alias("anchors"))
+    return held.join(firsts, "seed").groupBy("doc_id").agg(F.collect_list(anchor).alias("anchors"))
 
 
 def _unsettled_windows(suspects: DataFrame, seed_words: int, min_words: int) -> DataFrame:
     """Long seeds: the windows that shared seeds cover up to their rims, but no one match holds."""
     rim = seed_words - 1
 
-    def windows_of(doc_id: int, anchors: pa.Array, words: np.ndarray) -> pa.RecordBatch:
-        shared = np.zeros(len(words), bool)
-        wanted = np.ones(max(len(words) - min_words + 1, 0), bool)
+    def windows_of(anchors: pa.ListScalar, n_words: int) -> np.ndarray:
+        shared = np.zeros(n_words, bool)
+        wanted = np.ones(max(n_words - min_words + 1, 0), bool)
         for _, match in _matches(anchors, seed_words):
             shared[match.start : match.end] = True
             wanted[match.start : max(match.end - min_words + 1, 0)] = False
-        starts, gaps = np.flatnonzero(wanted), np.append(0, np.cumsum(~shared))
-        starts = starts[gaps[starts + rim] == gaps[starts + min_words - rim]]
-        hashes = _window_hashes(words, min_words)[starts] if len(starts) else starts
-        return _seed_batch(hashes, np.full(len(starts), doc_id), starts)
+        starts, gaps = np.flatnonzero(wanted), offsets(~shared)
+        return starts[gaps[starts + rim] == gaps[starts + min_words - rim]]
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[part] for batch in batches for part in slices(batch["words"])):
-            yield pa.concat_batches(
-                windows_of(doc_id.as_py(), anchors.values, _unpacked(words.as_py()))
-                for doc_id, anchors, words in zip(*some.columns, strict=True)
-            )
+            data, bounds = string_bytes(some["words"])
+            words, bounds = data.view(np.uint32), bounds // _WORD_BYTES
+            starts = list(map(windows_of, some["anchors"], np.diff(bounds)))
+            text, starts = owners(list(map(len, starts))), np.concatenate(starts)
+            hashes = _window_hashes(words, min_words, bounds[text] + starts)
+            yield _seed_batch(hashes, some["doc_id"].take(text), starts)
 
     return suspects.select("doc_id", "anchors", "words").mapInArrow(seeds, _SEEDS)
 
 
-def _chains(anchors: DataFrame, seed_words: int, min_span: int, max_gap: int) -> DataFrame:
+def _chains(anchors: DataFrame, seed_words: int, min_span: int, min_words: int) -> DataFrame:
     """A row for each chain of `matches` between a document and an earlier one."""
     match_type = pa.list_(pa.struct([(name, pa.int32()) for name in Match._fields]))
+    row_type = pa.struct({"doc_id": pa.int64(), "source_id": pa.int64(), "matches": match_type})
 
-    def chains_of(doc_id: int, anchors: pa.Array) -> Iterator[tuple]:
+    def chains_of(doc_id: int, short: pa.ListScalar, long: pa.ListScalar) -> Iterator[tuple]:
+        matches = list(_matches(short, seed_words))
+        more = _not_implied(_matches(long, min_words), matches, seed_words) if long.is_valid else ()
         by_source = defaultdict(list)
-        for source_id, match in _matches(anchors, seed_words):
+        for source_id, match in (*matches, *more):
             if source_id < doc_id:
                 by_source[source_id].append(match)
-        for source_id, matches in by_source.items():
-            for chain in collinear_chains(matches):
-                for part in split_at_gaps(chain, max_gap):
+        for source_id, shared in by_source.items():
+            for chain in collinear_chains(shared):
+                for part in split_at_gaps(chain, min_words):
                     if part[-1].end - part[0].start >= min_span:
                         yield doc_id, source_id, part
 
     def chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row_type = pa.struct({"doc_id": pa.int64(), "source_id": pa.int64(), "matches": match_type})
         for batch in batches:
-            rows = zip(batch["doc_id"].to_pylist(), batch["anchors"], strict=True)
-            found = [chain for doc_id, anchors in rows for chain in chains_of(doc_id, anchors.values)]
+            docs = map(chains_of, batch["doc_id"].to_pylist(), batch["anchors"], batch["long_anchors"])
+            found = [chain for doc in docs for chain in doc]
             yield pa.RecordBatch.from_struct_array(pa.array(found, row_type))
 
     matches = "array<struct<start: int, source_start: int, length: int>>"
     return anchors.mapInArrow(chains, f"doc_id long, source_id long, matches {matches}")
 
 
+def _not_implied(
+    long: Iterable[tuple[int, Match]], short: Iterable[tuple[int, Match]], seed_words: int
+) -> Iterator[tuple[int, Match]]:
+    """Skip the long matches that only add rims to a short one: its alignment will cover them."""
+    ends = {(source_id, match.start, match.source_start): match.end for source_id, match in short}
+    for source_id, match in long:
+        inner = ((source_id, match.start + i, match.source_start + i) for i in range(seed_words))
+        if all(ends.get(start, 0) <= match.end - seed_words for start in inner):
+            yield source_id, match
+
+
 def _align(chains: DataFrame, suspects: DataFrame, min_words: int, edit_rate: float) -> DataFrame:
     """The passages along the chains. A chain travels with its words and a margin, never a text."""
     head, tail = F.col("matches")[0], F.element_at("matches", -1)
@@ -232,25 +250,24 @@ def _align(chains: DataFrame, suspects: DataFrame, min_words: int, edit_rate: fl
     return flat_map_rows(chains, align, f"doc_id long, digest long, source_id long, {numbers}")
 
 
-def _matches(anchors: pa.Array, seed_words: int) -> Iterator[tuple[int, Match]]:
+def _matches(anchors: pa.ListScalar, seed_words: int) -> Iterator[tuple[int, Match]]:
     """Merge the seeds that touch on one diagonal into exact matches, each with its source."""
-    start, source, source_start = (field.to_numpy() for field in anchors.flatten())
-    order = np.lexsort([start, start - source_start, source])
-    start, source, source_start = start[order], source[order], source_start[order]
-    step = np.diff(start)
-    joins = (source[1:] == source[:-1]) & (step == np.diff(source_start)) & (step <= seed_words)
-    first = np.flatnonzero(np.append(True, ~joins))
-    length = start[np.append(first[1:], len(start)) - 1] + seed_words - start[first]
-    table = np.stack([source[first], source_start[first], length, start[first]])
+    start, source, source_start = (field.to_numpy() for field in anchors.values.flatten())
+    table = np.array([start, source_start - start, source])
+    table = table[:, np.lexsort(table)]
+    step, turn, switch = table[:, 1:] - table[:, :-1]
+    breaks = np.flatnonzero((step > seed_words) | (turn != 0) | (switch != 0))
+    firsts, lasts = table[:, [0, *(breaks + 1)]].T.tolist(), table[0, [*breaks, -1]].tolist()
 
     # In periodic text the same words of the source match at every period. Of those that start
     # within one match's length, the first and the last cover the rest.
-    table = table[:, np.lexsort(table[::-1])]
-    kind = np.vstack([table[:3], table[3] // table[2]])
-    alike = (kind[:, 1:] == kind[:, :-1]).all(axis=0)
-    needed = ~(np.append(False, alike) & np.append(alike, False))
-    for source_id, there, size, here in table[:, needed].T.tolist():
-        yield source_id, Match(here, there, size)
+    alike = defaultdict(list)
+    for (here, shift, source_id), last in zip(firsts, lasts, strict=True):
+        length = last + seed_words - here
+        alike[source_id, here + shift, length, here // length].append(here)
+    for (source_id, there, length, _), starts in alike.items():
+        for here in {min(starts), max(starts)}:
+            yield source_id, Match(here, there, length)
 
 
 def _packed_words(texts: pa.Array) -> pa.Array:
@@ -263,10 +280,10 @@ def _unpacked(words: bytes) -> np.ndarray:
     return np.frombuffer(words, np.uint32)
 
 
-def _window_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """A multilinear 64-bit hash of every `size` word hashes in a row."""
+def _window_hashes(words: np.ndarray, size: int, starts: np.ndarray | slice) -> np.ndarray:
+    """A multilinear 64-bit hash of the `size` word hashes from each start."""
     factors = np.random.PCG64(0).random_raw(size) | np.uint64(1)
-    return (sliding_window_view(words.astype(np.uint64), size) @ factors).view(np.int64)
+    return sum(words[i:][starts] * factor for i, factor in enumerate(factors)).view(np.int64)
 
 
 def _seed_batch(seeds: np.ndarray, doc_ids, starts: np.ndarray) -> pa.RecordBatch:
