@@ -44,7 +44,9 @@ def apply_to_texts(
     return F.arrow_udf(over_slices, result_type)(F.make_valid_utf8(text))
 
 
-def flat_map_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+def flat_map_rows(
+    rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str
+) -> DataFrame:
     """The tuples that `expand` yields when called with each row's columns as keywords.
 
     This is for sequential work on rows that joins have narrowed down, such as aligning one pair.

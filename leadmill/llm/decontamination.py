@@ -35,9 +35,9 @@ def contamination_report(
     A document is contaminated if it has hit words and they are at least `min_percent` of its words.
     """
     n_words = F.coalesce(F.regexp_count("text", F.lit(f"[^{_SEPARATORS}]++")), F.lit(0))
-    sized = texts_of(docs).select(F.struct(*KEY).alias("key"), n_words.cast("long").alias("n_words"))
-    hits = find_hits(docs, benchmark, window_words)
-    hits = hits.select(F.struct(*KEY).alias("key"), "item_ids", "spans")
+    key = F.struct(*KEY).alias("key")
+    sized = texts_of(docs).select(key, n_words.cast("long").alias("n_words"))
+    hits = find_hits(docs, benchmark, window_words).select(key, "item_ids", "spans")
     return sized.join(hits, "key", "left").select(
         "key.doc_id",
         "n_words",
@@ -105,7 +105,8 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
     """Each distinct `window` with its `length` in words, its `hash` and its `item_ids`."""
     items = benchmark.select(F.col("item_id").cast("string"), _words(F.col("text")).alias("words"))
     items = items.where(F.size("words") > 0)
-    windows = _with_windows(items.withColumn("length", F.least(F.size("words"), F.lit(window_words))))
+    length = F.least(F.size("words"), F.lit(window_words))
+    windows = _with_windows(items.withColumn("length", length))
     return windows.groupBy(F.array_join(_window(), " ").alias("window"), "length", "hash").agg(
         F.collect_set("item_id").alias("item_ids")
     )

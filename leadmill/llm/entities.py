@@ -107,7 +107,8 @@ _DETECTORS = (
     _Detector(
         "phone",
         r"(?<![\w+])(?:\+(?:[17]|[0-9]{2,3}?)|8(?=[ -]?\())[ .-]?"
-        r"(?P<value>(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}?)(?![.-]?[0-9]| [0-9]{2}\b)",
+        r"(?P<value>(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}?)"
+        r"(?![.-]?[0-9]| [0-9]{2}\b)",
         "[0-9]",
         lambda value: 7 <= len(value) <= 12,
     ),
@@ -144,7 +145,8 @@ def _formatted(text: str) -> Iterator[tuple[int, int, Mention]]:
             slots = [m.start() for m in re.compile(keep).finditer(text, *match.span("value"))]
             value = "".join(text[slot] for slot in slots)
             if accept(value):
-                yield *match.span(), Mention(kind, value if kind == "secret" else _lower(value), slots)
+                value = value if kind == "secret" else _lower(value)
+                yield *match.span(), Mention(kind, value, slots)
 
 
 def _names(text: str) -> Iterator[tuple[int, int, Mention]]:
@@ -165,7 +167,9 @@ def _names(text: str) -> Iterator[tuple[int, int, Mention]]:
 
 def _name_part(word: str) -> tuple[str, str]:
     word = _lower(word)
-    return ("given_name", word) if word in _KNOWN_NAMES else ("surname", _GENDERED_ENDING.sub("", word))
+    if word in _KNOWN_NAMES:
+        return "given_name", word
+    return "surname", _GENDERED_ENDING.sub("", word)
 
 
 def _lower(value: str) -> str:

@@ -38,7 +38,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     language = document_language(F.col("text"), train_language_model(docs.where(~held_out)))
     predicted = texts_of(docs).select("doc_id", held_out.alias("held_out"), language.alias("best"))
-    return predicted.select("doc_id", "held_out", F.col("best.lang").alias("lang_pred"), "best.score")
+    return predicted.select(
+        "doc_id", "held_out", F.col("best.lang").alias("lang_pred"), "best.score"
+    )
 
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ def dedupe_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> Dat
 
 def line_dedup_report(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
     """One row per input row: `doc_id`, the remaining `text`, `n_lines` and `n_deleted`."""
-    joined, found = with_findings(docs.select("doc_id", "text"), common_blocks(docs, min_block_chars))
+    blocks = common_blocks(docs, min_block_chars)
+    joined, found = with_findings(docs.select("doc_id", "text"), blocks)
     return joined.select(
         "doc_id",
         _remaining_text(found).alias("text"),
@@ -174,7 +175,7 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
 
 def _overlapping_pairs(outlines: DataFrame, rare_holders: int) -> DataFrame:
-    """Documents with an earlier `source`, and the first and last line that tie them on each side."""
+    """Documents with an earlier `source`, and the first and last shared line on each side."""
     whole = F.struct(F.col("digest").alias("hash"), F.col("n_chars").alias("size"))
     held = (
         outlines.select("*", F.posexplode(F.array_append("lines", whole)).alias("at", "line"))

@@ -117,7 +117,8 @@ def _encode_in_chunks(texts: DataFrame, vocabulary: Vocabulary, chunk_chars: int
         text, room = vocabulary.normalize(pa.array([text]))[0].as_py(), vocabulary.max_length
         for chunk, start in enumerate(range(0, max(len(text), 1), chunk_chars)):
             origin, end = max(start - room, 0), min(start + chunk_chars, len(text))
-            yield row, chunk, doc_id, digest, text[origin : end + room], start - origin, end - origin
+            excerpt = text[origin : end + room]
+            yield row, chunk, doc_id, digest, excerpt, start - origin, end - origin
 
     def transfers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,7 +170,8 @@ def _transfer_matrices(chunks: pa.RecordBatch, vocabulary: Vocabulary) -> pa.Rec
     for i, chunk in enumerate(chunks.select(["text", "start", "end"]).to_pylist()):
         text, start, end = chunk.values()
         entries, exits = _states(text, start, vocabulary), _states(text, end, vocabulary)
-        inner = borders[pretokens.bounds[i] : pretokens.bounds[i + 1]] - borders[pretokens.bounds[i]]
+        first, last = pretokens.bounds[i : i + 2]
+        inner = borders[first:last] - borders[first]
         inner = inner[(inner >= start + room) & (inner <= end - room)]
         if len(inner):
             text, end = text[: inner[0]] + _ELLIPSIS + text[inner[-1] :], end - np.ptp(inner) + 1

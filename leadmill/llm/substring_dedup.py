@@ -71,14 +71,14 @@ def repeated_passages(
     anchors = _anchors(_minimizers(texts, seed_words))
     # The seeds of an exact passage span at least this many words; a lone short line does not.
     min_span = min(2 * seed_words, min_words - 2 * (seed_words - 1))
-    starts = F.col("anchors.start")
-    anchors = store(anchors.where(F.array_max(starts) - F.array_min(starts) + seed_words >= min_span))
+    extent = F.array_max("anchors.start") - F.array_min("anchors.start") + seed_words
+    anchors = store(anchors.where(extent >= min_span))
 
     words = apply_to_texts(F.col("text"), _packed_words, "binary").alias("words")
     suspects = texts.join(anchors, "doc_id").dropDuplicates(KEY)
     suspects = store(suspects.select(*KEY, "anchors", words))
     long_anchors = _anchors(store(_unsettled_windows(suspects, seed_words, min_words)))
-    anchors = anchors.join(long_anchors.withColumnRenamed("anchors", "long_anchors"), "doc_id", "left")
+    anchors = anchors.join(long_anchors.toDF("doc_id", "long_anchors"), "doc_id", "left")
     chains = store(_chains(anchors, seed_words, min_span, min_words))
     aligned = _align(chains, suspects, min_words, 1 - min_similarity)
 
@@ -87,8 +87,8 @@ def repeated_passages(
         for passage in sorted(found, key=lambda p: (p["start"], -p["end"], *p.values())):
             if not passages or passage["end"] > passages[-1]["end"]:
                 passages.append(passage)
-                start = spans.pop()[0] if spans and passage["start"] <= spans[-1][1] else passage["start"]
-                spans.append((start, passage["end"]))
+                overlaps = spans and passage["start"] <= spans[-1][1]
+                spans.append((spans.pop()[0] if overlaps else passage["start"], passage["end"]))
         yield doc_id, digest, passages, spans
 
     found = aligned.groupBy(*KEY).agg(F.collect_set(F.struct(*_PASSAGE)).alias("found"))
@@ -139,18 +139,19 @@ def _minimizers(texts: DataFrame, seed_words: int) -> DataFrame:
             chosen = within_text + least[within_text]
             chosen = chosen[np.diff(chosen, prepend=-1) > 0]
             text = text[chosen]
-            yield _seed_batch(hashes[chosen], some["doc_id"].take(text), chosen - words.bounds[text])
+            starts = chosen - words.bounds[text]
+            yield _seed_batch(hashes[chosen], some["doc_id"].take(text), starts)
 
     return texts.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(seeds, _SEEDS)
 
 
 def _anchors(seeds: DataFrame) -> DataFrame:
     """Per document, its shared seeds with their first occurrence, which may be its own."""
-    first = F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("source_start")))
+    place = F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("source_start"))
     shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     shared = store(shared.where(F.col("low") < F.col("high")).select("seed"))
     held = store(seeds.join(shared.hint("shuffle_hash"), "seed"))
-    firsts = store(held.groupBy("seed").agg(first.alias("first")))
+    firsts = store(held.groupBy("seed").agg(F.min(place).alias("first")))
     anchor = F.struct("start", "first.source_id", "first.source_start")
     return held.join(firsts, "seed").groupBy("doc_id").agg(F.collect_list(anchor).alias("anchors"))
 
@@ -200,7 +201,9 @@ def _chains(anchors: DataFrame, seed_words: int, min_span: int, min_words: int)
 
     def chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs = map(chains_of, batch["doc_id"].to_pylist(), batch["anchors"], batch["long_anchors"])
+            docs = map(
+                chains_of, batch["doc_id"].to_pylist(), batch["anchors"], batch["long_anchors"]
+            )
             found = [chain for doc in docs for chain in doc]
             yield pa.RecordBatch.from_struct_array(pa.array(found, row_type))
 

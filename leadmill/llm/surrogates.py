@@ -29,7 +29,7 @@ from leadmill.llm.spans import let
 # A character is replaced by one of its own alphabet, which keeps words pronounceable.
 _ALPHABETS = (string.digits, "aeiouy", "bcdfghjklmnpqrstvwxz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ")
 _HEX_DIGITS = "0123456789abcdef"
-# After so many collisions a format counts as used up, and each further draw is one character longer.
+# After so many collisions a format counts as used up, and each further draw is a character longer.
 _DRAWS_PER_FORMAT = 8
 _ENTITY = ["kind", "value"]
 
@@ -120,7 +120,8 @@ def _replacements(docs: DataFrame, key: str | None) -> DataFrame:
     def render(doc_id, digest, kind, surface, start, end, slots, surrogate) -> Iterator[tuple]:
         yield doc_id, digest, kind, (start, end, _pour(surrogate, surface, slots, kind != "secret"))
 
-    layout = "doc_id long, digest long, kind string, edit struct<start: int, end: int, text: string>"
+    edit = "struct<start: int, end: int, text: string>"
+    layout = f"doc_id long, digest long, kind string, edit {edit}"
     edits = flat_map_rows(mentions.join(surrogates, _ENTITY).drop("value"), render, layout)
     return store(
         edits.groupBy(*KEY).agg(
@@ -204,7 +205,8 @@ def _email(value: str, random: Random) -> str:
 
 
 def _phone(value: str, random: Random) -> str:
-    return (value[0] if value[0] in "01" else random.choice("23456789")) + _scramble(value[1:], random)
+    first = value[0] if value[0] in "01" else random.choice("23456789")
+    return first + _scramble(value[1:], random)
 
 
 def _card(value: str, random: Random) -> str:

@@ -30,7 +30,7 @@ def token_count(text: Column, vocabulary: Vocabulary) -> Column:
 
 
 def token_totals(docs: DataFrame, vocabulary: Vocabulary, by: Sequence[str] = ()) -> DataFrame:
-    """`n_docs` and `n_tokens` for each `group`, a struct of the columns `by`. Repeated rows count."""
+    """`n_docs` and `n_tokens` per `group`, a struct of the columns `by`. Repeated rows count."""
     group, tokens = F.struct(*by).alias("group"), token_count(F.col("text"), vocabulary)
     counted = docs.select(group, tokens.alias("tokens")).groupBy("group")
     return counted.agg(F.count("*").alias("n_docs"), F.sum("tokens").alias("n_tokens"))

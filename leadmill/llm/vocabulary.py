@@ -168,7 +168,8 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     def ids_of(kind: int) -> dict[str, int]:
         return {piece.piece: i for i, piece in enumerate(model.pieces) if piece.type == kind}
 
-    scores, unknown_id = np.array([piece.score for piece in model.pieces]), kinds.index(_KIND.UNKNOWN)
+    unknown_id = kinds.index(_KIND.UNKNOWN)
+    scores = np.array([piece.score for piece in model.pieces])
     scores[unknown_id] = scores.min() - _UNKNOWN_PENALTY
     return Vocabulary(
         serialized_model=serialized,

@@ -77,7 +77,9 @@ def test_odd_texts(spark, model):
 def test_training_skips_unusable_rows_and_counts_copies_once(spark):
     rows = [(1, "aaa aab", "x"), (1, "aaa aab", "x"), (None, "zzz zzy", "y"), (3, None, "n")]
     rows += [(4, "123", "n"), (5, "mmm", None)]
-    model = train_language_model(metadata_frame(spark, rows, "doc_id long, text string, lang string"))
+    model = train_language_model(
+        metadata_frame(spark, rows, "doc_id long, text string, lang string")
+    )
     assert model.languages == ["x", "y"]
     found = apply_to(spark, lambda text: document_language(text, model)["lang"], ["aab", "zzy zz"])
     assert found == ["x", "y"]

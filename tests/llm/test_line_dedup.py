@@ -58,7 +58,9 @@ def test_blocks_go_from_the_later_document(spark):
 
 def test_a_rare_line_leads_to_its_previous_holder(spark):
     one, two, three = "first part", "second part", "third part"
-    docs = {1: [one, A], 2: [two, B], 3: [three, C], 4: [D, one, two, three], 5: [one, two, three, E]}
+    docs = {
+        1: [one, A], 2: [two, B], 3: [three, C], 4: [D, one, two, three], 5: [one, two, three, E]
+    }
     assert deduplicated(spark, docs) == {**docs, 5: [E]}
 
 

@@ -68,7 +68,9 @@ def test_odd_texts_and_rows(spark):
     rows += [(8, giant + " tail"), (4, "One"), (None, "one"), (None, "alone here")]
     groups = near_duplicate_groups(corpus(spark, rows))
     components = [1, 1, 1, 4, 4, 6, 7, 7, 4, 4, None]
-    expected = [(i, signed(simhash(text)), c) for (i, text), c in zip(rows, components, strict=True)]
+    expected = [
+        (i, signed(simhash(text)), c) for (i, text), c in zip(rows, components, strict=True)
+    ]
     found = rows_of(groups, "doc_id", "fingerprint", "component_id")
     assert sorted(found, key=str) == sorted(expected, key=str)
 

@@ -30,7 +30,8 @@ def replaced(spark, *texts, key=KEY) -> list[str]:
         ("4111 1111 1111 1111 and 10.0.0.7.", [("card", "4" + "1" * 15), ("ipv4", "10.0.0.7")]),
         ("2001:DB8::7 078-05-1120", [("ipv6", "2001:db8::7"), ("ssn", "078051120")]),
         ("DE89 3704 0044 0532 0130 00", [("iban", "de89370400440532013000")]),
-        ('password = "Open-Sesame" AKIA' + "X" * 16, [("secret", "Open-Sesame"), ("secret", "X" * 16)]),
+        ('password = "Open-Sesame"', [("secret", "Open-Sesame")]),
+        ("AKIA" + "X" * 16, [("secret", "X" * 16)]),
         ("Then Dr. O'Hara's cat", [("surname", "o'hara")]),
         ("Version 2.0, 1.2.3.4.5, 999.1.1.1, 12:30:45, 2024-01-15, 1700000000, New York", []),
         ("A token: something. Anna came at +5 degrees, std::vector, 0.1234567890123456", []),
@@ -40,8 +41,11 @@ def test_detection(text, expected):
     assert [mention[:2] for mention in find_mentions(text)] == expected
 
 
-def test_sample_documents_lose_their_personal_data_and_nothing_else(spark, tables, sample_documents):
-    personal = r"\S+@\S+\.com|\(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|\d+\.\d+\.\d+\.\d+|[0-9a-f]{40}|AKIA\w+"
+def test_sample_documents_lose_their_personal_data_and_nothing_else(
+    spark, tables, sample_documents
+):
+    personal = r"\S+@\S+\.com|\(\d{3}\) \d{3}-\d{4}|\b\d{16}\b"
+    personal += r"|\d+\.\d+\.\d+\.\d+|[0-9a-f]{40}|AKIA\w+"
     texts = {doc["doc_id"]: doc["text"] for doc in sample_documents}
     rows = pseudonymized_documents(spark, tables).collect()
     assert len(rows) == len(texts) and sum(row.n_replaced for row in rows) > 50
@@ -96,7 +100,8 @@ def test_a_crowded_format_still_gives_distinct_unreal_surrogates(spark):
 def test_the_key_decides_the_surrogates(spark):
     text = "someone@example.com"
     assert replaced(spark, text) == replaced(spark, text, "other@example.com")[:1]
-    assert replaced(spark, text) != replaced(spark, text, key=None) == replaced(spark, text, key=None)
+    keyless = replaced(spark, text, key=None)
+    assert replaced(spark, text) != keyless == replaced(spark, text, key=None)
 
 
 def test_odd_texts_and_rows(spark):

@@ -50,7 +50,9 @@ def encoded(spark, texts, vocabulary, chunk_chars) -> list[list[int]]:
 
 def test_sample_documents_get_the_ids_of_the_model(spark, tables, sample_documents, vocabulary):
     ids = encoder_of(vocabulary).encode([doc["text"] for doc in sample_documents])
-    expected = sorted((d["doc_id"], i, len(i), True) for d, i in zip(sample_documents, ids, strict=True))
+    expected = sorted(
+        (d["doc_id"], i, len(i), True) for d, i in zip(sample_documents, ids, strict=True)
+    )
     assert rows_of(encoded_documents(spark, tables)) == expected
     assert rows_of(document_token_counts(spark, tables)) == [(row[0], row[2]) for row in expected]
 
@@ -113,7 +115,9 @@ def test_totals_by_group(spark, vocabulary):
     docs = corpus(spark, [(1, "a b"), (1, "a b"), (2, None), (None, "c")])
     assert rows_of(token_totals(docs, vocabulary), "n_docs", "n_tokens") == [(4, 5)]
     by_id = token_totals(docs, vocabulary, ["doc_id"])
-    assert rows_of(by_id, "group.doc_id", "n_docs", "n_tokens") == [(None, 1, 1), (1, 2, 4), (2, 1, 0)]
+    assert rows_of(by_id, "group.doc_id", "n_docs", "n_tokens") == [
+        (None, 1, 1), (1, 2, 4), (2, 1, 0)
+    ]
 
 
 def test_counting_needs_no_shuffle(spark, tables, vocabulary):

@@ -11,7 +11,9 @@ from tests.support import assert_matches_sql, rows_of
 
 def vectors(spark, rows):
     extended = [(*row, "extra", "extra") for row in rows]
-    return metadata_frame(spark, extended, "vec_id long, vector array<long>, shard string, score string")
+    return metadata_frame(
+        spark, extended, "vec_id long, vector array<long>, shard string, score string"
+    )
 
 
 def test_sample_embeddings_match_sql(spark, tables):
@@ -45,7 +47,9 @@ def test_odd_vectors(spark):
     big = 2**40 + 1
     rows = [(1, [1, 2]), (1, [1, 2]), (2, [3]), (3, []), (4, None), (5, [1, None]), (None, [9, 9])]
     rows += [(6, [0, big]), (7, [0, -(2**62)])]
-    found = top_inner_products(vectors(spark, [(1, [1, 2**20 + 1]), (9, None)]), vectors(spark, rows), 9)
+    found = top_inner_products(
+        vectors(spark, [(1, [1, 2**20 + 1]), (9, None)]), vectors(spark, rows), 9
+    )
     scores = [(6, big * (2**20 + 1)), (1, 2**21 + 3), (2, 3), (3, 0), (7, -(2**63))]
     assert rows_of(found) == [(1, rank, *pair) for rank, pair in enumerate(scores, 1)]
 
@@ -60,4 +64,5 @@ def test_vectors_that_are_not_finite_take_no_part(spark, tmp_path):
 
 def test_empty_inputs(spark):
     some, none = vectors(spark, [(1, [1])]), vectors(spark, [])
-    assert top_inner_products(some, none, 3).count() == top_inner_products(none, some, 3).count() == 0
+    assert top_inner_products(some, none, 3).count() == 0
+    assert top_inner_products(none, some, 3).count() == 0
