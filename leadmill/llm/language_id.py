@@ -74,8 +74,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit a model on at most `docs_per_language` whole documents of each value of `lang`.
 
-    They are those with the smallest hash of their text, so the choice does not depend on the order
-    of the rows. Rows with a null `lang` or without a letter are ignored, and copies count once.
+    Texts are hashed into that many bins and one is taken from each, whatever the order of the rows.
+    Rows with a null `lang` or without a letter are ignored, and copies count once.
     Without any rows the model calls everything `und`. More than `MAX_LANGUAGES` is an error.
     """
     sample = _training_sample(labelled, docs_per_language)
@@ -181,10 +181,10 @@ def _training_sample(labelled: DataFrame, docs_per_language: int) -> DataFrame:
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     by_language = Window.partitionBy("lang")
     chosen = (
-        usable.groupBy("lang", "digest")
-        .agg(F.min("doc_id").alias("first_id"))
+        usable.groupBy("lang", F.pmod("digest", F.lit(docs_per_language)))
+        .agg(F.min(F.struct("digest", F.col("doc_id").alias("first_id"))).alias("least"))
+        .select("lang", "least.*")
         .withColumn("rank", F.row_number().over(by_language.orderBy("digest")))
-        .where(F.col("rank") <= docs_per_language)
         .withColumn("n_docs", F.count("*").over(by_language))
     )
     copies = usable.join(broadcast_if_small(store(chosen)), ["lang", "digest"])
@@ -277,7 +277,9 @@ def _has_letter(words: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(words, r"\pL").to_numpy(zero_copy_only=False)
 
 
-def _sums(groups: np.ndarray, table: np.ndarray, picks: np.ndarray | slice, size: int) -> np.ndarray:
+def _sums(
+    groups: np.ndarray, table: np.ndarray, picks: np.ndarray | slice, size: int
+) -> np.ndarray:
     """For each row of `table`, its picked entries summed by group."""
     return np.stack([np.bincount(groups, row[picks], size) for row in table])
 
