@@ -68,7 +68,7 @@ def repeated_passages(
     if min_words < 3 * seed_words - 2 or not 0 < min_similarity < 1:
         raise ValueError("passages must be three seeds long, and the similarity between 0 and 1")
     texts = texts_of(docs).where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    anchors = _anchors(_minimizers(texts, seed_words))
+    anchors = _anchors(_shared(_minimizers(texts, seed_words)))
     # The seeds of an exact passage span at least this many words; a lone short line does not.
     min_span = min(2 * seed_words, min_words - 2 * (seed_words - 1))
     extent = F.array_max("anchors.start") - F.array_min("anchors.start") + seed_words
@@ -140,20 +140,25 @@ def _minimizers(texts: DataFrame, seed_words: int) -> DataFrame:
             chosen = chosen[np.diff(chosen, prepend=-1) > 0]
             text = text[chosen]
             starts = chosen - words.bounds[text]
-            yield _seed_batch(hashes[chosen], some["doc_id"].take(text), starts)
+            yield _seed_batch(hashes[chosen], some["doc_id"].take(text), starts, seed_words)
 
     return texts.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(seeds, _SEEDS)
 
 
+def _shared(seeds: DataFrame) -> DataFrame:
+    """The occurrences of the seeds that several documents have. Most seeds end here, narrowly."""
+    holders = seeds.groupBy("seed").agg((F.min("doc_id") < F.max("doc_id")).alias("several"))
+    shared = store(holders.where("several").select("seed"))
+    return store(seeds.join(shared.hint("shuffle_hash"), "seed"))
+
+
 def _anchors(seeds: DataFrame) -> DataFrame:
     """Per document, its shared seeds with their first occurrence, which may be its own."""
     place = F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("source_start"))
-    shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    shared = store(shared.where(F.col("low") < F.col("high")).select("seed"))
-    held = store(seeds.join(shared.hint("shuffle_hash"), "seed"))
-    firsts = store(held.groupBy("seed").agg(F.min(place).alias("first")))
-    anchor = F.struct("start", "first.source_id", "first.source_start")
-    return held.join(firsts, "seed").groupBy("doc_id").agg(F.collect_list(anchor).alias("anchors"))
+    firsts = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.max("doc_id").alias("last"))
+    firsts = store(firsts.where(F.col("first.source_id") < F.col("last")).select("seed", "first.*"))
+    anchors = F.collect_list(F.struct("start", "source_id", "source_start")).alias("anchors")
+    return seeds.join(firsts.hint("shuffle_hash"), "seed").groupBy("doc_id").agg(anchors)
 
 
 def _unsettled_windows(suspects: DataFrame, seed_words: int, min_words: int) -> DataFrame:
@@ -176,7 +181,7 @@ def _unsettled_windows(suspects: DataFrame, seed_words: int, min_words: int) ->
             starts = list(map(windows_of, some["anchors"], np.diff(bounds)))
             text, starts = owners(list(map(len, starts))), np.concatenate(starts)
             hashes = _window_hashes(words, min_words, bounds[text] + starts)
-            yield _seed_batch(hashes, some["doc_id"].take(text), starts)
+            yield _seed_batch(hashes, some["doc_id"].take(text), starts, min_words)
 
     return suspects.select("doc_id", "anchors", "words").mapInArrow(seeds, _SEEDS)
 
@@ -289,5 +294,12 @@ def _window_hashes(words: np.ndarray, size: int, starts: np.ndarray | slice) ->
     return sum(words[i:][starts] * factor for i, factor in enumerate(factors)).view(np.int64)
 
 
-def _seed_batch(seeds: np.ndarray, doc_ids, starts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"seed": seeds, "doc_id": doc_ids, "start": starts.astype(np.int32)})
+def _seed_batch(
+    seeds: np.ndarray, doc_ids: pa.Array, starts: np.ndarray, seed_words: int
+) -> pa.RecordBatch:
+    """Rows of seeds. Inside a run of one repeated word, seeds that just touch cover the others."""
+    repeats = np.zeros(len(seeds) + 1, bool)
+    repeats[1:-1] = (seeds[1:] == seeds[:-1]) & (np.diff(starts) == 1)
+    covered = repeats[:-1] & repeats[1:] & (starts % seed_words > 0)
+    columns = {"seed": seeds, "doc_id": doc_ids, "start": starts.astype(np.int32)}
+    return pa.record_batch(columns).filter(pa.array(~covered))
