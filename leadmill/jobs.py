@@ -57,6 +57,7 @@ from leadmill.plans.patients.identity import (
     patient_identity_clusters,
     related_party_groups,
 )
+from leadmill.plans.patients.retention import patient_data_retention
 from leadmill.plans.patients.returns import duplicate_leads, primary_to_repeat
 from leadmill.plans.patients.value import approx_distinct_patients, patient_value
 from leadmill.plans.reporting.audits import fact_load_audit, unreported_revenue
@@ -99,6 +100,7 @@ from leadmill.plans.revenue.managers import (
     rolling_manager_revenue,
 )
 from leadmill.plans.revenue.marketing import channel_performance, multi_touch_attribution
+from leadmill.plans.revenue.mart import sales_mart_build
 from leadmill.streaming.activity import stream_edit_sessions, stream_idle_lead_alerts
 from leadmill.streaming.leads import (
     stream_contact_enrichment,
@@ -173,6 +175,7 @@ _ALL = (
     multi_touch_attribution,
     approx_payment_quantiles,
     payment_corrections,
+    sales_mart_build,
     visit_funnel,
     doctor_conversion,
     loss_reasons,
@@ -192,6 +195,7 @@ _ALL = (
     related_party_groups,
     approx_distinct_patients,
     similar_contact_pairs,
+    patient_data_retention,
     stream_page_ingest,
     stream_lead_state,
     stream_new_lead_counts,

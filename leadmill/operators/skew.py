@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.functions.literals import constant_map
-from leadmill.runtime import task_count
+from leadmill.runtime import MAX_BROADCAST_BYTES, input_bytes, task_count
 
 # A key with fewer rows than this is never worth splitting.
 HOT_ROWS_SETTING = "spark.leadmill.hotKeyMinRows"
@@ -118,3 +118,12 @@ def skew_join(
     if fans_out:
         dealt = dealt.repartition(task_count(left.sparkSession), *on, "_piece").hint("merge")
     return dealt.join(copied, [*on, "_piece"], how).drop("_piece")
+
+
+def lookup_join(
+    rows: DataFrame, stored: DataFrame, on: Sequence[str], *, spread_by: Sequence[str]
+) -> DataFrame:
+    """A left join to a stored table: broadcast if its files are small, else salted where hot."""
+    if input_bytes(stored) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(stored), list(on), "left")
+    return skew_join(rows, stored, on, "left", spread_by=spread_by)

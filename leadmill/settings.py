@@ -60,3 +60,7 @@ def export_cutoff(day: date) -> int:
     """The start of a day's export in epoch seconds. Leads edited later wait for the next one."""
     local_zone = timezone(timedelta(seconds=UTC_OFFSET_SECONDS))
     return int(datetime.combine(day, EXPORT_STARTS_AT, local_zone).timestamp())
+
+
+# Closed leads that were last edited before this epoch second lose their personal data.
+RETENTION_LIMIT = export_cutoff(REPORT_DAY - timedelta(days=365))

@@ -13,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from leadmill.folders import Folder
 from leadmill.operators.dedupe import newest
@@ -397,6 +397,51 @@ class KeyedTable(LogTable):
         return rows.where("_present").select(*log.columns).drop(*_LOG_COLUMNS)
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written to the folder `part`, which no commit names yet."""
+
+    part: str
+    rows: DataFrame
+
+
+class TableGroup:
+    """Named tables that one commit replaces together, so readers never see a mix of two loads."""
+
+    def __init__(self, folder: Folder):
+        self.spark = folder.spark
+        self._table = Table(folder)
+
+    def exists(self) -> bool:
+        return self._table.exists()
+
+    def current(self) -> Commit | None:
+        return self._table.current()
+
+    def superseded(self) -> list[str]:
+        return self._table.superseded()
+
+    def read(self) -> dict[str, DataFrame]:
+        """All tables by name, as of one commit."""
+        commit = self._table._required()
+        schemas = StructType.fromJson(commit.schema)
+        parts = commit.parts.items()
+        return {name: self._scan(part, schemas[name].dataType) for name, part in parts}
+
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write one table's rows, to be built on and checked before they are published."""
+        part = self._table._write_folder(rows)
+        return Draft(part, self._scan(part, rows.schema))
+
+    def publish(self, drafts: Mapping[str, Draft], note: Mapping[str, Any] | None = None) -> None:
+        parts = {name: draft.part for name, draft in drafts.items()}
+        schemas = [StructField(name, draft.rows.schema) for name, draft in drafts.items()]
+        self._table._commit(self.current(), parts, StructType(schemas), note)
+
+    def _scan(self, part: str, schema: StructType) -> DataFrame:
+        return self._table._scan([(self._table.folder / part).path], schema)
+
+
 def _commit_name(number: int) -> str:
     return f"{number:012d}.json"
 

@@ -7,7 +7,14 @@ from pyspark.sql import SparkSession
 from leadmill.folders import Folder, scratch_folder
 from leadmill.settings import SOURCES
 from leadmill.sources.csv_export import CsvTable
-from leadmill.sources.tables import MAX_ROWS_PER_FILE, DatedTable, KeyedTable, LogTable, Table
+from leadmill.sources.tables import (
+    MAX_ROWS_PER_FILE,
+    DatedTable,
+    KeyedTable,
+    LogTable,
+    Table,
+    TableGroup,
+)
 
 
 class Warehouse:
@@ -71,5 +78,15 @@ class Warehouse:
     def outbox(self) -> DatedTable:
         return self.dated("outbox", "report_date")
 
+    @property
+    def sales_mart(self) -> TableGroup:
+        """The tables `payments`, `managers`, `stages` and `patients`."""
+        return TableGroup(self.folder / "sales_mart")
+
+    @property
+    def retained(self) -> TableGroup:
+        """`lead_docs` and `crm_contacts` without expired personal data, and the log `erased`."""
+        return TableGroup(self.folder / "retained")
+
     def _fact_table(self, name: str) -> DatedTable:
         return DatedTable(self.folder / name, "fact_date", ["fact_index"], index="fact_index")

@@ -57,3 +57,9 @@ def small_keys_are_hot(spark):
     spark.conf.set(HOT_ROWS_SETTING, "20")
     yield
     spark.conf.unset(HOT_ROWS_SETTING)
+
+
+@pytest.fixture
+def lookups_are_large(small_keys_are_hot, monkeypatch):
+    """Make every stored lookup too large to broadcast, so that its hot keys are salted."""
+    monkeypatch.setattr("leadmill.operators.skew.MAX_BROADCAST_BYTES", 0)
