@@ -117,7 +117,7 @@ def stream_lead_state(
         owned = with_user_name(
             rows[leads.columns], users, "responsible_user_id", "responsible_user"
         )
-        return with_stage_name(owned, stages)
+        return with_stage_name(owned, stages).withColumn("price", or_zero("price"))
 
     job.catch_up(leads, lambda rows, batch: table.upsert(named(rows), batch=batch), mode="update")
     # Names are looked up again on reading, so that a renaming shows on leads that nobody edits.
@@ -126,7 +126,7 @@ def stream_lead_state(
         "doc_id",
         "updated_at",
         "status_id",
-        or_zero("price"),
+        "price",
         "responsible_user",
         "etap_sdelki",
         "deliveries",
