@@ -19,13 +19,20 @@ from leadmill.settings import (
     SEGMENT,
     TREATED_ON,
     WON,
+    export_cutoff,
 )
-from tests.odd_tables import write_tables
+from tests.odd_tables import REPORT_NOON, write_tables
 from tests.support import assert_same_rows, rows_of
 
 JANUARY = date(2024, 1, 1)
 DECEMBER = date(2023, 12, 1)
 WEEK = 604_800
+MIDNIGHT = REPORT_NOON + 12 * 3600
+ROSTER = [{"line_no": n, "manager": "M", "clinic": clinic} for n, clinic in enumerate("AB")]
+SLOT_FIELDS = [
+    {"entry_no": n, "source": "msc", "entity": "lead", "field_id": n, "name": name}
+    for n, name in enumerate(["Дата оплаты 1", "Сумма оплаты 1"], 1)
+]
 
 
 def day(offset: int) -> date:
@@ -50,6 +57,24 @@ def versions(names: str, *rows: tuple) -> list[dict]:
     ]
 
 
+def parties(names: str, *rows: tuple) -> list[dict]:
+    """Fetches of contacts or companies in landing order, from their id and the named members."""
+    return [
+        {"source": "msc", "doc_id": doc_id, **dict(zip(["id", *names.split()], row, strict=True))}
+        for doc_id, row in enumerate(rows)
+    ]
+
+
+def links(*ids: int) -> list[dict]:
+    return [{"id": party_id} for party_id in ids]
+
+
+def paid_at_noon(amount: str) -> list[dict]:
+    """The custom fields of a payment on the report day."""
+    values = enumerate([str(REPORT_NOON), amount], 1)
+    return [{"field_id": n, "vals": [{"value_json": text}]} for n, text in values]
+
+
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a job and return some of its columns. Every flat lead is delivered twice."""
@@ -267,3 +292,144 @@ def test_parties_and_patients_are_stored(run, warehouse):
     assert rows_of(warehouse.table("companies").read(), *columns) == [(9, "Firm", 1, 2)]
     mapped = rows_of(warehouse.table("patient_contacts").read(), "cluster_id", "cluster_size")
     assert mapped == [(1, 2)] * 2 and warehouse.table("patients").read().count() == 1
+
+
+def test_a_null_group_is_told_from_a_subtotal_by_its_depth(run):
+    leads = [lead(1, (0, "10"), (0, "-4"), lead_tip_oplaty_1="card"), lead(2, (-15, "1"), (0, "0"))]
+    columns = "depth month_start pay_method payments paying_leads revenue refunds"
+    found = run("revenue_rollup", columns, *leads)
+    assert len(found) == 10 and found[0] == (0, None, None, 3, 2, 7, -4)
+    assert found[-4:] == [
+        (3, JANUARY, None, 2, 1, 6, -4),
+        (4, DECEMBER, None, 1, 1, 1, 0),
+        (4, JANUARY, None, 1, 1, -4, -4),
+        (4, JANUARY, "card", 1, 1, 10, 0),
+    ]
+
+
+def test_a_slot_may_have_several_problems(run):
+    slots = [(0, "5"), (0, "5.00"), (None, " 5"), (-1, None), (1, "0"), (1, "0")]
+    typed = lead(1, *slots, created_at=day(0), updated_at=day(0))
+    assert run("payment_slot_audit", "slot problem", typed, lead(2, (9, "5"))) == [
+        (2, "double_entry"),
+        (3, "bad_amount"),
+        (3, "no_date"),
+        (4, "before_created"),
+        (4, "no_amount"),
+        (5, "after_updated"),
+        (6, "after_updated"),
+    ]
+
+
+def test_a_payment_is_late_from_local_midnight_unless_only_its_amount_changed(run):
+    rows = [(1, MIDNIGHT - 1, "5"), (1, MIDNIGHT + WEEK, "6"), (2, MIDNIGHT, '"7"')]
+    rows += [(3, MIDNIGHT, "8"), (3, MIDNIGHT + 1, "0")]
+    docs = versions("custom_fields_values", *[(*key, paid_at_noon(paid)) for *key, paid in rows])
+    tables = {"lead_docs": docs, "field_catalog": SLOT_FIELDS}
+    assert run("late_payment_entries", "id amount days_late", **tables) == [(2, 7, 1)]
+    changes = run("payment_corrections", "id old_amount new_amount", **tables)
+    assert changes == [(1, 5, 6), (3, 8, None)]
+
+
+def test_a_payment_belongs_to_the_owner_at_the_end_of_its_day(run):
+    rows = [(1, 0, 4, None), (1, MIDNIGHT - 1, 5, None), (1, MIDNIGHT, 6, paid_at_noon("10"))]
+    rows += [(2, MIDNIGHT, None, paid_at_noon("9")), (2, MIDNIGHT + 1, 6, paid_at_noon("1"))]
+    docs = versions("responsible_user_id custom_fields_values", *rows)
+    tables = {"lead_docs": docs, "field_catalog": SLOT_FIELDS}
+    found = run("payment_credit_as_of", "user_id revenue_then revenue_now", **tables)
+    assert found == [(0, 1, 0), (5, 10, 0), (6, 0, 11)]
+    assert run("stream_payment_totals", "user_id payments revenue", **tables) == [(6, 2, 11)]
+
+
+def test_the_backlog_covers_quiet_days_and_skips_impossible_leads(run):
+    spans = [(-2, -2), (-2, 0), (-2, 1), (-5, -6), (1, 2)]
+    leads = [
+        lead(n, created_at=day(opened), closed_at=day(closed), **{MANAGER: "M"})
+        for n, (opened, closed) in enumerate(spans)
+    ]
+    found = run("open_lead_backlog", "backlog_day opened closed open_leads", *leads)
+    assert found == [(day(-2), 3, 1, 2), (day(-1), 0, 0, 2), (day(0), 0, 1, 1)]
+
+
+def test_tied_patients_share_a_score(run):
+    slots = [(1, [(-9, "5"), (1, "99")]), (2, [(-9, "2")]), (2, [(0, "3")]), (3, [(0, "6")])]
+    leads = [lead(n, *paid, contacts_0_id=patient) for n, (patient, paid) in enumerate(slots)]
+    columns = "contact_id revenue recency_score pay_days_score revenue_score"
+    found = run("patient_value", columns, *leads, lead(9, (0, "1"), contacts_0_id=0))
+    assert found == [(1, 5, 1, 1, 1), (2, 5, 2, 4, 1), (3, 6, 2, 1, 4)]
+
+
+def test_any_dated_slot_makes_a_paying_day_but_a_plan_alone_does_not(run):
+    slots, planned = [(0, "5"), (0, "-2"), (1, "1,5")], [(0, "7"), (2, "8")]
+    leads = [lead(1, *slots, planned=planned, **{SEGMENT: REPEAT}), lead(2, *slots)]
+    found = run("paying_leads_by_day", "pay_date price paid paid_slots planned", *leads)
+    assert found == [(day(0), 0, 3, 2, 7), (day(1), 0, 0, 0, 0)]
+
+
+def test_pairing_multiplies_or_loses_what_corrected_facts_count_once(run):
+    owned = {MANAGER: "M", SEGMENT: PRIMARY}
+    leads = [lead(1, (0, "10"), (-1, "7"), planned=[(0, "4")], **owned)]
+    leads += [lead(n, planned=[(0, "9")], created_at=day(0), **owned) for n in (2, 3, 4)]
+    columns = "true_revenue reported_revenue lost_revenue added_revenue"
+    assert run("revenue_misstatement", columns, *leads, roster=ROSTER) == [(17, 120, 7, 110)]
+    columns = "leads_count leads_with_summa oplata_summa oplata_credit_summa conversion"
+    assert run("daily_facts_corrected", columns, *leads, roster=ROSTER) == [(3, 1, 10, 4, 33.3)]
+
+
+def test_the_first_chat_and_the_last_plan_stand_even_if_null(run):
+    lines = [("M", None, 5.0), ("M", 1, None), ("m", 2, 6.0)]
+    roster = [
+        {"line_no": n, "clinic": "C", "manager": manager, "chat_id": chat, "monthly_plan": plan}
+        for n, (manager, chat, plan) in enumerate(lines)
+    ]
+    users = [{"source": source, "id": 1, "name": "M"} for source in ("msc", "spb")]
+    columns = "manager chat_id monthly_plan entries chat_conflict matching_users"
+    found = run("roster_load", columns, roster=roster, crm_users=users)
+    assert found == [("M", None, None, 2, True, 2), ("m", None, 6, 1, True, 0)]
+
+
+def test_a_lead_edited_after_the_cutoff_is_not_rolled_back(run):
+    cutoff = export_cutoff(REPORT_DAY)
+    rows = [(1, cutoff, -1, 101), (2, 5, 5, 101), (2, cutoff + 1, 5, 101)]
+    docs = versions("created_at pipeline_id", *rows, (3, 5, None, 101), (4, 5, 5, 201))
+    assert run("lead_snapshot_cutoff", "id", lead_docs=docs) == [(1,)]
+
+
+def test_a_lead_counts_once_per_company_however_it_is_linked(run):
+    rows = [(1, 0, WON, 5.0, links(7, 7), links(1)), (2, 0, WON, None, links(7), links(99))]
+    tables = {
+        "lead_docs": versions("status_id price contacts companies", *rows),
+        "crm_contacts": parties("companies", (7, links(2)), (7, links(1))),
+        "crm_companies": parties("name", (1, "Firm"), (2, "Former employer")),
+    }
+    found = run("company_portfolio", "company_id leads direct_leads won_leads won_price", **tables)
+    assert found == [(1, 2, 1, 2, 5), (2, 0, 0, 0, 0)]
+
+
+def test_spellings_of_one_phone_share_an_entry(run):
+    def phones(*values: str) -> list[dict]:
+        return [{"field_code": "PHONE", "vals": [{"value_json": value} for value in values]}]
+
+    held = [(1, phones('"8 (900) 555-01-23"', "9005550123")), (2, phones("9005550123", '"555"'))]
+    contacts = parties("custom_fields_values", *held)
+    docs = versions("contacts", (1, 0, links(1, 2)), (2, 0, links(1)), (2, 1, []))
+    found = run("contact_phone_book", "", crm_contacts=contacts, lead_docs=docs)
+    assert found == [("79005550123", 2, 1, 2, 1)]
+
+
+def test_handles_that_differ_only_by_case_are_numbered(run):
+    contacts = parties("name", (1, "Чуть Ёж"), (2, "чут еж!"), (3, "ь?"), (4, None))
+    found = run("latin_contact_names", "id handle", crm_contacts=contacts)
+    assert found == [(1, "Chut_Ezh"), (2, "chut_ezh__2"), (3, None), (4, None)]
+
+
+def test_a_crawl_is_complete_only_with_its_end_and_every_page_before_it(run):
+    requests = [(1, 1, 502), (1, 1, 200), (1, 1, 200), (1, 2, 204), (2, 1, 200), (2, 4, 204)]
+    answer = {"source": "msc", "body": '{"_embedded":{"leads":[{},{}]}}'}
+    pages = [
+        answer | {"page_id": n, "crawl_id": crawl, "page_no": page, "http_status": status}
+        for n, (crawl, page, status) in enumerate([*requests, (3, 1, 200)])
+    ]
+    columns = "crawl_id leads missing_pages first_missing complete"
+    found = run("crawl_completeness", columns, lead_pages=pages)
+    assert found == [(1, 2, 0, None, True), (2, 2, 2, 2, False), (3, 2, 0, None, False)]
