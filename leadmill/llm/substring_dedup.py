@@ -1,6 +1,6 @@
 """Finding and removing passages that repeat across documents, also with edits: seed, chain, align.
 
-1. *Seeds* are the minimizers of a text's word k-mers. Each occurrence of a seed that several
+1. *Seeds* are all of a text's word k-mers. Each occurrence of a seed that several
    documents share is joined to the seed's first occurrence, so a passage held by a third of the
    corpus makes one match per holder and never all pairs.
 2. The matches between two documents are chained in order, with a cost for the gaps.
@@ -9,7 +9,7 @@
 First occurrences alone would miss a passage whose parts each occurred in some other, earlier
 document. Such stretches show in step 1: all their seeds are shared, but no one match covers them.
 Every window of the minimum passage length in them is joined as one more, long seed. So every exact
-repeat of that length is found; a fuzzy one is found if two of its seeds are intact.
+repeat of that length is found; a single intact seed starts the alignment of a fuzzy one.
 
 Words are split at ASCII white space and compared in lower case, by a 32-bit hash.
 """
@@ -20,7 +20,6 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,14 +34,14 @@ from leadmill.llm.batches import (
     string_hashes,
     strings_from_bytes,
 )
-from leadmill.llm.chaining import Match, align_chain, collinear_chains, split_at_gaps
+from leadmill.llm.chaining import Match, collinear_chains, passages_along, split_at_gaps
 from leadmill.llm.corpus import KEY, rewrite, store, texts_of, with_findings
 from leadmill.llm.spans import cut_words, total_length
 
 MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
-# A seed has this many words, and one is taken from every so many k-mers in a row.
-SEED_WORDS = 8
+# Ten edits split the other 40 words of a passage into 11 runs at most, so one has 4 words.
+SEED_WORDS = 4
 
 _WHITE_SPACE = r"\x20\x09-\x0D"
 _WORD_BYTES = 4
@@ -68,18 +67,14 @@ def repeated_passages(
     if min_words < 3 * seed_words - 2 or not 0 < min_similarity < 1:
         raise ValueError("passages must be three seeds long, and the similarity between 0 and 1")
     texts = texts_of(docs).where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    anchors = _anchors(_shared(_minimizers(texts, seed_words)))
-    # The seeds of an exact passage span at least this many words; a lone short line does not.
-    min_span = min(2 * seed_words, min_words - 2 * (seed_words - 1))
-    extent = F.array_max("anchors.start") - F.array_min("anchors.start") + seed_words
-    anchors = store(anchors.where(extent >= min_span))
+    anchors = store(_anchors(_shared(_seeds(texts, seed_words))))
 
     words = apply_to_texts(F.col("text"), _packed_words, "binary").alias("words")
     suspects = texts.join(anchors, "doc_id").dropDuplicates(KEY)
     suspects = store(suspects.select(*KEY, "anchors", words))
     long_anchors = _anchors(store(_unsettled_windows(suspects, seed_words, min_words)))
     anchors = anchors.join(long_anchors.toDF("doc_id", "long_anchors"), "doc_id", "left")
-    chains = store(_chains(anchors, seed_words, min_span, min_words))
+    chains = store(_chains(anchors, seed_words, min_words))
     aligned = _align(chains, suspects, min_words, 1 - min_similarity)
 
     def outermost(doc_id: int, digest: int, found: list[dict]) -> Iterator[tuple]:
@@ -121,23 +116,19 @@ def _remaining_text(found: Column) -> Column:
     return cut_words(F.col("text"), found["spans"], _WHITE_SPACE)
 
 
-def _minimizers(texts: DataFrame, seed_words: int) -> DataFrame:
-    """The least of every `seed_words` k-mer hashes in a row. Neighbouring seeds leave no gap."""
-    reach = 2 * seed_words - 1
+def _seeds(texts: DataFrame, seed_words: int) -> DataFrame:
+    """The hash of every `seed_words` words in a row."""
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[part] for batch in batches for part in slices(batch["text"])):
             words = split_words(pc.utf8_lower(some["text"]))
-            if len(words.codes) < reach:
+            if len(words.codes) < seed_words:
                 continue
             every_start = slice(len(words.codes) - seed_words + 1)
             hashes = string_hashes(words.distinct)[words.codes]
             hashes = _window_hashes(hashes, seed_words, every_start)
-            least = sliding_window_view(hashes, seed_words).argmin(axis=1)
             text = words.text_numbers
-            within_text = np.flatnonzero(text[: len(least)] == text[reach - 1 :])
-            chosen = within_text + least[within_text]
-            chosen = chosen[np.diff(chosen, prepend=-1) > 0]
+            chosen = np.flatnonzero(text[every_start] == text[seed_words - 1 :])
             text = text[chosen]
             starts = chosen - words.bounds[text]
             yield _seed_batch(hashes[chosen], some["doc_id"].take(text), starts, seed_words)
@@ -186,7 +177,7 @@ def _unsettled_windows(suspects: DataFrame, seed_words: int, min_words: int) ->
     return suspects.select("doc_id", "anchors", "words").mapInArrow(seeds, _SEEDS)
 
 
-def _chains(anchors: DataFrame, seed_words: int, min_span: int, min_words: int) -> DataFrame:
+def _chains(anchors: DataFrame, seed_words: int, min_words: int) -> DataFrame:
     """A row for each chain of `matches` between a document and an earlier one."""
     match_type = pa.list_(pa.struct([(name, pa.int32()) for name in Match._fields]))
     row_type = pa.struct({"doc_id": pa.int64(), "source_id": pa.int64(), "matches": match_type})
@@ -201,8 +192,7 @@ def _chains(anchors: DataFrame, seed_words: int, min_span: int, min_words: int)
         for source_id, shared in by_source.items():
             for chain in collinear_chains(shared):
                 for part in split_at_gaps(chain, min_words):
-                    if part[-1].end - part[0].start >= min_span:
-                        yield doc_id, source_id, part
+                    yield doc_id, source_id, part
 
     def chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,10 +220,11 @@ def _not_implied(
 def _align(chains: DataFrame, suspects: DataFrame, min_words: int, edit_rate: float) -> DataFrame:
     """The passages along the chains. A chain travels with its words and a margin, never a text."""
     head, tail = F.col("matches")[0], F.element_at("matches", -1)
+    margin = 2 * min_words
 
     def excerpt(side: str) -> list[Column]:
-        start = F.greatest(head[f"{side}start"] - min_words, F.lit(0))
-        size = tail[f"{side}start"] + tail["length"] + min_words - start
+        start = F.greatest(head[f"{side}start"] - margin, F.lit(0))
+        size = tail[f"{side}start"] + tail["length"] + margin - start
         words = F.substring("words", start * _WORD_BYTES + 1, size * _WORD_BYTES)
         return [start.alias(f"{side}origin"), words.alias(f"{side}excerpt")]
 
@@ -245,11 +236,10 @@ def _align(chains: DataFrame, suspects: DataFrame, min_words: int, edit_rate: fl
             for match in matches
         ]
         words, source = _unpacked(excerpt).tolist(), _unpacked(source_excerpt).tolist()
-        for found in align_chain(chain, words, source, edit_rate):
-            if found.end - found.start >= min_words:
-                here = origin + found.start, origin + found.end
-                there = source_origin + found.source_start, source_origin + found.source_end
-                yield doc_id, digest, source_id, *here, *there, found.edits
+        for found in passages_along(chain, words, source, edit_rate, min_words):
+            here = origin + found.start, origin + found.end
+            there = source_origin + found.source_start, source_origin + found.source_end
+            yield doc_id, digest, source_id, *here, *there, found.edits
 
     sources = suspects.select(F.col("doc_id").alias("source_id"), "words")
     chains = chains.join(sources, "source_id").select(*chains.columns, *excerpt("source_"))
