@@ -182,7 +182,7 @@ def _overlapping_pairs(outlines: DataFrame, rare_holders: int) -> DataFrame:
         .where(F.col("line.size") > 0)
         .groupBy("line.hash", *KEY, "n_lines")
         .agg(F.min("at").alias("first"), F.max("at").alias("last"))
-        .withColumn("place", F.struct(_holder().alias("source"), F.col("first").alias("at")))
+        .withColumn("place", F.struct(_holder().alias("source"), "first", "last"))
     )
     shared = held.groupBy("hash").agg(F.count("*").alias("holders"), F.min("place").alias("origin"))
     held = store(held.join(store(shared.where(F.col("holders") > 1)), "hash"))
@@ -196,8 +196,8 @@ def _overlapping_pairs(outlines: DataFrame, rare_holders: int) -> DataFrame:
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
-            F.min("origin.at").alias("source_first"),
-            F.max("origin.at").alias("source_last"),
+            F.min("origin.first").alias("source_first"),
+            F.max("origin.last").alias("source_last"),
         )
     )
 

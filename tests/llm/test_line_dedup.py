@@ -64,6 +64,13 @@ def test_a_rare_line_leads_to_its_previous_holder(spark):
     assert deduplicated(spark, docs) == {**docs, 5: [E]}
 
 
+def test_a_block_far_below_the_first_places_of_its_lines_is_found(spark):
+    one, two, three = block = ["first part", "second part", "third part"]
+    filler = [prose(100 + i, 4) for i in range(1000)]
+    docs = {1: [one, A, two, B, three, *filler, *block], 2: [E, *block]}
+    assert deduplicated(spark, docs) == {**docs, 2: [E]}
+
+
 def test_a_line_in_every_document_stays_only_in_the_first(spark):
     docs = {i: [prose(100 + i, 5), A] for i in range(300)}
     assert deduplicated(spark, docs) == {i: lines[: 1 if i else 2] for i, lines in docs.items()}
