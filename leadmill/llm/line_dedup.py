@@ -6,6 +6,11 @@ pairs its holders with its first one. So no line is ignored, and yet a line held
 corpus makes only one pair per holder. A whole text counts as one more line, so that an exact copy
 always meets its original.
 
+Short lines may each have a different first holder, so the shortest runs of lines that are long
+enough to delete, forwards and backwards from every line, count as lines too. Each line of a common
+block lies in such a run within the block. These runs are deleted wherever the diff puts their
+lines, so no block is missed, however many documents hold it.
+
 Pairs are aligned on line hashes alone. The texts are shuffled once, when the blocks are deleted.
 """
 
@@ -14,10 +19,12 @@ from collections import Counter
 from collections.abc import Hashable, Iterator, Sequence
 from itertools import groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadmill.llm.batches import flat_map_rows
+from leadmill.llm.batches import flat_map_rows, offsets, owners, places
 from leadmill.llm.corpus import KEY, store, texts_of, with_findings
 from leadmill.llm.spans import merge_spans, outside_spans, span, total_length
 
@@ -25,6 +32,7 @@ MIN_BLOCK_CHARS = 20
 RARE_HOLDERS = 16
 
 _BLANKS = " \t\r\f\v"
+_RUN_BASE = 0x9E3779B97F4A7C15
 
 
 def dedupe_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
@@ -61,7 +69,8 @@ def common_blocks(
     Rows that share an id are not compared with each other, and rows without one take no part.
     """
     outlines = store(_outlines(docs))
-    pairs = _overlapping_pairs(outlines, rare_holders)
+    held = _shared_runs(_runs(outlines, min_block_chars))
+    pairs = _overlapping_pairs(held, rare_holders)
 
     # No common block reaches further from a shared line than the shorter document is long. So a
     # pair carries only that much, even if one of its documents is giant and in very many pairs.
@@ -85,6 +94,8 @@ def common_blocks(
                 yield doc_id, digest, start + block.start, start + block.stop
 
     blocks = flat_map_rows(pairs, align, "doc_id long, digest long, start int, end int")
+    repeats = held.where((F.col("origin.source.doc_id") < F.col("doc_id")) & F.col("is_block"))
+    blocks = blocks.union(repeats.select(*KEY, F.inline("spans")))
     spans = merge_spans(F.collect_set(span(F.col("start"), F.col("end"))))
     deletions = blocks.groupBy(*KEY).agg(spans.alias("spans")).join(outlines, KEY)
     kept_sizes = outside_spans(F.col("lines.size"), F.col("spans"))
@@ -174,19 +185,69 @@ def _outlines(docs: DataFrame) -> DataFrame:
     return outlines.withColumns({"n_lines": F.size("lines"), "n_chars": n_chars})
 
 
-def _overlapping_pairs(outlines: DataFrame, rare_holders: int) -> DataFrame:
-    """Documents with an earlier `source`, and the first and last shared line on each side."""
-    whole = F.struct(F.col("digest").alias("hash"), F.col("n_chars").alias("size"))
+def _runs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
+    """The lines and runs of lines that documents are paired on, and whether each `is_block`."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines, n_lines = batch["lines"].flatten(), batch["n_lines"].to_numpy()
+            chars = offsets(lines.field("size").to_numpy())
+            start, end = _run_bounds(chars, n_lines, min_block_chars)
+            doc = owners(n_lines)[start]
+            docs, top = batch.select([*KEY, "n_lines", "n_chars"]).take(doc), offsets(n_lines)[doc]
+            enough = np.minimum(docs["n_chars"].to_numpy(), min_block_chars)
+            yield pa.record_batch(
+                {
+                    **{name: docs[name] for name in (*KEY, "n_lines")},
+                    "hash": _run_hashes(lines.field("hash").to_numpy(), start, end),
+                    "start": (start - top).astype(np.int32),
+                    "end": (end - top).astype(np.int32),
+                    "is_block": chars[end] - chars[start] >= enough,
+                }
+            )
+
+    layout = "hash long, start int, end int, is_block boolean"
+    return outlines.mapInArrow(runs, f"doc_id long, digest long, n_lines int, {layout}")
+
+
+def _run_bounds(chars: np.ndarray, n_lines: np.ndarray, min_chars: int) -> tuple[np.ndarray, ...]:
+    """Starts and ends of runs in documents laid end to end, given the `chars` before each line."""
+    line, bounds = np.arange(len(chars) - 1), offsets(n_lines)
+    forwards = line, np.searchsorted(chars, chars[:-1] + max(min_chars, 1))
+    backwards = np.searchsorted(chars, chars[1:] - max(min_chars, 1), "right") - 1, line + 1
+
+    # A run that falls short of a block may still be the whole text of another document.
+    filled = np.flatnonzero(np.diff(chars))
+    counts = (np.searchsorted(filled, forwards[1][filled] - 1) - np.arange(len(filled))).clip(1)
+    short = filled[owners(counts)], filled[owners(counts) + places(counts)] + 1
+
+    start, end = np.hstack([forwards, backwards, short, (bounds[:-1], bounds[1:])])
+    inside = (start >= 0) & (end <= np.repeat(bounds[1:], n_lines)[start])
+    return np.divmod(np.unique(start[inside] * len(chars) + end[inside]), len(chars))
+
+
+def _run_hashes(lines: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Polynomial hashes of runs of line hashes, from prefix sums modulo 2 ** 64."""
+    bases = _RUN_BASE, pow(_RUN_BASE, -1, 1 << 64)
+    powers, inverses = (np.cumprod(np.full(len(lines), base, np.uint64)) for base in bases)
+    sums = np.insert(np.cumsum(lines.view(np.uint64) * powers), 0, 0)
+    return ((sums[end] - sums[start]) * inverses[start]).view(np.int64)
+
+
+def _shared_runs(runs: DataFrame) -> DataFrame:
+    """Per holder of a run that has several `holders`: its `spans`, and the run's `origin`."""
     held = (
-        outlines.select("*", F.posexplode(F.array_append("lines", whole)).alias("at", "line"))
-        .where(F.col("line.size") > 0)
-        .groupBy("line.hash", *KEY, "n_lines")
-        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        runs.groupBy("hash", *KEY, "n_lines", "is_block")
+        .agg(F.collect_list(span(F.col("start"), F.col("end"))).alias("spans"))
+        .withColumns({"first": F.array_min("spans.start"), "last": F.array_max("spans.end") - 1})
         .withColumn("place", F.struct(_holder().alias("source"), "first", "last"))
     )
     shared = held.groupBy("hash").agg(F.count("*").alias("holders"), F.min("place").alias("origin"))
-    held = store(held.join(store(shared.where(F.col("holders") > 1)), "hash"))
+    return store(held.join(store(shared.where(F.col("holders") > 1)), "hash"))
 
+
+def _overlapping_pairs(held: DataFrame, rare_holders: int) -> DataFrame:
+    """Documents with an earlier `source`, and the first and last shared line on each side."""
     rare = held.where(F.col("holders").between(3, rare_holders))
     previous = F.lag("place").over(Window.partitionBy("hash").orderBy(*KEY))
     return (

@@ -1,4 +1,4 @@
-from itertools import pairwise
+from itertools import combinations, pairwise
 from random import Random
 
 from leadmill.llm.jobs import documents_without_repeated_lines
@@ -71,6 +71,25 @@ def test_a_block_far_below_the_first_places_of_its_lines_is_found(spark):
     assert deduplicated(spark, docs) == {**docs, 2: [E]}
 
 
+def test_a_block_of_short_lines_goes_however_many_documents_hold_it(spark):
+    menu = ["+---------+", "| < 1 2 > |", "+=========+"]
+    docs = {i: [line, prose(100 + i, 5)] for i, line in enumerate(menu)}
+    docs |= {i: [prose(100 + i, 5), *menu] for i in range(3, 40)}
+    assert deduplicated(spark, docs) == {i: own[:1] if i > 3 else own for i, own in docs.items()}
+
+
+def test_blocks_of_frequent_short_lines_match_brute_force(spark):
+    random, stock = Random(0), ["", "}", "=" * 4, "-" * 9, "*" * 12, "#" * 19]
+    docs = {i: [prose(100 + i, 5), *random.choices(stock, k=12)] for i in range(80)}
+    seen, expected = set(), {}
+    for doc_id, lines in docs.items():
+        runs = {range(i, j): tuple(lines[i:j]) for i, j in combinations(range(len(lines) + 1), 2)}
+        gone = {i for at, run in runs.items() if run in seen and len("".join(run)) > 19 for i in at}
+        expected[doc_id] = [line for i, line in enumerate(lines) if i not in gone]
+        seen.update(runs.values())
+    assert deduplicated(spark, docs) == expected
+
+
 def test_a_line_in_every_document_stays_only_in_the_first(spark):
     docs = {i: [prose(100 + i, 5), A] for i in range(300)}
     assert deduplicated(spark, docs) == {i: lines[: 1 if i else 2] for i, lines in docs.items()}
