@@ -63,8 +63,10 @@ def common_blocks(
     """`doc_id`, `digest`, the `spans` of lines to delete, and whether that has `emptied` the text.
 
     Lines are compared without the blanks around them. A run of lines that aligns with a document of
-    a smaller id is deleted if it has `min_block_chars` characters or is the whole text, so lines
-    such as `}` or `Yes.` go only as part of a block. Repeats within one document stay.
+    a smaller id is deleted if it has `min_block_chars` characters or is the whole text. The length
+    guards against chance matches only: a shorter line with a letter is boilerplate, and is deleted
+    too, if more than `rare_holders` documents hold it. So `}` or a rare `Yes.` goes only as part of
+    a block. Repeats within one document stay.
 
     Rows that share an id are not compared with each other, and rows without one take no part.
     """
@@ -90,11 +92,12 @@ def common_blocks(
     def align(doc_id, digest, n_chars, start, later, earlier) -> Iterator[tuple]:
         later, earlier = ([tuple(line.values()) for line in lines] for lines in (later, earlier))
         for block in aligned_blocks(later, earlier):
-            if sum(size for _, size in later[block]) >= min(min_block_chars, n_chars):
+            if sum(size for _, size, _ in later[block]) >= min(min_block_chars, n_chars):
                 yield doc_id, digest, start + block.start, start + block.stop
 
     blocks = flat_map_rows(pairs, align, "doc_id long, digest long, start int, end int")
-    repeats = held.where((F.col("origin.source.doc_id") < F.col("doc_id")) & F.col("is_block"))
+    repeats = held.where(F.col("origin.source.doc_id") < F.col("doc_id"))
+    repeats = repeats.where(F.col("is_block") | F.col("worded") & (F.col("holders") > rare_holders))
     blocks = blocks.union(repeats.select(*KEY, F.inline("spans")))
     spans = merge_spans(F.collect_set(span(F.col("start"), F.col("end"))))
     deletions = blocks.groupBy(*KEY).agg(spans.alias("spans")).join(outlines, KEY)
@@ -177,7 +180,12 @@ def _outlines(docs: DataFrame) -> DataFrame:
     """One row per document that is not blank, with the hash and size of each of its `lines`."""
     trimmed = F.transform(_lines(), lambda line: F.btrim(line, F.lit(_BLANKS)))
     lines = F.transform(
-        trimmed, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("size"))
+        trimmed,
+        lambda line: F.struct(
+            F.xxhash64(line).alias("hash"),
+            F.length(line).alias("size"),
+            line.rlike(r"\p{L}").alias("worded"),
+        ),
     )
     usable = F.col("doc_id").isNotNull() & (F.btrim("text", F.lit(_BLANKS + "\n")) != "")
     outlines = texts_of(docs).where(usable).select(*KEY, lines.alias("lines")).dropDuplicates(KEY)
@@ -186,7 +194,10 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
 
 def _runs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
-    """The lines and runs of lines that documents are paired on, and whether each `is_block`."""
+    """The lines and runs of lines that documents are paired on.
+
+    One that is long enough to delete `is_block`. A single line with a letter is `worded`.
+    """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,6 +207,7 @@ def _runs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
             doc = owners(n_lines)[start]
             docs, top = batch.select([*KEY, "n_lines", "n_chars"]).take(doc), offsets(n_lines)[doc]
             enough = np.minimum(docs["n_chars"].to_numpy(), min_block_chars)
+            worded = lines.field("worded").to_numpy(zero_copy_only=False)
             yield pa.record_batch(
                 {
                     **{name: docs[name] for name in (*KEY, "n_lines")},
@@ -203,10 +215,11 @@ def _runs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
                     "start": (start - top).astype(np.int32),
                     "end": (end - top).astype(np.int32),
                     "is_block": chars[end] - chars[start] >= enough,
+                    "worded": worded[start] & (end - start == 1),
                 }
             )
 
-    layout = "hash long, start int, end int, is_block boolean"
+    layout = "hash long, start int, end int, is_block boolean, worded boolean"
     return outlines.mapInArrow(runs, f"doc_id long, digest long, n_lines int, {layout}")
 
 
@@ -237,7 +250,7 @@ def _run_hashes(lines: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
 def _shared_runs(runs: DataFrame) -> DataFrame:
     """Per holder of a run that has several `holders`: its `spans`, and the run's `origin`."""
     held = (
-        runs.groupBy("hash", *KEY, "n_lines", "is_block")
+        runs.groupBy("hash", *KEY, "n_lines", "is_block", "worded")
         .agg(F.collect_list(span(F.col("start"), F.col("end"))).alias("spans"))
         .withColumns({"first": F.array_min("spans.start"), "last": F.array_max("spans.end") - 1})
         .withColumn("place", F.struct(_holder().alias("source"), "first", "last"))

@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import combinations, pairwise
 from random import Random
 
@@ -39,11 +40,15 @@ def test_patience_diff_is_an_alignment_and_optimal_on_distinct_lines():
 def test_sample_documents_agree_with_aligning_all_pairs(spark, tables, sample_documents):
     docs = {doc["doc_id"]: doc["text"].split("\n") for doc in sample_documents}
     sets = {doc_id: set(lines) for doc_id, lines in docs.items()}
+    holders = Counter(line for lines in sets.values() for line in lines)
+    boilerplate = {line for line, n in holders.items() if n > 16 and any(map(str.isalpha, line))}
     rows = documents_without_repeated_lines(spark, tables).collect()
     assert len(rows) == len(docs) and sum(row.n_deleted for row in rows) > 500
     for row in rows:
         lines, deleted = docs[row.doc_id], set()
         for other in (i for i in docs if i < row.doc_id and sets[i] & sets[row.doc_id]):
+            common = boilerplate & sets[other]
+            deleted.update(i for i, line in enumerate(lines) if line in common)
             for block in aligned_blocks(lines, docs[other]):
                 if len("".join(lines[block])) >= min(20, len("".join(lines))):
                     deleted.update(range(block.start, block.stop))
@@ -90,6 +95,12 @@ def test_blocks_of_frequent_short_lines_match_brute_force(spark):
     assert deduplicated(spark, docs) == expected
 
 
+def test_a_short_line_with_words_goes_if_many_documents_hold_it(spark):
+    kept = {i: ["}", prose(100 + i, 5), *["Yes."] * (i < 16), prose(200 + i, 5)] for i in range(17)}
+    docs = {i: [*lines, "Read more."] for i, lines in kept.items()}
+    assert deduplicated(spark, docs) == {**kept, 0: docs[0]}
+
+
 def test_a_line_in_every_document_stays_only_in_the_first(spark):
     docs = {i: [prose(100 + i, 5), A] for i in range(300)}
     assert deduplicated(spark, docs) == {i: lines[: 1 if i else 2] for i, lines in docs.items()}
