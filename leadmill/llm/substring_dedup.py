@@ -1,21 +1,21 @@
 """Finding and removing passages that repeat across documents, also with edits: seed, chain, align.
 
-1. *Seeds* are all of a text's word k-mers. Each occurrence of a seed that several
-   documents share is joined to the seed's first occurrence, so a passage held by a third of the
-   corpus makes one match per holder and never all pairs.
+1. *Seeds* are all of a text's word k-mers. Those that several documents share give exact matches.
 2. The matches between two documents are chained in order, with a cost for the gaps.
 3. The words along each chain are aligned, which verifies it and finds the passage's borders.
 
-First occurrences alone would miss a passage whose parts each occurred in some other, earlier
-document. Such stretches show in step 1: all their seeds are shared, but no one match covers them.
-Every window of the minimum passage length in them is joined as one more, long seed. So every exact
-repeat of that length is found; a single intact seed starts the alignment of a fuzzy one.
+This is done twice. At first each seed meets only its first occurrence, so a passage held by a third
+of the corpus is settled with one match per holder. But the seeds of a copy may first occur in other
+documents than its source. So the seeds around all words that are still left then meet every earlier
+holder, with equal texts counted once. That pass is quadratic in the holders of a phrase that is too
+short to be removed.
 
 Words are split at ASCII white space and compared in lower case, by a 32-bit hash.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +26,16 @@ from pyspark.sql import functions as F
 from leadmill.llm.batches import (
     apply_to_texts,
     flat_map_rows,
-    offsets,
-    owners,
     slices,
     split_words,
-    string_bytes,
     string_hashes,
     strings_from_bytes,
 )
 from leadmill.llm.chaining import Match, collinear_chains, passages_along, split_at_gaps
 from leadmill.llm.corpus import KEY, rewrite, store, texts_of, with_findings
-from leadmill.llm.spans import cut_words, total_length
+from leadmill.llm.spans import cut_words, span, total_length
+from leadmill.operators.skew import skew_join
+from leadmill.runtime import task_count
 
 MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
@@ -45,6 +44,7 @@ SEED_WORDS = 4
 
 _WHITE_SPACE = r"\x20\x09-\x0D"
 _WORD_BYTES = 4
+_CHAINS_AT_A_TIME = 4096
 _SEEDS = "seed long, doc_id long, start int"
 _PASSAGE = ["start", "end", "source_id", "source_start", "source_end", "edits"]
 
@@ -67,28 +67,20 @@ def repeated_passages(
     if min_words < 3 * seed_words - 2 or not 0 < min_similarity < 1:
         raise ValueError("passages must be three seeds long, and the similarity between 0 and 1")
     texts = texts_of(docs).where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    anchors = store(_anchors(_shared(_seeds(texts, seed_words))))
-
+    seeds = _shared(_seeds(texts, seed_words))
     words = apply_to_texts(F.col("text"), _packed_words, "binary").alias("words")
-    suspects = texts.join(anchors, "doc_id").dropDuplicates(KEY)
-    suspects = store(suspects.select(*KEY, "anchors", words))
-    long_anchors = _anchors(store(_unsettled_windows(suspects, seed_words, min_words)))
-    anchors = anchors.join(long_anchors.toDF("doc_id", "long_anchors"), "doc_id", "left")
-    chains = store(_chains(anchors, seed_words, min_words))
-    aligned = _align(chains, suspects, min_words, 1 - min_similarity)
+    suspects = texts.join(seeds.select("doc_id").distinct(), "doc_id").dropDuplicates(KEY)
+    suspects = store(suspects.select(*KEY, words))
+    edit_rate = 1 - min_similarity
 
-    def outermost(doc_id: int, digest: int, found: list[dict]) -> Iterator[tuple]:
-        passages, spans = [], []
-        for passage in sorted(found, key=lambda p: (p["start"], -p["end"], *p.values())):
-            if not passages or passage["end"] > passages[-1]["end"]:
-                passages.append(passage)
-                overlaps = spans and passage["start"] <= spans[-1][1]
-                spans.append((spans.pop()[0] if overlaps else passage["start"], passage["end"]))
-        yield doc_id, digest, passages, spans
+    def passages_at(anchors: DataFrame) -> DataFrame:
+        chains = store(_chains(anchors, seed_words, min_words, edit_rate))
+        return store(_align(chains, suspects, min_words, edit_rate))
 
-    found = aligned.groupBy(*KEY).agg(F.collect_set(F.struct(*_PASSAGE)).alias("found"))
-    layout = f"passages {dict(found.dtypes)['found']}, spans array<struct<start: int, end: int>>"
-    return store(flat_map_rows(found, outermost, f"doc_id long, digest long, {layout}"))
+    aligned = passages_at(_first_holders(seeds))
+    unsettled = store(_unsettled(seeds, suspects, _per_document(aligned), 2 * min_words))
+    more = passages_at(_all_holders(unsettled, seeds, suspects))
+    return _per_document(aligned.union(more))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -143,78 +135,66 @@ def _shared(seeds: DataFrame) -> DataFrame:
     return store(seeds.join(shared.hint("shuffle_hash"), "seed"))
 
 
-def _anchors(seeds: DataFrame) -> DataFrame:
-    """Per document, its shared seeds with their first occurrence, which may be its own."""
-    place = F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("source_start"))
-    firsts = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.max("doc_id").alias("last"))
-    firsts = store(firsts.where(F.col("first.source_id") < F.col("last")).select("seed", "first.*"))
-    anchors = F.collect_list(F.struct("start", "source_id", "source_start")).alias("anchors")
-    return seeds.join(firsts.hint("shuffle_hash"), "seed").groupBy("doc_id").agg(anchors)
+def _first_holders(seeds: DataFrame) -> DataFrame:
+    """Each seed with its first occurrence, which may be its own."""
+    firsts = seeds.groupBy("seed").agg(F.min(F.struct(*_as_source())).alias("first"))
+    return seeds.join(store(firsts.select("seed", "first.*")).hint("shuffle_hash"), "seed")
 
 
-def _unsettled_windows(suspects: DataFrame, seed_words: int, min_words: int) -> DataFrame:
-    """Long seeds: the windows that shared seeds cover up to their rims, but no one match holds."""
-    rim = seed_words - 1
+def _all_holders(unsettled: DataFrame, seeds: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Each unsettled seed with all its occurrences. Of equal texts, the first stands for all."""
+    originals = suspects.groupBy(F.xxhash64("words")).agg(F.min("doc_id").alias("doc_id"))
+    holders = seeds.join(originals.select("doc_id"), "doc_id", "semi").select("seed", *_as_source())
+    unsettled = unsettled.repartition(task_count(seeds.sparkSession), "doc_id")
+    return skew_join(unsettled, store(holders), ["seed"], spread_by=["doc_id"], fans_out=True)
 
-    def windows_of(anchors: pa.ListScalar, n_words: int) -> np.ndarray:
-        shared = np.zeros(n_words, bool)
-        wanted = np.ones(max(n_words - min_words + 1, 0), bool)
-        for _, match in _matches(anchors, seed_words):
-            shared[match.start : match.end] = True
-            wanted[match.start : max(match.end - min_words + 1, 0)] = False
-        starts, gaps = np.flatnonzero(wanted), offsets(~shared)
-        return starts[gaps[starts + rim] == gaps[starts + min_words - rim]]
 
-    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in (batch[part] for batch in batches for part in slices(batch["words"])):
-            data, bounds = string_bytes(some["words"])
-            words, bounds = data.view(np.uint32), bounds // _WORD_BYTES
-            starts = list(map(windows_of, some["anchors"], np.diff(bounds)))
-            text, starts = owners(list(map(len, starts))), np.concatenate(starts)
-            hashes = _window_hashes(words, min_words, bounds[text] + starts)
-            yield _seed_batch(hashes, some["doc_id"].take(text), starts, min_words)
+def _as_source() -> list[Column]:
+    return [F.col("doc_id").alias("source_id"), F.col("start").alias("source_start")]
 
-    return suspects.select("doc_id", "anchors", "words").mapInArrow(seeds, _SEEDS)
+
+def _unsettled(seeds: DataFrame, suspects: DataFrame, found: DataFrame, margin: int) -> DataFrame:
+    """The seeds within `margin` of a word that lies in none of the `found` passages."""
+    spans = F.coalesce("spans", F.array())
+    n_words = (F.length("words") / _WORD_BYTES).cast("int")
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], n_words)
+    gaps = F.filter(F.zip_with(starts, ends, span), lambda gap: gap["start"] < gap["end"])
+    left = suspects.join(found.hint("merge"), KEY, "left").select("doc_id", gaps.alias("gaps"))
+    near = F.exists(
+        "gaps", lambda gap: F.col("start").between(gap["start"] - margin, gap["end"] + margin)
+    )
+    return seeds.join(left.hint("shuffle_hash"), "doc_id").where(near).drop("gaps")
 
 
-def _chains(anchors: DataFrame, seed_words: int, min_words: int) -> DataFrame:
+def _chains(anchors: DataFrame, seed_words: int, min_words: int, edit_rate: float) -> DataFrame:
     """A row for each chain of `matches` between a document and an earlier one."""
     match_type = pa.list_(pa.struct([(name, pa.int32()) for name in Match._fields]))
     row_type = pa.struct({"doc_id": pa.int64(), "source_id": pa.int64(), "matches": match_type})
 
-    def chains_of(doc_id: int, short: pa.ListScalar, long: pa.ListScalar) -> Iterator[tuple]:
-        matches = list(_matches(short, seed_words))
-        more = _not_implied(_matches(long, min_words), matches, seed_words) if long.is_valid else ()
-        by_source = defaultdict(list)
-        for source_id, match in (*matches, *more):
-            if source_id < doc_id:
-                by_source[source_id].append(match)
-        for source_id, shared in by_source.items():
-            for chain in collinear_chains(shared):
-                for part in split_at_gaps(chain, min_words):
-                    yield doc_id, source_id, part
+    def chains_of(doc_id: int, source_id: int, seeds: pa.ListScalar) -> Iterator[tuple]:
+        for chain in collinear_chains(list(_matches(seeds, seed_words))):
+            for part in split_at_gaps(chain, min_words):
+                yield doc_id, source_id, part
 
     def chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs = map(
-                chains_of, batch["doc_id"].to_pylist(), batch["anchors"], batch["long_anchors"]
-            )
-            found = [chain for doc in docs for chain in doc]
-            yield pa.RecordBatch.from_struct_array(pa.array(found, row_type))
-
+            ids = batch["doc_id"].to_pylist(), batch["source_id"].to_pylist()
+            found = (chain for pair in map(chains_of, *ids, batch["anchors"]) for chain in pair)
+            while some := list(islice(found, _CHAINS_AT_A_TIME)):
+                yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+
+    # An edit breaks `seed_words` seeds at most, so the others cover this many words of any passage.
+    least = round(min_words * (1 - seed_words * edit_rate))
+    starts = F.array_distinct("anchors.start")
+    covered = F.flatten(F.transform(starts, lambda at: F.sequence(at, at + seed_words - 1)))
+    pairs = (
+        anchors.where(F.col("source_id") < F.col("doc_id"))
+        .groupBy("doc_id", "source_id")
+        .agg(F.collect_list(F.struct("start", "source_start")).alias("anchors"))
+        .where(F.size(F.array_distinct(covered)) >= least)
+    )
     matches = "array<struct<start: int, source_start: int, length: int>>"
-    return anchors.mapInArrow(chains, f"doc_id long, source_id long, matches {matches}")
-
-
-def _not_implied(
-    long: Iterable[tuple[int, Match]], short: Iterable[tuple[int, Match]], seed_words: int
-) -> Iterator[tuple[int, Match]]:
-    """Skip the long matches that only add rims to a short one: its alignment will cover them."""
-    ends = {(source_id, match.start, match.source_start): match.end for source_id, match in short}
-    for source_id, match in long:
-        inner = ((source_id, match.start + i, match.source_start + i) for i in range(seed_words))
-        if all(ends.get(start, 0) <= match.end - seed_words for start in inner):
-            yield source_id, match
+    return pairs.mapInArrow(chains, f"doc_id long, source_id long, matches {matches}")
 
 
 def _align(chains: DataFrame, suspects: DataFrame, min_words: int, edit_rate: float) -> DataFrame:
@@ -248,24 +228,41 @@ def _align(chains: DataFrame, suspects: DataFrame, min_words: int, edit_rate: fl
     return flat_map_rows(chains, align, f"doc_id long, digest long, source_id long, {numbers}")
 
 
-def _matches(anchors: pa.ListScalar, seed_words: int) -> Iterator[tuple[int, Match]]:
-    """Merge the seeds that touch on one diagonal into exact matches, each with its source."""
-    start, source, source_start = (field.to_numpy() for field in anchors.values.flatten())
-    table = np.array([start, source_start - start, source])
+def _per_document(aligned: DataFrame) -> DataFrame:
+    """Each document's outermost `passages` and their merged `spans`."""
+
+    def outermost(doc_id: int, digest: int, found: list[dict]) -> Iterator[tuple]:
+        passages, spans = [], []
+        for passage in sorted(found, key=lambda p: (p["start"], -p["end"], *p.values())):
+            if not passages or passage["end"] > passages[-1]["end"]:
+                passages.append(passage)
+                overlaps = spans and passage["start"] <= spans[-1][1]
+                spans.append((spans.pop()[0] if overlaps else passage["start"], passage["end"]))
+        yield doc_id, digest, passages, spans
+
+    found = aligned.groupBy(*KEY).agg(F.collect_set(F.struct(*_PASSAGE)).alias("found"))
+    layout = f"passages {dict(found.dtypes)['found']}, spans array<struct<start: int, end: int>>"
+    return store(flat_map_rows(found, outermost, f"doc_id long, digest long, {layout}"))
+
+
+def _matches(anchors: pa.ListScalar, seed_words: int) -> Iterator[Match]:
+    """Merge the seeds that touch on one diagonal into exact matches."""
+    start, source_start = (field.to_numpy() for field in anchors.values.flatten())
+    table = np.array([start, source_start - start])
     table = table[:, np.lexsort(table)]
-    step, turn, switch = table[:, 1:] - table[:, :-1]
-    breaks = np.flatnonzero((step > seed_words) | (turn != 0) | (switch != 0))
+    step, turn = table[:, 1:] - table[:, :-1]
+    breaks = np.flatnonzero((step > seed_words) | (turn != 0))
     firsts, lasts = table[:, [0, *(breaks + 1)]].T.tolist(), table[0, [*breaks, -1]].tolist()
 
     # In periodic text the same words of the source match at every period. Of those that start
     # within one match's length, the first and the last cover the rest.
     alike = defaultdict(list)
-    for (here, shift, source_id), last in zip(firsts, lasts, strict=True):
+    for (here, shift), last in zip(firsts, lasts, strict=True):
         length = last + seed_words - here
-        alike[source_id, here + shift, length, here // length].append(here)
-    for (source_id, there, length, _), starts in alike.items():
+        alike[here + shift, length, here // length].append(here)
+    for (there, length, _), starts in alike.items():
         for here in {min(starts), max(starts)}:
-            yield source_id, Match(here, there, length)
+            yield Match(here, there, length)
 
 
 def _packed_words(texts: pa.Array) -> pa.Array:
