@@ -14,6 +14,9 @@ _ALL = (
     jobs.encoded_documents,
     jobs.document_token_counts,
     jobs.nearest_embeddings,
+    jobs.spelling_groups,
+    jobs.benchmark_importance,
+    jobs.document_toxicity,
 )
 
 if __name__ == "__main__":

@@ -75,6 +75,17 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
+def runs_of(
+    batches: Iterable[pa.RecordBatch], *keys: str
+) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut sorted batches wherever one of the non-null `keys` changes. Gives the keys and rows."""
+    for batch in filter(len, batches):
+        differs = (pc.not_equal(batch[key][1:], batch[key][:-1]) for key in keys)
+        changes = np.any([flags.to_numpy(zero_copy_only=False) for flags in differs], axis=0)
+        for start, stop in pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]):
+            yield tuple(batch[key][start].as_py() for key in keys), batch[start:stop]
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split at ASCII white space. A null text has no words."""
     trimmed = pc.ascii_trim_whitespace(texts)

@@ -9,6 +9,7 @@ text they were found in, also where an id is null or repeated, and repeated rows
 """
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,13 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return texts.select("doc_id", F.xxhash64("text").alias("digest"), "text")
 
 
+def ascii_lower(text: Column) -> Column:
+    """Text with only A-Z in lower case. Plain ASCII takes the faster of two equal ways."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, F.lower(text)).otherwise(lowered)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, free the shuffle files behind them and read them back."""
     with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):

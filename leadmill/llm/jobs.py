@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from leadmill.llm.corpus import read_corpus_table, texts_of
 from leadmill.llm.decontamination import contamination_report
+from leadmill.llm.importance import HashedNgrams, importance_report
 from leadmill.llm.language_id import document_language, train_language_model
 from leadmill.llm.line_dedup import line_dedup_report
 from leadmill.llm.piece_encoding import decode, encode
 from leadmill.llm.quality import MIN_PROBABILITY, QualityModel, quality_of, train_quality_model
 from leadmill.llm.simhash import near_duplicate_groups
+from leadmill.llm.spelling_variants import spelling_variants, word_occurrences
 from leadmill.llm.substring_dedup import passage_report, repeated_passages
 from leadmill.llm.surrogates import surrogate_report
 from leadmill.llm.token_counts import token_count
 from leadmill.llm.top_k import top_inner_products
+from leadmill.llm.toxicity import TOXIC_FROM, toxicity_report, train_toxicity_model
 from leadmill.llm.vocabulary import load_vocabulary
 
 SURROGATE_KEY_SETTING = "spark.leadmill.surrogates.secret"
@@ -131,6 +134,32 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     return line_dedup_report(read_corpus_table(spark, data_dir, "documents"))
 
 
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every long, repeated word with the much more frequent spelling that it is a variant of."""
+    return spelling_variants(word_occurrences(read_corpus_table(spark, data_dir, "documents")))
+
+
+def benchmark_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document's words resemble the benchmark's, and the tenth that is drawn."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    target = read_corpus_table(spark, data_dir, "benchmark")
+    return importance_report(docs, target, HashedNgrams(orders=(1,))).drop("digest")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document and list its toxic passages. A fifth of the labels is held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    return toxicity_report(docs, train_toxicity_model(docs, labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "passages",
+    )
+
+
 def learn_grades(spark: SparkSession, data_dir: str) -> QualityModel:
     """Fit the quality model on the labels, graded as junk, well-formed but toxic, or clean.
 
