@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 import leadmill
-from leadmill.jobs import JOBS
+from leadmill.jobs import FILE_JOBS, JOBS
 from leadmill.session import build_session
 from leadmill.sources.answers import land_answers
 
@@ -20,9 +20,10 @@ _OPTION_TYPES = {
     str | None: {},
     Sequence[str]: {"nargs": "+"},
 }
+_COMMANDS = JOBS | FILE_JOBS
 
 
-def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = _COMMANDS) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master; by default that of spark-submit")
     common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
@@ -37,7 +38,8 @@ def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser
         command = commands.add_parser(
             name, parents=[common], help=_summary(job), description=inspect.getdoc(job)
         )
-        command.add_argument("data_dir", help="folder of landed tables")
+        content = "CSV exports" if name in FILE_JOBS else "landed tables"
+        command.add_argument("data_dir", help=f"folder of {content}")
         command.add_argument("--output", help="new folder for the result; else it is shown")
         for parameter in _options_of(job):
             command.add_argument(
@@ -49,7 +51,7 @@ def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser
     return parser
 
 
-def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = _COMMANDS) -> None:
     arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("leadmill").setLevel(logging.INFO)

@@ -33,6 +33,16 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def modification_times(self, name: str) -> dict[str, int]:
+        """The epoch second, by path, of a file or of a subfolder's files; hidden ones left out."""
+        system, path = self._locate(name)
+        statuses = system.listStatus(path) if system.exists(path) else []
+        return {
+            status.getPath().toString(): status.getModificationTime() // 1000
+            for status in statuses
+            if status.isFile() and not status.getPath().getName().startswith((".", "_"))
+        }
+
     def size_of(self, name: str) -> int:
         """The size of a file, or of all files in a subfolder, in bytes."""
         system, path = self._locate(name)

@@ -36,6 +36,7 @@ from leadmill.plans.guarded_night import guarded_night_job
 from leadmill.plans.loading.account_tables import city_table_load
 from leadmill.plans.loading.combined_table import combined_table_refresh
 from leadmill.plans.loading.export_checks import export_day_changes, export_freshness_gate
+from leadmill.plans.loading.intake import export_file_intake
 from leadmill.plans.loading.layout import clustered_lead_table, wide_csv_round_trip
 from leadmill.plans.loading.lead_store import lead_history_intervals, lead_upsert
 from leadmill.plans.loading.publish import database_publish
@@ -211,3 +212,6 @@ _ALL = (
     clinic_revenue_forecast,
 )
 JOBS = {job.__name__: job for job in _ALL}
+
+# These take a folder of CSV exports in place of the landed tables.
+FILE_JOBS = {job.__name__: job for job in (export_file_intake,)}

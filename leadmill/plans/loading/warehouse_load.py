@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadmill.folders import Folder
 from leadmill.functions.cell_types import STORED_AS
 from leadmill.functions.literals import quoted
 from leadmill.plans.journal import Journal
@@ -22,6 +23,7 @@ from leadmill.plans.reporting.facts import LEAD_ATTRIBUTES, append_daily_facts
 from leadmill.plans.reporting.scorecard import daily_summary
 from leadmill.plans.slots import PAYMENTS, PLANS
 from leadmill.settings import CONSULTED_ON, MANAGER, REPORT_DAY, SEGMENT, SOURCES, account
+from leadmill.sources.export_files import find_exports
 from leadmill.sources.exports import Exports
 from leadmill.sources.landed import read_fact_history, read_table
 from leadmill.sources.roster import read_roster
@@ -132,8 +134,9 @@ def warehouse_load_job(
 ) -> DataFrame:
     """Load a day's exports through to the fact table, and sum that table up by day and manager.
 
-    The exports are the landed lines of that day, or the files `<source>.csv` in `export_dir`. The
-    last three options are those of `load_warehouse`.
+    The exports are the landed lines of that day, or the accounts' CSV files in `export_dir`. If
+    those are missing or were last written before the day, the job names the accounts and changes no
+    table. The last three options are those of `load_warehouse`.
     """
     sources = [account(source).source for source in sources]
     warehouse = Warehouse(spark, warehouse_dir)
@@ -141,8 +144,7 @@ def warehouse_load_job(
 
     def open_exports() -> Exports:
         if export_dir:
-            paths = {source: f"{export_dir}/{source}.csv" for source in sources}
-            return Exports.from_files(spark, paths, day)
+            return Exports.from_files(spark, find_exports(Folder(spark, export_dir), sources, day))
         lines = read_table(spark, data_dir, "export_lines")
         return Exports.from_lines(lines.where(F.col("source").isin(sources)), day)
 

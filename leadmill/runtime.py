@@ -1,13 +1,15 @@
 """Helpers for running jobs: cutting lineage, sizing work and overlapping independent writes."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
 from math import ceil, inf
-from threading import RLock
+from threading import Lock
 from typing import Any
 from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -26,7 +28,9 @@ _COSTLY_TASK_BYTES = 160 << 10
 # An input of more files than this counts as large without being measured.
 _MAX_MEASURED_FILES = 64
 
-_SETTINGS_LOCK = RLock()
+_SETTINGS_LOCK = Lock()
+# For each session, how many running blocks rely on each default setting.
+_SETTING_BLOCKS: WeakKeyDictionary[SparkSession, Counter] = WeakKeyDictionary()
 
 
 def materialize(rows: DataFrame, workspace: Folder | None = None) -> DataFrame:
@@ -61,16 +65,24 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Use values for session settings inside a block, except where the user has set their own."""
+    """Use values for session settings inside a block, except where the user has set their own.
+
+    Blocks may overlap, in any threads. A setting then lasts until the last of them ends.
+    """
     with _SETTINGS_LOCK:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, str(settings[key]))
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+        blocks = _SETTING_BLOCKS.setdefault(spark, Counter())
+        ours = [key for key in settings if blocks[key] or spark.conf.get(key, None) is None]
+        for key in ours:
+            spark.conf.set(key, str(settings[key]))
+        blocks.update(ours)
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            blocks.subtract(ours)
+            for key in ours:
+                if not blocks[key]:
+                    spark.conf.unset(key)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -14,10 +14,9 @@ from leadmill.sources.tables import Table
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# Cells may hold line breaks, so a file cannot be split; readers get their parallelism from files.
+# Spark's CSV reader cannot split a file with line breaks in its cells, so exports have many files.
 ROWS_PER_FILE = 100_000
 
-_NO_TEXT = "\uffff"
 _DIALECT = {
     "sep": ";",
     "escape": '"',
@@ -40,26 +39,6 @@ def write_csv(rows: DataFrame, path: str) -> None:
     ).csv(path)
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The `file` and raw `text` of every record, headers included, in the order of each file.
-
-    Spark finds where a record with line breaks ends, but hands out its text only if it does not fit
-    the schema. So the schema asks for a single cell, which must be a date that no export holds.
-    """
-    return (
-        spark.read.schema("unfit date, text string")
-        .options(**_DIALECT | {"header": False}, multiLine=True, columnNameOfCorruptRecord="text")
-        .options(dateFormat=f"'{_NO_TEXT}'yyyy", nullValue=_NO_TEXT, emptyValue="-")
-        .option("enableDateTimeParsingFallback", False)
-        .csv(path)
-        .where(F.col("unfit").isNull() | F.col("text").isNotNull())
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.btrim("text", F.lit("\r\n")).alias("text"),
-        )
-    )
-
-
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of an export that `write_csv` made, whose files all share one header."""
     first_line = spark.read.text(path).first()

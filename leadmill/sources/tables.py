@@ -11,17 +11,20 @@ from datetime import date
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from leadmill.folders import Folder
+from leadmill.functions.literals import quoted
 from leadmill.operators.dedupe import newest
 from leadmill.operators.skew import skew_join
 from leadmill.operators.union import union_all
 from leadmill.runtime import default_settings, in_parallel, task_count
 
 MAX_ROWS_PER_FILE = 5_000_000
+# `draft_apart` takes this column name for itself.
+SET_ASIDE = "_set_aside"
 # A lookup of up to this many values hands them to the Parquet reader, which skips all other pages.
 MAX_PUSHED_VALUES = 5_000
 
@@ -41,6 +44,14 @@ class Commit:
     note: dict[str, Any]
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written to the folder `part`, which no commit names yet."""
+
+    part: str
+    rows: DataFrame
+
+
 class Table:
     """A table that is replaced whole, schema included."""
 
@@ -91,12 +102,39 @@ class Table:
 
         `check` sees the written rows before they become the table, and refuses them by raising.
         """
-        parts = {"all": self._write_folder(rows)}
-        stored = self._scan(self._paths(parts), rows.schema)
+        draft = self.draft(rows)
         if check:
-            check(stored)
-        self._commit(self.current(), parts, rows.schema, note)
-        return stored
+            check(draft.rows)
+        return self.publish(draft, note)
+
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write rows, to be built on and checked before they are published."""
+        part = self._write_folder(rows)
+        return Draft(part, self._scan([(self.folder / part).path], rows.schema))
+
+    def draft_apart(
+        self, rows: DataFrame, columns: Sequence[str], set_aside: Column | None = None
+    ) -> tuple[Draft, DataFrame]:
+        """Write rows in one pass, of which only some `columns` and those not `set_aside` count.
+
+        Returns their draft, and all the rows with all their columns as written.
+        """
+        name = _new_folder_name()
+        written, kept = self.folder / name, f"{SET_ASIDE}=false"
+        if set_aside is None:
+            self._write(rows, written.path)
+        else:
+            marked = rows.withColumn(SET_ASIDE, set_aside)
+            self._writer(marked).partitionBy(SET_ASIDE).parquet(written.path)
+            name = f"{name}/{kept}" if written.has(kept) else self._write_folder(rows.limit(0))
+        schema = rows.select(*map(quoted, columns)).schema
+        draft = Draft(name, self._scan([(self.folder / name).path], schema))
+        return draft, self._scan([written.path], rows.schema)
+
+    def publish(self, draft: Draft, note: Mapping[str, Any] | None = None) -> DataFrame:
+        """Make a draft the whole table, and return its rows."""
+        self._commit(self.current(), {"all": draft.part}, draft.rows.schema, note)
+        return draft.rows
 
     def superseded(self) -> list[str]:
         """Folders that a retention job may remove between writes.
@@ -110,13 +148,16 @@ class Table:
         return [(self.folder / name).path for name in unused if name.startswith("data-")]
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.option("maxRecordsPerFile", self.max_rows_per_file).parquet(path)
+        self._writer(rows).parquet(path)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.option("maxRecordsPerFile", self.max_rows_per_file)
 
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write_folder(self, rows: DataFrame) -> str:
-        name = f"data-{uuid4().hex}"
+        name = _new_folder_name()
         self._write(rows, (self.folder / name).path)
         return name
 
@@ -397,14 +438,6 @@ class KeyedTable(LogTable):
         return rows.where("_present").select(*log.columns).drop(*_LOG_COLUMNS)
 
 
-@dataclass(frozen=True)
-class Draft:
-    """Rows that are written to the folder `part`, which no commit names yet."""
-
-    part: str
-    rows: DataFrame
-
-
 class TableGroup:
     """Named tables that one commit replaces together, so readers never see a mix of two loads."""
 
@@ -430,8 +463,7 @@ class TableGroup:
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write one table's rows, to be built on and checked before they are published."""
-        part = self._table._write_folder(rows)
-        return Draft(part, self._scan(part, rows.schema))
+        return self._table.draft(rows)
 
     def publish(self, drafts: Mapping[str, Draft], note: Mapping[str, Any] | None = None) -> None:
         parts = {name: draft.part for name, draft in drafts.items()}
@@ -442,6 +474,10 @@ class TableGroup:
         return self._table._scan([(self._table.folder / part).path], schema)
 
 
+def _new_folder_name() -> str:
+    return f"data-{uuid4().hex}"
+
+
 def _commit_name(number: int) -> str:
     return f"{number:012d}.json"
 

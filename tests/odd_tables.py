@@ -6,6 +6,7 @@ third of their rows.
 """
 
 import json
+import os
 import random
 from collections.abc import Callable, Iterable
 from datetime import date, datetime, timedelta
@@ -101,6 +102,16 @@ def write_rows(file: Path, table: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, schema), file)
 
 
+def write_export(
+    file: Path, text: str, written_at: str = "2024-01-15 19:00", encoding: str = "utf-8-sig"
+) -> None:
+    """Write a CSV file, and date it by a UTC time."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text(text, encoding, newline="")
+    epoch = datetime.fromisoformat(f"{written_at}Z").timestamp()
+    os.utime(file, (epoch, epoch))
+
+
 def csv_line(cells: Iterable[str]) -> str:
     return ";".join('"' + cell.replace('"', '""') + '"' for cell in cells)
 

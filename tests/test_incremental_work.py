@@ -1,10 +1,5 @@
 """A small batch reads about as many rows after a long history as after a short one."""
 
-import json
-from collections.abc import Callable
-from pathlib import Path
-from uuid import uuid4
-
 import pytest
 from pyspark.sql import DataFrame
 
@@ -15,28 +10,7 @@ from leadmill.sources.warehouse import Warehouse
 from leadmill.streaming.activity import EditSessions, IdleAlerts
 from leadmill.streaming.leads import FirstContacts
 from leadmill.streaming.totals import LeadTotals
-
-
-def rows_read(spark, folder: Path, action: Callable[[], object]) -> int:
-    """The rows that an action's tasks read from files, by an event log written to `folder`."""
-    context, jvm, name = spark.sparkContext._jsc.sc(), spark._jvm, uuid4().hex
-    settings = context.getConf().set("spark.eventLog.compress", "false")
-    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        name,
-        jvm.scala.Option.empty(),
-        jvm.java.net.URI(folder.as_uri()),
-        settings.set("spark.eventLog.rolling.enabled", "false"),
-    )
-    logger.start()
-    context.listenerBus().waitUntilEmpty()
-    context.addSparkListener(logger)
-    action()
-    context.listenerBus().waitUntilEmpty()
-    context.removeSparkListener(logger)
-    logger.stop()
-    events = map(json.loads, (folder / name).read_text().splitlines())
-    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
-    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+from tests.event_log import rows_read
 
 
 def documents(spark, start: int, end: int) -> DataFrame:
