@@ -3,10 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_NOTED_DEPTH = 32
-
 _REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _ZERO = r"\A-?0(\.0+)?([eE][+-]?[0-9]+)?\z"
 
 
@@ -79,24 +76,3 @@ def variant_number(value: Column) -> Column:
 
 def variant_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
-
-
-def note_spellings(text: Column, member: str, note: str) -> Column:
-    """Beside each `member` that a variant would respell, add its compact text as member `note`.
-
-    A variant prints 5.0 as 5 and 1e3 as 1000.0, and sorts the keys of an object. Lists and objects
-    that are nested more than `MAX_NOTED_DEPTH` deep get no note.
-    """
-    nested = _STRING
-    for _ in range(MAX_NOTED_DEPTH):
-        nested = rf'{_STRING}|[\[{{](?:[^"\[\]{{}}]++|{nested})*+[\]}}]'
-    key = rf'"{member}"(?<!\\"{member}")\s*+:\s*+'
-    pattern = rf'{key}(?:-?[0-9]++[.eE][-+.0-9eE]++|-0|[-0-9]{{39,}}+|(?!")(?:{nested}))'
-
-    def noted(before: Column, found: Column) -> Column:
-        compact = F.regexp_replace(found, rf"\A{key}|({_STRING})|\s++", "$1")
-        added = F.btrim(F.to_json(F.struct(compact.alias(note))), F.lit("{}"))
-        return F.concat_ws("", before, F.concat(found, F.lit(","), added))
-
-    matches = F.regexp_extract_all(text, F.lit(pattern), 0)
-    return F.array_join(F.zip_with(F.split(text, pattern), matches, noted), "")

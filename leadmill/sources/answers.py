@@ -21,7 +21,8 @@ from leadmill.sources.pages import (
     END_OF_LIST,
     OK,
     document_columns,
-    with_values_as_written,
+    needs_cutting,
+    with_numbers_quoted,
 )
 
 LOOKUP_ERRORS = "lookup_errors"
@@ -65,13 +66,12 @@ def scan_lead_pages(answers: DataFrame) -> DataFrame:
 
 def scan_parties(answers: DataFrame, kind: str) -> DataFrame:
     """Answers about `contacts` or `companies`, one row for each that has an id."""
-    document = F.col("document")
-    whole = whole_json_get(with_values_as_written(F.col("body")), "", "variant")
+    document, body = F.col("document"), F.col("body")
+    whole = whole_json_get(with_numbers_quoted(body), "", "variant")
     parsed = with_costly_column(allow_repeated_keys(_of_kind(answers, kind)), "document", whole)
     members = F.try_variant_get(document, "$", DOCUMENT_SCHEMA)
-    rows = parsed.withColumn("members", members).select(
-        "doc_id", "source", *document_columns(F.col("members"), document)
-    )
+    opened = parsed.withColumns({"members": members, "text": F.when(needs_cutting(body), body)})
+    rows = opened.select("doc_id", "source", *document_columns(F.col("members"), document, "text"))
     return _as_table(rows.where(F.col("id").isNotNull()), f"crm_{kind}")
 
 

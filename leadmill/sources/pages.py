@@ -2,17 +2,22 @@
 
 Members are first read as variants and then checked one by one, so a mistyped member becomes null
 without costing its lead or its page. Every function also works on a stream.
+
+A variant prints 5.0 as 5 and sorts the keys of an object, but custom values must keep their
+spelling. Numbers, which are common, are put in quotes before parsing. Lists and objects are rare,
+and are cut out of the delivered text afterwards, like the leads that go to quarantine.
 """
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.functions.json_cutting import compact_json, json_elements, json_member
 from leadmill.functions.json_values import (
     allow_repeated_keys,
     is_present,
-    note_spellings,
     variant_integer,
     variant_number,
     variant_string,
@@ -35,9 +40,16 @@ DOCUMENT_SCHEMA = """struct<
         companies: array<struct<id: variant>>>>"""
 FIELD_LIST_SCHEMA = """array<struct<
     field_id: bigint, field_name: string, field_code: string,
-    values: array<struct<value: variant, value_as_written: string, enum_id: bigint>>>>"""
+    values: array<struct<value: variant, enum_id: bigint>>>>"""
 
 _FIELD_LIST = "$.custom_fields_values"
+_VALUE_KEY = r'"value"[ \t\r\n]*+:[ \t\r\n]*+'
+_EXPONENT = "[eE][-+]?[0-9]++"
+_RESPELT_NUMBER = (
+    rf"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:{_EXPONENT})?|{_EXPONENT})|-0|-?[1-9][0-9]{{38,}}+"
+)
+# How the JSON text of a number that was put in quotes begins.
+_NUMBER_MARK = r'"\u0000'
 _TIMES = ("created_at", "updated_at", "closed_at")
 _INTEGERS = (
     "responsible_user_id",
@@ -51,9 +63,18 @@ _INTEGERS = (
 )
 
 
-def with_values_as_written(body: Column) -> Column:
-    """An answer's text, prepared so that `document_columns` keeps the spelling of custom values."""
-    return note_spellings(body, "value", "value_as_written")
+def with_numbers_quoted(body: Column) -> Column:
+    """An answer's text, with marked strings for the custom values that a variant would respell."""
+    marked = _NUMBER_MARK.replace("\\", "\\\\")
+    return F.regexp_replace(body, f"{_VALUE_KEY}({_RESPELT_NUMBER})", f'"value":{marked}$1"')
+
+
+def needs_cutting(body: Column) -> Column:
+    """Whether quoting numbers may not be enough to keep an answer's custom values as written.
+
+    That is so with a filled list or object, and with escapes that could hide a key or fake a mark.
+    """
+    return body.rlike(rf"{_VALUE_KEY}[\[{{]\s*+[^\]}}]") | body.rlike(r"\\u00[067]")
 
 
 def listed_leads(body: Column, element_type: str = "variant") -> Column:
@@ -66,38 +87,40 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """One row for each element of a page's lead list, and one at `pos` -1 for a page without any.
 
     `is_lead` marks the rows that carry a lead, shaped like a lead document. `problems` lists what
-    could not be read, and `raw` then holds the text concerned.
+    could not be read, and `raw` then holds the text concerned, as it was delivered.
     """
-    listed = listed_leads(with_values_as_written(F.col("body")))
-    opened = with_costly_column(allow_repeated_keys(pages), "listed", listed)
-    is_unreadable = F.col("listed").isNull() & (F.col("http_status") != END_OF_LIST)
+    body, listed, faults = F.col("body"), F.col("listed"), F.col("faults")
+    opened = (
+        allow_repeated_keys(pages)
+        .transform(with_costly_column, "listed", listed_leads(with_numbers_quoted(body)))
+        .transform(with_costly_column, "faults", F.transform(listed, _lead_problems))
+        .withColumn("cut_values", needs_cutting(body))
+    )
+    is_unreadable = listed.isNull() & (F.col("http_status") != END_OF_LIST)
     page_problem = (
         F.when(F.col("http_status") != OK, "http_error")
-        .when(whole_json_get(F.col("body"), "", "variant").isNull(), "bad_json")
+        .when(whole_json_get(body, "", "variant").isNull(), "bad_json")
         .otherwise("no_envelope")
     )
-    element, lead, place = F.col("element"), F.col("lead"), F.col("place")
-    problems = F.array_compact(
-        F.when(place.isNull(), F.array("page.problem"))
-        .when(lead.isNull(), F.array(F.lit("not_object")))
-        .otherwise(_lead_problems(lead, element))
-    )
-    failure = F.struct(page_problem.alias("problem"), "body")
+    failure = F.when(is_unreadable, F.struct(page_problem.alias("problem"), body))
+    is_cut = listed.isNotNull() & (F.col("cut_values") | (F.size(F.flatten(faults)) > 0))
+    texts = F.expr(json_elements(json_member(json_member("body", "_embedded"), "leads")))
+    lead, element = F.col("lead"), F.col("col.element")
     elements = (
-        opened.select("page_id", "source", "listed", F.when(is_unreadable, failure).alias("page"))
-        .select("*", F.posexplode_outer("listed").alias("place", "element"))
+        opened.withColumns({"page": failure, "text": F.when(is_cut, texts).otherwise(F.array())})
+        .withColumn("elements", F.arrays_zip(listed.alias("element"), faults, "text"))
+        .select("page_id", "source", "page", "cut_values", F.posexplode_outer("elements"))
         .transform(with_costly_column, "lead", F.try_variant_get(element, "$", DOCUMENT_SCHEMA))
-        .withColumn("problems", problems)
+        .withColumn("problems", F.coalesce("col.faults", F.array_compact(F.array("page.problem"))))
     )
-    raw = F.when(F.size("problems") > 0, F.coalesce("page.body", F.to_json(element)))
     return elements.select(
         "page_id",
-        F.coalesce(place, F.lit(WHOLE_PAGE)).alias("pos"),
+        F.coalesce("pos", F.lit(WHOLE_PAGE)).alias("pos"),
         "source",
-        *document_columns(lead, element),
+        *document_columns(lead, element, "if(cut_values, col.text, null)"),
         lead.isNotNull().alias("is_lead"),
         "problems",
-        raw.alias("raw"),
+        F.when(F.size("problems") > 0, F.coalesce("page.body", "col.text")).alias("raw"),
     )
 
 
@@ -123,8 +146,12 @@ def page_problems(parsed: DataFrame) -> DataFrame:
     ).where(F.col("problem").isNotNull())
 
 
-def document_columns(members: Column, document: Column) -> list[Column]:
-    """A CRM document's typed columns, from its variant and its `members` as declared above."""
+def document_columns(members: Column, document: Column, text: str) -> list[Column]:
+    """A CRM document's typed columns, from its variant and its `members` as declared above.
+
+    The variant is parsed `with_numbers_quoted`. The SQL expression `text` gives the document as
+    delivered if it `needs_cutting`, else null.
+    """
 
     def embedded(name: str, member: str, read: Callable[[Column], Column]) -> Column:
         def typed(item: Column) -> Column:
@@ -137,38 +164,52 @@ def document_columns(members: Column, document: Column) -> list[Column]:
         variant_string(members["name"]).alias("name"),
         variant_number(members["price"]).alias("price"),
         *[variant_integer(members[name]).alias(name) for name in _INTEGERS],
-        _custom_fields(document).alias("custom_fields_values"),
+        _custom_fields(document, text).alias("custom_fields_values"),
         embedded("tags", "name", variant_string),
         embedded("contacts", "id", variant_integer),
         embedded("companies", "id", variant_integer),
     ]
 
 
-def _custom_fields(element: Column) -> Column:
-    def value(item: Column) -> Column:
-        json = F.coalesce(item["value_as_written"], F.to_json(item["value"]))
-        return F.struct(json.alias("value_json"), item["enum_id"].alias("enum_id"))
+def _custom_fields(document: Column, text: str) -> Column:
+    def entry(parsed: Column, values: Column) -> Column:
+        names = (parsed[name].alias(name) for name in ("field_id", "field_name", "field_code"))
+        return F.struct(*names, values.alias("vals"))
+
+    def value(parsed: Column, json: Column) -> Column:
+        return F.struct(json.alias("value_json"), parsed["enum_id"].alias("enum_id"))
+
+    def unquoted_value(parsed: Column) -> Column:
+        marked_number = rf'\A{re.escape(_NUMBER_MARK)}(.*)"'
+        return value(parsed, F.regexp_replace(F.to_json(parsed["value"]), marked_number, "$1"))
+
+    def cut_entry(parsed: Column, written: Column) -> Column:
+        return entry(parsed, F.zip_with(parsed["values"], written, value))
+
+    cut_value = compact_json(json_member("item", "value"))
+    cut_values = f"transform({json_elements(json_member('entry', 'values'))}, item -> {cut_value})"
+    cut_entries = json_elements(json_member(text, "custom_fields_values"))
+    written = F.expr(f"transform({cut_entries}, entry -> {cut_values})")
+
+    entries = F.try_variant_get(document, _FIELD_LIST, FIELD_LIST_SCHEMA)
+    unquoted = F.transform(entries, lambda e: entry(e, F.transform(e["values"], unquoted_value)))
+    cut = F.zip_with(entries, written, cut_entry)
+    return F.when(F.expr(text).isNull(), unquoted).otherwise(cut)
 
-    return F.transform(
-        F.try_variant_get(element, _FIELD_LIST, FIELD_LIST_SCHEMA),
-        lambda entry: F.struct(
-            entry["field_id"].alias("field_id"),
-            entry["field_name"].alias("field_name"),
-            entry["field_code"].alias("field_code"),
-            F.transform(entry["values"], value).alias("vals"),
-        ),
-    )
 
+def _lead_problems(element: Column) -> Column:
+    def member(name: str) -> Column:
+        return F.try_variant_get(element, f"$.{name}", "variant")
 
-def _lead_problems(lead: Column, element: Column) -> Column:
     def mistyped(name: str, read: Callable[[Column], Column]) -> Column:
-        return is_present(lead[name]) & read(lead[name]).isNull()
+        return is_present(member(name)) & read(member(name)).isNull()
 
     has_no_list = F.try_variant_get(element, _FIELD_LIST, "array<boolean>").isNull()
-    has_fields = is_present(F.try_variant_get(element, _FIELD_LIST, "variant"))
-    return F.array(
-        F.when(variant_integer(lead["id"]).isNull(), "no_id"),
+    problems = F.array(
+        F.when(variant_integer(member("id")).isNull(), "no_id"),
         F.when(mistyped("price", variant_number), "bad_price"),
         F.when(F.greatest(*[mistyped(name, variant_integer) for name in _TIMES]), "bad_time"),
-        F.when(has_no_list & has_fields, "bad_fields"),
+        F.when(has_no_list & is_present(member("custom_fields_values")), "bad_fields"),
     )
+    is_object = F.try_variant_get(element, "$", "struct<id: boolean>").isNotNull()
+    return F.when(is_object, F.array_compact(problems)).otherwise(F.array(F.lit("not_object")))
