@@ -16,7 +16,7 @@ from leadmill.plans.extraction.crawls import require_complete_crawls
 from leadmill.plans.extraction.documents import is_exported
 from leadmill.plans.extraction.flatten import describe_parties, flatten, nest_leads
 from leadmill.plans.extraction.lookups import Lookups
-from leadmill.plans.extraction.parties import lead_slots
+from leadmill.plans.extraction.parties import lead_slots, reached_parties
 from leadmill.runtime import for_each, in_parallel, materialize, spread
 from leadmill.settings import REPORT_DAY, SOURCES, account, export_cutoff
 from leadmill.sources.csv_export import read_cells, read_header
@@ -38,15 +38,15 @@ class ExportWriter:
         self.warehouse, self.workspace = warehouse, workspace
         self.lookups = Lookups.read(spark, data_dir).where(F.col("source").isin(*sources))
         self.catalog = Catalog.load(read_table(spark, data_dir, "field_catalog"))
-        parties = describe_parties(self.lookups, self.catalog, normalize_date_text)
-        self.parties = materialize(parties, workspace)
 
     def write(self, leads: DataFrame, keys: Sequence[str], notes: Mapping[str, dict]) -> None:
         """Replace the export of each source in `notes` by one record for each of its `leads`."""
         spark = self.warehouse.spark
 
         def enrich() -> DataFrame:
-            slots = lead_slots(leads, keys, self.parties)
+            reached = reached_parties(self.lookups, leads)
+            parties = describe_parties(reached, self.catalog, normalize_date_text)
+            slots = lead_slots(leads, keys, materialize(parties, self.workspace))
             nested = nest_leads(leads, keys, slots, self.lookups, self.catalog, normalize_date_text)
             return materialize(nested, self.workspace)
 
