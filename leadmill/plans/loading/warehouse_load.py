@@ -77,8 +77,9 @@ def load_warehouse(
 
     Accounts outside `sources` join the combined table as they were last loaded. A `corrected` load
     types its columns without loss and, in place of the day's paired facts, restates the corrected
-    facts of all days, so that every payment counts once, however late it was entered. `publish`
-    adds a last stage that hands the tables to the analytics database.
+    facts of all days, so that every payment counts once, however late it was entered. Only the
+    days that differ are rewritten. `publish` adds a last stage that hands the tables, and those
+    days, to the analytics database.
     """
     rules = LoadRules(corrected, max_rejected_share)
 

@@ -85,6 +85,14 @@ def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                     spark.conf.unset(key)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A copy of a session with other settings, which queries running beside it do not see."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, str(value))
+    return copy
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a wide step should have: the configured shuffle width or the core count."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

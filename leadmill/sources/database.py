@@ -1,8 +1,9 @@
 """Publishing tables to an SQL database over JDBC."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from hashlib import sha256
 from typing import Any
 from urllib.parse import urlparse
 
@@ -15,6 +16,8 @@ SETTINGS_PREFIX = "spark.leadmill.jdbc."
 
 _WRITE_DEFAULTS = {"numPartitions": "16", "batchsize": "5000"}
 _STAGING_ATTEMPTS = 3
+# Some databases refuse longer lists in one statement.
+_MAX_LISTED = 500
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,11 @@ class Database:
             options["url"] = _trial_url(trial_folder)
         return cls(spark, options)
 
+    @property
+    def fingerprint(self) -> str:
+        """Tells databases apart in stored records, without the URL, which may hold a password."""
+        return sha256(self.options["url"].encode()).hexdigest()[:8]
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self.options, dbtable=table).load()
 
@@ -71,17 +79,17 @@ class Database:
                 return expected
         raise ValueError(f"{table} was staged with {found} rows instead of {expected}")
 
-    def swap_in(self, replaced: Mapping[str, str | None]) -> None:
+    def swap_in(self, replaced: Mapping[str, Sequence[str] | None]) -> None:
         """Put staged rows in place, in one transaction where the database allows it.
 
-        Each table maps to an SQL condition for the rows to replace, or to None to replace it whole,
+        Each table maps to SQL conditions for the rows to replace, or to None to replace it whole,
         schema included.
         """
         statements = []
-        for table, condition in replaced.items():
-            if condition:
+        for table, conditions in replaced.items():
+            if conditions:
                 statements += [
-                    f"delete from {table} where {condition}",
+                    *[f"delete from {table} where {condition}" for condition in conditions],
                     f"insert into {table} select * from {_staged(table)}",
                     f"drop table {_staged(table)}",
                 ]
@@ -92,6 +100,11 @@ class Database:
             for statement in statements:
                 runner.executeUpdate(statement)
 
+    def among(self, column: str, days: Sequence[str]) -> list[str]:
+        """SQL conditions that together select the rows of some dates."""
+        lists = (days[start : start + _MAX_LISTED] for start in range(0, len(days), _MAX_LISTED))
+        return [f"{self.identifier(column)} in ({', '.join(map(repr, some))})" for some in lists]
+
     def identifier(self, name: str) -> str:
         """A column name, quoted the way Spark quoted it when it created the table."""
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")

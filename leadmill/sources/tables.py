@@ -7,7 +7,6 @@ a write, and nothing is overwritten or deleted. A table has one writer at a time
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from datetime import date
 from typing import Any
 from uuid import uuid4
 
@@ -20,7 +19,6 @@ from leadmill.functions.literals import quoted
 from leadmill.operators.dedupe import newest
 from leadmill.operators.skew import skew_join
 from leadmill.operators.union import union_all
-from leadmill.runtime import default_settings, in_parallel, task_count
 
 MAX_ROWS_PER_FILE = 5_000_000
 # `draft_apart` takes this column name for itself.
@@ -31,7 +29,6 @@ MAX_PUSHED_VALUES = 5_000
 # Of the logged rows of a key, the one that is highest in these columns stands.
 _LOG_COLUMNS = ("_commit", "_present")
 _ROWS_PER_PAGE = 256
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -119,7 +116,7 @@ class Table:
 
         Returns their draft, and all the rows with all their columns as written.
         """
-        name = _new_folder_name()
+        name = new_folder_name()
         written, kept = self.folder / name, f"{SET_ASIDE}=false"
         if set_aside is None:
             self._write(rows, written.path)
@@ -157,7 +154,7 @@ class Table:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write_folder(self, rows: DataFrame) -> str:
-        name = _new_folder_name()
+        name = new_folder_name()
         self._write(rows, (self.folder / name).path)
         return name
 
@@ -189,102 +186,6 @@ class Table:
         return commit
 
 
-class DatedTable(Table):
-    """A table with one folder for each value of a date column, replaced by ranges of dates."""
-
-    def __init__(
-        self, folder: Folder, date_column: str, order: Sequence[str] = (), index: str | None = None
-    ):
-        super().__init__(folder)
-        self.date_column = date_column
-        self.order = order
-        self.index = index
-
-    def read(self, first: date = date.min, last: date = date.max) -> DataFrame:
-        """The rows dated from `first` through `last`. Other dates are not even listed."""
-        return self._read_dates(lambda day: _within(day, first, last))
-
-    def read_outside(self, first: date, last: date) -> DataFrame:
-        return self._read_dates(lambda day: not _within(day, first, last))
-
-    def highest_index_outside(self, first: date, last: date) -> int:
-        """The highest `index` on all other dates, or 0. Commits note it, so no row is read."""
-        peaks = self._noted_peaks().items()
-        return max((peak for day, peak in peaks if not _within(day, first, last)), default=0)
-
-    def replace_day(self, rows: DataFrame, day: date) -> DataFrame:
-        """Make `rows`, which may be empty, the rows of one date. They are not shuffled."""
-        name = self._write_folder(self._guarded(rows, day, day))
-        stored = self._scan([(self.folder / name).path], rows.schema)
-        self._replace_parts({day.isoformat(): name}, self._peaks(stored), day, day, rows.schema)
-        return stored
-
-    def replace_dates(
-        self, rows: DataFrame, first: date = date.min, last: date = date.max
-    ) -> None:
-        """Make `rows` the rows of all dates from `first` through `last`, clearing the others there.
-
-        Rows are ranged by date and order, so a busy date is written by several tasks and a quiet
-        one makes a single file.
-        """
-        name = f"data-{uuid4().hex}"
-        writer = (
-            self._guarded(rows, first, last)
-            .withColumn("dated", F.col(self.date_column))
-            .repartitionByRange(task_count(self.spark), "dated", *self.order)
-            .sortWithinPartitions("dated", *self.order)
-            .write.option("maxRecordsPerFile", self.max_rows_per_file)
-            .partitionBy("dated")
-        )
-        _, peaks = in_parallel(
-            self.spark, lambda: writer.parquet((self.folder / name).path), lambda: self._peaks(rows)
-        )
-        written = {
-            child.removeprefix("dated="): f"{name}/{child}"
-            for child in (self.folder / name).names()
-            if child.startswith("dated=")
-        }
-        self._replace_parts(written, peaks, first, last, rows.schema)
-
-    def _guarded(self, rows: DataFrame, first: date, last: date) -> DataFrame:
-        if (first, last) == (date.min, date.max):
-            return rows
-        day = F.col(self.date_column)
-        stray = F.raise_error(f"{self.date_column} is outside {first} to {last}")
-        return rows.withColumn(
-            self.date_column, F.when(day.between(str(first), str(last)), day).otherwise(stray)
-        )
-
-    def _peaks(self, rows: DataFrame) -> dict[str, int]:
-        if not self.index:
-            return {}
-        days = rows.groupBy(F.col(self.date_column).cast("string"))
-        return dict(days.agg(F.coalesce(F.max(self.index), F.lit(0))).collect())
-
-    def _noted_peaks(self) -> dict[str, int]:
-        """Each date's highest index. Only a table that was written without them is scanned."""
-        noted = self.note().get("peaks")
-        return self._peaks(self.read()) if noted is None and self.exists() else noted or {}
-
-    def _replace_parts(
-        self, written: dict[str, str], peaks: dict, first: date, last: date, schema: StructType
-    ) -> None:
-        def merged(stored: dict, new: dict) -> dict:
-            kept = {day: value for day, value in stored.items() if not _within(day, first, last)}
-            return dict(sorted((kept | new).items()))
-
-        previous = self.current()
-        note = {"peaks": merged(self._noted_peaks(), peaks)} if self.index else None
-        self._commit(previous, merged(previous.parts if previous else {}, written), schema, note)
-
-    def _read_dates(self, wanted: Callable[[str], bool]) -> DataFrame:
-        commit = self._required()
-        parts = {day: part for day, part in commit.parts.items() if wanted(day)}
-        # Spark would start a task of its own to list each date's folder.
-        with default_settings(self.spark, {_LISTING_TASKS: task_count(self.spark)}):
-            return self._scan(self._paths(parts), StructType.fromJson(commit.schema))
-
-
 class LogTable(Table):
     """A table that grows by one folder per batch of a stream, and takes each batch only once.
 
@@ -474,14 +375,9 @@ class TableGroup:
         return self._table._scan([(self._table.folder / part).path], schema)
 
 
-def _new_folder_name() -> str:
+def new_folder_name() -> str:
     return f"data-{uuid4().hex}"
 
 
 def _commit_name(number: int) -> str:
     return f"{number:012d}.json"
-
-
-def _within(day: str, first: date, last: date) -> bool:
-    after_first = first == date.min or day >= first.isoformat()
-    return after_first and (last == date.max or day <= last.isoformat())

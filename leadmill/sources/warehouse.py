@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from leadmill.folders import Folder, scratch_folder
 from leadmill.settings import SOURCES
 from leadmill.sources.csv_export import CsvTable
+from leadmill.sources.partitions import DatedTable, PartitionedTable
 from leadmill.sources.tables import (
     MAX_ROWS_PER_FILE,
-    DatedTable,
     KeyedTable,
     LogTable,
     Table,
@@ -31,6 +32,9 @@ class Warehouse:
     def table(self, name: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> Table:
         return Table(self.folder / name, max_rows_per_file)
 
+    def partitioned(self, name: str, partition: Column) -> PartitionedTable:
+        return PartitionedTable(self.folder / name, partition)
+
     def dated(self, name: str, date_column: str, order: Sequence[str] = ()) -> DatedTable:
         return DatedTable(self.folder / name, date_column, order)
 
@@ -70,6 +74,11 @@ class Warehouse:
     def corrected_facts(self) -> DatedTable:
         return self._fact_table("corrected_facts")
 
+    @property
+    def fact_changes(self) -> PartitionedTable:
+        """What each commit of the corrected facts changed, under its number as `revision`."""
+        return self.partitioned("fact_changes", F.col("revision"))
+
     @property
     def scorecards(self) -> DatedTable:
         return self.dated("scorecards", "report_date")

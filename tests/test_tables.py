@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadmill.folders import shared_folder
+from leadmill.folders import Folder, shared_folder
 from leadmill.operators.dedupe import require_unique
 from leadmill.runtime import collect_bounded, materialize, metadata_frame
 from leadmill.sources.csv_export import read_csv, write_csv
+from leadmill.sources.partitions import DatedTable
 from leadmill.sources.tables import KeyedTable
+from tests.event_log import rows_read
 from tests.support import rows_of
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (15, 16, 17))
@@ -64,6 +66,22 @@ def test_dated_table_replaces_and_clears_only_the_given_dates(spark, warehouse):
         table.replace_day(rows((TUESDAY, 5)), MONDAY)
 
 
+def test_a_first_load_evaluates_its_input_once_and_sizes_its_files_by_the_data(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    day = f"if(id < 10, date '{MONDAY}', date '{TUESDAY}') as day"
+    rows = materialize(session.range(0, 100_000, 1, 8).selectExpr("id", day))
+    table = DatedTable(Folder(session, tmp_path / "facts"), "day", ["id"], index="id")
+
+    read = rows_read(spark, tmp_path, lambda: table.replace_dates(rows))
+    quiet, busy = (len(table.read(day, day).inputFiles()) for day in (MONDAY, TUESDAY))
+    assert quiet == 1 and busy > 2
+    # Beyond the input, one row comes from each written file's footer.
+    assert read == 100_000 + quiet + busy
+    assert table.highest_index_outside(TUESDAY, TUESDAY) == 9
+    assert table.highest_index_outside(MONDAY, MONDAY) == 99_999
+
+
 def test_keyed_table_upserts_removes_and_compacts(spark, warehouse):
     def rows(*pairs) -> DataFrame:
         return metadata_frame(spark, list(pairs), "k int, v string")
