@@ -17,6 +17,7 @@ _OPTION_TYPES = {
     float: {"type": float},
     int | None: {"type": int},
     bool: {"action": "store_true"},
+    str: {},
     str | None: {},
     Sequence[str]: {"nargs": "+"},
 }

@@ -14,6 +14,7 @@ END_OF_YEAR_9999 = 253_402_300_799
 # Exports show this date in place of any date before 1970.
 BEFORE_EPOCH = date(2011, 11, 11)
 
+_POSITIVE_EPOCH = r"\A(?!0+\z)[0-9]{1,11}\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _YEAR_FIRST_DATE = (
     r"\A(?!0000)[0-9]{4}([-/][0-9]{2}[-/]|\.[0-9]{2}\.)[0-9]{2}"
@@ -27,6 +28,12 @@ def local_date(epoch: Column, offset: int = UTC_OFFSET_SECONDS) -> Column:
     return F.date_from_unix_date(days.try_cast("int"))
 
 
+def epoch_text_date(json: Column) -> Column:
+    """The local date of a custom value that, without quotes, is a positive epoch; else null."""
+    digits = F.regexp_extract(F.translate(json, '"', ""), _POSITIVE_EPOCH, 0)
+    return local_date(digits.try_cast("bigint"))
+
+
 def is_on_local_date(instant: Column, days: Iterable[date]) -> Column:
     """Whether a timestamp falls on one of the local dates, in a form that Parquet can filter by."""
     matches = F.lit(False)

@@ -24,6 +24,7 @@ from leadmill.plans.extraction.link_audit import broken_links_audit
 from leadmill.plans.extraction.lookup_errors import lookup_error_report
 from leadmill.plans.extraction.lookups import lead_base_enriched
 from leadmill.plans.extraction.parties import lead_party_slots, party_directory
+from leadmill.plans.funnel.conversion import lead_conversion_curve
 from leadmill.plans.funnel.stages import owner_handovers, stage_month_end, stage_transitions
 from leadmill.plans.funnel.visits import (
     doctor_conversion,
@@ -36,6 +37,7 @@ from leadmill.plans.guarded_night import guarded_night_job
 from leadmill.plans.loading.account_tables import city_table_load
 from leadmill.plans.loading.combined_table import combined_table_refresh
 from leadmill.plans.loading.export_checks import export_day_changes, export_freshness_gate
+from leadmill.plans.loading.fact_restatement import fact_restatement_job
 from leadmill.plans.loading.intake import export_file_intake
 from leadmill.plans.loading.layout import clustered_lead_table, wide_csv_round_trip
 from leadmill.plans.loading.lead_store import lead_history_intervals, lead_upsert
@@ -47,6 +49,7 @@ from leadmill.plans.loading.schemas import (
 )
 from leadmill.plans.loading.warehouse_load import warehouse_load_job
 from leadmill.plans.nightly import nightly_run
+from leadmill.plans.patients.affinity import service_affinity_rules
 from leadmill.plans.patients.companies import company_portfolio
 from leadmill.plans.patients.contacts import (
     contact_phone_book,
@@ -58,6 +61,7 @@ from leadmill.plans.patients.identity import (
     patient_identity_clusters,
     related_party_groups,
 )
+from leadmill.plans.patients.recall import patient_recall_job
 from leadmill.plans.patients.retention import patient_data_retention
 from leadmill.plans.patients.returns import duplicate_leads, primary_to_repeat
 from leadmill.plans.patients.value import approx_distinct_patients, patient_value
@@ -145,6 +149,7 @@ _ALL = (
     combined_table_refresh,
     warehouse_load_job,
     export_freshness_gate,
+    fact_restatement_job,
     database_publish,
     roster_load,
     fact_history_repair,
@@ -185,6 +190,7 @@ _ALL = (
     owner_handovers,
     open_lead_backlog,
     stage_win_probability,
+    lead_conversion_curve,
     contact_phone_book,
     latin_contact_names,
     patient_value,
@@ -197,6 +203,8 @@ _ALL = (
     approx_distinct_patients,
     similar_contact_pairs,
     patient_data_retention,
+    patient_recall_job,
+    service_affinity_rules,
     stream_page_ingest,
     stream_lead_state,
     stream_new_lead_counts,

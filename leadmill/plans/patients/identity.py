@@ -21,8 +21,8 @@ MAX_KEY_HOLDERS = 20
 CLUSTER_KEY = ["cluster_source", "cluster_id"]
 
 
-def shared_key_links(contacts: DataFrame) -> DataFrame:
-    """An edge from the first holder of each phone or mail address to each of its other holders."""
+def identifying_keys(contacts: DataFrame) -> DataFrame:
+    """Each contact with each phone or mail `key` that is no dummy, and that key's first holder."""
 
     def mail_of(json: Column) -> Column:
         text = json_text(json)
@@ -35,18 +35,19 @@ def shared_key_links(contacts: DataFrame) -> DataFrame:
     # before the shuffle, so a dummy phone on most contacts never piles up in one place.
     return (
         current_parties(contacts, F.array_compact(keys).alias("keys"))
-        .select(_contact_node(), F.explode("keys").alias("key"))
+        .select(*ENTITY_KEY, _contact_node(), F.explode("keys").alias("key"))
         .withColumn("holder_no", F.row_number().over(holders.orderBy("node")))
         .where(F.col("holder_no") <= MAX_KEY_HOLDERS + 1)
-        .select(
-            F.min("node").over(holders).alias("a"),
-            F.col("node").alias("b"),
-            F.count("*").over(holders).alias("holders"),
-        )
-        .where((F.col("holders") <= MAX_KEY_HOLDERS) & (F.col("a") != F.col("b")))
+        .withColumns({"first": F.min("node").over(holders), "holders": F.count("*").over(holders)})
+        .where(F.col("holders") <= MAX_KEY_HOLDERS)
     )
 
 
+def shared_key_links(contacts: DataFrame) -> DataFrame:
+    """An edge from the first holder of each phone or mail address to each of its other holders."""
+    return identifying_keys(contacts).selectExpr("first as a", "node as b").where("a != b")
+
+
 def cluster_contacts(contacts: DataFrame) -> DataFrame:
     """Each contact's cluster: all contacts chained to it by shared phones or mail addresses."""
     members = contacts.select(*ENTITY_KEY).distinct().select("*", _contact_node())
