@@ -137,3 +137,15 @@ def places(sizes: np.ndarray) -> np.ndarray:
     """Each item's place in its group: [2, 3] gives [0, 1, 0, 1, 2]."""
     bounds = offsets(sizes)
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], sizes)
+
+
+def differs(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it in any column. The first does."""
+    changes = np.ones(len(columns[0]), bool)
+    changes[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return changes
+
+
+def run_heads(is_head: np.ndarray) -> np.ndarray:
+    """Where each item's run begins: [True, False, True, False] gives [0, 0, 2, 2]."""
+    return np.flatnonzero(is_head)[np.cumsum(is_head) - 1]

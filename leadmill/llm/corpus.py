@@ -14,6 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadmill.folders import Folder
 from leadmill.runtime import broadcast_if_small, default_settings, materialize, spread
 from leadmill.sources.landed import table_path
 
@@ -40,10 +41,10 @@ def ascii_lower(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(lowered)
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, workspace: Folder | None = None) -> DataFrame:
     """Write rows to the shared folder, free the shuffle files behind them and read them back."""
     with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        return materialize(rows)
+        return materialize(rows, workspace)
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, Column]:

@@ -1,51 +1,60 @@
 """Finding and removing passages that repeat across documents, also with edits: seed, chain, align.
 
-1. *Seeds* are all of a text's word k-mers. Those that several documents share give exact matches.
-2. The matches between two documents are chained in order, with a cost for the gaps.
-3. The words along each chain are aligned, which verifies it and finds the passage's borders.
+1. `seeds`: all of a text's word k-mers. Those that earlier documents have give exact matches.
+2. `anchors`: the matches between two documents are chained in order, with a cost for the gaps.
+3. `chaining`: the words along each chain are aligned, which verifies it and finds its borders.
 
-This is done twice. At first each seed meets only its first occurrence, so a passage held by a third
-of the corpus is settled with one match per holder. But the seeds of a copy may first occur in other
-documents than its source. So the seeds around all words that are still left then meet every earlier
-holder, with equal texts counted once. That pass is quadratic in the holders of a phrase that is too
-short to be removed.
+Each seed meets its first holder and the holder just before it. That links all holders of a phrase,
+however many, with two anchors each: a passage's original is met, and so is its latest revision. If
+those holders have only fragments, a passage shows as a stretch of shared seeds without one source.
+Such stretches go through the same steps again with seeds as long as a passage, which finds every
+exact repeat.
 
 Words are split at ASCII white space and compared in lower case, by a 32-bit hash.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from leadmill.folders import Folder, shared_folder
+from leadmill.llm.anchors import excerpts_of
 from leadmill.llm.batches import (
     apply_to_texts,
     flat_map_rows,
-    slices,
     split_words,
     string_hashes,
     strings_from_bytes,
 )
-from leadmill.llm.chaining import Match, collinear_chains, passages_along, split_at_gaps
+from leadmill.llm.chaining import Match, passages_along
 from leadmill.llm.corpus import KEY, rewrite, store, texts_of, with_findings
-from leadmill.llm.spans import cut_words, span, total_length
+from leadmill.llm.seeds import WORD_BYTES, Seeds, shared_seeds
+from leadmill.llm.spans import cut_words, total_length
+from leadmill.operators.ranges import range_number
 from leadmill.operators.skew import skew_join
-from leadmill.runtime import task_count
+from leadmill.runtime import broadcast_if_small, default_settings, task_count
 
 MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
 # Ten edits split the other 40 words of a passage into 11 runs at most, so one has 4 words.
 SEED_WORDS = 4
+# A task works on about this many words at a time, or on one longer document.
+CHUNK_WORDS = 1 << 18
+# Short seeds take three times the space of the corpus, so they are shuffled in this many parts.
+SEED_ROUNDS = 2
 
 _WHITE_SPACE = r"\x20\x09-\x0D"
-_WORD_BYTES = 4
-_CHAINS_AT_A_TIME = 4096
-_SEEDS = "seed long, doc_id long, start int"
+_RANGE_DOCUMENTS = 500, 100_000
+_SMALL_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+_PIECE = ["chunk", *KEY, "origin", "words"]
+_EXCERPTS = """chunk long, doc_id long, digest long, origin int, words binary, source_id long,
+    matches array<struct<start: int, source_start: int, length: int>>"""
 _PASSAGE = ["start", "end", "source_id", "source_start", "source_end", "edits"]
 
 
@@ -54,33 +63,30 @@ def repeated_passages(
     min_words: int = MIN_WORDS,
     min_similarity: float = MIN_SIMILARITY,
     seed_words: int = SEED_WORDS,
+    chunk_words: int = CHUNK_WORDS,
 ) -> DataFrame:
     """The documents that repeat part of a document with a smaller id.
 
     Gives `doc_id`, `digest`, the `passages` and their merged `spans`. A passage has its `start` and
     exclusive `end` in words, the same of its source, the `source_id` and the number of word `edits`
     between the two. It has `min_words` or more, and at most 1 - `min_similarity` edits per word.
-    Passages inside another one are not listed.
+    Passages inside another one are not listed, and of equal ones that of the smallest source is.
 
-    Rows that share an id are not compared with each other. Rows without an id or text take no part.
+    Rows that share an id are not compared with each other. Rows without an id or text take no part,
+    and an empty table gives no rows. A document takes about 300 bytes of memory per word.
     """
     if min_words < 3 * seed_words - 2 or not 0 < min_similarity < 1:
         raise ValueError("passages must be three seeds long, and the similarity between 0 and 1")
-    texts = texts_of(docs).where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    seeds = _shared(_seeds(texts, seed_words))
-    words = apply_to_texts(F.col("text"), _packed_words, "binary").alias("words")
-    suspects = texts.join(seeds.select("doc_id").distinct(), "doc_id").dropDuplicates(KEY)
-    suspects = store(suspects.select(*KEY, words))
-    edit_rate = 1 - min_similarity
-
-    def passages_at(anchors: DataFrame) -> DataFrame:
-        chains = store(_chains(anchors, seed_words, min_words, edit_rate))
-        return store(_align(chains, suspects, min_words, edit_rate))
-
-    aligned = passages_at(_first_holders(seeds))
-    unsettled = store(_unsettled(seeds, suspects, _per_document(aligned), 2 * min_words))
-    more = passages_at(_all_holders(unsettled, seeds, suspects))
-    return _per_document(aligned.union(more))
+    spark, edit_rate = docs.sparkSession, 1 - min_similarity
+    # An edit breaks `seed_words` seeds at most, so the others cover this many words of any passage.
+    min_matched = round(min_words * (1 - seed_words * edit_rate))
+    with shared_folder(spark).workspace("passages") as kept, default_settings(spark, _SMALL_FILES):
+        pieces = store(_chunked(docs, chunk_words), kept)
+        short = _excerpts(pieces, seed_words, SEED_ROUNDS, min_words, min_matched, kept)
+        stretches = short.where(F.col("source_id").isNull()).select(*_PIECE)
+        long = _excerpts(stretches, min_words, 1, min_words, min_matched, kept)
+        chains = short.union(long).where(F.col("source_id").isNotNull())
+        return _per_document(_align(chains, pieces, min_words, edit_rate))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -95,7 +101,8 @@ def passage_report(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """
     joined, found = with_findings(docs.select("doc_id", "text"), passages)
     sources = passages.select(F.explode("passages.source_id").alias("doc_id")).distinct()
-    return joined.join(sources.withColumn("is_source", F.lit(True)), "doc_id", "left").select(
+    flags = broadcast_if_small(store(sources)).withColumn("is_source", F.lit(True))
+    return joined.join(flags, "doc_id", "left").select(
         "doc_id",
         F.when(found.isNull(), F.col("text")).otherwise(_remaining_text(found)).alias("text"),
         total_length(found["spans"]).alias("n_removed"),
@@ -108,124 +115,79 @@ def _remaining_text(found: Column) -> Column:
     return cut_words(F.col("text"), found["spans"], _WHITE_SPACE)
 
 
-def _seeds(texts: DataFrame, seed_words: int) -> DataFrame:
-    """The hash of every `seed_words` words in a row."""
-
-    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in (batch[part] for batch in batches for part in slices(batch["text"])):
-            words = split_words(pc.utf8_lower(some["text"]))
-            if len(words.codes) < seed_words:
-                continue
-            every_start = slice(len(words.codes) - seed_words + 1)
-            hashes = string_hashes(words.distinct)[words.codes]
-            hashes = _window_hashes(hashes, seed_words, every_start)
-            text = words.text_numbers
-            chosen = np.flatnonzero(text[every_start] == text[seed_words - 1 :])
-            text = text[chosen]
-            starts = chosen - words.bounds[text]
-            yield _seed_batch(hashes[chosen], some["doc_id"].take(text), starts, seed_words)
-
-    return texts.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(seeds, _SEEDS)
-
-
-def _shared(seeds: DataFrame) -> DataFrame:
-    """The occurrences of the seeds that several documents have. Most seeds end here, narrowly."""
-    holders = seeds.groupBy("seed").agg((F.min("doc_id") < F.max("doc_id")).alias("several"))
-    shared = store(holders.where("several").select("seed"))
-    return store(seeds.join(shared.hint("shuffle_hash"), "seed"))
-
+def _chunked(docs: DataFrame, chunk_words: int) -> DataFrame:
+    """Each distinct document as one piece. Ranges of ids are cut into chunks by their words."""
+    ids = docs.select(F.col("doc_id").cast("long")).dropna()
+    total, (fewest, most) = ids.count(), _RANGE_DOCUMENTS
+    per_range = min(max(total / task_count(docs.sparkSession) / 4, fewest), most)
+    id_range, _ = range_number(ids, F.col("doc_id"), total, per_range)
 
-def _first_holders(seeds: DataFrame) -> DataFrame:
-    """Each seed with its first occurrence, which may be its own."""
-    firsts = seeds.groupBy("seed").agg(F.min(F.struct(*_as_source())).alias("first"))
-    return seeds.join(store(firsts.select("seed", "first.*")).hint("shuffle_hash"), "seed")
-
-
-def _all_holders(unsettled: DataFrame, seeds: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Each unsettled seed with all its occurrences. Of equal texts, the first stands for all."""
-    originals = suspects.groupBy(F.xxhash64("words")).agg(F.min("doc_id").alias("doc_id"))
-    holders = seeds.join(originals.select("doc_id"), "doc_id", "semi").select("seed", *_as_source())
-    unsettled = unsettled.repartition(task_count(seeds.sparkSession), "doc_id")
-    return skew_join(unsettled, store(holders), ["seed"], spread_by=["doc_id"], fans_out=True)
-
-
-def _as_source() -> list[Column]:
-    return [F.col("doc_id").alias("source_id"), F.col("start").alias("source_start")]
-
-
-def _unsettled(seeds: DataFrame, suspects: DataFrame, found: DataFrame, margin: int) -> DataFrame:
-    """The seeds within `margin` of a word that lies in none of the `found` passages."""
-    spans = F.coalesce("spans", F.array())
-    n_words = (F.length("words") / _WORD_BYTES).cast("int")
-    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], n_words)
-    gaps = F.filter(F.zip_with(starts, ends, span), lambda gap: gap["start"] < gap["end"])
-    left = suspects.join(found.hint("merge"), KEY, "left").select("doc_id", gaps.alias("gaps"))
-    near = F.exists(
-        "gaps", lambda gap: F.col("start").between(gap["start"] - margin, gap["end"] + margin)
+    words = apply_to_texts(F.col("text"), _packed_words, "binary").alias("words")
+    in_order = Window.partitionBy("range").orderBy(*KEY)
+    bytes_before = F.sum(F.length("words")).over(in_order) - F.length("words")
+    chunk = F.col("range").cast("long") * 2**32 + F.floor(bytes_before / WORD_BYTES / chunk_words)
+    return (
+        texts_of(docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()))
+        .select(*KEY, words, id_range.alias("range"))
+        .withColumn("is_copy", F.lag(F.struct(*KEY)).over(in_order).eqNullSafe(F.struct(*KEY)))
+        .where(~F.col("is_copy"))
+        .withColumns({"chunk": chunk, "origin": F.lit(0)})
+        .select(*_PIECE)
     )
-    return seeds.join(left.hint("shuffle_hash"), "doc_id").where(near).drop("gaps")
-
-
-def _chains(anchors: DataFrame, seed_words: int, min_words: int, edit_rate: float) -> DataFrame:
-    """A row for each chain of `matches` between a document and an earlier one."""
-    match_type = pa.list_(pa.struct([(name, pa.int32()) for name in Match._fields]))
-    row_type = pa.struct({"doc_id": pa.int64(), "source_id": pa.int64(), "matches": match_type})
 
-    def chains_of(doc_id: int, source_id: int, seeds: pa.ListScalar) -> Iterator[tuple]:
-        for chain in collinear_chains(list(_matches(seeds, seed_words))):
-            for part in split_at_gaps(chain, min_words):
-                yield doc_id, source_id, part
-
-    def chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["doc_id"].to_pylist(), batch["source_id"].to_pylist()
-            found = (chain for pair in map(chains_of, *ids, batch["anchors"]) for chain in pair)
-            while some := list(islice(found, _CHAINS_AT_A_TIME)):
-                yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
-
-    # An edit breaks `seed_words` seeds at most, so the others cover this many words of any passage.
-    least = round(min_words * (1 - seed_words * edit_rate))
-    starts = F.array_distinct("anchors.start")
-    covered = F.flatten(F.transform(starts, lambda at: F.sequence(at, at + seed_words - 1)))
-    pairs = (
-        anchors.where(F.col("source_id") < F.col("doc_id"))
-        .groupBy("doc_id", "source_id")
-        .agg(F.collect_list(F.struct("start", "source_start")).alias("anchors"))
-        .where(F.size(F.array_distinct(covered)) >= least)
-    )
-    matches = "array<struct<start: int, source_start: int, length: int>>"
-    return pairs.mapInArrow(chains, f"doc_id long, source_id long, matches {matches}")
 
+def _excerpts(
+    pieces: DataFrame, size: int, rounds: int, min_words: int, min_matched: int, kept: Folder
+) -> DataFrame:
+    """The pieces around each chain of seeds of some `size`, and those that need longer seeds.
 
-def _align(chains: DataFrame, suspects: DataFrame, min_words: int, edit_rate: float) -> DataFrame:
-    """The passages along the chains. A chain travels with its words and a margin, never a text."""
-    head, tail = F.col("matches")[0], F.element_at("matches", -1)
-    margin = 2 * min_words
-
-    def excerpt(side: str) -> list[Column]:
-        start = F.greatest(head[f"{side}start"] - margin, F.lit(0))
-        size = tail[f"{side}start"] + tail["length"] + margin - start
-        words = F.substring("words", start * _WORD_BYTES + 1, size * _WORD_BYTES)
-        return [start.alias(f"{side}origin"), words.alias(f"{side}excerpt")]
-
-    def align(
-        doc_id, digest, source_id, matches, source_origin, source_excerpt, origin, excerpt
-    ) -> Iterator[tuple]:
-        chain = [
-            Match(match["start"] - origin, match["source_start"] - source_origin, match["length"])
-            for match in matches
-        ]
-        words, source = _unpacked(excerpt).tolist(), _unpacked(source_excerpt).tolist()
-        for found in passages_along(chain, words, source, edit_rate, min_words):
+    A chain's `matches` start at places in its own piece and in the whole source.
+    """
+    row_type = pa.struct(list(to_arrow_schema(StructType.fromDDL(_EXCERPTS))))
+
+    def of_chunk(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        in_order = chunk.sort_by([(name, "ascending") for name in (*KEY, "origin")])
+        (whole,) = in_order.combine_chunks().to_batches()
+        seeds, rows = Seeds(whole, size), []
+        heads = list(zip(*(whole[name].to_pylist() for name in _PIECE[:-1]), seeds.bounds.tolist()))
+        for piece, start, end, source_id, chain in excerpts_of(
+            seeds, answers, size, min_words, min_matched
+        ):
+            *key, origin, first_word = heads[piece]
+            matches = chain and [(at - start, there, length) for at, there, length in chain]
+            words = seeds.words[start:end].tobytes()
+            rows.append((*key, origin + start - first_word, words, source_id, matches))
+        return pa.table(pa.RecordBatch.from_struct_array(pa.array(rows, row_type)))
+
+    with kept.workspace("seeds") as passing:
+        answers = shared_seeds(pieces, size, rounds, passing)
+        chunks = pieces.groupBy("chunk").cogroup(answers.groupBy("key"))
+        return store(chunks.applyInArrow(of_chunk, _EXCERPTS), kept)
+
+
+def _align(chains: DataFrame, pieces: DataFrame, min_words: int, edit_rate: float) -> DataFrame:
+    """The passages along the chains. A chain meets its source, but takes only an excerpt along."""
+
+    def align(doc_id, digest, origin, words, source_id, matches, source_origin, source) -> Iterator:
+        chain = [Match(m["start"], m["source_start"] - source_origin, m["length"]) for m in matches]
+        own, other = (np.frombuffer(packed, np.uint32).tolist() for packed in (words, source))
+        for found in passages_along(chain, own, other, edit_rate, min_words):
             here = origin + found.start, origin + found.end
             there = source_origin + found.source_start, source_origin + found.source_end
             yield doc_id, digest, source_id, *here, *there, found.edits
 
-    sources = suspects.select(F.col("doc_id").alias("source_id"), "words")
-    chains = chains.join(sources, "source_id").select(*chains.columns, *excerpt("source_"))
-    chains = chains.join(suspects, "doc_id").select(*chains.columns, "digest", *excerpt(""))
+    head, tail = F.col("matches")[0], F.element_at("matches", -1)
+    start = F.greatest(head["source_start"] - min_words, F.lit(0))
+    size = tail["source_start"] + tail["length"] + min_words - start
+    excerpt = F.substring("source", start * WORD_BYTES + 1, size * WORD_BYTES)
+    sources = pieces.selectExpr("doc_id as source_id", "words as source").hint("merge")
+    joined = skew_join(chains.drop("chunk"), sources, ["source_id"], spread_by=["doc_id"])
     numbers = "start int, end int, source_start int, source_end int, edits int"
-    return flat_map_rows(chains, align, f"doc_id long, digest long, source_id long, {numbers}")
+    return flat_map_rows(
+        joined.withColumns({"source_origin": start, "source": excerpt}),
+        align,
+        f"doc_id long, digest long, source_id long, {numbers}",
+    )
 
 
 def _per_document(aligned: DataFrame) -> DataFrame:
@@ -245,48 +207,7 @@ def _per_document(aligned: DataFrame) -> DataFrame:
     return store(flat_map_rows(found, outermost, f"doc_id long, digest long, {layout}"))
 
 
-def _matches(anchors: pa.ListScalar, seed_words: int) -> Iterator[Match]:
-    """Merge the seeds that touch on one diagonal into exact matches."""
-    start, source_start = (field.to_numpy() for field in anchors.values.flatten())
-    table = np.array([start, source_start - start])
-    table = table[:, np.lexsort(table)]
-    step, turn = table[:, 1:] - table[:, :-1]
-    breaks = np.flatnonzero((step > seed_words) | (turn != 0))
-    firsts, lasts = table[:, [0, *(breaks + 1)]].T.tolist(), table[0, [*breaks, -1]].tolist()
-
-    # In periodic text the same words of the source match at every period. Of those that start
-    # within one match's length, the first and the last cover the rest.
-    alike = defaultdict(list)
-    for (here, shift), last in zip(firsts, lasts, strict=True):
-        length = last + seed_words - here
-        alike[here + shift, length, here // length].append(here)
-    for (there, length, _), starts in alike.items():
-        for here in {min(starts), max(starts)}:
-            yield Match(here, there, length)
-
-
 def _packed_words(texts: pa.Array) -> pa.Array:
     words = split_words(pc.utf8_lower(texts))
     hashes = string_hashes(words.distinct)[words.codes]
-    return strings_from_bytes(hashes, words.bounds * _WORD_BYTES, pa.binary())
-
-
-def _unpacked(words: bytes) -> np.ndarray:
-    return np.frombuffer(words, np.uint32)
-
-
-def _window_hashes(words: np.ndarray, size: int, starts: np.ndarray | slice) -> np.ndarray:
-    """A multilinear 64-bit hash of the `size` word hashes from each start."""
-    factors = np.random.PCG64(0).random_raw(size) | np.uint64(1)
-    return sum(words[i:][starts] * factor for i, factor in enumerate(factors)).view(np.int64)
-
-
-def _seed_batch(
-    seeds: np.ndarray, doc_ids: pa.Array, starts: np.ndarray, seed_words: int
-) -> pa.RecordBatch:
-    """Rows of seeds. Inside a run of one repeated word, seeds that just touch cover the others."""
-    repeats = np.zeros(len(seeds) + 1, bool)
-    repeats[1:-1] = (seeds[1:] == seeds[:-1]) & (np.diff(starts) == 1)
-    covered = repeats[:-1] & repeats[1:] & (starts % seed_words > 0)
-    columns = {"seed": seeds, "doc_id": doc_ids, "start": starts.astype(np.int32)}
-    return pa.record_batch(columns).filter(pa.array(~covered))
+    return strings_from_bytes(hashes, words.bounds * WORD_BYTES, pa.binary())
