@@ -2,37 +2,10 @@
 
 import ipaddress
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
-# Common given names by script and gender. They mark a person's name, and replace each other.
-GIVEN_NAMES = {
-    ("latin", "female"): """alice amanda ana anna barbara camille carmen catherine charlotte claire
-        claudia elena elizabeth emily emma helen isabel jane jennifer jessica julia karen laura
-        linda lucia margaret maria marie mary monika nancy olivia patricia petra sabine sarah sofia
-        sophie susan ursula""".split(),
-    ("latin", "male"): """andreas andrew anthony antonio carlos charles christopher daniel david
-        edward francisco george hans henry jacques james javier john jose joseph juan klaus louis
-        manuel matthew michael miguel nicolas pablo paul pedro peter philippe pierre richard robert
-        stefan thomas william wolfgang""".split(),
-    ("cyrillic", "female"): """анастасия анна валентина галина дарья екатерина елена ирина людмила
-        марина мария наталья ольга светлана татьяна юлия""".split(),
-    ("cyrillic", "male"): """александр алексей андрей виктор владимир дмитрий евгений иван игорь
-        максим михаил николай олег павел сергей юрий""".split(),
-}
-# Forms of address that announce a name.
-_TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
-# Endings of Russian surnames and patronymics that show the gender. They are not replaced.
-_GENDERED_ENDING = re.compile(
-    r"(?<=\w\w)(?:[оеё]в(?:а|ич|на)?|[иы]на?|[сц]к(?:ий|ая)|[oe]v(?:a|ich|na)?|sk(?:y|aya))$"
-)
-
-_KNOWN_NAMES = {name for names in GIVEN_NAMES.values() for name in names}
-_CAPITALISED = r"[A-ZÀ-ÖØ-ÞА-ЯЁ](?:['’]?[^\W\d_])+"
-_NAME_WORD = re.compile(rf"\b{_CAPITALISED}(?<!['’]s)")
-_NAME_RUN = re.compile(rf"\b(?:(?:{'|'.join(_TITLES)})\. |{_CAPITALISED}[ -])+{_CAPITALISED}")
-_NAME_STARTS = {form for name in _KNOWN_NAMES for form in (name.title(), name.upper())}
-_NAME_STARTS.update(_TITLES)
+from leadmill.llm.names import NamePart, lower, name_parts, uses_of
 
 
 class Mention(NamedTuple):
@@ -41,6 +14,8 @@ class Mention(NamedTuple):
     kind: str
     value: str
     slots: list[int]
+    gender: str | None = None
+    lemma: str | None = None
 
 
 class _Detector(NamedTuple):
@@ -117,24 +92,40 @@ _DETECTORS = (
         r"(?<![\w+-])(?P<value>(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4})(?!\w)",
         "[0-9]",
     ),
+    _Detector(
+        "phone",
+        r"(?<![\w+-])(?<![0-9][.,])(?:[78７８][ -]?|(?=[0-9]{3}-[0-9]{2}-))"
+        r"(?P<value>(?:(?<=[78７８])|(?<=[78７８][ -]))[0-9]{3}[ -]?[0-9]{3}(?:[ -]?[0-9]{2}){2}"
+        r"|[0-9]{3}-[0-9]{2}-[0-9]{2})(?![\w-]|[.,][0-9])",
+        "[0-9]",
+    ),
+    _Detector("phone", r"(?i:phone|\btel|\bтел(?:ефон)?)[.:\s]{1,3}(?P<value>[0-9]{7,12})\b"),
 )
+_PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----((?:\s+[+/]*[A-Za-z0-9][\w+/=]*)++)")
 # Every match of the detectors lies in a line that has one of these.
 _CLUE = re.compile(r"[0-9@=:_]|AKIA|ASIA|sk-|xox")
 
 
-def find_mentions(text: str) -> list[Mention]:
+def find_mentions(text: str, known: Sequence[NamePart] = ()) -> list[Mention]:
     """The mentions of personal data, in order and without overlaps.
 
-    Values are lower-cased, except for secrets, so that all spellings of an entity are one.
+    Values are lower-cased, except for secrets, so that all spellings of an entity are one. `known`
+    are parts of names that other texts have shown.
     """
     mentions, taken = [], bytearray(len(text))
-    for start, end, mention in (*_formatted(text), *_names(text)):
+    for start, end, mention in (*_private_keys(text), *_formatted(text), *_names(text, known)):
         if not any(taken[start:end]):
             taken[start:end] = b"\1" * (end - start)
             mentions.append(mention)
     return sorted(mentions, key=lambda mention: mention.slots[0])
 
 
+def _private_keys(text: str) -> Iterator[tuple[int, int, Mention]]:
+    for match in _PRIVATE_KEY.finditer(text):
+        slots = [slot for slot in range(*match.span(1)) if text[slot].isalnum()]
+        yield *match.span(), Mention("secret", "".join(text[slot] for slot in slots), slots)
+
+
 def _formatted(text: str) -> Iterator[tuple[int, int, Mention]]:
     lines, end = [], 0
     while clue := _CLUE.search(text, end):
@@ -145,33 +136,11 @@ def _formatted(text: str) -> Iterator[tuple[int, int, Mention]]:
             slots = [m.start() for m in re.compile(keep).finditer(text, *match.span("value"))]
             value = "".join(text[slot] for slot in slots)
             if accept(value):
-                value = value if kind == "secret" else _lower(value)
+                value = value if kind == "secret" else lower(value)
                 yield *match.span(), Mention(kind, value, slots)
 
 
-def _names(text: str) -> Iterator[tuple[int, int, Mention]]:
-    """Capitalised words after a title or a known given name, and their other uses in the text."""
-    if _NAME_STARTS.isdisjoint(_NAME_WORD.findall(text)):
-        return
-    parts = set()
-    for run in _NAME_RUN.findall(text):
-        words = _NAME_WORD.findall(run)
-        first = next((i for i, word in enumerate(words[:-1]) if word in _NAME_STARTS), len(words))
-        parts.update(_name_part(word) for word in words[first : first + 4] if word not in _TITLES)
-    for word in _NAME_WORD.finditer(text) if parts else ():
-        kind, value = part = _name_part(word[0])
-        if part in parts:
-            slots = list(range(word.start(), word.start() + len(value)))
-            yield *word.span(), Mention(kind, value, slots)
-
-
-def _name_part(word: str) -> tuple[str, str]:
-    word = _lower(word)
-    if word in _KNOWN_NAMES:
-        return "given_name", word
-    return "surname", _GENDERED_ENDING.sub("", word)
-
-
-def _lower(value: str) -> str:
-    """Lower case with one character for each."""
-    return "".join(char.lower()[0] for char in value)
+def _names(text: str, known: Sequence[NamePart]) -> Iterator[tuple[int, int, Mention]]:
+    for word, part in uses_of([*known, *name_parts(text)], text):
+        slots = list(range(word.start(), word.start() + len(part.value)))
+        yield *word.span(), Mention(part.kind, part.value, slots, part.gender, part.lemma)

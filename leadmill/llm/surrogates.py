@@ -11,27 +11,25 @@ Spark checks this on the distinct entities, and draws again for those that colli
 third of the documents mention is one row there.
 """
 
-import hmac
-import string
-import unicodedata
 from collections.abc import Iterator
 from itertools import count
-from random import Random
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadmill.llm.batches import flat_map_rows
 from leadmill.llm.corpus import KEY, rewrite, store, texts_of, with_findings
-from leadmill.llm.entities import GIVEN_NAMES, find_mentions, iban_remainder, luhn_remainder
+from leadmill.llm.entities import find_mentions
+from leadmill.llm.look_alikes import draw_surrogate
+from leadmill.llm.names import ENDING, GIVEN_NAMES, NamePart
 from leadmill.llm.spans import let
+from leadmill.operators.skew import lookup_join
 
-# A character is replaced by one of its own alphabet, which keeps words pronounceable.
-_ALPHABETS = (string.digits, "aeiouy", "bcdfghjklmnpqrstvwxz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ")
-_HEX_DIGITS = "0123456789abcdef"
-# After so many collisions a format counts as used up, and each further draw is a character longer.
-_DRAWS_PER_FORMAT = 8
 _ENTITY = ["kind", "value"]
+_LISTED = [name for names in GIVEN_NAMES.values() for name in names]
+_ANY_WORD = r"(?U)\b[^\W\d_]++(?:['’](?!s\b)[^\W\d_]++)*+"
+# An entity that keeps colliding tries ever more look-alikes in a round, up to this many.
+_MAX_DRAWS = 256
 
 
 def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
@@ -39,6 +37,9 @@ def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
 
     Without a `key`, one is derived from all entities of the corpus: reruns agree, but surrogates
     change with the corpus. Pass a secret key to keep them stable between corpora.
+
+    Repeated rows fare alike, an empty table stays empty, and a text costs time in line with its
+    length.
     """
     return rewrite(docs, _replacements(docs, key), _replaced_text)
 
@@ -58,71 +59,99 @@ def detect_mentions(docs: DataFrame) -> DataFrame:
     """A row per mention: `doc_id`, `digest`, `kind`, `value` and its `surface` in the text.
 
     `start` and `end` are byte offsets of the surface, and `slots` the places of the value in it.
+    The parts of names are joined back to the corpus, so that they are found on their own too.
     """
-
-    def detect(doc_id: int, digest: int, text: str) -> Iterator[tuple]:
-        seen = end = 0
-        for kind, value, slots in find_mentions(text):
-            surface = text[slots[0] : slots[-1] + 1]
-            start = end + len(text[seen : slots[0]].encode())
-            seen, end = slots[-1] + 1, start + len(surface.encode())
-            yield doc_id, digest, kind, value, surface, start, end, [s - slots[0] for s in slots]
-
     texts = texts_of(docs).where(F.col("text").isNotNull())
-    layout = "kind string, value string, surface string, start int, end int, slots array<int>"
-    valid = texts.withColumn("text", F.make_valid_utf8("text"))
-    return flat_map_rows(valid, detect, f"doc_id long, digest long, {layout}")
+    mentions = store(_mentions(texts))
+    parts = mentions.groupBy("lemma").agg(F.max(F.struct("lemma", *_ENTITY)).alias("part"))
+    parts = store(parts.where(F.col("lemma").isNotNull()))
+    if parts.isEmpty():
+        return mentions
+    joined, found = with_findings(texts, _holders_of(parts, texts))
+    again = joined.where(found.isNotNull()).select(*KEY, "text", found["known"].alias("known"))
+    return store(mentions.union(_mentions(again)))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """Give each distinct `kind` and `value` a `surrogate` that no other has or is.
 
-    Of the entities that draw the same surrogate, the smallest value gets it. The result holds the
+    Each entity claims its first look-alike that is free. Of those that claim the same one, the
+    smallest value gets it. A column `gender` may tell that of given names. The result holds the
     originals, so guard it like them.
     """
-    # Given names are permuted within their lists, so they are distinct from the start.
-    real = entities.where(F.col("kind") != "given_name")
-    taken = real.select("kind", F.col("value").alias("surrogate"))
-    claim = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("value"))
-    pending, assigned = entities, None
-    for attempt in count():
-        drawn = _draw_all(pending, key, attempt).join(
-            taken.withColumn("taken", F.lit(True)), ["kind", "surrogate"], "left"
+    gender = F.col("gender") if "gender" in entities.columns else F.lit(None).cast("string")
+    pending = entities.select(*_ENTITY, gender.alias("gender"), F.lit(0).alias("attempt"))
+    taken, assigned = entities.select("kind", F.col("value").alias("surrogate")), None
+    # Listed given names trade places. They come first, and never claim the same one.
+    is_listed = (F.col("kind") == "given_name") & F.col("value").isin(_LISTED)
+    candidate = F.when(F.col("taken").isNull() | is_listed, F.struct("attempt", "surrogate"))
+    rivals = Window.partitionBy("kind", F.coalesce("claim.surrogate", "value"))
+    first = F.row_number().over(rivals.orderBy(F.col("claim").isNull(), ~is_listed, "value")) == 1
+    for turn in count():
+        drawn = _draw_all(pending, key, min(4**turn, _MAX_DRAWS))
+        claims = store(
+            drawn.join(taken.withColumn("taken", F.lit(True)), ["kind", "surrogate"], "left")
+            .groupBy(*_ENTITY, "gender")
+            .agg(F.min(candidate).alias("claim"), F.max("attempt").alias("last"))
+            .withColumn("has_won", F.col("claim").isNotNull() & first)
         )
-        free = F.col("taken").isNull() & (claim == 1)
-        drawn = store(drawn.select(*_ENTITY, "surrogate", free.alias("free")))
-        won = drawn.where("free").drop("free")
+        won = claims.where("has_won").select(*_ENTITY, "claim.surrogate")
         assigned = won if assigned is None else assigned.union(won)
         taken = taken.union(won.select("kind", "surrogate"))
-        pending = drawn.where(~F.col("free")).select(*_ENTITY)
+        attempt = (F.coalesce("claim.attempt", "last") + 1).alias("attempt")
+        pending = claims.where("not has_won").select(*_ENTITY, "gender", attempt)
         if pending.isEmpty():
             return assigned
 
 
-def draw_surrogate(key: str, kind: str, value: str, attempt: int = 0) -> str:
-    """A keyed look-alike of a value. Each attempt gives another."""
-    if kind == "given_name":
-        names = next(names for names in GIVEN_NAMES.values() if value in names)
-        ring = sorted(names, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
-        return ring[ring.index(value) - 1]
-    random = Random(hmac.digest(key.encode(), f"{kind} {attempt} {value}".encode(), "sha256"))
-    extra = max(attempt + 1 - _DRAWS_PER_FORMAT, 0)
-    padding = _scramble(("ba" * extra)[:extra] if value[0].isalpha() else "0" * extra, random)
-    return padding + _MAKERS.get(kind, _scramble)(value, random)
+def _mentions(texts: DataFrame) -> DataFrame:
+    def detect(doc_id: int, digest: int, text: str, known: list[dict] = ()) -> Iterator[tuple]:
+        seen = end = 0
+        for kind, value, slots, *name in find_mentions(text, [NamePart(**one) for one in known]):
+            surface = text[slots[0] : slots[-1] + 1]
+            start = end + len(text[seen : slots[0]].encode())
+            seen, end = slots[-1] + 1, start + len(surface.encode())
+            places = [slot - slots[0] for slot in slots]
+            yield doc_id, digest, kind, value, *name, surface, start, end, places
+
+    layout = """doc_id long, digest long, kind string, value string, gender string, lemma string,
+        surface string, start int, end int, slots array<int>"""
+    return flat_map_rows(texts.withColumn("text", F.make_valid_utf8("text")), detect, layout)
+
+
+def _holders_of(parts: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts with capitalised words that are `known` parts of names.
+
+    A word that more texts have in lower case, such as `brown`, is not taken for a name by itself.
+    """
+    words = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_ANY_WORD), 0)))
+    spelt = F.lower("word")
+    lemmas = F.array_distinct(F.array(spelt, F.regexp_replace(spelt, f"(?U){ENDING}", "~")))
+    uses = texts.select(*KEY, words.alias("word")).select(
+        *KEY, (spelt != F.col("word")).alias("is_capital"), F.explode(lemmas).alias("lemma")
+    )
+    uses = store(lookup_join(uses, parts, ["lemma"], spread_by=KEY).dropna(subset="part"))
+    shares = uses.groupBy("lemma").agg(F.avg(F.col("is_capital").cast("int")).alias("capitals"))
+    return (
+        lookup_join(uses.where("is_capital"), store(shares), ["lemma"], spread_by=KEY)
+        .where(F.col("capitals") >= 0.5)
+        .groupBy(*KEY)
+        .agg(F.collect_set("part").alias("known"))
+    )
 
 
 def _replacements(docs: DataFrame, key: str | None) -> DataFrame:
     """Per document with mentions, the `kinds` and the ordered `edits` of its bytes."""
-    mentions = store(detect_mentions(docs))
-    entities = store(mentions.select(*_ENTITY).distinct())
+    mentions = detect_mentions(docs)
+    entities = store(mentions.groupBy(*_ENTITY).agg(F.mode("gender", True).alias("gender")))
     surrogates = assign_surrogates(entities, key or _corpus_key(entities))
 
-    def render(doc_id, digest, kind, surface, start, end, slots, surrogate) -> Iterator[tuple]:
-        yield doc_id, digest, kind, (start, end, _pour(surrogate, surface, slots, kind != "secret"))
+    def render(doc_id, digest, kind, surface, start, end, slots, surrogate, **_) -> Iterator[tuple]:
+        yield doc_id, digest, kind, (start, end, _pour(surrogate, surface, slots, kind))
 
     edit = "struct<start: int, end: int, text: string>"
     layout = f"doc_id long, digest long, kind string, edit {edit}"
-    edits = flat_map_rows(mentions.join(surrogates, _ENTITY).drop("value"), render, layout)
+    edits = flat_map_rows(lookup_join(mentions, surrogates, _ENTITY, spread_by=KEY), render, layout)
     return store(
         edits.groupBy(*KEY).agg(
             F.sort_array(F.collect_set("kind")).alias("kinds"),
@@ -147,11 +176,13 @@ def _replaced_text(found: Column) -> Column:
     return let(data, lambda text: let(found["edits"], lambda edits: splice(text, edits)))
 
 
-def _draw_all(entities: DataFrame, key: str, attempt: int) -> DataFrame:
-    def draw(kind: str, value: str) -> Iterator[tuple]:
-        yield kind, value, draw_surrogate(key, kind, value, attempt)
+def _draw_all(entities: DataFrame, key: str, draws: int) -> DataFrame:
+    def draw(kind: str, value: str, gender: str | None, attempt: int) -> Iterator[tuple]:
+        for number in range(attempt, attempt + draws):
+            yield kind, value, gender, number, draw_surrogate(key, kind, value, number, gender)
 
-    return flat_map_rows(entities, draw, "kind string, value string, surrogate string")
+    layout = "kind string, value string, gender string, attempt long, surrogate string"
+    return flat_map_rows(entities, draw, layout)
 
 
 def _corpus_key(entities: DataFrame) -> str:
@@ -161,75 +192,12 @@ def _corpus_key(entities: DataFrame) -> str:
     return " ".join(map(str, entities.agg(*map(F.bit_xor, parts)).first()))
 
 
-def _pour(surrogate: str, surface: str, slots: list[int], copy_case: bool) -> str:
+def _pour(surrogate: str, surface: str, slots: list[int], kind: str) -> str:
     """Put a surrogate into the format of one mention. What it has too much goes in front."""
+    if kind == "given_name":
+        return surrogate.upper() if surface.isupper() else surrogate.capitalize()
     extra, chars = len(surrogate) - len(slots), list(surface)
     for slot, new in zip(slots, [surrogate[: extra + 1], *surrogate[extra + 1 :]], strict=True):
-        capital = copy_case and surface[slot].isupper()
+        capital = kind != "secret" and surface[slot].isupper()
         chars[slot] = (new.upper() if surface.isupper() else new.capitalize()) if capital else new
     return "".join(chars)
-
-
-def _scramble(value: str, random: Random) -> str:
-    """Other letters and digits of the same script, class and case. Punctuation stays."""
-    return "".join(random.choice(_look_alikes(char)) for char in value)
-
-
-def _look_alikes(char: str) -> str:
-    if not char.isalnum() or char in "ъь":
-        return char
-    base = unicodedata.normalize("NFD", char)[0].lower()
-    for alphabet in _ALPHABETS:
-        if base in alphabet:
-            return alphabet.upper() if char.isupper() else alphabet
-    block = map(chr, range(ord(char) & ~0x7F, (ord(char) | 0x7F) + 1))
-    return "".join(other for other in block if _class_of(other) == _class_of(char))
-
-
-def _class_of(char: str) -> tuple[str, str]:
-    """A character's category and script."""
-    return unicodedata.category(char), unicodedata.name(char, "").partition(" ")[0]
-
-
-def _hexadecimal(value: str, random: Random) -> str:
-    return "".join(random.choice(_HEX_DIGITS) if char in _HEX_DIGITS else char for char in value)
-
-
-def _secret(value: str, random: Random) -> str:
-    return (_hexadecimal if set(value) <= set(_HEX_DIGITS) else _scramble)(value, random)
-
-
-def _email(value: str, random: Random) -> str:
-    address, _, top_level = value.rpartition(".")
-    return f"{_scramble(address, random)}.{top_level}"
-
-
-def _phone(value: str, random: Random) -> str:
-    first = value[0] if value[0] in "01" else random.choice("23456789")
-    return first + _scramble(value[1:], random)
-
-
-def _card(value: str, random: Random) -> str:
-    body = value[0] + _scramble(value[1:-1], random)
-    return f"{body}{-luhn_remainder(body + '0') % 10}"
-
-
-def _iban(value: str, random: Random) -> str:
-    country, account = value[:2], _scramble(value[4:], random)
-    return f"{country}{98 - iban_remainder(f'{country}00{account}'):02}{account}"
-
-
-def _ipv4(value: str, random: Random) -> str:
-    by_width = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
-    return ".".join(str(random.choice(by_width[len(part)])) for part in value.split("."))
-
-
-_MAKERS = {
-    "card": _card,
-    "email": _email,
-    "iban": _iban,
-    "ipv4": _ipv4,
-    "ipv6": _hexadecimal,
-    "phone": _phone,
-    "secret": _secret,
-}

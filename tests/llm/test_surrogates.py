@@ -2,12 +2,16 @@
 
 import ipaddress
 import re
+from statistics import mean
 
+import pyarrow.parquet as pq
 import pytest
 
-from leadmill.llm.entities import GIVEN_NAMES, find_mentions, iban_remainder, luhn_remainder
+from leadmill.llm.entities import find_mentions, iban_remainder, luhn_remainder
 from leadmill.llm.jobs import pseudonymized_documents
-from leadmill.llm.surrogates import assign_surrogates, draw_surrogate, replace_personal_data
+from leadmill.llm.look_alikes import draw_surrogate
+from leadmill.llm.names import GIVEN_NAMES
+from leadmill.llm.surrogates import assign_surrogates, replace_personal_data
 from leadmill.runtime import metadata_frame
 from tests.llm.support import corpus, prose, texts_in
 from tests.support import rows_of
@@ -33,6 +37,15 @@ def replaced(spark, *texts, key=KEY) -> list[str]:
         ('password = "Open-Sesame"', [("secret", "Open-Sesame")]),
         ("AKIA" + "X" * 16, [("secret", "X" * 16)]),
         ("Then Dr. O'Hara's cat", [("surname", "o'hara")]),
+        ("8 916 555-01-23, 89165550123, тел. 9165550123", [("phone", "9165550123")] * 3),
+        ("-----BEGIN RSA PRIVATE KEY-----\nAb+1\nc==\n-----END", [("secret", "Ab1c")]),
+        ("Smith, John. Hello, Mary", [("surname", "smith"), ("given_name", "john")]),
+        ("Петрова Ольга", [("surname", "петр"), ("given_name", "ольга")]),
+        ("Сидоров Иван Львович", [("surname", "сидор"), ("given_name", "иван"), ("surname", "льв")]),
+        (
+            "Prof. Dr. Ida Vell Orn Ussel-Tay",
+            [("given_name", "ida"), *[("surname", s) for s in ("vell", "orn", "ussel", "tay")]],
+        ),
         ("Version 2.0, 1.2.3.4.5, 999.1.1.1, 12:30:45, 2024-01-15, 1700000000, New York", []),
         ("A token: something. Anna came at +5 degrees, std::vector, 0.1234567890123456", []),
     ],
@@ -78,6 +91,42 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert feminine == masculine + "а" and re.fullmatch("(?!Зайц)[А-Я][а-я]{3}ев", masculine)
 
 
+def test_names_and_phones_of_the_contacts_are_found(tables, record_property):
+    contacts = pq.read_table(f"{tables}/crm_contacts.parquet").to_pylist()
+    names = [contact["name"] for contact in contacts if contact["name"]]
+    entries = [entry for contact in contacts for entry in contact["custom_fields_values"] or []]
+    typed = [v["value_json"] for e in entries if e["field_code"] == "PHONE" for v in e["vals"] or []]
+    phones = [text for text in typed if text and sum(map(str.isdigit, text)) >= 7]
+    recalls = (
+        mean(len(find_mentions(name)) == len(name.split()) for name in names),
+        mean([found.kind for found in find_mentions(phone)] == ["phone"] for phone in phones),
+    )
+    record_property("recalls", (len(names), len(phones), recalls))
+    assert min(recalls) >= 0.9
+
+
+def test_a_corpus_of_names_matches_plain_replacement(spark):
+    texts = ["Mary Quill signed.", "Quill paid later. QUILL's", "Mrs. Gertrude Brown", "Gertrude!"]
+    texts += ["Сидоров Клим пришёл", "Скажи Сидорову", "Brown bread", *["a brown cow"] * 3]
+    values = {"Mary": "given_name", "Quill": "surname", "QUILL": "surname", "Сидор": "surname"}
+    swaps = {word: draw_surrogate(KEY, kind, word.lower()) for word, kind in values.items()}
+    for name, script, gender in (("Gertrude", "latin", "female"), ("Клим", "cyrillic", "male")):
+        swaps[name] = draw_surrogate(KEY, "given_name", name.lower(), gender=gender)
+        assert swaps[name] in GIVEN_NAMES[script, gender]
+
+    def swap(word: re.Match) -> str:
+        return swaps[word[0]].upper() if word[0].isupper() else swaps[word[0]].capitalize()
+
+    expected = [re.sub("|".join(swaps), swap, text) for text in texts]
+    expected[2] = expected[2].replace("Brown", draw_surrogate(KEY, "surname", "brown").capitalize())
+    assert replaced(spark, *texts) == expected
+
+
+def test_a_format_is_used_up_before_it_grows():
+    drawn = [draw_surrogate(KEY, "surname", "bo", attempt) for attempt in range(121)]
+    assert len(set(drawn)) == 121 and list(map(len, drawn)) == [2] * 120 + [3]
+
+
 def test_surrogates_are_valid_values_of_their_type():
     for attempt in range(5):
         assert luhn_remainder(draw_surrogate(KEY, "card", "4111111111111111", attempt)) == 0
@@ -95,6 +144,7 @@ def test_a_crowded_format_still_gives_distinct_unreal_surrogates(spark):
     surrogates = dict(rows_of(assign_surrogates(entities, KEY), "value", "surrogate"))
     assert sorted(surrogates) == values
     assert len({*surrogates.values(), *values}) == 2 * len(values)
+    assert sum(len(surrogate) == 2 for surrogate in surrogates.values()) == 20 * 6 - len(values)
 
 
 def test_the_key_decides_the_surrogates(spark):
