@@ -1,23 +1,19 @@
 """Deleting blocks of lines that an earlier document already has, by pairwise patience diff.
 
-Shared line hashes tell which documents overlap. A *rare* line pairs each of its holders with the
-one before it, which follows a text through its revisions. Every shared line, however frequent, also
-pairs its holders with its first one. So no line is ignored, and yet a line held by a third of the
-corpus makes only one pair per holder. A whole text counts as one more line, so that an exact copy
-always meets its original.
-
-Short lines may each have a different first holder, so the shortest runs of lines that are long
-enough to delete, forwards and backwards from every line, count as lines too. Each line of a common
-block lies in such a run within the block. These runs are deleted wherever the diff puts their
-lines, so no block is missed, however many documents hold it.
-
-Pairs are aligned on line hashes alone. The texts are shuffled once, when the blocks are deleted.
+Shared line hashes tell which documents overlap, and where. A *rare* line pairs each of its holders
+with the one before it, which follows a text through its revisions. A frequent line pairs its
+holders with its first one. So no line is ignored, and yet a line held by a third of the corpus
+makes only one pair per holder. Short lines may each have different holders, so the shortest runs
+of them that are long enough to delete count as lines too, and so does a whole text.
+
+Each cluster of a pair's shared lines is cut out of both documents and aligned on line hashes. Only
+blocks of that alignment are deleted. The texts are shuffled once, when that is done.
 """
 
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Hashable, Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +23,13 @@ from pyspark.sql import functions as F
 from leadmill.llm.batches import flat_map_rows, offsets, owners, places
 from leadmill.llm.corpus import KEY, store, texts_of, with_findings
 from leadmill.llm.spans import merge_spans, outside_spans, span, total_length
+from leadmill.operators.skew import find_hot_keys, skew_join
 
 MIN_BLOCK_CHARS = 20
+WORD_CHARS = 10
 RARE_HOLDERS = 16
+# Shared lines that are further apart than this are aligned separately.
+MAX_GAP_LINES = 16
 
 _BLANKS = " \t\r\f\v"
 _RUN_BASE = 0x9E3779B97F4A7C15
@@ -64,41 +64,35 @@ def common_blocks(
 
     Lines are compared without the blanks around them. A run of lines that aligns with a document of
     a smaller id is deleted if it has `min_block_chars` characters or is the whole text. The length
-    guards against chance matches only: a shorter line with a letter is boilerplate, and is deleted
-    too, if more than `rare_holders` documents hold it. So `}` or a rare `Yes.` goes only as part of
-    a block. Repeats within one document stay.
+    guards against chance matches, and words are less likely by chance than signs: a line counts as
+    at least `WORD_CHARS` for each of its words. So `Read more.` goes, while `}` or `Yes.` goes only
+    as part of a block, however many documents hold them. Repeats within one document stay.
 
-    Rows that share an id are not compared with each other, and rows without one take no part.
+    `rare_holders` chooses the pairs but does not change the result. Rows that share an id are not
+    compared with each other, rows without one take no part, and an empty table gives no rows. A
+    long document costs a pair only the stretches that the two share.
     """
-    outlines = store(_outlines(docs))
+    outlines = store(_outlines(docs, min_block_chars))
     held = _shared_runs(_runs(outlines, min_block_chars))
-    pairs = _overlapping_pairs(held, rare_holders)
-
-    # No common block reaches further from a shared line than the shorter document is long. So a
-    # pair carries only that much, even if one of its documents is giant and in very many pairs.
-    def excerpt(first: str, last: str) -> tuple[Column, Column]:
-        reach = F.least("n_lines", "source.n_lines")
-        start = F.greatest(F.col(first) - reach, F.lit(0))
-        return start, F.slice("lines", start + 1, F.col(last) + reach + 1 - start)
-
-    sources = outlines.select(_holder().alias("source"), "lines")
-    _, earlier = excerpt("source_first", "source_last")
-    pairs = pairs.join(sources, "source").withColumn("earlier", earlier).drop("lines")
-    start, later = excerpt("first", "last")
-    pairs = pairs.join(outlines.drop("n_lines"), KEY).select(
-        *KEY, "n_chars", start.alias("start"), later.alias("later"), "earlier"
+
+    def excerpt(field: str, side: str = "") -> Column:
+        start, end = F.col(f"{side}start"), F.col(f"{side}end")
+        return F.slice("lines", start + 1, end - start)[field]
+
+    own = {"later": excerpt("hash"), "sizes": excerpt("size")}
+    clusters = _clusters(_links(held, rare_holders)).join(outlines, KEY).withColumns(own)
+    sources = outlines.select(F.struct(*KEY).alias("source"), "lines")
+    hot = find_hot_keys(held.select("origin.source"), ["source"])
+    pairs = skew_join(clusters.drop("lines"), sources, ["source"], spread_by=KEY, hot=hot).select(
+        *KEY, "n_chars", "start", "links", *own, excerpt("hash", "source_").alias("earlier")
     )
 
-    def align(doc_id, digest, n_chars, start, later, earlier) -> Iterator[tuple]:
-        later, earlier = ([tuple(line.values()) for line in lines] for lines in (later, earlier))
-        for block in aligned_blocks(later, earlier):
-            if sum(size for _, size, _ in later[block]) >= min(min_block_chars, n_chars):
-                yield doc_id, digest, start + block.start, start + block.stop
+    def align(doc_id, digest, n_chars, start, links, later, sizes, earlier) -> Iterator[tuple]:
+        enough = min(min_block_chars, n_chars)
+        for first, end in long_blocks(later, earlier, sizes, enough, links):
+            yield doc_id, digest, start + first, start + end
 
     blocks = flat_map_rows(pairs, align, "doc_id long, digest long, start int, end int")
-    repeats = held.where(F.col("origin.source.doc_id") < F.col("doc_id"))
-    repeats = repeats.where(F.col("is_block") | F.col("worded") & (F.col("holders") > rare_holders))
-    blocks = blocks.union(repeats.select(*KEY, F.inline("spans")))
     spans = merge_spans(F.collect_set(span(F.col("start"), F.col("end"))))
     deletions = blocks.groupBy(*KEY).agg(spans.alias("spans")).join(outlines, KEY)
     kept_sizes = outside_spans(F.col("lines.size"), F.col("spans"))
@@ -106,6 +100,25 @@ def common_blocks(
     return store(deletions.select(*KEY, "spans", emptied.alias("emptied")))
 
 
+def long_blocks(
+    later: list, earlier: list, sizes: list[int], enough: int, links: list[list[int]]
+) -> Iterator[tuple[int, int]]:
+    """The start and end of the aligned blocks of `later` whose `sizes` add up to `enough`.
+
+    One alignment uses each line once, and may break a block of short lines that occur elsewhere
+    too. So where it leaves out one of the `links`, a start and end in `later` with a start in
+    `earlier`, that stretch is aligned again by itself.
+    """
+    is_deleted = [False] * len(later)
+    narrowed = ((start, end, earlier[there : there + end - start]) for start, end, there in links)
+    for start, end, other in chain([(0, len(later), earlier)], narrowed):
+        for block in () if all(is_deleted[start:end]) else aligned_blocks(later[start:end], other):
+            first, stop = start + block.start, start + block.stop
+            if sum(sizes[first:stop]) >= enough:
+                is_deleted[first:stop] = [True] * (stop - first)
+                yield first, stop
+
+
 def aligned_blocks(later: Sequence[Hashable], earlier: Sequence[Hashable]) -> Iterator[slice]:
     """The runs of `later` that match runs of `earlier`.
 
@@ -176,17 +189,17 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return longest[::-1]
 
 
-def _outlines(docs: DataFrame) -> DataFrame:
+def _outlines(docs: DataFrame, min_block_chars: int) -> DataFrame:
     """One row per document that is not blank, with the hash and size of each of its `lines`."""
     trimmed = F.transform(_lines(), lambda line: F.btrim(line, F.lit(_BLANKS)))
-    lines = F.transform(
-        trimmed,
-        lambda line: F.struct(
-            F.xxhash64(line).alias("hash"),
-            F.length(line).alias("size"),
-            line.rlike(r"\p{L}").alias("worded"),
-        ),
-    )
+
+    def outline(line: Column) -> Column:
+        words = F.regexp_count(line, F.lit(r"\p{L}\S*+"))
+        is_short = F.length(line) < min_block_chars
+        size = F.greatest(F.length(line), F.when(is_short, WORD_CHARS * words))
+        return F.struct(F.xxhash64(line).alias("hash"), size.alias("size"))
+
+    lines = F.transform(trimmed, outline)
     usable = F.col("doc_id").isNotNull() & (F.btrim("text", F.lit(_BLANKS + "\n")) != "")
     outlines = texts_of(docs).where(usable).select(*KEY, lines.alias("lines")).dropDuplicates(KEY)
     n_chars = F.aggregate("lines.size", F.lit(0), lambda total, size: total + size)
@@ -194,10 +207,7 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
 
 def _runs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
-    """The lines and runs of lines that documents are paired on.
-
-    One that is long enough to delete `is_block`. A single line with a letter is `worded`.
-    """
+    """The runs of lines that documents are paired on. One long enough to delete `is_block`."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,22 +215,20 @@ def _runs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
             chars = offsets(lines.field("size").to_numpy())
             start, end = _run_bounds(chars, n_lines, min_block_chars)
             doc = owners(n_lines)[start]
-            docs, top = batch.select([*KEY, "n_lines", "n_chars"]).take(doc), offsets(n_lines)[doc]
+            docs, top = batch.select([*KEY, "n_chars"]).take(doc), offsets(n_lines)[doc]
             enough = np.minimum(docs["n_chars"].to_numpy(), min_block_chars)
-            worded = lines.field("worded").to_numpy(zero_copy_only=False)
             yield pa.record_batch(
                 {
-                    **{name: docs[name] for name in (*KEY, "n_lines")},
+                    **{name: docs[name] for name in KEY},
                     "hash": _run_hashes(lines.field("hash").to_numpy(), start, end),
                     "start": (start - top).astype(np.int32),
                     "end": (end - top).astype(np.int32),
                     "is_block": chars[end] - chars[start] >= enough,
-                    "worded": worded[start] & (end - start == 1),
                 }
             )
 
-    layout = "hash long, start int, end int, is_block boolean, worded boolean"
-    return outlines.mapInArrow(runs, f"doc_id long, digest long, n_lines int, {layout}")
+    layout = "hash long, start int, end int, is_block boolean"
+    return outlines.mapInArrow(runs, f"doc_id long, digest long, {layout}")
 
 
 def _run_bounds(chars: np.ndarray, n_lines: np.ndarray, min_chars: int) -> tuple[np.ndarray, ...]:
@@ -249,35 +257,53 @@ def _run_hashes(lines: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
 
 def _shared_runs(runs: DataFrame) -> DataFrame:
     """Per holder of a run that has several `holders`: its `spans`, and the run's `origin`."""
+    place = F.struct(F.struct(*KEY).alias("source"), F.array_min("spans.start").alias("there"))
     held = (
-        runs.groupBy("hash", *KEY, "n_lines", "is_block", "worded")
+        runs.groupBy("hash", *KEY, "is_block")
         .agg(F.collect_list(span(F.col("start"), F.col("end"))).alias("spans"))
-        .withColumns({"first": F.array_min("spans.start"), "last": F.array_max("spans.end") - 1})
-        .withColumn("place", F.struct(_holder().alias("source"), "first", "last"))
+        .withColumn("place", place)
     )
     shared = held.groupBy("hash").agg(F.count("*").alias("holders"), F.min("place").alias("origin"))
     return store(held.join(store(shared.where(F.col("holders") > 1)), "hash"))
 
 
-def _overlapping_pairs(held: DataFrame, rare_holders: int) -> DataFrame:
-    """Documents with an earlier `source`, and the first and last shared line on each side."""
-    rare = held.where(F.col("holders").between(3, rare_holders))
+def _links(held: DataFrame, rare_holders: int) -> DataFrame:
+    """Each run from `start` to `end` with an earlier `source`, where it starts `there`."""
+    is_rare = F.col("holders").between(3, rare_holders)
     previous = F.lag("place").over(Window.partitionBy("hash").orderBy(*KEY))
+    nearest = F.when(previous["source"]["doc_id"] < F.col("doc_id"), previous)
     return (
-        held.union(rare.withColumn("origin", previous))
-        .where(F.col("origin.source.doc_id") < F.col("doc_id"))
-        .groupBy(*KEY, "n_lines", "origin.source")
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.min("origin.first").alias("source_first"),
-            F.max("origin.last").alias("source_last"),
-        )
+        held.where(~is_rare)
+        .union(held.where(is_rare).withColumn("origin", F.coalesce(nearest, "origin")))
+        .where(F.col("is_block") & (F.col("origin.source.doc_id") < F.col("doc_id")))
+        .select(*KEY, "origin.*", F.inline("spans"))
     )
 
 
-def _holder() -> Column:
-    return F.struct(*KEY, "n_lines")
+def _clusters(links: DataFrame) -> DataFrame:
+    """The stretches of a pair in which `links` lie close on both sides. Those count from there."""
+    in_order = Window.partitionBy(*KEY).orderBy("source", "start", "end")
+    start, end, there = F.col("start"), F.col("end"), F.col("there")
+    continues = (
+        (F.col("source") == F.lag("source").over(in_order))
+        & (start - F.lag(end).over(in_order) <= MAX_GAP_LINES)
+        & (F.abs(there - start - F.lag(there - start).over(in_order)) <= MAX_GAP_LINES)
+    )
+    origins = F.array(start, start, "source_start")
+    relative = F.transform("links", lambda link: F.zip_with(link, origins, lambda a, b: a - b))
+    return (
+        links.withColumn("is_new", ~F.coalesce(continues, F.lit(False)))
+        .withColumn("cluster", F.count_if("is_new").over(in_order))
+        .groupBy(*KEY, "source", "cluster")
+        .agg(
+            F.min(start).alias("start"),
+            F.max(end).alias("end"),
+            F.min(there).alias("source_start"),
+            F.max(there + end - start).alias("source_end"),
+            F.collect_list(F.array(start, end, there)).alias("links"),
+        )
+        .withColumn("links", relative)
+    )
 
 
 def _lines() -> Column:

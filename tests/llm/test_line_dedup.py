@@ -1,7 +1,10 @@
-from collections import Counter
-from itertools import combinations, pairwise
+from functools import partial
+from itertools import combinations, pairwise, product
+from os.path import commonprefix
 from random import Random
 
+from leadmill.llm import line_dedup
+from leadmill.llm.batches import flat_map_rows
 from leadmill.llm.jobs import documents_without_repeated_lines
 from leadmill.llm.line_dedup import aligned_blocks, dedupe_lines, patience_diff
 from tests.llm.support import corpus, prose, texts_in
@@ -37,32 +40,61 @@ def test_patience_diff_is_an_alignment_and_optimal_on_distinct_lines():
         assert len(patience_diff(shuffled, range(9))) == max(longest.values())
 
 
-def test_sample_documents_agree_with_aligning_all_pairs(spark, tables, sample_documents):
+def common_lines(lines: list[str], other: list[str]) -> set[int]:
+    """By trying every two starts: the lines in a long enough run that `other` has too."""
+
+    def size(run: list[str]) -> int:
+        words = (sum(any(map(str.isalpha, word)) for word in line.split()) for line in run)
+        return sum(max(len(line), 10 * count) for line, count in zip(run, words))
+
+    common = set()
+    for i, j in product(range(len(lines)), range(len(other))):
+        run = commonprefix([lines[i:], other[j:]]) if lines[i] == other[j] else []
+        if run and (size(run) >= 20 or size(run) == size(lines)):
+            common.update(range(i, i + len(run)))
+    return common
+
+
+def test_sample_documents_agree_with_comparing_all_pairs(spark, tables, sample_documents):
     docs = {doc["doc_id"]: doc["text"].split("\n") for doc in sample_documents}
     sets = {doc_id: set(lines) for doc_id, lines in docs.items()}
-    holders = Counter(line for lines in sets.values() for line in lines)
-    boilerplate = {line for line, n in holders.items() if n > 16 and any(map(str.isalpha, line))}
     rows = documents_without_repeated_lines(spark, tables).collect()
     assert len(rows) == len(docs) and sum(row.n_deleted for row in rows) > 500
     for row in rows:
         lines, deleted = docs[row.doc_id], set()
         for other in (i for i in docs if i < row.doc_id and sets[i] & sets[row.doc_id]):
-            common = boilerplate & sets[other]
-            deleted.update(i for i, line in enumerate(lines) if line in common)
-            for block in aligned_blocks(lines, docs[other]):
-                if len("".join(lines[block])) >= min(20, len("".join(lines))):
-                    deleted.update(range(block.start, block.stop))
+            deleted |= common_lines(lines, docs[other])
         assert row.text == "\n".join(line for i, line in enumerate(lines) if i not in deleted)
         assert (row.n_lines, row.n_deleted) == (len(lines), len(deleted))
 
 
+def test_nothing_is_deleted_without_the_alignment(spark, monkeypatch):
+    # A built-in that gives no blocks, so that the tasks can load it.
+    monkeypatch.setattr(line_dedup, "aligned_blocks", partial(zip, ()))
+    docs = {1: [A, B], 2: [A, B], 3: [C, A]}
+    assert deduplicated(spark, docs) == docs
+
+
+def test_a_shared_header_and_footer_do_not_bring_the_lines_between_them(spark, monkeypatch):
+    def counting(pairs, *arguments):
+        sent.extend(size for (size,) in pairs.selectExpr("size(earlier)").collect())
+        return flat_map_rows(pairs, *arguments)
+
+    sent, source = [], [A, *(prose(1000 + i, 3) for i in range(10_000)), B]
+    monkeypatch.setattr(line_dedup, "flat_map_rows", counting)
+    docs = {i: [A, prose(100 + i, 5), B] for i in range(1, 401)}
+    expected = {i: lines[1:2] for i, lines in docs.items()}
+    assert deduplicated(spark, {0: source} | docs) == {0: source} | expected
+    assert sent == [1] * 800
+
+
 def test_blocks_go_from_the_later_document(spark):
     docs = {1: [A, "}", "", B, "Yes."], 2: [C, f"  {A}\r", "}", "", B, D, "Yes."], 3: [E, "}"]}
     assert deduplicated(spark, docs) == {**docs, 2: [C, D, "Yes."]}
 
 
 def test_a_rare_line_leads_to_its_previous_holder(spark):
-    one, two, three = "first part", "second part", "third part"
+    one, two, three = "first-part", "second-part", "third-part"
     docs = {
         1: [one, A], 2: [two, B], 3: [three, C], 4: [D, one, two, three], 5: [one, two, three, E]
     }
@@ -70,7 +102,7 @@ def test_a_rare_line_leads_to_its_previous_holder(spark):
 
 
 def test_a_block_far_below_the_first_places_of_its_lines_is_found(spark):
-    one, two, three = block = ["first part", "second part", "third part"]
+    one, two, three = block = ["first-part", "second-part", "third-part"]
     filler = [prose(100 + i, 4) for i in range(1000)]
     docs = {1: [one, A, two, B, three, *filler, *block], 2: [E, *block]}
     assert deduplicated(spark, docs) == {**docs, 2: [E]}
@@ -95,10 +127,10 @@ def test_blocks_of_frequent_short_lines_match_brute_force(spark):
     assert deduplicated(spark, docs) == expected
 
 
-def test_a_short_line_with_words_goes_if_many_documents_hold_it(spark):
-    kept = {i: ["}", prose(100 + i, 5), *["Yes."] * (i < 16), prose(200 + i, 5)] for i in range(17)}
-    docs = {i: [*lines, "Read more."] for i, lines in kept.items()}
-    assert deduplicated(spark, docs) == {**kept, 0: docs[0]}
+def test_a_short_line_fares_alike_however_many_documents_hold_it(spark):
+    kept = {i: ["}", prose(100 + i, 5), "Yes." if i < 16 else "No.", f"{i}"] for i in range(40)}
+    docs = {i: [*lines, "Read more." if i > 1 else "See also"] for i, lines in kept.items()}
+    assert deduplicated(spark, docs) == {**kept, 0: docs[0], 2: docs[2]}
 
 
 def test_a_line_in_every_document_stays_only_in_the_first(spark):
