@@ -30,12 +30,10 @@ from leadmill.llm.batches import (
 )
 from leadmill.llm.corpus import store
 from leadmill.llm.fitting import fit_by_mixing, minimize
-from leadmill.runtime import broadcast_if_small, collect_bounded
+from leadmill.runtime import broadcast_if_small
 
 UNDETERMINED = "und"
 DOCS_PER_LANGUAGE = 250
-LEXICON_WORDS = 300
-MAX_LANGUAGES = 256
 
 _BUCKETS = 1 << 17
 _MAX_NGRAM = 3
@@ -68,23 +66,21 @@ class LanguageModel:
 
 
 def train_language_model(
-    labelled: DataFrame,
-    docs_per_language: int = DOCS_PER_LANGUAGE,
-    lexicon_words: int = LEXICON_WORDS,
+    labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE
 ) -> LanguageModel:
     """Fit a model on at most `docs_per_language` whole documents of each value of `lang`.
 
     Texts are hashed into that many bins and one is taken from each, whatever the order of the rows.
     Rows with a null `lang` or without a letter are ignored, and copies count once.
-    Without any rows the model calls everything `und`. More than `MAX_LANGUAGES` is an error.
+    Without any rows the model calls everything `und`. Each language adds half a megabyte to it.
     """
     sample = _training_sample(labelled, docs_per_language)
     sizes = sample.groupBy("lang").agg(F.sum(F.octet_length("text")), F.count("*"))
-    sizes = sorted(collect_bounded(sizes, MAX_LANGUAGES, "languages"))
+    sizes = sorted(sizes.collect())
     if not sizes:
         return LanguageModel([UNDETERMINED], [], np.zeros((_BUCKETS, 1)), np.zeros((1, 1)))
     languages, n_bytes, n_docs = map(list, zip(*sizes, strict=True))
-    lexicons = _lexicons(sample, languages, lexicon_words)
+    lexicons = _lexicons(sample, languages)
 
     # A language with fewer documents than there are shards lends them to several.
     shards, rank = min(ceil(sum(n_bytes) / _SHARD_BYTES), max(n_docs)), F.col("rank") - 1
@@ -102,7 +98,7 @@ def document_language(text: Column, model: LanguageModel) -> Column:
     """A struct of the text's main `lang` and its `score`, the expected share of words in it.
 
     Only words with a letter count. A null text, or one without a letter, is `und` with score 0.
-    Ties go to the language that sorts first.
+    Ties go to the language that sorts first. Time and memory grow in line with the words.
     """
 
     def compute(texts: pa.Array) -> pa.Array:
@@ -191,25 +187,22 @@ def _training_sample(labelled: DataFrame, docs_per_language: int) -> DataFrame:
     return store(copies.where(F.col("doc_id").eqNullSafe(F.col("first_id"))).distinct())
 
 
-def _lexicons(sample: DataFrame, languages: list[str], size: int) -> list[pa.Array]:
-    """For each language, the words that occur in most of its documents, and in more than one."""
+def _lexicons(sample: DataFrame, languages: list[str]) -> list[pa.Array]:
+    """For each language, the words that occur in more than one of its sampled documents."""
 
     def spellings(texts: pa.Array) -> pa.Array:
         words = split_words(texts)
         return lists_of(_spelling(words.distinct).take(words.codes), words.bounds)
 
     words = F.array_distinct(apply_to_texts(F.col("text"), spellings, "array<string>"))
-    by_use = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     listed = (
         sample.select("lang", F.explode(words).alias("word"))
         .groupBy("lang", "word")
         .count()
         .where((F.col("word") != "") & (F.col("count") > 1))
-        .withColumn("rank", F.row_number().over(by_use))
-        .where(F.col("rank") <= size)
-        .collect()
+        .toArrow()
     )
-    return [pa.array([r.word for r in listed if r.lang == lang], pa.string()) for lang in languages]
+    return [listed.filter(pc.field("lang") == lang)["word"].combine_chunks() for lang in languages]
 
 
 def _fit(

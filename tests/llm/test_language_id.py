@@ -1,10 +1,14 @@
 import zlib
+from dataclasses import replace
+from functools import partial
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from leadmill.llm.batches import split_words
 from leadmill.llm.corpus import read_corpus_table
 from leadmill.llm.jobs import document_languages
 from leadmill.llm.language_id import (
@@ -85,6 +89,30 @@ def test_training_skips_unusable_rows_and_counts_copies_once(spark):
     assert found == ["x", "y"]
 
 
+def test_any_number_of_languages_is_learned(spark):
+    # Made-up languages, each with one letter of its own.
+    docs = corpus(spark, {i: f"{chr(0x4E00 + i) * 2} " * 4 for i in range(257)})
+    model = train_language_model(docs.withColumn("lang", F.col("text").substr(1, 1)))
+    words = split_words(pa.array([f"{lang * 2} " * 4 for lang in model.languages]))
+    assert model.word_probabilities(words)[0].argmax(axis=1)[::4].tolist() == list(range(257))
+
+
+def test_a_document_gets_the_language_that_all_labellings_favour(spark, model):
+    text = "the und der le of"
+    words, count = split_words(pa.array([text])), len(model.languages)
+    alone = replace(model, transitions=np.zeros((count, count))).word_probabilities(words)[0]
+    shares = np.zeros(count)
+    for labels in product(range(count), repeat=len(alone)):
+        moves = np.exp(sum(model.transitions[move] for move in pairwise(labels)))
+        np.add.at(shares, list(labels), moves * alone[range(len(alone)), labels].prod(dtype=float))
+    undecided = replace(model, weights=0 * model.weights, transitions=0 * model.transitions)
+    (found,), (tied,) = (
+        apply_to(spark, partial(document_language, model=one), [text]) for one in (model, undecided)
+    )
+    assert found.lang == model.languages[shares.argmax()] and tied.lang == min(model.languages)
+    assert found.score == pytest.approx(shares.max() / shares.sum(), abs=1e-4)
+
+
 def test_an_empty_corpus(spark):
     model = train_language_model(corpus(spark, []).withColumn("lang", F.lit("x")))
     assert apply_to(spark, lambda text: document_language(text, model), ["word"]) == [("und", 0.0)]
