@@ -29,10 +29,10 @@ def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the blocks of lines that an earlier document has, and the documents left blank.
 
-    `n_chars` is counted anew. Null and empty texts, and rows without an id, stay as they are.
+    A column `n_chars` is counted anew. Null and empty texts, and rows without an id, stay as is.
     """
-    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return dedupe_lines(docs).withColumn("n_chars", n_chars)
+    counted = {name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"}
+    return dedupe_lines(docs).withColumns(counted)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
