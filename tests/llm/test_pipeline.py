@@ -1,10 +1,12 @@
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from corpus_pipeline import STAGES, run
 from leadmill.llm.corpus import store
 from leadmill.runtime import metadata_frame
+from tests.llm.support import corpus, prose
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -39,6 +41,18 @@ def test_each_stage_removes_its_own_cases(spark, tables, sample_documents, vocab
     assert [(row.ids, row.n_tokens) for row in encoded] == [(i, len(i)) for i in expected]
 
 
+@pytest.mark.parametrize(
+    "place, kept", [(0, []), (2, [1, 3, 3, 4]), *[(place, [1, 2, 3, 3, 4]) for place in (1, 3, 4)]]
+)
+def test_each_stage_takes_odd_rows_without_the_usual_columns(spark, small_tables, place, kept):
+    # Made-up junk, which the first stage drops and the others have no reason to.
+    junk, long_junk = "###$$$ " * 30, prose(0, 40_000).upper().replace(" ", "%%% ")
+    docs = corpus(spark, [(1, None), (2, ""), (3, junk), (3, junk), (4, long_junk)])
+    result = STAGES[place][1](spark, docs, small_tables)
+    assert sorted(row.doc_id for row in result.collect()) == kept
+    assert result.columns == docs.columns or place == len(STAGES) - 1
+
+
 def test_an_empty_corpus(spark, small_tables):
     assert survivors(spark, [], small_tables) == [[]] * len(STAGES)
 
