@@ -9,13 +9,7 @@ from leadmill.folders import Folder, scratch_folder
 from leadmill.settings import SOURCES
 from leadmill.sources.csv_export import CsvTable
 from leadmill.sources.partitions import DatedTable, PartitionedTable
-from leadmill.sources.tables import (
-    MAX_ROWS_PER_FILE,
-    KeyedTable,
-    LogTable,
-    Table,
-    TableGroup,
-)
+from leadmill.sources.tables import MAX_ROWS_PER_FILE, Table, TableGroup
 
 
 class Warehouse:
@@ -38,13 +32,6 @@ class Warehouse:
     def dated(self, name: str, date_column: str, order: Sequence[str] = ()) -> DatedTable:
         return DatedTable(self.folder / name, date_column, order)
 
-    def keyed(self, name: str, keys: Sequence[str], sorted_by: str | None = None) -> KeyedTable:
-        """`sorted_by` names the number or date among the keys by which rows are looked up."""
-        return KeyedTable(self.folder / name, keys, sorted_by=sorted_by)
-
-    def log(self, name: str, sorted_by: str | None = None) -> LogTable:
-        return LogTable(self.folder / name, sorted_by=sorted_by)
-
     def csv(self, name: str) -> CsvTable:
         return CsvTable(self.folder / name)
 

@@ -1,87 +1,92 @@
 """Streams about work on leads: users' editing sessions, and leads that nobody touches."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadmill.functions.literals import or_zero
-from leadmill.operators.skew import skew_join
+from leadmill.operators.skew import lookup_join
 from leadmill.operators.union import union_all
-from leadmill.plans.extraction.documents import VERSION_KEY, lead_timelines
-from leadmill.runtime import materialize
+from leadmill.plans.extraction.documents import VERSION_KEY
+from leadmill.plans.upsert import upsert
 from leadmill.settings import ENTITY_KEY
 from leadmill.sources.warehouse import Warehouse
-from leadmill.streaming.runner import StreamJob
+from leadmill.streaming.runner import Batch, StreamJob
+from leadmill.streaming.state import pauses
 
 SESSION_GAP_SECONDS = 1_800
 IDLE_SECONDS = 7 * 86_400
+# The stored tables have one partition for each period of this length.
+PERIOD_SECONDS = 28 * 86_400
 
-_DAY_SECONDS = 86_400
-_MAX_STRETCHES = 64
 _USER_KEY = ["source", "user_id"]
+_SLOT_KEY = [*_USER_KEY, "slot"]
+_ALERT_KEY = [*ENTITY_KEY, "idle_since"]
 _DETAILS = ("responsible_user_id", "status_id")
 
 
 class EditSessions:
     """Stored work sessions of users, which a late edit may extend or join.
 
-    Time is cut into slots as long as the session gap, so all of a user's edits in one slot share a
-    session. Sessions are merged from slots, whose number is bounded by the calendar however busy a
-    shared login is. A batch reads only the sessions around its days, and only the edits of those
-    sessions that it touches.
+    Spark's session windows need a watermark, which would drop late edits. So time is cut into slots
+    as long as the session gap, in which all of a user's edits share a session. The state store sums
+    up the edits by slot and lead. Sessions are merged from slots, whose number the calendar bounds
+    however busy a shared login is. A batch reads only the periods that its sessions lie in.
     """
 
     def __init__(self, warehouse: Warehouse, gap: int = SESSION_GAP_SECONDS):
         self.gap = gap
-        self.sessions = warehouse.keyed("edit_sessions", [*_USER_KEY, "started_at"], "started_at")
-        self._edits = warehouse.log("edits", sorted_by="slot")
-
-    def add(self, docs: DataFrame, batch: int) -> None:
-        slot_key = [*_USER_KEY, "slot"]
-        edits = docs.where(F.col("updated_by") != 0).select(
-            *VERSION_KEY,
-            F.col("updated_by").alias("user_id"),
-            self._slot("updated_at").alias("slot"),
-        )
-        new = self._edits.append(edits.distinct(), batch)
-        spans = new.groupBy(*slot_key).agg(
-            F.min("updated_at").alias("started_at"), F.max("updated_at").alias("ended_at")
-        )
-        stored = self.sessions.before(batch, new.select(*_USER_KEY).distinct(), self._around(new))
-        if stored is not None:
-            spans = union_all([spans, stored.drop("edits", "leads")])
+        self.sessions = warehouse.partitioned("edit_sessions", _period(F.col("started_at")))
+        self._slots = warehouse.partitioned("edit_slots", _period(F.col("slot") * gap))
 
-        touched = materialize(self._touched_spans(spans))
-        covered = F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at")))
-        slots = touched.select(*_USER_KEY, "session", covered.alias("slot")).distinct()
-        nearby = self._edits.read().where(self._edits.near(slots))
-        sessions = (
-            skew_join(nearby, slots, slot_key, spread_by=VERSION_KEY)
-            .groupBy(*_USER_KEY, "session")
+    def changes(self, docs: DataFrame) -> DataFrame:
+        """A stream that, in update mode, gives the edits so far of each user, slot and lead."""
+        slot = self._slot("updated_at").alias("slot")
+        return (
+            docs.where(F.col("updated_by") != 0)
+            .groupBy("source", F.col("updated_by").alias("user_id"), slot, "id")
             .agg(
                 F.min("updated_at").alias("started_at"),
                 F.max("updated_at").alias("ended_at"),
-                F.count_distinct("id", "updated_at").alias("edits"),
-                F.count_distinct("id").alias("leads"),
+                F.size(F.collect_set("updated_at")).alias("edits"),
             )
         )
+
+    def add(self, batch: Batch) -> None:
+        upsert(self._slots, batch.rows, [*_SLOT_KEY, "id"], batch=batch.number)
+        bounds = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
+        spans = batch.rows.groupBy(*_SLOT_KEY).agg(*bounds)
+        longest = self.sessions.note().get("longest", 0)
+        if self.sessions.exists():
+            spans = union_all([spans, self._sessions_around(batch.rows, longest)])
+
+        touched = batch.store(self._touched_spans(spans))
+        covered = F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at")))
+        slots = touched.select(*_USER_KEY, "session", covered.alias("slot")).distinct()
+        nearby = self._slots.read_parts(self._slots.parts_of(slots))
+        sessions = batch.store(
+            lookup_join(nearby, slots, _SLOT_KEY, spread_by=["id"])
+            .where(F.col("session").isNotNull())
+            .groupBy(*_USER_KEY, "session")
+            .agg(*bounds, F.sum("edits").alias("edits"), F.count_distinct("id").alias("leads"))
+            .drop("session")
+        )
+        (length,) = sessions.agg(F.max(F.col("ended_at") - F.col("started_at"))).first()
+        note = {"batch": batch.number, "longest": max(longest, length or 0)}
         replaced = touched.where(F.col("slot").isNull())
-        self.sessions.upsert(sessions.drop("session"), removed=replaced, batch=batch)
+        upsert(self.sessions, sessions, [*_USER_KEY, "started_at"], replaced, **note)
 
     def _slot(self, time: str) -> Column:
         return F.floor(F.col(time) / self.gap)
 
-    def _around(self, edits: DataFrame) -> Column:
-        """Whether a session is close to a day with edits. Many days are taken as one stretch."""
-        time = F.col("updated_at")
-        days = edits.groupBy(F.floor(time / _DAY_SECONDS)).agg(F.min(time), F.max(time))
-        stretches = [day[1:] for day in days.take(_MAX_STRETCHES + 1)]
-        if len(stretches) > _MAX_STRETCHES:
-            stretches = [edits.agg(F.min(time), F.max(time)).first()]
-        is_close = F.lit(False)
-        for first, last in stretches:
-            reaches = F.col("ended_at") >= F.lit(first) - self.gap
-            is_close |= reaches & (F.col("started_at") <= F.lit(last) + self.gap)
-        return is_close
+    def _sessions_around(self, slots: DataFrame, longest: int) -> DataFrame:
+        """The stored sessions that start near enough to the periods of some slots to reach them."""
+        reaches = longest + self.gap, 2 * self.gap
+        before, after = (ceil(seconds / PERIOD_SECONDS) for seconds in reaches)
+        periods = {int(period) for period in self._slots.parts_of(slots)}
+        around = {str(period + shift) for period in periods for shift in range(-before, after + 1)}
+        return self.sessions.read_parts(around).drop("edits", "leads")
 
     def _touched_spans(self, spans: DataFrame) -> DataFrame:
         """Number overlapping or close spans by `session`, and keep the sessions with a new slot."""
@@ -99,43 +104,38 @@ class EditSessions:
 class IdleAlerts:
     """Stored alerts for open leads that went untouched for too long.
 
-    The clock is the highest `updated_at` seen so far, and is noted with each commit. A batch
-    decides anew about the leads it contains and about those whose time ran out as the clock
-    advanced, and reads only their deliveries.
+    The state store knows each lead's pauses. Those after an open version are stored, and are
+    `raised` once they have lasted too long. The clock is the highest `updated_at` so far, and is
+    noted with each commit. A batch rewrites the periods of its own pauses, and those in which time
+    ran out as the clock advanced.
     """
 
     def __init__(self, warehouse: Warehouse, limit: int = IDLE_SECONDS):
         self.limit = limit
-        self.alerts = warehouse.keyed("idle_alerts", [*ENTITY_KEY, "idle_since"], sorted_by="id")
-        self._deliveries = warehouse.log("idle_alert_deliveries", sorted_by="id")
-        self._timers = warehouse.log("idle_alert_timers", sorted_by="updated_at")
+        self._pauses = warehouse.partitioned("idle_alerts", _period(F.col("idle_since")))
 
-    def add(self, docs: DataFrame, batch: int) -> None:
-        updated_at = F.col("updated_at")
+    def changes(self, docs: DataFrame) -> DataFrame:
         is_open = (or_zero("closed_at") == 0).alias("is_open")
-        new = self._deliveries.append(
-            docs.select(*VERSION_KEY, "doc_id", *_DETAILS, is_open), batch
-        )
-
-        commit = self.alerts.commit_before(batch)
-        earlier = F.lit(commit and commit.note["clock"]).cast("long")
-        (now,) = new.agg(F.greatest(F.max(updated_at), earlier)).first()
-        deadline = updated_at + self.limit
-        self._timers.append(new.where(F.col("is_open") & (deadline >= now))[VERSION_KEY], batch)
-        ran_out = updated_at.between(earlier - self.limit, F.lit(now) - self.limit)
-        undecided = union_all([new, self._timers.read().where(ran_out)])
-        undecided = materialize(undecided.select(*ENTITY_KEY).distinct())
-
-        known = self._deliveries.read().where(self._deliveries.near(undecided))
-        theirs = skew_join(known, undecided, ENTITY_KEY, "left_semi", spread_by=["doc_id"])
-        timelines = lead_timelines(theirs, *_DETAILS, "is_open", sized_like=known)
-        alerts = (
-            timelines.lead(resumed_at=updated_at)
-            .rows.where(F.col("is_open") & (F.coalesce("resumed_at", F.lit(now)) > deadline))
-            .select(*ENTITY_KEY, updated_at.alias("idle_since"), *_DETAILS, "resumed_at")
-        )
-        outdated = self.alerts.before(batch, undecided)
-        self.alerts.upsert(alerts, removed=outdated, batch=batch, clock=now)
+        versions = docs.select(*VERSION_KEY, "doc_id", *_DETAILS, is_open)
+        found = pauses(versions, ENTITY_KEY, "updated_at", "doc_id", self.limit)
+        return found.withColumnRenamed("updated_at", "idle_since")
+
+    def add(self, batch: Batch) -> None:
+        since, shown = F.col("idle_since"), [*_ALERT_KEY, *_DETAILS, "resumed_at"]
+        earlier = self._pauses.note().get("clock")
+        (now,) = batch.rows.agg(F.greatest(F.max(since), F.lit(earlier))).first()
+        deadline = F.lit(now).cast("bigint") - self.limit
+        rows = batch.rows.where("stands and is_open").select(*shown)
+        if earlier is not None and now > earlier:
+            first, last = ((clock - self.limit) // PERIOD_SECONDS for clock in (earlier, now))
+            periods = [name for name in self._pauses.part_names() if first <= int(name) <= last]
+            ran_out = self._pauses.read_parts(periods).where(~F.col("raised") & (since < deadline))
+            rows = rows.union(ran_out.join(batch.rows, _ALERT_KEY, "left_anti").select(*shown))
+        judged = rows.withColumn("raised", since < deadline)
+        upsert(self._pauses, judged, _ALERT_KEY, batch.rows, batch=batch.number, clock=now)
+
+    def alerts(self) -> DataFrame:
+        return self._pauses.read().where("raised").drop("raised")
 
 
 def stream_edit_sessions(
@@ -144,7 +144,7 @@ def stream_edit_sessions(
     """Group each user's edits of leads into work sessions as the documents arrive."""
     job = StreamJob(spark, "edit_sessions", data_dir, warehouse_dir)
     tracker = EditSessions(job.warehouse)
-    job.catch_up(job.read("lead_docs", *VERSION_KEY, "updated_by"), tracker.add)
+    job.catch_up(tracker.changes(job.read("lead_docs", *VERSION_KEY, "updated_by")), tracker.add)
     return tracker.sessions.read()
 
 
@@ -154,5 +154,10 @@ def stream_idle_lead_alerts(
     """Flag open leads that nobody touches for a week, and settle the alert when someone does."""
     job = StreamJob(spark, "idle_lead_alerts", data_dir, warehouse_dir)
     tracker = IdleAlerts(job.warehouse)
-    job.catch_up(job.read("lead_docs", *VERSION_KEY, "doc_id", "closed_at", *_DETAILS), tracker.add)
-    return tracker.alerts.read()
+    docs = job.read("lead_docs", *VERSION_KEY, "doc_id", "closed_at", *_DETAILS)
+    job.catch_up(tracker.changes(docs), tracker.add)
+    return tracker.alerts()
+
+
+def _period(epoch: Column) -> Column:
+    return F.floor(epoch / PERIOD_SECONDS)

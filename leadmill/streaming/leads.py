@@ -5,20 +5,20 @@ from pyspark.sql import functions as F
 
 from leadmill.functions.dates import local_date
 from leadmill.functions.literals import or_zero
-from leadmill.operators.dedupe import newest
-from leadmill.operators.skew import skew_join
+from leadmill.operators.skew import lookup_join
 from leadmill.operators.union import union_all
 from leadmill.plans.extraction.documents import VERSION_KEY, current_leads
 from leadmill.plans.extraction.lookups import with_stage_name, with_user_name
-from leadmill.runtime import cached, in_parallel, materialize
+from leadmill.plans.upsert import id_partition, upsert
+from leadmill.runtime import in_parallel
 from leadmill.settings import ENTITY_KEY
 from leadmill.sources.landed import read_table, read_tables
 from leadmill.sources.pages import page_leads, page_problems, parse_pages
 from leadmill.sources.warehouse import Warehouse
-from leadmill.streaming.runner import StreamJob
+from leadmill.streaming.runner import Batch, StreamJob
+from leadmill.streaming.state import replacements
 
 _CONTACT_KEY = ["source", "contact_id"]
-_ARRIVAL_KEY = ["is_lead", *ENTITY_KEY]
 
 
 def first_deliveries(parsed: DataFrame) -> DataFrame:
@@ -44,44 +44,48 @@ def first_deliveries(parsed: DataFrame) -> DataFrame:
 
 
 class FirstContacts:
-    """Stored leads with their first contact, joined again whenever either side changes."""
+    """Stored leads with their first contact, joined again whenever either side changes.
+
+    Leads are partitioned by their contact's id, or by their own if they have none. A changed
+    contact thus finds all its leads in one partition, and the state store tells which partition a
+    lead has left.
+    """
 
     def __init__(self, warehouse: Warehouse, users: DataFrame):
         self.users = users
-        self.leads = warehouse.keyed("leads_with_contact", ENTITY_KEY)
-        self._newest = warehouse.keyed("newest_leads_and_contacts", _ARRIVAL_KEY, sorted_by="id")
-        self._links = warehouse.log("first_contact_links", sorted_by="contact_id")
+        self.leads = warehouse.partitioned("leads_with_contact", id_partition("filed_under"))
+        self._contacts = warehouse.partitioned("current_contacts", id_partition("contact_id"))
 
     @staticmethod
     def changes(docs: DataFrame, contacts: DataFrame) -> DataFrame:
-        """Both streams as one that, in update mode, gives the newest state of whatever arrives."""
+        """Both streams as one, with the `old` and `new` state of each lead or contact."""
         first_contact = F.get("contacts", 0)["id"].alias("contact_id")
         leads = docs.select(F.lit(True).alias("is_lead"), *VERSION_KEY, "doc_id", first_contact)
-        arrivals = union_all([leads, contacts.withColumn("is_lead", F.lit(False))])
-        return newest(arrivals, _ARRIVAL_KEY, ["updated_at", "doc_id"])
-
-    def add(self, changes: DataFrame, batch: int) -> None:
-        changed = self._newest.upsert(changes, batch=batch)
-        affected = changed.where("is_lead").select(*ENTITY_KEY, "contact_id")
-        changed_contacts = changed.where("not is_lead").select(*ENTITY_KEY).toDF(*_CONTACT_KEY)
-        self._links.append(affected.dropna(), batch)
-        if self.leads.commit_before(batch):
-            # A lead that has moved on to another contact since is joined again too, to no harm.
-            links = self._links.read().where(self._links.near(changed_contacts))
-            linked = skew_join(links, changed_contacts, _CONTACT_KEY, "left_semi", spread_by=["id"])
-            others = linked.join(affected, ENTITY_KEY, "left_anti")
-            others = others.select(F.lit(True).alias("is_lead"), *ENTITY_KEY).distinct()
-            waiting = self._newest.read(materialize(others)).select(*affected.columns)
-            affected = materialize(affected.union(waiting))
-
-        linked = affected.where(F.col("contact_id").isNotNull())
-        wanted = linked.select(F.lit(False), *_CONTACT_KEY).distinct().toDF(*_ARRIVAL_KEY)
-        contacts = with_user_name(
-            self._newest.read(wanted), self.users, "responsible_user_id", "owner"
-        ).selectExpr("source", "id as contact_id", "struct(id, name, owner) as contact")
-        joined = skew_join(linked, contacts, _CONTACT_KEY, "left", spread_by=["id"])
-        unlinked = affected.where(F.col("contact_id").isNull())
-        self.leads.upsert(union_all([joined, unlinked]), batch=batch)
+        fetches = contacts.withColumns({"is_lead": F.lit(False), "updated_at": F.lit(0)})
+        arrivals = union_all([leads, fetches])
+        return replacements(arrivals, ["is_lead", *ENTITY_KEY], ["updated_at", "doc_id"])
+
+    def add(self, batch: Batch) -> None:
+        fetched = batch.rows.where("not new.is_lead").select("new.*")
+        contacts = with_user_name(fetched, self.users, "responsible_user_id", "owner").selectExpr(
+            "source", "id as contact_id", "struct(id, name, owner) as contact"
+        )
+        upsert(self._contacts, contacts, _CONTACT_KEY, batch=batch.number)
+
+        is_moved = "old is null or not old.contact_id <=> new.contact_id"
+        moves = batch.rows.where("new.is_lead").where(is_moved)
+        link = [*ENTITY_KEY, "contact_id", F.coalesce("contact_id", "id").alias("filed_under")]
+        affected = moves.select("new.*").select(*link)
+        left = moves.where("old is not null").select("old.*").select(*link)
+        if self.leads.exists():
+            nearby = self.leads.read_parts(self._contacts.parts_of(contacts)).drop("contact")
+            theirs = lookup_join(nearby, contacts, _CONTACT_KEY, spread_by=["id"])
+            staying = theirs.where("contact is not null").join(affected, ENTITY_KEY, "left_anti")
+            affected = batch.store(affected.unionByName(staying.drop("contact")))
+
+        wanted = self._contacts.read_parts(self._contacts.parts_of(affected))
+        joined = batch.store(lookup_join(affected, wanted, _CONTACT_KEY, spread_by=["id"]))
+        upsert(self.leads, joined, [*ENTITY_KEY, "filed_under"], left, batch=batch.number)
 
 
 def stream_page_ingest(
@@ -89,15 +93,16 @@ def stream_page_ingest(
 ) -> DataFrame:
     """Take in lead pages as they land, and store each version of a lead exactly once."""
     job = StreamJob(spark, "page_ingest", data_dir, warehouse_dir)
-    versions = job.warehouse.log("page_versions")
-    quarantine = job.warehouse.log("quarantine/streamed_pages")
+    versions = job.warehouse.partitioned("page_versions", F.col("batch"))
+    quarantine = job.warehouse.partitioned("quarantine/streamed_pages", F.col("batch"))
 
-    def store(rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            versions.append(page_leads(rows), batch)
-            quarantine.append(page_problems(rows.where(~F.col("is_lead"))), batch)
+    def store(batch: Batch) -> None:
+        problems = page_problems(batch.rows.where(~F.col("is_lead")))
+        for table, rows in ((versions, page_leads(batch.rows)), (quarantine, problems)):
+            numbered = rows.withColumn("batch", F.lit(batch.number))
+            table.replace_parts(numbered, [str(batch.number)], {"batch": batch.number})
 
-    job.catch_up(first_deliveries(parse_pages(job.read("lead_pages"))), store)
+    job.catch_up(first_deliveries(parse_pages(job.read("lead_pages"))), store, mode="append")
     updated_on = local_date(F.col("updated_at")).alias("updated_on")
     return versions.read().select(*VERSION_KEY, updated_on, "page_id", "status_id")
 
@@ -107,7 +112,7 @@ def stream_lead_state(
 ) -> DataFrame:
     """Keep a table of current leads up to date. An older version arriving later never wins."""
     job = StreamJob(spark, "lead_state", data_dir, warehouse_dir)
-    table = job.warehouse.keyed("current_leads", ENTITY_KEY)
+    table = job.warehouse.partitioned("current_leads", id_partition())
     members = ["responsible_user_id", "pipeline_id", "status_id", "price"]
     docs = job.read("lead_docs", *VERSION_KEY, "doc_id", *members)
     leads = current_leads(docs, *members, count_as="deliveries")
@@ -119,7 +124,10 @@ def stream_lead_state(
         )
         return with_stage_name(owned, stages).withColumn("price", or_zero("price"))
 
-    job.catch_up(leads, lambda rows, batch: table.upsert(named(rows), batch=batch), mode="update")
+    def store(batch: Batch) -> None:
+        upsert(table, named(batch.rows), ENTITY_KEY, batch=batch.number)
+
+    job.catch_up(leads, store)
     # Names are looked up again on reading, so that a renaming shows on leads that nobody edits.
     return named(table.read()).select(
         *ENTITY_KEY,
@@ -144,7 +152,7 @@ def stream_contact_enrichment(
         lambda: job.read("lead_docs", *VERSION_KEY, "doc_id", "contacts"),
         lambda: job.read("crm_contacts", *ENTITY_KEY, "doc_id", "name", "responsible_user_id"),
     )
-    job.catch_up(tracker.changes(docs, contacts), tracker.add, mode="update")
+    job.catch_up(tracker.changes(docs, contacts), tracker.add)
     return tracker.leads.read().select(
         *ENTITY_KEY,
         F.coalesce("contact.id", F.lit(0)).alias("contacts_0_id"),

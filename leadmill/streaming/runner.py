@@ -5,11 +5,12 @@ No stream here has a watermark, because a document may land months late and must
 
 from collections.abc import Callable
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.folders import Folder, runs_locally
-from leadmill.runtime import default_settings, task_count
+from leadmill.folders import Folder, runs_locally, shared_folder
+from leadmill.runtime import default_settings, materialize, task_count
 from leadmill.sources.landed import read_table, table_path
 from leadmill.sources.tables import MAX_ROWS_PER_FILE
 from leadmill.sources.warehouse import Warehouse
@@ -29,12 +30,24 @@ _STATE_SETTINGS = {
 }
 
 
+class Batch(NamedTuple):
+    """What a stream put out in one batch. The rows are stored in `workspace` while it lasts."""
+
+    number: int
+    rows: DataFrame
+    workspace: Folder
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Keep an intermediate result until the batch ends."""
+        return materialize(rows, self.workspace)
+
+
 class StreamJob:
     """A named stream whose progress is kept in a warehouse.
 
     Running it again with the same warehouse takes in only what has landed since. Spark repeats an
-    unfinished batch under its old number, and keyed tables apply each number once, so a stop at any
-    point neither loses nor doubles rows.
+    unfinished batch under its old number and from its old state. Applying a batch again changes
+    nothing, so a stop at any point neither loses nor doubles rows.
     """
 
     def __init__(self, spark: SparkSession, name: str, data_dir: str, warehouse_dir: str | None):
@@ -59,12 +72,20 @@ class StreamJob:
         return reader.option("maxFilesPerTrigger", per_batch).parquet(path)
 
     def catch_up(
-        self, stream: DataFrame, apply: Callable[[DataFrame, int], object], mode: str = "append"
+        self, stream: DataFrame, apply: Callable[[Batch], object], mode: str = "update"
     ) -> None:
-        """Pass everything that has landed to `apply(rows, batch_number)`, batch by batch."""
+        """Pass everything that has landed to `apply`, batch by batch."""
+
+        def store_and_apply(rows: DataFrame, number: int) -> None:
+            # Stored rows run the stateful operators once, and are read with adaptive execution.
+            with shared_folder(self.spark).workspace("batch") as workspace:
+                path = (workspace / "rows").path
+                rows.write.parquet(path)
+                apply(Batch(number, self.spark.read.schema(rows.schema).parquet(path), workspace))
+
         writer = (
             stream.writeStream.outputMode(mode)
-            .foreachBatch(apply)
+            .foreachBatch(store_and_apply)
             .option("checkpointLocation", (self._home / "progress").path)
             .trigger(availableNow=True)
         )

@@ -11,17 +11,18 @@ from leadmill.functions.json_values import json_text
 from leadmill.functions.literals import or_zero
 from leadmill.functions.money import EXACT, plan_attainment
 from leadmill.plans.extraction.catalog import Catalog, field_lookup
-from leadmill.plans.extraction.documents import VERSION_KEY, current_leads
+from leadmill.plans.extraction.documents import VERSION_KEY
 from leadmill.plans.extraction.lookups import with_user_name
 from leadmill.plans.reporting.roster import on_roster, with_plans
 from leadmill.plans.reporting.scorecard import PAID, PLANNED, month_total
 from leadmill.plans.revenue.entries import document_payments
-from leadmill.runtime import cached
+from leadmill.plans.upsert import upsert
 from leadmill.settings import ENTITY_KEY, MANAGER, SEGMENTS
 from leadmill.sources.landed import read_table
 from leadmill.sources.roster import read_roster
 from leadmill.sources.warehouse import Warehouse
-from leadmill.streaming.runner import StreamJob
+from leadmill.streaming.runner import Batch, StreamJob
+from leadmill.streaming.state import replacements
 
 # The catalog name of the field that tells first visits from repeat visits.
 SEGMENT_FIELD = "Первичка/Вторичка"
@@ -33,44 +34,41 @@ class LeadTotals:
     """Stored sums over the newest version of every lead.
 
     Each lead document brings its `shares`: an array of structs with the `groups` columns and the
-    amounts it adds to them. A batch changes the totals by the new shares of its leads minus their
-    old ones, and looks up only its own leads and days. The first of the groups is a day, and a
-    group whose first measure falls to 0 is removed.
+    amounts it adds to them. The state store holds each lead's newest shares, so a batch changes the
+    totals by the new shares of its leads minus their old ones. The first of the groups is a day,
+    and only the months with a change are rewritten. A group whose first measure is 0 is removed.
     """
 
     def __init__(
         self, warehouse: Warehouse, name: str, groups: Sequence[str], measures: Sequence[str]
     ):
         self.groups, self.measures = groups, measures
-        self.totals = warehouse.keyed(name, groups, sorted_by=groups[0])
-        self._leads = warehouse.keyed(f"{name}_by_lead", ENTITY_KEY, sorted_by="id")
-
-    def add(self, docs: DataFrame, batch: int) -> None:
-        with cached(docs):
-            changed = self._leads.upsert(self._newer_versions(docs, batch), batch=batch)
-        added = changed.select(F.inline("shares"))
-        taken_back = changed.select(F.inline("old_shares")).withColumns(
-            {name: -F.col(name) for name in self.measures}
-        )
-        terms = added.unionByName(taken_back)
-        stored = self.totals.before(batch, terms.select(*self.groups).distinct())
-        if stored is not None:
-            terms = terms.unionByName(stored)
-        types = dict(added.dtypes)
+        self.totals = warehouse.partitioned(name, F.trunc(groups[0], "month"))
+
+    def changes(self, docs: DataFrame) -> DataFrame:
+        """A stream of the shares that are added, and of those taken back with negated measures."""
+        leads = replacements(docs, ENTITY_KEY, ["updated_at", "doc_id"])
+        moved = leads.where(~F.col("old.shares").eqNullSafe(F.col("new.shares")))
+        signed = moved.selectExpr("stack(2, 1, new.shares, -1, old.shares) as (sign, shares)")
+        negated = {
+            name: F.when(F.col("sign") < 0, -F.col(name)).otherwise(F.col(name))
+            for name in self.measures
+        }
+        return signed.select("sign", F.inline("shares")).withColumns(negated).drop("sign")
+
+    def add(self, batch: Batch) -> None:
+        if self.totals.note().get("batch") == batch.number:
+            return
+        terms, months = batch.rows, set()
+        if self.totals.exists():
+            months = self.totals.parts_of(terms)
+            terms = terms.unionByName(self.totals.read_parts(months))
+        types = dict(terms.dtypes)
         sums = terms.groupBy(*self.groups).agg(
             *[F.sum(name).cast(types[name]).alias(name) for name in self.measures]
         )
-        self.totals.upsert(sums, keep=F.col(self.measures[0]) != 0, batch=batch)
-
-    def _newer_versions(self, docs: DataFrame, batch: int) -> DataFrame:
-        incoming = current_leads(docs, "shares")
-        stored = self._leads.before(batch, docs.select(*ENTITY_KEY).distinct())
-        if stored is None:
-            return incoming.withColumn("old_shares", F.slice("shares", 1, 0))
-        version = F.struct("updated_at", "doc_id")
-        old = stored.select(*ENTITY_KEY, version.alias("old"), F.col("shares").alias("old_shares"))
-        is_newer = F.col("old").isNull() | (version > F.col("old"))
-        return incoming.join(old, ENTITY_KEY, "left").where(is_newer).drop("old")
+        filled = sums.where(F.col(self.measures[0]) != 0)
+        self.totals.replace_parts(filled, months, {"batch": batch.number})
 
 
 def new_lead_shares(
@@ -128,7 +126,7 @@ def stream_new_lead_counts(
     catalog = Catalog.load(read_table(spark, data_dir, "field_catalog"))
     users, roster = read_table(spark, data_dir, "crm_users"), read_roster(spark, data_dir)
     docs = job.read("lead_docs", *_MEMBERS, "created_at")
-    job.catch_up(new_lead_shares(docs, catalog, users, roster), counts.add)
+    job.catch_up(counts.changes(new_lead_shares(docs, catalog, users, roster)), counts.add)
     return counts.totals.read()
 
 
@@ -140,7 +138,8 @@ def stream_payment_totals(
     groups, measures = ["pay_date", "source", "user_id"], ["payments", "paying_leads", "revenue"]
     revenue = LeadTotals(job.warehouse, "payment_totals", groups, measures)
     catalog = Catalog.load(read_table(spark, data_dir, "field_catalog"))
-    job.catch_up(payment_shares(job.read("lead_docs", *_MEMBERS), catalog), revenue.add)
+    shares = payment_shares(job.read("lead_docs", *_MEMBERS), catalog)
+    job.catch_up(revenue.changes(shares), revenue.add)
     totals = revenue.totals.read().select("source", "pay_date", "user_id", *measures)
     return totals.withColumn("revenue", F.col("revenue").cast("double"))
 
@@ -150,7 +149,7 @@ def stream_plan_attainment(
 ) -> DataFrame:
     """Keep each manager's month total current as facts arrive, and set it against today's plans."""
     job = StreamJob(spark, "plan_attainment", data_dir, warehouse_dir)
-    table = job.warehouse.keyed("month_totals", [MANAGER, "month_start"])
+    table = job.warehouse.partitioned("month_totals", F.year("month_start"))
     months = (
         job.read("fact_history", "fact_date", MANAGER, PAID, PLANNED)
         .where(F.col(MANAGER).isNotNull())
@@ -170,9 +169,9 @@ def stream_plan_attainment(
             plan_attainment(F.col("month_revenue"), F.col("monthly_plan")).alias("attainment"),
         )
 
-    def store(changed: DataFrame, batch: int) -> None:
-        table.upsert(changed, batch=batch)
+    def store(batch: Batch) -> None:
+        upsert(table, batch.rows, [MANAGER, "month_start"], batch=batch.number)
         attainment.replace(against_plans())
 
-    job.catch_up(months, store, mode="update")
+    job.catch_up(months, store)
     return against_plans()

@@ -1,55 +1,58 @@
-"""A small batch reads about as many rows after a long history as after a short one."""
+"""A batch reads about as many rows after a long history as after a short one."""
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from leadmill.jobs import JOBS
 from leadmill.plans.reporting.facts import daily_facts_append
+from leadmill.plans.revenue.entries import SLOT_AMOUNT_FIELD, SLOT_DATE_FIELD
 from leadmill.settings import REPORT_DAY
-from leadmill.sources.landed import read_table
-from leadmill.sources.warehouse import Warehouse
-from leadmill.streaming.activity import EditSessions, IdleAlerts
-from leadmill.streaming.leads import FirstContacts
-from leadmill.streaming.totals import LeadTotals
+from leadmill.sources.landed import SCHEMAS
 from tests.event_log import rows_read
+from tests.odd_tables import write_tables
+
+BATCH_LEADS = 6_000
 
 
 def documents(spark, start: int, end: int) -> DataFrame:
-    """One new lead an hour, each with a contact of its own."""
-    return spark.range(start, end, 1, 1).selectExpr(
+    """A made-up lead every ten minutes, each with a payment and a contact of its own."""
+    fields = [
+        f"struct({number}L as field_id, array(struct(string({value}) as value_json)) as vals)"
+        for number, value in enumerate(["1 + n * 600", "5"])
+    ]
+    return spark.range(start, end, 1, 1).toDF("n").selectExpr(
         "'msc' as source",
-        "id",
-        "id as doc_id",
-        "id * 3600 as updated_at",
-        *[f"1L as {name}" for name in ("updated_by", "responsible_user_id", "status_id")],
-        "0L as closed_at",
-        "'name' as name",
-        "array(struct(id)) as contacts",
-        "array(struct(date_from_unix_date(int(id / 24)) as day, 1L as leads)) as shares",
+        "n * 20 as id",
+        "n as doc_id",
+        "n * 600 + n div 50 * 3600 as updated_at",
+        "1L as updated_by",
+        "array(struct(n * 20 as id)) as contacts",
+        f"array({', '.join(fields)}) as custom_fields_values",
     )
 
 
-@pytest.mark.parametrize("kind", ["sessions", "alerts", "totals", "contacts"])
-def test_a_batch_does_not_read_the_history(spark, small_tables, tmp_path, kind):
-    def add(warehouse: Warehouse, docs: DataFrame, batch: int) -> None:
-        trackers = {
-            "sessions": EditSessions(warehouse),
-            "alerts": IdleAlerts(warehouse),
-            "totals": LeadTotals(warehouse, "totals", ["day"], ["leads"]),
-            "contacts": FirstContacts(warehouse, read_table(spark, small_tables, "crm_users")),
-        }
-        if kind == "contacts":
-            parties = docs.select("source", "id", "doc_id", "name", "responsible_user_id")
-            docs = FirstContacts.changes(docs, parties)
-        trackers[kind].add(docs, batch)
+@pytest.mark.parametrize(
+    "name", ["edit_sessions", "idle_lead_alerts", "payment_totals", "contact_enrichment"]
+)
+def test_a_large_batch_does_not_read_the_history(spark, tmp_path, warehouse, name):
+    catalog = [
+        {"entry_no": n, "source": "msc", "entity": "lead", "field_id": n, "name": field.format(1)}
+        for n, field in enumerate([SLOT_DATE_FIELD, SLOT_AMOUNT_FIELD])
+    ]
+    data = write_tables(tmp_path / "data", field_catalog=catalog, crm_users=[])
 
-    def cost(history: int) -> int:
-        warehouse = Warehouse(spark, str(tmp_path / str(history)))
-        add(warehouse, documents(spark, 0, history), 0)
-        batch = documents(spark, history - 5, history + 5)
-        return rows_read(spark, tmp_path, lambda: add(warehouse, batch, 1))
+    def cost(start: int, leads: int) -> int:
+        for table in ("lead_docs", "crm_contacts"):
+            rows = documents(spark, start, start + leads).to(StructType.fromDDL(SCHEMAS[table]))
+            rows.write.mode("append").parquet(f"{data}/{table}.parquet")
+        job = JOBS[f"stream_{name}"]
+        return rows_read(spark, tmp_path, lambda: job(spark, data, warehouse.folder.path))
 
-    short, long = cost(10_000), cost(100_000)
-    assert 0 < long < max(2 * short, 10_000)
+    cost(0, 9_000)
+    short = cost(9_000, BATCH_LEADS)
+    cost(15_000, 34_000)
+    assert 0 < cost(49_000, BATCH_LEADS) < short + 10_000
 
 
 def test_the_last_index_is_known_without_reading_facts(spark, small_tables, warehouse, tmp_path):

@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 
 from leadmill.folders import Folder, shared_folder
 from leadmill.operators.dedupe import require_unique
+from leadmill.plans.upsert import upsert
 from leadmill.runtime import collect_bounded, materialize, metadata_frame
 from leadmill.sources.csv_export import read_csv, write_csv
 from leadmill.sources.partitions import DatedTable
-from leadmill.sources.tables import KeyedTable
 from tests.event_log import rows_read
 from tests.support import rows_of
 
@@ -82,34 +82,17 @@ def test_a_first_load_evaluates_its_input_once_and_sizes_its_files_by_the_data(s
     assert table.highest_index_outside(MONDAY, MONDAY) == 99_999
 
 
-def test_keyed_table_upserts_removes_and_compacts(spark, warehouse):
+def test_an_upsert_rewrites_only_the_partitions_of_its_keys(spark, warehouse):
     def rows(*pairs) -> DataFrame:
         return metadata_frame(spark, list(pairs), "k int, v string")
 
-    table = KeyedTable(warehouse.folder / "keyed", ["k"], max_parts=2)
-    table.upsert(rows((1, "a"), (2, "a"), (3, "a")), batch=0)
-    table.upsert(rows((1, "b")), removed=rows((1, None), (2, None)), batch=1)
-    assert rows_of(table.read(matching=rows((0, "a")).select("v"))) == [(3, "a")]
-
-    table.upsert(rows((3, "gone"), (4, "c")), keep=F.col("v") != "gone", batch=2)
-    table.upsert(rows((9, "the same batch again")), batch=2)
-    assert rows_of(table.read()) == [(1, "b"), (4, "c")]
-    assert rows_of(table.before(2)) == [(1, "b"), (3, "a")]
-    assert len(table.paths()) == 2
-
-
-def test_compaction_spares_the_bulk_and_remembers_removals(spark, warehouse):
-    table = KeyedTable(warehouse.folder / "keyed", ["id"], max_parts=3, sorted_by="id")
-    table.upsert(spark.range(50_000), batch=0)
-    (bulk,) = table.paths()
-    for batch in range(1, 5):
-        table.upsert(
-            spark.range(-batch, 0, 1, 1), removed=spark.range(batch, batch + 1), batch=batch
-        )
-    assert table.paths()[0] == bulk and len(table.paths()) == 3
-    expected = [(n,) for n in (-4, -3, -2, -1, 0, 5)]
-    assert rows_of(table.read().where("id < 6")) == expected
-    assert rows_of(table.read(spark.range(-9, 6))) == expected
+    table = warehouse.partitioned("keyed", F.floor(F.col("k") / 10))
+    upsert(table, rows((1, "a"), (2, "a"), (3, "a"), (10, "a"), (-5, "a")), ["k"])
+    before = table.current().parts
+    upsert(table, rows((1, "b"), (20, "b")), ["k"], rows((1, None), (2, None), (-5, None)))
+    assert rows_of(table.read()) == [(1, "b"), (3, "a"), (10, "a"), (20, "b")]
+    assert dict(before.items() & table.current().parts.items()).keys() == {"1"}
+    assert table.part_names() == ["0", "1", "2"]
 
 
 def test_a_workspace_is_removed_after_use(spark):
