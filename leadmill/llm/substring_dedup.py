@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from leadmill.folders import Folder, shared_folder
-from leadmill.llm.anchors import excerpts_of
+from leadmill.llm.anchors import PassageRule, excerpts_of
 from leadmill.llm.batches import (
     apply_to_texts,
     flat_map_rows,
@@ -38,6 +38,7 @@ from leadmill.llm.seeds import WORD_BYTES, Seeds, shared_seeds
 from leadmill.llm.spans import cut_words, total_length
 from leadmill.operators.ranges import range_number
 from leadmill.operators.skew import skew_join
+from leadmill.operators.union import union_all
 from leadmill.runtime import broadcast_if_small, default_settings, task_count
 
 MIN_WORDS = 50
@@ -77,16 +78,14 @@ def repeated_passages(
     """
     if min_words < 3 * seed_words - 2 or not 0 < min_similarity < 1:
         raise ValueError("passages must be three seeds long, and the similarity between 0 and 1")
-    spark, edit_rate = docs.sparkSession, 1 - min_similarity
-    # An edit breaks `seed_words` seeds at most, so the others cover this many words of any passage.
-    min_matched = round(min_words * (1 - seed_words * edit_rate))
+    spark, rule = docs.sparkSession, PassageRule(min_words, 1 - min_similarity, seed_words)
     with shared_folder(spark).workspace("passages") as kept, default_settings(spark, _SMALL_FILES):
         pieces = store(_chunked(docs, chunk_words), kept)
-        short = _excerpts(pieces, seed_words, SEED_ROUNDS, min_words, min_matched, kept)
+        short = _excerpts(pieces, seed_words, SEED_ROUNDS, rule, kept)
         stretches = short.where(F.col("source_id").isNull()).select(*_PIECE)
-        long = _excerpts(stretches, min_words, 1, min_words, min_matched, kept)
+        long = _excerpts(stretches, min_words, 1, rule, kept)
         chains = short.union(long).where(F.col("source_id").isNotNull())
-        return _per_document(_align(chains, pieces, min_words, edit_rate))
+        return _per_document(_align(chains, pieces, min_words, rule.edit_rate))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -137,7 +136,7 @@ def _chunked(docs: DataFrame, chunk_words: int) -> DataFrame:
 
 
 def _excerpts(
-    pieces: DataFrame, size: int, rounds: int, min_words: int, min_matched: int, kept: Folder
+    pieces: DataFrame, size: int, rounds: int, rule: PassageRule, kept: Folder
 ) -> DataFrame:
     """The pieces around each chain of seeds of some `size`, and those that need longer seeds.
 
@@ -150,19 +149,23 @@ def _excerpts(
         (whole,) = in_order.combine_chunks().to_batches()
         seeds, rows = Seeds(whole, size), []
         heads = list(zip(*(whole[name].to_pylist() for name in _PIECE[:-1]), seeds.bounds.tolist()))
-        for piece, start, end, source_id, chain in excerpts_of(
-            seeds, answers, size, min_words, min_matched
-        ):
+        for piece, start, end, source_id, chain in excerpts_of(seeds, answers, size, rule):
             *key, origin, first_word = heads[piece]
             matches = chain and [(at - start, there, length) for at, there, length in chain]
             words = seeds.words[start:end].tobytes()
             rows.append((*key, origin + start - first_word, words, source_id, matches))
         return pa.table(pa.RecordBatch.from_struct_array(pa.array(rows, row_type)))
 
+    def of_round(answers: DataFrame, turn: int) -> DataFrame:
+        chunks, theirs = (
+            rows.where(F.pmod(F.xxhash64(key), F.lit(rounds)) == turn).groupBy(key)
+            for rows, key in ((pieces, "chunk"), (answers, "key"))
+        )
+        return store(chunks.cogroup(theirs).applyInArrow(of_chunk, _EXCERPTS), kept)
+
     with kept.workspace("seeds") as passing:
         answers = shared_seeds(pieces, size, rounds, passing)
-        chunks = pieces.groupBy("chunk").cogroup(answers.groupBy("key"))
-        return store(chunks.applyInArrow(of_chunk, _EXCERPTS), kept)
+        return union_all([of_round(answers, turn) for turn in range(rounds)])
 
 
 def _align(chains: DataFrame, pieces: DataFrame, min_words: int, edit_rate: float) -> DataFrame:
