@@ -33,6 +33,7 @@ def contamination_report(
     """One row per input row: `doc_id`, `n_words`, `n_hit`, `item_ids`, `spans`, `contaminated`.
 
     A document is contaminated if it has hit words and they are at least `min_percent` of its words.
+    An empty table gives no rows. A text costs one probe per word and window length.
     """
     n_words = F.coalesce(F.regexp_count("text", F.lit(f"[^{_SEPARATORS}]++")), F.lit(0))
     key = F.struct(*KEY).alias("key")

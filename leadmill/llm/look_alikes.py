@@ -28,7 +28,7 @@ Choose = Callable[[Sequence], object]
 def draw_surrogate(
     key: str, kind: str, value: str, attempt: int = 0, gender: str | None = None
 ) -> str:
-    """A keyed look-alike of a value. Each attempt gives another. Listed given names trade places."""
+    """A keyed look-alike of a value, another for each attempt. Listed given names trade places."""
     if kind == "given_name" and value in (names := names_like(value, gender)):
         ring = sorted(names, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
         return ring[ring.index(value) - 1]

@@ -48,7 +48,8 @@ _DECODED_ROWS = 256
 def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """One row per input row: `doc_id`, the `digest` of its text and its piece `ids`.
 
-    A null text has null ids and an empty text has none. No begin or end marks are added.
+    A null text has null ids and an empty text has none. No begin or end marks are added. An empty
+    table gives no rows.
     """
     texts = texts_of(docs)
     giant = F.coalesce(F.octet_length("text") > chunk_chars, F.lit(False))

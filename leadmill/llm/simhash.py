@@ -58,7 +58,8 @@ def near_duplicate_groups(
 
     Fingerprints link at `max_distance` or fewer differing bits, and `component_id` is the smallest
     id that can be reached over links. Null and empty texts share fingerprint 0 and so a component.
-    A row without an id is linked like any other, but never names a component.
+    A row without an id is linked like any other, but never names a component. An empty table gives
+    no rows, and a text costs time in line with its length.
     """
     prints = store(
         texts_of(docs).select(*KEY, fingerprint(F.col("text"), shingle_words).alias("fingerprint"))

@@ -19,7 +19,11 @@ from leadmill.llm.vocabulary import Vocabulary
 
 
 def token_count(text: Column, vocabulary: Vocabulary) -> Column:
-    """The number of ids that the text encodes to; 0 for a null or empty text."""
+    """The number of ids that the text encodes to; 0 for a null or empty text.
+
+    Of equally good segmentations, the one whose last piece is longest counts. A very long pre-token
+    is walked one character at a time, about forty times slower than as much prose.
+    """
 
     def compute(texts: pa.Array) -> pa.Array:
         pretokens = split_pretokens(vocabulary.normalize(texts), vocabulary)

@@ -50,7 +50,7 @@ def top_inner_products(
     shard_rows: int = SHARD_ROWS,
     block_queries: int = BLOCK_QUERIES,
 ) -> DataFrame:
-    """Each query's `k` best candidates, or all if there are fewer.
+    """Each query's `k` best candidates, or all if there are fewer; no rows for an empty input.
 
     Both inputs have a `vec_id` and a `vector` of integers. The result has `query_id`, `rank` from
     1, `vec_id` and the exact `score`, which saturates at the ends of the long range. Ties go to the

@@ -76,7 +76,8 @@ def test_odd_texts_and_rows(spark, targets):
     rows += [(6, "a b c"), (6, "a b c"), (None, "a b c"), (-7, "b, a!")]
     target = corpus(spark, dict(enumerate(targets)))
     report = importance_report(corpus(spark, rows), target, percent=100, min_words=2)
-    assert_same_rows(rows_of(report, *RESULT), by_brute_force(rows, targets, (1, 2), 10_000, 100, 2))
+    expected = by_brute_force(rows, targets, (1, 2), 10_000, 100, 2)
+    assert_same_rows(rows_of(report, *RESULT), expected)
 
 
 def test_an_empty_corpus(spark):

@@ -41,7 +41,10 @@ def replaced(spark, *texts, key=KEY) -> list[str]:
         ("-----BEGIN RSA PRIVATE KEY-----\nAb+1\nc==\n-----END", [("secret", "Ab1c")]),
         ("Smith, John. Hello, Mary", [("surname", "smith"), ("given_name", "john")]),
         ("Петрова Ольга", [("surname", "петр"), ("given_name", "ольга")]),
-        ("Сидоров Иван Львович", [("surname", "сидор"), ("given_name", "иван"), ("surname", "льв")]),
+        (
+            "Сидоров Иван Петрович",
+            [("surname", "сидор"), ("given_name", "иван"), ("surname", "петр")],
+        ),
         (
             "Prof. Dr. Ida Vell Orn Ussel-Tay",
             [("given_name", "ida"), *[("surname", s) for s in ("vell", "orn", "ussel", "tay")]],
@@ -95,7 +98,8 @@ def test_names_and_phones_of_the_contacts_are_found(tables, record_property):
     contacts = pq.read_table(f"{tables}/crm_contacts.parquet").to_pylist()
     names = [contact["name"] for contact in contacts if contact["name"]]
     entries = [entry for contact in contacts for entry in contact["custom_fields_values"] or []]
-    typed = [v["value_json"] for e in entries if e["field_code"] == "PHONE" for v in e["vals"] or []]
+    lists = [entry["vals"] or [] for entry in entries if entry["field_code"] == "PHONE"]
+    typed = [value["value_json"] for values in lists for value in values]
     phones = [text for text in typed if text and sum(map(str.isdigit, text)) >= 7]
     recalls = (
         mean(len(find_mentions(name)) == len(name.split()) for name in names),
