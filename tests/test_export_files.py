@@ -56,7 +56,8 @@ def test_one_large_file_loads_in_several_tasks_with_the_same_rows_and_quarantine
     # The middle lines of such a cell look just like records.
     note = 'first\n"7";"x";"2024-01-15"\n\nlast; ' * 5
     good = [[str(n), note if n % 3 else "", "2024-01-15"] for n in range(3000)]
-    text = csv_text(["id", "note", "day"], *good[:1000], ["cut\noff"], *good[1000:], ["-1", "", "x"])
+    records = [*good[:1000], ["cut\noff"], *good[1000:], ["-1", "", "x"]]
+    text = csv_text(["id", "note", "day"], *records)
     write_export(tmp_path / "in/msc.csv", text)
 
     def loaded(block_bytes: int) -> tuple:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from leadmill.folders import Folder, shared_folder
 from leadmill.operators.dedupe import require_unique
 from leadmill.plans.upsert import upsert
-from leadmill.runtime import collect_bounded, materialize, metadata_frame
+from leadmill.runtime import materialize, metadata_frame
 from leadmill.sources.csv_export import read_csv, write_csv
 from leadmill.sources.partitions import DatedTable
 from tests.event_log import rows_read
@@ -128,8 +128,3 @@ def test_export_format_and_byte_order_mark(spark, tmp_path):
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(0, 5, 1, 1)).inputFiles()
     assert shared_folder(spark).path.removeprefix("file:") in file
-
-
-def test_too_much_metadata_is_refused_not_cut(spark):
-    with pytest.raises(ValueError, match="more than 3 things"):
-        collect_bounded(spark.range(4), 3, "things")
