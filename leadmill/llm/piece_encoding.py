@@ -6,11 +6,14 @@ state at its start to every state at its end. Max-plus products of these are ass
 of products finds the states on the best path without touching the text again. Between two such
 states, each chunk is then backtraced on its own. A short text is one chunk and needs no shuffle.
 
-The ids are those of the model's own encoder. Where a unigram model has several equally good
-segmentations, the choice among them may depend on the chunk size.
+The ids are those of the model's own encoder. Of a unigram model's equally good segmentations, the
+one with the longest last piece is taken, and so on backwards, whatever the chunk size.
 """
 
 from collections.abc import Iterator
+from functools import cache
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -89,24 +92,48 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     return F.make_valid_utf8(F.arrow_udf(decode_batch, "binary")(ids).cast("string"))
 
 
-def best_states(matrices: list[np.ndarray]) -> list[int]:
-    """The state after each matrix on the best path through all of them, starting in state 0.
+class Transfer(NamedTuple):
+    """The best `scores` from each state before some text to each state after it.
+
+    Of equally good paths into one state, the one from the entry with the highest of `ranks` stands.
+    """
+
+    scores: np.ndarray
+    ranks: np.ndarray
+
+    def middles(self, later: "Transfer") -> np.ndarray:
+        """The best state between this text and the next, for each entry and exit of the two."""
+        totals = self.scores[:, :, None] + later.scores
+        is_best = totals == totals.max(axis=1, keepdims=True)
+        return np.where(is_best, later.ranks, -1).argmax(axis=1)
+
+    def then(self, later: "Transfer") -> "Transfer":
+        """The max-plus product. Paths are ranked by their later part first."""
+        middles = self.middles(later)
+        entries, exits = np.indices(middles.shape)
+        first, second = (entries, middles), (middles, exits)
+        order = np.lexsort((self.ranks[first], later.ranks[second]), axis=0)
+        return Transfer(self.scores[first] + later.scores[second], order.argsort(axis=0))
+
+
+def best_states(transfers: list[Transfer]) -> list[int]:
+    """The state after each transfer on the best path through all of them, starting in state 0.
 
     The up-sweep multiplies neighbours until one matrix is left. The down-sweep knows the states at
-    both ends of each product, and picks the best one between its two factors.
+    both ends of each product, and picks the best one between its two factors. Of equally good last
+    states, the first is taken.
     """
-    levels = [matrices]
+    levels = [transfers]
     while len(level := levels[-1]) > 1:
-        pairs = zip(level[::2], level[1::2], strict=False)
-        products = [(a[:, :, None] + b[None, :, :]).max(axis=1) for a, b in pairs]
+        products = list(map(Transfer.then, level[::2], level[1::2]))
         levels.append(products + level[2 * len(products) :])
 
-    states = [0, int(levels.pop()[0][0].argmax())]
+    states = [0, int(levels.pop()[0].scores[0].argmax())]
     for level in reversed(levels):
         finer = [0]
-        for i, (entry, exit_) in enumerate(zip(states, states[1:], strict=False)):
+        for i, (entry, exit_) in enumerate(pairwise(states)):
             if 2 * i + 1 < len(level):
-                finer.append(int((level[2 * i][entry] + level[2 * i + 1][:, exit_]).argmax()))
+                finer.append(int(level[2 * i].middles(level[2 * i + 1])[entry, exit_]))
             finer.append(exit_)
         states = finer
     return states[1:]
@@ -126,11 +153,14 @@ def _encode_in_chunks(texts: DataFrame, vocabulary: Vocabulary, chunk_chars: int
             for part in slices(batch["text"]):
                 yield _transfer_matrices(batch[part], vocabulary)
 
+    def transfer_of(chunk: dict) -> Transfer:
+        shape = -1, len(chunk["overhangs"])
+        return Transfer(np.reshape(chunk["scores"], shape), np.reshape(chunk["ranks"], shape))
+
     def choose(row: int, chunks: list[dict]) -> Iterator[tuple]:
         """How far the pieces of the best path reach beyond each chunk's start and end."""
-        matrices = [np.reshape(one["matrix"], (-1, len(one["overhangs"]))) for one in chunks]
         before = 0
-        for one, state in zip(chunks, best_states(matrices), strict=True):
+        for one, state in zip(chunks, best_states(list(map(transfer_of, chunks))), strict=True):
             yield row, one["chunk"], before, one["overhangs"][state]
             before = one["overhangs"][state]
 
@@ -141,8 +171,8 @@ def _encode_in_chunks(texts: DataFrame, vocabulary: Vocabulary, chunk_chars: int
     layout = "row long, chunk int, doc_id long, digest long, text string, start int, end int"
     chunks = store(flat_map_rows(numbered, cut, layout).repartition("row", "chunk"))
 
-    layout = "row long, chunk int, overhangs array<int>, matrix array<double>"
-    in_order = F.sort_array(F.collect_list(F.struct("chunk", "overhangs", "matrix")))
+    layout = "row long, chunk int, overhangs array<int>, scores array<double>, ranks array<int>"
+    in_order = F.sort_array(F.collect_list(F.struct("chunk", "overhangs", "scores", "ranks")))
     matrices = chunks.mapInArrow(transfers, layout).groupBy("row").agg(in_order.alias("chunks"))
     chosen = flat_map_rows(matrices, choose, "row long, chunk int, skip int, reach int")
 
@@ -159,7 +189,7 @@ def _encode_in_chunks(texts: DataFrame, vocabulary: Vocabulary, chunk_chars: int
 
 
 def _transfer_matrices(chunks: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
-    """Each chunk's matrix row by row, and how far each of its exit states reaches past its end.
+    """Each chunk's `Transfer` row by row, and how far each of its exit states reaches past its end.
 
     The pre-tokens inside a chunk add the same score to every entry, which cannot change the best
     path. They are left out, so a chunk of ordinary prose costs only its first and last words.
@@ -184,26 +214,55 @@ def _transfer_matrices(chunks: pa.RecordBatch, vocabulary: Vocabulary) -> pa.Rec
 
     strings, entry_pieces = map(pa.array, zip(*runs, strict=True))
     run, length, piece = np.array(cells).T
-    values = np.full(len(cells), -np.inf)
+    values, trails = np.full(len(cells), -np.inf), np.full(len(cells), "", object)
     for part in slices(strings, LATTICE_BYTES):
         paths = Lattice(strings[part], vocabulary, entry_pieces[part].to_numpy())
         asked = np.flatnonzero((run >= part.start) & (run < part.stop) & (length >= 0))
         string, read = run[asked] - part.start, length[asked]
         nodes, moved = paths.roots[string], read > 0
         nodes[moved] = paths.node_after[(paths.bounds[string] + read - 1)[moved]]
-        values[asked] = np.where(paths.last[nodes] == piece[asked], paths.scores[nodes], -np.inf)
-    columns = [pa.array(overhangs, pa.list_(pa.int32())), lists_of(values, offsets(sizes))]
-    names = ["row", "chunk", "overhangs", "matrix"]
-    return pa.record_batch([chunks["row"], chunks["chunk"], *columns], names)
+        reached = (paths.last[nodes] == piece[asked]) & np.isfinite(paths.scores[nodes])
+        asked, nodes = asked[reached], nodes[reached]
+        values[asked], trails[asked] = paths.scores[nodes], _trails(paths, nodes)
+    ranks = np.unique(trails, return_inverse=True)[1].astype(np.int32)
+    matrices = [lists_of(flat, offsets(sizes)) for flat in (values, ranks)]
+    columns = [chunks["row"], chunks["chunk"], pa.array(overhangs, pa.list_(pa.int32())), *matrices]
+    return pa.record_batch(columns, ["row", "chunk", "overhangs", "scores", "ranks"])
+
+
+def _trails(paths: Lattice, nodes: np.ndarray) -> list[str]:
+    """The piece lengths on the best path to each node, backwards and up to the piece before it.
+
+    Each length is one character, so of tied paths the one with the greatest trail stands. Paths
+    from different entries to one exit differ by then, so the text before the chunk has no say.
+    """
+    n_roots = paths.levels[0]
+    lengths = paths.vocabulary.lengths[paths.last].tolist()
+    starts = paths.node_at_start_of(paths.last[n_roots:], slice(n_roots, None)).tolist()
+
+    @cache
+    def trail(node: int) -> str:
+        passed = [lengths[node]]
+        while node >= n_roots:
+            node = starts[node - n_roots]
+            passed.append(lengths[node])
+        return "".join(map(chr, passed))
+
+    return list(map(trail, nodes.tolist()))
 
 
 def _states(text: str, cut: int, vocabulary: Vocabulary) -> list[tuple[int, int]]:
-    """The pieces that may cover the character before a cut, each with its reach past the cut."""
-    states = [] if cut and text[cut - 1] in vocabulary.ids else [(0, vocabulary.unknown_id)]
+    """The pieces that may cover the character before a cut, each with its reach past the cut.
+
+    Those that start earliest come first.
+    """
+    states = []
     for start in range(max(cut - vocabulary.max_length, 0), cut):
         for end in range(cut, min(start + vocabulary.max_length, len(text)) + 1):
             if text[start:end] in vocabulary.ids:
                 states.append((end - cut, vocabulary.ids[text[start:end]]))
+    if not cut or text[cut - 1] not in vocabulary.ids:
+        states.append((0, vocabulary.unknown_id))
     return states
 
 

@@ -9,7 +9,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from leadmill.llm.jobs import document_token_counts, encoded_documents
 from leadmill.llm.lattice import build_trie
-from leadmill.llm.piece_encoding import best_states, decode, encode
+from leadmill.llm.piece_encoding import Transfer, best_states, decode, encode
 from leadmill.llm.token_counts import token_count, token_totals
 from leadmill.llm.vocabulary import load_vocabulary
 from tests.llm.support import corpus, plan_of, prose
@@ -27,16 +27,25 @@ TRICKY = [
 ]
 
 
-@pytest.fixture(scope="module")
-def unigram(vocabulary, tmp_path_factory):
+def as_unigram(vocabulary, folder, costs: range):
     """The pieces of the BPE model as a unigram model, with scores made up for the test."""
     model, random = ModelProto.FromString(vocabulary.serialized_model), Random(0)
     model.trainer_spec.model_type = TrainerSpec.UNIGRAM
     for piece in model.pieces:
-        piece.score = -random.randrange(2 << 8, 14 << 8) / 256
-    path = tmp_path_factory.mktemp("model") / "unigram.model"
-    path.write_bytes(model.SerializeToString())
-    return load_vocabulary(str(path))
+        piece.score = -random.choice(costs) / 256
+    (folder / "unigram.model").write_bytes(model.SerializeToString())
+    return load_vocabulary(str(folder / "unigram.model"))
+
+
+@pytest.fixture(scope="module")
+def unigram(vocabulary, tmp_path_factory):
+    return as_unigram(vocabulary, tmp_path_factory.mktemp("model"), range(2 << 8, 14 << 8))
+
+
+@pytest.fixture(scope="module")
+def tied_unigram(vocabulary, tmp_path_factory):
+    """With only two scores, most words have several best segmentations."""
+    return as_unigram(vocabulary, tmp_path_factory.mktemp("model"), range(256, 513, 256))
 
 
 def encoder_of(vocabulary) -> SentencePieceProcessor:
@@ -70,6 +79,13 @@ def test_unigram_paths_score_as_high_as_the_sequential_one(spark, unigram, chunk
         assert encoder.decode(ids) == text.replace("▁", " ")
 
 
+@pytest.mark.parametrize("chunk_chars", [1, 3, 17, 50, 10_000])
+def test_unigram_ties_fall_as_in_the_model_whatever_the_chunks(spark, tied_unigram, chunk_chars):
+    texts = [*TRICKY, prose(1, 100), prose(2, 60).replace(" ", ""), "ab" * 151, "a" * 203]
+    expected = encoder_of(tied_unigram).encode(texts)
+    assert encoded(spark, texts, tied_unigram, chunk_chars) == expected
+
+
 @pytest.mark.parametrize("n_matrices", range(1, 8))
 def test_the_tree_of_products_finds_the_best_path(n_matrices):
     random = np.random.default_rng(n_matrices)
@@ -77,7 +93,7 @@ def test_the_tree_of_products_finds_the_best_path(n_matrices):
     matrices = [random.normal(size=sizes[i : i + 2]) for i in range(n_matrices)]
     paths = product(*map(range, sizes))
     best = max(paths, key=lambda path: sum(m[path[i : i + 2]] for i, m in enumerate(matrices)))
-    assert best_states(matrices) == list(best[1:])
+    assert best_states([Transfer(m, np.zeros(m.shape, int)) for m in matrices]) == list(best[1:])
 
 
 def test_giant_texts_and_odd_rows_round_trip(spark, vocabulary):
