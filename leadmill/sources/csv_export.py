@@ -68,7 +68,11 @@ def read_cells(spark: SparkSession, path: str, header: Sequence[str]) -> DataFra
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Load an export by header name into the given types. A column it lacks is null."""
+    """Load an export by header name into the given types. A column it lacks is null.
+
+    Each file is one task, which suits the bounded files of `write_csv`. For large or unchecked
+    files, use `typed_csv.load_csv`.
+    """
     header = read_header(spark, path)
     cells = {name: f"c{place}" for place, name in enumerate(header)}
     return read_cells(spark, path, header).selectExpr(

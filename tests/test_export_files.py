@@ -8,6 +8,7 @@ from datetime import date
 from random import Random
 
 import pytest
+from pyspark.sql.types import StructType
 
 from leadmill.folders import Folder
 from leadmill.plans.journal import StageFailed
@@ -19,6 +20,7 @@ from leadmill.sources.csv_records import read_records
 from leadmill.sources.export_files import find_exports
 from leadmill.sources.exports import Exports
 from leadmill.sources.landed import read_table
+from leadmill.sources.typed_csv import load_csv
 from leadmill.sources.warehouse import Warehouse
 from tests.event_log import reads_by_stage
 from tests.odd_tables import csv_line, export_rows, write_export, write_tables
@@ -81,6 +83,39 @@ def test_one_large_file_loads_in_several_tasks_with_the_same_rows_and_quarantine
     ]
 
 
+@pytest.mark.parametrize("block_bytes", [200, 1 << 27])
+def test_files_load_into_a_given_schema_by_their_own_headers(spark, tmp_path, block_bytes):
+    note = 'first\n"7";"x"\r\nlast; '
+    good = [[str(n), note, "2024-01-15"] for n in range(40)]
+    odd = [["short"], ["1.5", "", "2024-02-30"]]
+    write_export(tmp_path / "a.csv", csv_text(["id", "a.b", "day"], *odd, *good))
+    twins = csv_text(["flag", "id", "ID", "id"], ["True", "0", "1", "99"])
+    write_export(tmp_path / "b.csv", twins, encoding="utf-8")
+    write_export(tmp_path / "c.csv", 'no header\n"5"\n')
+
+    schema = StructType.fromDDL("id long, `a.b` string, day date, flag boolean, absent double")
+    rows, problems = load_csv(cutting_at(spark, block_bytes), [str(tmp_path)], schema)
+    assert rows.schema == schema
+    assert rows_of(rows) == [
+        (None, None, None, None, None),
+        *((n, note, REPORT_DAY, None, None) for n in range(40)),
+        (99, None, None, True, None),
+    ]
+    assert rows_of(problems) == [
+        (1, "rejected_record", None, '"short"'),
+        (2, "misfit_cell", "day", "2024-02-30"),
+        (2, "misfit_cell", "id", "1.5"),
+        (126, "rejected_record", None, '"5"'),
+    ]
+
+
+def test_empty_files_load_as_no_rows(spark, tmp_path):
+    write_export(tmp_path / "a.csv", "", encoding="utf-8")
+    write_export(tmp_path / "b.csv", csv_text(["name"]))
+    loaded = load_csv(spark, [str(tmp_path)], StructType.fromDDL("name string"))
+    assert [rows_of(frame) for frame in loaded] == [[], []]
+
+
 def test_a_quote_that_is_never_closed_fails_the_read(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("leadmill.sources.csv_records.MAX_RECORD_BYTES", 100)
     write_export(tmp_path / "msc.csv", '"id"\n"1\n' + csv_text(*[["2"]] * 100))
