@@ -1,7 +1,8 @@
 """Finding toxic passages, and scoring a document by how unlikely they are in clean text.
 
-1. Each word scores its `log_odds` of coming from a toxic document, or those of its stem if they are
-   higher, less a small cost. Ordinary text therefore loses score as it goes.
+1. Each word scores its `log_odds` of coming from a toxic document, or those of its best stem if
+   they are higher, less a small cost. Ordinary text therefore loses score as it goes. Stems carry
+   evidence to unseen inflections and compounds, and are counted apart from words spelt like them.
 2. One linear scan finds all maximal-scoring `segments`.
 3. In clean text of n words, about K n exp(-lambda s) segments reach a score s, so the best one has
    an extreme-value distribution (Karlin and Altschul, 1990). That number is a passage's E-value.
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -31,7 +33,8 @@ from leadmill.llm.spans import let
 MAX_LABELS = 50_000
 MAX_E_VALUE = 0.01
 TOXIC_FROM = 0.5
-STEM_CHARS = 5
+# A word's stems are its beginnings of these lengths, as far as the word is longer.
+STEM_CHARS = range(3, 9)
 # What every word costs a passage, in nats. A word worth 4 bridges a gap of 200 others.
 WORD_COST = 0.02
 # The extreme-value law is fitted to, and applied to, the segments above this many nats.
@@ -39,6 +42,8 @@ TAIL_FROM = 0.1
 
 _UNITS_PER_NAT = 1000
 _HASH_BASE = 0x9E3779B97F4A7C15
+# A token's hash modulo this is its kind: 0 for a word, and from 1 on for stems by length.
+_KINDS = 8
 _EVIDENCE_DIGITS = 2
 _SCAN = "struct<n_words: long, segments: array<struct<start: int, end: int, score: double>>>"
 
@@ -81,10 +86,14 @@ class ToxicityModel(NamedTuple):
 
 
 class _Tokens(NamedTuple):
-    """The words of some texts: two hashes each, their place in their text, and each text's run."""
+    """The words of some texts: their `codes`, their place in their text, and each text's run.
 
-    words: np.ndarray
-    stems: np.ndarray
+    `hashes` has a row for each kind of token and a column for each code. A word that is too short
+    for a stem stands in for it.
+    """
+
+    hashes: np.ndarray
+    codes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
@@ -161,14 +170,17 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
 
 
 def _token_counts(examples: DataFrame) -> DataFrame:
-    """In how many `toxic` and `clean` examples each `token` occurs. Stems have odd hashes."""
+    """In how many `toxic` and `clean` examples each `token` occurs."""
+
+    def distinct(**columns: np.ndarray) -> pa.Table:
+        return pa.table(columns).group_by(list(columns), use_threads=False).aggregate([])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[part] for batch in batches for part in slices(batch["text"])):
             found = _tokenize(some["text"])
-            holders = np.tile(owners(np.diff(found.bounds)), 2)
-            uses = pa.table({"token": np.append(found.words, found.stems), "holder": holders})
-            held = uses.group_by(uses.column_names, use_threads=False).aggregate([])
+            words = distinct(code=found.codes, holder=owners(np.diff(found.bounds)))
+            tokens = found.hashes[:, words["code"].to_numpy()]
+            held = distinct(token=tokens.ravel(), holder=np.tile(words["holder"], len(tokens)))
             toxic = some["toxic"].take(held["holder"])
             sides = pa.table({"token": held["token"], "toxic": toxic})
             sums = [("toxic", "sum"), ("toxic", "count")]
@@ -185,12 +197,18 @@ def _token_counts(examples: DataFrame) -> DataFrame:
 
 def _lexicons(counts: DataFrame) -> list[Lexicon]:
     """The lexicon, and what it would say of a clean and of a toxic example's tokens without it."""
+    kind = F.pmod("token", F.lit(_KINDS)).cast("int")
+    kinds, *histogram = _columns(counts.groupBy(kind.alias("kind"), "toxic", "clean").count())
+    mixtures = [
+        DirichletMixture.fit(*(column[kinds == number] for column in histogram))
+        for number in range(1 + len(STEM_CHARS))
+    ]
+    base = F.lit([float(mixture.base) for mixture in mixtures])[kind]
+    leaning = _columns(counts.where(F.col("toxic") > base * (F.col("toxic") + F.col("clean") - 1)))
+
     entries = [[], [], []]
-    for is_stem in (0, 1):
-        own = counts.where(F.col("token").bitwiseAND(1) == is_stem)
-        mixture = DirichletMixture.fit(*_columns(own.groupBy("toxic", "clean").count()))
-        leans = F.col("toxic") > mixture.base * (F.col("toxic") + F.col("clean") - 1)
-        tokens, toxic, clean = _columns(own.where(leans))
+    for number, mixture in enumerate(mixtures):
+        tokens, toxic, clean = (column[leaning[0] % _KINDS == number] for column in leaning)
         views = [(toxic, clean), (toxic, np.maximum(clean - 1, 0)), (toxic - 1, clean)]
         for listed, view in zip(entries, views):
             units = np.rint(_UNITS_PER_NAT * mixture.log_odds(*view)).astype(np.int64)
@@ -233,9 +251,9 @@ def _scan(text: Column, lexicon: Lexicon) -> Column:
 
     def scan(texts: pa.Array) -> pa.Array:
         found = _tokenize(texts)
-        log_odds = lexicon.look_up(np.append(found.words, found.stems)).reshape(2, -1).max(axis=0)
+        log_odds = lexicon.look_up(found.hashes.ravel()).reshape(found.hashes.shape).max(axis=0)
         segments = [[] for _ in range(len(texts))]
-        scores = log_odds - round(_UNITS_PER_NAT * WORD_COST)
+        scores = log_odds[found.codes] - round(_UNITS_PER_NAT * WORD_COST)
         for number, segment in maximal_segments(scores, found.bounds):
             if (nats := segment.score / _UNITS_PER_NAT) > TAIL_FROM:
                 place = found.starts[segment.start], found.ends[segment.end - 1]
@@ -263,14 +281,21 @@ def _tokenize(texts: pa.Array) -> _Tokens:
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
     to_origin = powers(pow(_HASH_BASE, -1, 1 << 64))[starts]
 
-    def hashes(stops: np.ndarray) -> np.ndarray:
-        return ((sums[stops] - sums[starts]) * to_origin).view(np.int64) << 1
+    def hashed(words: np.ndarray | slice, stops: np.ndarray) -> np.ndarray:
+        return ((sums[stops] - sums[starts[words]]) * to_origin[words]).view(np.int64) * _KINDS
+
+    codes, distinct = pd.factorize(hashed(slice(None), ends))
+    example = np.empty(len(distinct), np.int64)
+    example[codes] = np.arange(len(codes))
+    hashes, sizes = np.tile(distinct, (1 + len(STEM_CHARS), 1)), (ends - starts)[example]
+    for kind, size in enumerate(STEM_CHARS, 1):
+        longer = example[sizes > size]
+        hashes[kind, sizes > size] = hashed(longer, starts[longer] + size) + kind
 
     text_starts = offsets(lengths)
     bounds = np.searchsorted(starts, text_starts)
     origins = np.repeat(text_starts[:-1], np.diff(bounds))
-    stems = hashes(np.minimum(ends, starts + STEM_CHARS)) | 1
-    return _Tokens(hashes(ends), stems, starts - origins, ends - origins, bounds)
+    return _Tokens(hashes, codes, starts - origins, ends - origins, bounds)
 
 
 def _columns(rows: DataFrame) -> list[np.ndarray]:

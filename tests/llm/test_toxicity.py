@@ -95,6 +95,18 @@ def test_every_passage_of_a_long_text_is_found_with_its_place(spark, model):
     assert toxic.score > 0.5 > clean.score and clean.passages == []
 
 
+def test_unseen_compounds_are_toxic_although_their_first_part_alone_is_harmless(spark):
+    def text(i: int) -> str:
+        compounds = [f"swine{prose(3 * i + n, 1)}" for n in range(3) if i % 5 == 0]
+        return " ".join([harmless(i, 40), "swine", *compounds, harmless(-i, 40)])
+
+    docs = corpus(spark, {i: text(i) for i in range(220)})
+    labels = labels_of(spark, ((i, int(i % 5 == 0)) for i in range(200)))
+    taught = train_toxicity_model(docs, labels)
+    unseen = sorted(toxicity_report(docs.where("doc_id >= 200"), taught).collect())
+    assert [row.doc_id for row in unseen if row.score >= 0.5] == [200, 205, 210, 215]
+
+
 def test_a_passage_is_less_surprising_in_a_longer_text(spark, model):
     docs = corpus(spark, {n: f"zzyrt flörp {harmless(n, n - 2)}" for n in (10, 1000)})
     short, long = sorted(toxicity_report(docs, model).collect())
