@@ -1,13 +1,22 @@
+from collections import Counter
+from math import exp, log2, sqrt
 from random import Random
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from leadmill.llm.fitting import minimize
 from leadmill.llm.jobs import document_grades
-from leadmill.llm.quality import ordinal_loss, quality_of, select_by_quality, train_quality_model
+from leadmill.llm.quality import (
+    QualityModel,
+    ordinal_loss,
+    quality_of,
+    select_by_quality,
+    train_quality_model,
+)
 from leadmill.runtime import metadata_frame
 from tests.llm.support import corpus, prose, texts_in
 from tests.support import apply_to
@@ -44,6 +53,36 @@ def test_the_loss_is_the_cumulative_link_likelihood_and_has_its_gradient():
     np.testing.assert_allclose(np.concatenate(gradient), slopes, atol=1e-4)
 
 
+def plain_score(text: str, weights: np.ndarray) -> float:
+    """A text's score, word by word. Weights are of words and stems, then shapes, then lengths."""
+    buckets, shapes, counts = 1 << 20, 1 << 12, Counter()
+    words = [word.decode() for word in text.encode().split()]
+    for before, word in zip([None, *words], words, strict=False):
+        shape = ord(word[-1]) if word[-1].isascii() and not word[-1].isalnum() else 0
+        for flag in (word.isupper(), word.islower(), word.isalpha(), word.isalnum()):
+            shape = 2 * shape + flag
+        counts[xxh32_intdigest(word.lower().encode()) % buckets] += 1
+        counts[~xxh32_intdigest(word.lower()[:4].encode()) % buckets] += 1
+        counts[buckets + 2 * shape + (word == before)] += 1
+    by_length = weights[buckets + shapes + int(log2(len(words) + 1))]
+    return by_length + sum(weights[at] * sqrt(n / len(words)) for at, n in counts.items())
+
+
+def test_grades_and_selection_equal_a_plain_version(spark):
+    weights, thresholds = np.random.default_rng(0).normal(size=1 << 21), [-1.0, 0.0, 2.0]
+    model = QualityModel(weights, np.array(thresholds))
+    words = "the The THE end. end end Привет, 12 a1 ?! naïveté internal international 🙂".split()
+    texts = [" \n".join(Random(n).choices(words, k=1 + n * n)) for n in range(30)] + ["a", "a"]
+    tails = [[1 / (1 + exp(t - plain_score(text, weights))) for t in thresholds] for text in texts]
+
+    found = apply_to(spark, lambda text: quality_of(text, model), texts)
+    np.testing.assert_allclose([row.at_least[1:] for row in found], tails)
+    np.testing.assert_allclose([row.expected_grade for row in found], np.sum(tails, axis=1))
+    kept = texts_in(select_by_quality(corpus(spark, list(enumerate(texts))), model, 2, 0.5))
+    assert kept == [(n, text) for n, text in enumerate(texts) if tails[n][1] >= 0.5]
+    assert 0 < len(kept) < len(texts)
+
+
 def test_minimize_solves_a_badly_scaled_problem():
     scales, target = np.logspace(0, 3, 10), np.arange(10.0)
     found = minimize(lambda x: (scales @ (x - target) ** 2 / 2, scales * (x - target)), 10, 200)
