@@ -24,6 +24,7 @@ from leadmill.plans.extraction.link_audit import broken_links_audit
 from leadmill.plans.extraction.lookup_errors import lookup_error_report
 from leadmill.plans.extraction.lookups import lead_base_enriched
 from leadmill.plans.extraction.parties import lead_party_slots, party_directory
+from leadmill.plans.extraction.reach import export_party_reach
 from leadmill.plans.funnel.conversion import lead_conversion_curve
 from leadmill.plans.funnel.stages import owner_handovers, stage_month_end, stage_transitions
 from leadmill.plans.funnel.visits import (
@@ -128,6 +129,7 @@ _ALL = (
     lead_party_slots,
     flatten_leads,
     broken_links_audit,
+    export_party_reach,
     lookup_error_report,
     catalog_column_names,
     custom_values_long,

@@ -3,6 +3,7 @@
 All names, birthdays and broken records are made up for the tests.
 """
 
+import json
 from datetime import date
 
 import pytest
@@ -82,6 +83,29 @@ def test_links_break_within_their_own_account(run):
     ]
 
 
+def test_an_export_reaches_only_the_current_companies_of_its_contacts(run):
+    def lead(funnel: int, contacts: list[int], companies: list[int]) -> dict:
+        links = {"contacts": contacts, "companies": companies}
+        embedded = {kind: [{"id": n} for n in ids] for kind, ids in links.items()}
+        times = dict.fromkeys(["created_at", "updated_at"], REPORT_NOON)
+        return {"id": funnel, "pipeline_id": funnel, **times, "_embedded": embedded}
+
+    leads = [lead(101, [10, 10, 404], [22]), lead(999, [11], [23])]
+    page = {"page_id": 1, "http_status": 200, "body": json.dumps({"_embedded": {"leads": leads}})}
+    contacts = [{"id": n, "companies": [{"id": at}]} for n, at in ((10, 20), (10, 21), (11, 23))]
+    found = run(
+        "export_party_reach",
+        lead_pages=landed(page),
+        crm_contacts=landed(*contacts, {"id": 10, "source": "spb"}),
+        crm_companies=landed(*({"id": n} for n in (20, 21, 22, 22, 23))),
+    )
+    assert found == [
+        ("msc", "company", 5, 4, 2, 3),
+        ("msc", "contact", 3, 2, 1, 2),
+        ("spb", "contact", 1, 1, 0, 1),
+    ]
+
+
 def test_field_usage_skips_empty_values_and_lists_unused_fields(run):
     values = [['"b"', '"a"', '"🙂🙂🙂"'], ['"b"', '"a"'], ['""', "0"], []]
     leads = [{"id": n, "custom_fields_values": [entry(1, *v)]} for n, v in enumerate(values)]
