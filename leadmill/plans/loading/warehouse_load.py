@@ -132,12 +132,14 @@ def warehouse_load_job(
     corrected: bool = False,
     max_rejected_share: float = DEFAULT_RULES.max_rejected_share,
     publish: bool = False,
+    recover: bool = False,
 ) -> DataFrame:
     """Load a day's exports through to the fact table, and sum that table up by day and manager.
 
     The exports are the landed lines of that day, or the accounts' CSV files in `export_dir`. If
     those are missing or were last written before the day, the job names the accounts and changes no
-    table. The last three options are those of `load_warehouse`.
+    table. `recover` keeps the records after a cut-off one in those files. The three options before
+    it are those of `load_warehouse`.
     """
     sources = [account(source).source for source in sources]
     warehouse = Warehouse(spark, warehouse_dir)
@@ -145,7 +147,8 @@ def warehouse_load_job(
 
     def open_exports() -> Exports:
         if export_dir:
-            return Exports.from_files(spark, find_exports(Folder(spark, export_dir), sources, day))
+            found = find_exports(Folder(spark, export_dir), sources, day)
+            return Exports.from_files(spark, found, recover=recover)
         lines = read_table(spark, data_dir, "export_lines")
         return Exports.from_lines(lines.where(F.col("source").isin(sources)), day)
 

@@ -28,15 +28,20 @@ class LoadedCsv(NamedTuple):
 
 
 def load_csv(
-    spark: SparkSession, paths: Sequence[str], schema: StructType, workspace: Folder | None = None
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: StructType,
+    workspace: Folder | None = None,
+    recover: bool = False,
 ) -> LoadedCsv:
     """Load export files, or folders of them, by case-sensitive header name into `schema`.
 
     An empty cell is null, and so is a column that a file lacks. Columns outside the schema are
     ignored, and of a repeated name the last cell counts. All records of a file without a readable
     header are rejected. The files are scanned here; the results read a copy in `workspace`.
+    With `recover`, a record that is cut off inside a cell is rejected without those after it.
     """
-    exports = Exports.from_paths(spark, paths, workspace)
+    exports = Exports.from_paths(spark, paths, workspace, recover)
     is_good = F.col("cells").isNotNull()
     numbered = {f"c{place}": field for place, field in enumerate(schema)}
     cells = exports.records.where(is_good).select(

@@ -123,6 +123,35 @@ def test_a_quote_that_is_never_closed_fails_the_read(spark, tmp_path, monkeypatc
         read_records(cutting_at(spark, 64), [str(tmp_path / "msc.csv")])
 
 
+@pytest.mark.parametrize(
+    "block_bytes, batch_lines, line_end", [(40, 10_000, "\n"), (300, 3, "\r\n"), (1 << 20, 1, "\n")]
+)
+def test_recovery_gives_back_the_records_that_were_written(
+    spark, tmp_path, block_bytes, batch_lines, line_end
+):
+    random, written = Random(1), [csv_line(["id", "a", "b"])]
+    for number in range(150):
+        notes = ("".join(random.choices('"";;\n\nя', k=random.randrange(8))) for _ in "ab")
+        record = csv_line([f"{number:03}", *notes])
+        written.append(record[: random.randrange(4, len(record))] if number % 5 < 2 else record)
+    write_export(tmp_path / "msc.csv", "".join(record + line_end for record in written))
+    session = cutting_at(spark, block_bytes, batch_lines)
+    records = read_records(session, [str(tmp_path / "msc.csv")], recover=True)
+    assert [text for _, text in rows_of(records, "line_id", "text")] == written
+
+
+def test_a_cut_record_takes_the_rest_of_its_file_along_only_without_recovery(spark, tmp_path):
+    note, cut = 'first\n"7";"x"\nlast', '"0";"two\nlin'
+    later = csv_text(*[[str(n), note if n % 2 else ""] for n in range(1, 50)])
+    write_export(tmp_path / "a.csv", f"{csv_text(['id', 'note'])}{cut}\n{later}")
+    session, schema = cutting_at(spark, 200), StructType.fromDDL("id long, note string")
+    assert load_csv(session, [str(tmp_path)], schema).rows.isEmpty()
+
+    rows, problems = load_csv(session, [str(tmp_path)], schema, recover=True)
+    assert rows_of(rows) == [(n, note if n % 2 else None) for n in range(1, 50)]
+    assert rows_of(problems) == [(1, "rejected_record", None, cut)]
+
+
 def test_files_are_dated_by_their_own_local_time(spark, tmp_path):
     write_export(tmp_path / "msc/2024-01-15.csv", "", "2024-01-14 20:59:59")
     write_export(tmp_path / "msc/2024-01-01.csv", "", "2024-01-15 21:00")
