@@ -42,6 +42,7 @@ from leadmill.plans.loading.fact_restatement import fact_restatement_job
 from leadmill.plans.loading.intake import export_file_intake
 from leadmill.plans.loading.layout import clustered_lead_table, wide_csv_round_trip
 from leadmill.plans.loading.lead_store import lead_history_intervals, lead_upsert
+from leadmill.plans.loading.plausibility import export_plausibility
 from leadmill.plans.loading.publish import database_publish
 from leadmill.plans.loading.schemas import (
     column_type_inference,
@@ -151,6 +152,7 @@ _ALL = (
     combined_table_refresh,
     warehouse_load_job,
     export_freshness_gate,
+    export_plausibility,
     fact_restatement_job,
     database_publish,
     roster_load,

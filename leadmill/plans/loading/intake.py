@@ -49,20 +49,25 @@ def export_file_intake(
     sources: Sequence[str] = SOURCES,
     corrected_types: bool = False,
     max_rejected_share: float = DEFAULT_RULES.max_rejected_share,
+    recover: bool = False,
+    min_row_share: float = DEFAULT_RULES.min_row_share,
+    refuse_replayed: bool = False,
 ) -> DataFrame:
     """Load the accounts' CSV files of one night from a folder, if all of them are fresh.
 
     Returns one row per source, which is also kept in the table `intake_nights`. It has the
     `file_state`, whether the night was `loaded`, and what the source's table holds afterwards. A
     refused night changes no account table. In a loaded night, a source whose fresh files prove
-    unusable keeps its old table too, and `failure` gives the reason.
+    unusable keeps its old table too, and `failure` gives the reason. With `recover`, a record that
+    is cut off inside a cell is quarantined without the records after it. The other options are
+    those of `LoadRules`.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     found = find_exports(Folder(spark, export_dir), sources, day)
-    rules = LoadRules(corrected_types, max_rejected_share)
+    rules = LoadRules(corrected_types, max_rejected_share, min_row_share, refuse_replayed)
     try:
         with shared_folder(spark).workspace("intake") as workspace:
-            exports = Exports.from_files(spark, found, workspace)
+            exports = Exports.from_files(spark, found, workspace, recover)
             loaded, failures = True, load_accounts(exports, warehouse, sources, rules)
     except NightRefused as refusal:
         log.warning("%s", refusal)
