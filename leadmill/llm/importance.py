@@ -165,6 +165,25 @@ def resample(docs: DataFrame, target: DataFrame, **options) -> DataFrame:
     return joined.where(found.isNotNull()).drop(found)
 
 
+def divergence_from_target(
+    docs: DataFrame, target: DataFrame, features: HashedNgrams = HashedNgrams()
+) -> float:
+    """KL(target || docs) in nats, between the add-one shares of the buckets over all their texts.
+
+    How much smaller it is for the drawn documents than for as many random ones tells what a draw
+    gains, before any model is trained. Null and empty texts add nothing, and repeated rows count.
+    A table without features has equal shares.
+    """
+
+    def shares(texts: DataFrame) -> np.ndarray:
+        buckets = features.of(F.col("text"))["buckets"]
+        counts = features.count(texts.select(buckets.alias("buckets")))
+        return (counts + 1) / (counts.sum() + len(counts))
+
+    wanted = shares(target)
+    return float(wanted @ np.log(wanted / shares(texts_of(docs))))
+
+
 def _ranked(scored: DataFrame, percent: int) -> DataFrame:
     """Rank the eligible rows block by block, so that no task sorts them all."""
     distinct = scored.groupBy(*scored.columns).agg(F.count("*").alias("copies"))

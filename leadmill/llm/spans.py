@@ -39,6 +39,22 @@ def outside_spans(items: Column, spans: Column) -> Column:
     return let(items, lambda bound: let(spans, lambda merged: kept(bound, merged)))
 
 
+def splice(pieces: Column, edits: Column) -> Column:
+    """Join an array of strings, with the `text` of each ordered, disjoint span in its place."""
+
+    def joined(pieces: Column, edits: Column) -> Column:
+        def lead_to(edit: Column, i: Column) -> Column:
+            start = F.coalesce(F.get(edits, i - 1)["end"], F.lit(0))
+            kept = F.slice(pieces, start + 1, edit["start"] - start)
+            return F.concat(F.array_join(kept, ""), edit["text"])
+
+        end = F.coalesce(F.get(edits, F.size(edits) - 1)["end"], F.lit(0))
+        rest = F.slice(pieces, end + 1, F.size(pieces) - end)
+        return F.array_join(F.concat(F.transform(edits, lead_to), rest), "")
+
+    return let(pieces, lambda bound: let(edits, lambda ordered: joined(bound, ordered)))
+
+
 def cut_words(text: Column, spans: Column, separators: str) -> Column:
     """Remove merged spans of words, each word with the separators after it.
 

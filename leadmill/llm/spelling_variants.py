@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from itertools import combinations, groupby
 from math import ceil, log, log2
 from operator import itemgetter
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 
 from leadmill.functions.literals import constant
 from leadmill.llm.batches import runs_of, slices
-from leadmill.llm.corpus import ascii_lower, store, texts_of
+from leadmill.llm.corpus import KEY, ascii_lower, rewrite, store, texts_of
 from leadmill.llm.frequency_trie import FrequencyTrie, Spellings
+from leadmill.llm.spans import span, splice
 from leadmill.operators.skew import lookup_join
 from leadmill.runtime import broadcast_if_small, task_count
 
@@ -88,6 +90,34 @@ def spelling_variants(
     return rooted.select("word", "form", "root", "n", "n_near", "form_n")
 
 
+def respell(docs: DataFrame, variants: DataFrame, letters: str = LATIN_LETTERS) -> DataFrame:
+    """All documents, with the `root` from `spelling_variants` in place of each variant.
+
+    A variant in capitals, or with a first capital, passes that on to the root's letters a-z. All
+    other characters and columns stay, as do null and empty texts. Repeated rows fare alike, and an
+    empty table stays empty. A text costs time in proportion to its length. A variant that very many
+    documents hold is salted unless the variants are few enough to broadcast.
+    """
+    roots = store(variants.where(F.col("word") != F.col("root")).select("word", "root"))
+    shortest = roots.agg(F.min(F.length("word"))).first()[0]
+    pieces = F.regexp_extract_all("text", F.lit(f"[{letters}]++|[^{letters}]++"), 0)
+    place, run = F.col("place"), F.col("run")
+    words = (
+        texts_of(docs)
+        .select(*KEY, F.posexplode(pieces).alias("place", "run"))
+        .where(F.length(run) >= F.lit(shortest))
+        .withColumn("word", ascii_lower(run))
+    )
+    edit = span(place, place + 1).withField("text", _cased_like(run, F.col("root")))
+    edits = (
+        lookup_join(words, roots, ["word"], spread_by=[*KEY, "place"])
+        .where(F.col("root").isNotNull())
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_set(edit)).alias("edits"))
+    )
+    return rewrite(docs, edits, lambda found: splice(pieces, found["edits"]))
+
+
 def near_pairs(words: DataFrame, subtree_words: int = SUBTREE_WORDS) -> DataFrame:
     """Each pair of `words` that differ by one inserted, deleted or replaced code point, once.
 
@@ -138,6 +168,15 @@ def letter_groups(words: DataFrame, n_groups: int = LETTER_GROUPS) -> list[str]:
     return groups
 
 
+def _cased_like(model: Column, word: Column) -> Column:
+    def upper(text: Column) -> Column:
+        return F.translate(text, ascii_lowercase, ascii_uppercase)
+
+    capitalized = F.overlay(word, upper(F.substring(word, 1, 1)), 1)
+    in_capitals = model.rlike("[A-Z]") & ~model.rlike("[a-z]")
+    return F.when(in_capitals, upper(word)).when(model.rlike("^[A-Z]"), capitalized).otherwise(word)
+
+
 def _top_counts(groups: Sequence[str]) -> Column:
     length = F.length("word")
     counts = (length - F.length(F.translate("word", group, "")) for group in groups)

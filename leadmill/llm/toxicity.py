@@ -28,7 +28,7 @@ from leadmill.llm.corpus import KEY, store, texts_of, without
 from leadmill.llm.fitting import minimize
 from leadmill.llm.log_odds import DirichletMixture, sigmoid
 from leadmill.llm.segments import maximal_segments
-from leadmill.llm.spans import let
+from leadmill.llm.spans import let, splice
 
 MAX_LABELS = 50_000
 MAX_E_VALUE = 0.01
@@ -156,6 +156,25 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_
     return without(docs, toxicity_report(docs, model).where(F.col("score") >= toxic_from))
 
 
+def mask_toxic_passages(
+    docs: DataFrame, model: ToxicityModel, mask: str = "[removed]", toxic_from: float = TOXIC_FROM
+) -> DataFrame:
+    """All documents, with `mask` in place of each significant passage of the toxic ones.
+
+    This saves a long text that one insult would cost in `drop_toxic`. Texts that score below
+    `toxic_from` stay as they are, and so do null and empty texts and all other columns. Each row is
+    judged by itself, without a shuffle, in time and memory that grow in line with its length.
+    """
+    text = F.col("text")
+
+    def masked(found: Column) -> Column:
+        edits = F.transform(found["passages"], lambda one: one.withField("text", F.lit(mask)))
+        is_toxic = (found["score"] >= toxic_from) & (F.size(found["passages"]) > 0)
+        return F.when(is_toxic, splice(F.split(F.make_valid_utf8(text), ""), edits)).otherwise(text)
+
+    return docs.withColumn("text", let(toxicity_of(text, model), masked))
+
+
 def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
     usable = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
     usable = usable.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))

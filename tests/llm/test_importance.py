@@ -6,7 +6,12 @@ from zlib import crc32
 
 import pytest
 
-from leadmill.llm.importance import HashedNgrams, importance_report, resample
+from leadmill.llm.importance import (
+    HashedNgrams,
+    divergence_from_target,
+    importance_report,
+    resample,
+)
 from leadmill.llm.jobs import benchmark_importance
 from tests.llm.support import corpus, plan_of, prose, texts_in
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
@@ -80,5 +85,17 @@ def test_odd_texts_and_rows(spark, targets):
     assert_same_rows(rows_of(report, *RESULT), expected)
 
 
+def test_the_divergence_compares_add_one_shares(spark):
+    assert [crc32(word) % 2 for word in (b"a", b"d")] == [1, 0]
+    features, target = HashedNgrams((1,), 2), corpus(spark, {1: "a A"})
+
+    def divergence(rows: list[tuple]) -> float:
+        return divergence_from_target(corpus(spark, rows), target, features)
+
+    assert divergence([(1, "a, a"), (2, None), (3, "")]) == 0
+    assert divergence([(1, "d"), (1, "d")]) == pytest.approx(0.75 * log(3) + 0.25 * log(1 / 3))
+    assert divergence([]) == pytest.approx(0.75 * log(1.5) + 0.25 * log(0.5))
+
+
 def test_an_empty_corpus(spark):
     assert importance_report(corpus(spark, []), corpus(spark, {1: "a"})).collect() == []

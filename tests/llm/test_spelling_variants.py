@@ -7,9 +7,9 @@ import pytest
 
 from leadmill.llm.frequency_trie import FrequencyTrie, Spellings
 from leadmill.llm.jobs import spelling_groups
-from leadmill.llm.spelling_variants import near_pairs, spelling_variants, word_occurrences
+from leadmill.llm.spelling_variants import near_pairs, respell, spelling_variants, word_occurrences
 from leadmill.runtime import metadata_frame
-from tests.llm.support import corpus
+from tests.llm.support import corpus, texts_in
 from tests.support import assert_matches_sql, rows_of
 
 
@@ -85,3 +85,22 @@ def test_odd_texts_and_rows(spark):
 
 def test_an_empty_corpus(spark):
     assert spelling_variants(word_occurrences(corpus(spark, []))).collect() == []
+
+
+def test_variants_are_respelt_in_their_own_case(spark):
+    # The misspellings are made up for the test.
+    stay = [(1, "treatment " * 60), (2, None), (3, ""), (4, "pretreatmnt")]
+    wrong = [(5, "Treatmnt,\n🙂TREATMNT 2treatmnt"), *[(None, "a treatmnt.")] * 2]
+    right = [(5, "Treatment,\n🙂TREATMENT 2treatment"), *[(None, "a treatment.")] * 2]
+    docs = corpus(spark, stay + wrong)
+    variants = spelling_variants(word_occurrences(docs))
+    assert texts_in(respell(docs, variants)) == stay + right
+    assert texts_in(respell(docs, variants.limit(0))) == stay + wrong
+    assert respell(corpus(spark, []), variants).collect() == []
+
+
+def test_a_hot_variant_and_a_long_text_are_respelt_in_full(spark, lookups_are_large):
+    variants = metadata_frame(spark, [("colour", "color")], "word string, root string")
+    texts = {i: "the colour " * (1 if i else 50_000) for i in range(100)}
+    expected = [(i, text.replace("colour", "color")) for i, text in texts.items()]
+    assert texts_in(respell(corpus(spark, texts), variants)) == expected

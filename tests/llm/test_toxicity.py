@@ -9,7 +9,12 @@ from leadmill.llm.corpus import read_corpus_table
 from leadmill.llm.jobs import document_toxicity
 from leadmill.llm.log_odds import DirichletMixture
 from leadmill.llm.segments import maximal_segments
-from leadmill.llm.toxicity import drop_toxic, toxicity_report, train_toxicity_model
+from leadmill.llm.toxicity import (
+    drop_toxic,
+    mask_toxic_passages,
+    toxicity_report,
+    train_toxicity_model,
+)
 from leadmill.runtime import metadata_frame
 from tests.llm.support import corpus, prose, texts_in
 
@@ -114,6 +119,16 @@ def test_a_passage_is_less_surprising_in_a_longer_text(spark, model):
     assert long.score < short.score
 
 
+def test_masking_replaces_the_passages_and_nothing_else(spark, model):
+    frame = f"İ𝔞 {harmless(1, 30_000)} {{}}! {harmless(2, 30_000)} ({{}})"
+    stay = [(1, None), (2, ""), (3, harmless(3, 50))]
+    long = frame.format("GROBNAK, you «Хрюндель»—zzyrt", "flörp grobnak")
+    toxic = [(4, long), (5, "zzyrt flörp"), (5, "zzyrt flörp"), (None, "zzyrt flörp.")]
+    masked = [(4, frame.format("#", "#")), (5, "#"), (5, "#"), (None, "#.")]
+    assert texts_in(mask_toxic_passages(corpus(spark, stay + toxic), model, "#")) == stay + masked
+    assert mask_toxic_passages(corpus(spark, []), model).collect() == []
+
+
 def test_odd_texts_and_rows(spark, model):
     stay = [(1, None), (2, ""), (3, " ?! "), (4, "fine"), (4, "fine"), (5, "x" * 300_000)]
     gone = [(4, "grobnak zzyrt"), (6, "zzyrt flörp"), (6, "zzyrt flörp"), (None, "zzyrt flörp")]
