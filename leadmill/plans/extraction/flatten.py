@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from leadmill.functions.literals import quoted
 from leadmill.functions.text import distinct_names
-from leadmill.operators.dedupe import require_unique
+from leadmill.operators.dedupe import newest_in_files, require_unique
 from leadmill.operators.profile import profile_columns
 from leadmill.operators.union import union_all
 from leadmill.plans.extraction.catalog import Catalog
 from leadmill.plans.extraction.custom_fields import cell_map, fold_cells
-from leadmill.plans.extraction.documents import current_leads
+from leadmill.plans.extraction.documents import LEAD_ORDER
 from leadmill.plans.extraction.lookups import BASE_MEMBERS, Lookups, base_columns
 from leadmill.plans.extraction.parties import lead_slots, named_parties
 from leadmill.runtime import for_each, materialize, spread
@@ -135,7 +135,8 @@ def flatten_leads(
     warehouse = Warehouse(spark, warehouse_dir)
     docs = read_table(spark, data_dir, "lead_docs")
     catalog = Catalog.load(read_table(spark, data_dir, "field_catalog"))
-    leads = current_leads(docs, *BASE_MEMBERS, "custom_fields_values", "contacts", "companies")
+    members = [*BASE_MEMBERS, "custom_fields_values", "contacts", "companies"]
+    leads = newest_in_files(docs, ENTITY_KEY, LEAD_ORDER, *members)
     lookups = Lookups.read(spark, data_dir)
     leads, parties = for_each(spark, materialize, [leads, describe_parties(lookups, catalog)])
     slots = lead_slots(leads, ENTITY_KEY, parties)

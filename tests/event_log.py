@@ -1,14 +1,15 @@
-"""What an action's tasks read, as Spark's event log tells it."""
+"""What an action's tasks read and sorted, as Spark's event log tells it."""
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Callable
 from pathlib import Path
 from uuid import uuid4
 
 
-def reads_by_stage(spark, folder: Path, action: Callable[[], object]) -> list[list[int]]:
-    """For each stage that read files, the rows that each task read. The log goes to `folder`."""
+def events_of(spark, folder: Path, action: Callable[[], object]) -> list[dict]:
+    """The events that an action causes. The log goes to `folder`."""
     context, jvm, name = spark.sparkContext._jsc.sc(), spark._jvm, uuid4().hex
     settings = context.getConf().set("spark.eventLog.compress", "false")
     logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -24,9 +25,13 @@ def reads_by_stage(spark, folder: Path, action: Callable[[], object]) -> list[li
     context.listenerBus().waitUntilEmpty()
     context.removeSparkListener(logger)
     logger.stop()
+    return list(map(json.loads, (folder / name).read_text().splitlines()))
 
+
+def reads_by_stage(spark, folder: Path, action: Callable[[], object]) -> list[list[int]]:
+    """For each stage that read files, the rows that each task read. The log goes to `folder`."""
     stages = defaultdict(list)
-    for event in map(json.loads, (folder / name).read_text().splitlines()):
+    for event in events_of(spark, folder, action):
         if "Task Metrics" in event:
             if rows := event["Task Metrics"]["Input Metrics"]["Records Read"]:
                 stages[event["Stage ID"]].append(rows)
@@ -35,3 +40,9 @@ def reads_by_stage(spark, folder: Path, action: Callable[[], object]) -> list[li
 
 def rows_read(spark, folder: Path, action: Callable[[], object]) -> int:
     return sum(map(sum, reads_by_stage(spark, folder, action)))
+
+
+def sorted_columns(spark, folder: Path, action: Callable[[], object]) -> set[str]:
+    """The names of all columns that went into any sort."""
+    plans = "".join(e.get("physicalPlanDescription", "") for e in events_of(spark, folder, action))
+    return set(re.findall(r"(\w+)#", "".join(re.findall(r"\) Sort\b.*\nInput (.*)", plans))))

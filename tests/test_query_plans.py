@@ -6,7 +6,7 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import DataFrame
 
-from leadmill.plans.extraction.custom_fields import custom_values_long
+from leadmill.plans.extraction.custom_fields import custom_values_long, read_entries
 from leadmill.plans.extraction.lookups import lead_base_enriched
 from leadmill.plans.extraction.parties import lead_party_slots
 from leadmill.plans.funnel.stages import stage_month_end
@@ -42,6 +42,14 @@ def test_no_cross_joins_and_no_python(spark, small_tables, plan_of, job):
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan_of(job(spark, small_tables)))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_custom_entries_are_never_sorted(
+    spark, small_tables, plan_of, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("leadmill.operators.dedupe.MAX_BROADCAST_BYTES", broadcast_bytes)
+    assert "Sort" not in plan_of(read_entries(spark, small_tables, "lead"))
+
+
 def test_the_scorecard_reads_only_its_month(spark, small_tables, plan_of):
     history, roster = read_tables(spark, small_tables, "fact_history", "roster")
     plan = plan_of(build_scorecard(history, roster, REPORT_DAY))
