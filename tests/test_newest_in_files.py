@@ -26,6 +26,7 @@ def test_copies_and_null_keys_give_one_row_per_key(spark, tmp_path, monkeypatch,
         custom_fields.custom_fields_pivot,
         custom_fields.custom_values_long,
         custom_fields.custom_values_typed,
+        custom_fields.cell_text_cleanup,
     ],
 )
 def test_jobs_sort_no_custom_entries(spark, odd_tables, tmp_path, job):
