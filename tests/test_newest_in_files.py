@@ -4,6 +4,7 @@ import pytest
 
 from leadmill.operators.dedupe import newest, newest_in_files
 from leadmill.plans.extraction import custom_fields
+from leadmill.plans.extraction.field_profile import custom_field_usage
 from tests.event_log import sorted_columns
 from tests.support import rows_of
 
@@ -27,6 +28,7 @@ def test_copies_and_null_keys_give_one_row_per_key(spark, tmp_path, monkeypatch,
         custom_fields.custom_values_long,
         custom_fields.custom_values_typed,
         custom_fields.cell_text_cleanup,
+        custom_field_usage,
     ],
 )
 def test_jobs_sort_no_custom_entries(spark, odd_tables, tmp_path, job):
