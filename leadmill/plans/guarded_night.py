@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.folders import shared_folder
-from leadmill.operators.dedupe import newest
+from leadmill.operators.dedupe import newest, newest_in_files
 from leadmill.operators.union import union_all
 from leadmill.plans.extraction.crawls import CRAWL_KEY, check_crawls, pages_to_fetch
-from leadmill.plans.extraction.documents import VERSION_KEY, is_exported
+from leadmill.plans.extraction.documents import LEAD_ORDER, VERSION_KEY, is_exported
 from leadmill.plans.extraction.export import ExportWriter
 from leadmill.plans.journal import Journal
 from leadmill.plans.loading.lead_store import STORED_MEMBERS
@@ -24,11 +24,15 @@ from leadmill.sources.warehouse import Warehouse
 
 
 def leads_as_of(docs: DataFrame, pages: DataFrame, cutoff: int) -> DataFrame:
-    """Each lead's last version up to a cutoff. Of equally old ones, a stored document stands."""
+    """Each lead's last version up to a cutoff. Of equally old ones, a stored document stands.
+
+    `docs` is a Parquet scan, whose superseded versions are dropped without being sorted.
+    """
+    is_usable = (F.col("id") != 0) & (F.col("updated_at") <= cutoff)
+    stored = newest_in_files(docs.where(is_usable), ENTITY_KEY, LEAD_ORDER, *STORED_MEMBERS)
     columns = [*VERSION_KEY, *STORED_MEMBERS]
     crawled = page_leads(parse_pages(pages)).select(*columns, "page_id", "pos")
-    versions = union_all([docs.select(*columns, "doc_id"), crawled])
-    usable = versions.where((F.col("id") != 0) & (F.col("updated_at") <= cutoff))
+    usable = union_all([stored, crawled.where(is_usable)])
     return newest(usable, ENTITY_KEY, ["updated_at", "doc_id", "page_id", "pos"]).select(*columns)
 
 

@@ -1,11 +1,16 @@
 """Choosing the newest documents without sorting their custom entries."""
 
+from random import Random
+
 import pytest
 
 from leadmill.operators.dedupe import newest, newest_in_files
 from leadmill.plans.extraction import custom_fields
 from leadmill.plans.extraction.field_profile import custom_field_usage
-from tests.event_log import sorted_columns
+from leadmill.plans.guarded_night import leads_as_of
+from leadmill.sources.landed import read_tables
+from tests.event_log import events_of, sorted_columns
+from tests.odd_tables import write_rows, write_tables
 from tests.support import rows_of
 
 
@@ -34,3 +39,21 @@ def test_copies_and_null_keys_give_one_row_per_key(spark, tmp_path, monkeypatch,
 def test_jobs_sort_no_custom_entries(spark, odd_tables, tmp_path, job):
     columns = sorted_columns(spark, tmp_path, lambda: job(spark, odd_tables).collect())
     assert "doc_id" in columns and "custom_fields_values" not in columns
+
+
+def test_merging_leads_shuffles_no_superseded_version(spark, tmp_path):
+    random, data = Random(0), tmp_path / "tables"
+    for version in range(1, 9):
+        shared = {"source": "msc", "updated_at": version}
+        # Made-up names of 2,000 characters that do not compress.
+        rows = [
+            shared | {"doc_id": 1000 * version + i, "id": i, "name": random.randbytes(1000).hex()}
+            for i in range(1, 101)
+        ]
+        write_rows(data / "lead_docs.parquet" / f"{version}.parquet", "lead_docs", rows)
+    docs, pages = read_tables(spark, write_tables(data, lead_pages=[]), "lead_docs", "lead_pages")
+    leads = []
+    events = events_of(spark, tmp_path, lambda: leads.extend(leads_as_of(docs, pages, 7).collect()))
+    assert sorted((lead.id, lead.updated_at) for lead in leads) == [(i, 7) for i in range(1, 101)]
+    writes = [e["Task Metrics"]["Shuffle Write Metrics"] for e in events if "Task Metrics" in e]
+    assert sum(write["Shuffle Bytes Written"] for write in writes) < 2 * 100 * 2000
