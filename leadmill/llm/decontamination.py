@@ -20,7 +20,8 @@ MIN_PERCENT = 5
 # The bit set has at most 2**20 rows of 64 bits. A million windows let 1.5% of the probes through.
 HASH_BITS = 26
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Regular expressions test listed characters several times faster than ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -33,12 +34,12 @@ def contamination_report(
     """One row per input row: `doc_id`, `n_words`, `n_hit`, `item_ids`, `spans`, `contaminated`.
 
     A document is contaminated if it has hit words and they are at least `min_percent` of its words.
-    An empty table gives no rows. A text costs one probe per word and window length.
+    An empty table gives no rows. A text is read once, with one probe per word and window length.
     """
-    n_words = F.coalesce(F.regexp_count("text", F.lit(f"[^{_SEPARATORS}]++")), F.lit(0))
     key = F.struct(*KEY).alias("key")
-    sized = texts_of(docs).select(key, n_words.cast("long").alias("n_words"))
-    hits = find_hits(docs, benchmark, window_words).select(key, "item_ids", "spans")
+    scanned = store(_scan(docs, benchmark, window_words, HASH_BITS))
+    sized = scanned.where(~F.col("is_hit")).select(key, F.col("n_words").cast("long"))
+    hits = _hits(scanned).select(key, "item_ids", "spans")
     return sized.join(hits, "key", "left").select(
         "key.doc_id",
         "n_words",
@@ -79,8 +80,27 @@ def find_hits(
     Gives `doc_id`, `digest`, `n_words`, the merged `spans` of hit words, and the distinct
     `item_ids` as sorted strings. An item without an id hits words but is not listed.
     """
+    return _hits(_scan(docs, benchmark, window_words, hash_bits))
+
+
+def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """Each distinct `window` with its `length` in words, its `hash` and its `item_ids`."""
+    items = benchmark.select(F.col("item_id").cast("string"), _words(F.col("text")).alias("words"))
+    items = items.where(F.size("words") > 0)
+    length = F.least(F.size("words"), F.lit(window_words))
+    windows = _with_windows(items.withColumn("length", length))
+    return windows.groupBy(F.array_join(_window(), " ").alias("window"), "length", "hash").agg(
+        F.collect_set("item_id").alias("item_ids")
+    )
+
+
+def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int, hash_bits: int) -> DataFrame:
+    """The `span` and `item_ids` of each window that `is_hit`, and one more row per input row.
+
+    All have their document's `n_words`, so no text is split a second time to count them.
+    """
     windows = store(benchmark_windows(benchmark, window_words))
-    lengths = [row.length for row in windows.select("length").distinct().collect()]
+    lengths = [0, *(row.length for row in windows.select("length").distinct().collect())]
     block, bit = _place_in_set(F.col("hash"), hash_bits)
     hash_set = windows.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bits"))
 
@@ -88,13 +108,22 @@ def find_hits(
     words = with_costly_column(texts_of(docs), "words", _words(F.col("text"))).drop("text")
     probes = _with_windows(words.withColumn("length", F.explode(F.lit(lengths).cast("array<int>"))))
     in_set = (block == F.col("block")) & (F.col("bits").bitwiseAND(bit) != 0)
-    passed = probes.join(F.broadcast(hash_set), in_set).select(
+    is_window, probed = F.col("length") > 0, probes.join(F.broadcast(hash_set), in_set, "left")
+    # No window begins with a space, and the id spreads these rows if the next join is shuffled.
+    no_window = F.concat_ws(" ", F.lit(""), *KEY)
+    passed = probed.where(~is_window | F.col("bits").isNotNull()).select(
         *KEY,
-        F.size("words").alias("n_words"),
+        F.coalesce(F.array_size("words"), F.lit(0)).alias("n_words"),
+        is_window.alias("is_hit"),
         span(F.col("start"), F.col("start") + F.col("length")).alias("span"),
-        F.array_join(_window(), " ").alias("window"),
+        F.when(is_window, F.array_join(_window(), " ")).otherwise(no_window).alias("window"),
     )
-    verified = passed.join(broadcast_if_small(windows.select("window", "item_ids")), "window")
+    known = passed.join(broadcast_if_small(windows.select("window", "item_ids")), "window", "left")
+    return known.where(~F.col("is_hit") | F.col("item_ids").isNotNull()).drop("window")
+
+
+def _hits(scanned: DataFrame) -> DataFrame:
+    verified = scanned.where("is_hit")
     hits = verified.groupBy(*KEY, "n_words").agg(
         merge_spans(F.collect_set("span")).alias("spans"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
@@ -102,25 +131,14 @@ def find_hits(
     return store(hits)
 
 
-def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Each distinct `window` with its `length` in words, its `hash` and its `item_ids`."""
-    items = benchmark.select(F.col("item_id").cast("string"), _words(F.col("text")).alias("words"))
-    items = items.where(F.size("words") > 0)
-    length = F.least(F.size("words"), F.lit(window_words))
-    windows = _with_windows(items.withColumn("length", length))
-    return windows.groupBy(F.array_join(_window(), " ").alias("window"), "length", "hash").agg(
-        F.collect_set("item_id").alias("item_ids")
-    )
-
-
 def _words(text: Column) -> Column:
     lowered = F.translate(text, _CAPITALS, _CAPITALS.lower())
     return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]++"), 0)
 
 
 def _with_windows(rows: DataFrame) -> DataFrame:
-    """A row with `start` and `hash` for each run of `length` of the `words`."""
-    last_start = F.size("words") - F.col("length")
+    """A row with `start` and `hash` for each run of `length` of the `words`; one for length 0."""
+    last_start = F.when(F.col("length") > 0, F.size("words") - F.col("length")).otherwise(0)
     starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start))
     return rows.withColumn("start", F.explode(starts)).withColumn("hash", F.xxhash64(_window()))
 
